@@ -108,6 +108,35 @@ FRAGMENTS = {
         WHERE source_table IN $source_tables AND lower(change_type) <> 'delete'
           AND (source_table <> 'order_info' OR lower(change_type) = 'insert')
     )""",
+    # Common table expressions that end with the captured lines to allocate.
+    "captured_sales": """typed AS MATERIALIZED (
+        SELECT source_table, [seq, element_no] AS seq, arrived_at, record ->> '/tm_name' AS tm_name,
+               try_cast(regexp_extract(record_id, $whole) AS BIGINT) AS id,
+               try_cast(regexp_extract(record ->> '/order_id', $whole) AS BIGINT) AS order_id,
+               try_cast(regexp_extract(record ->> '/sku_id', $whole) AS BIGINT) AS sku_id,
+               try_cast(regexp_extract(record ->> '/sku_num', $whole) AS BIGINT) AS sku_num,
+               try_cast(regexp_extract(record ->> '/user_id', $whole) AS BIGINT) AS user_id,
+               try_cast(regexp_extract(record ->> '/province_id', $whole) AS BIGINT) AS province_id,
+               try_cast(regexp_extract(record ->> '/tm_id', $whole) AS BIGINT) AS tm_id,
+               try_cast(regexp_extract(record ->> '/order_price', $decimal) AS DECIMAL(16, 2)) AS order_price,
+               try_cast(regexp_extract(record ->> '/original_total_amount', $decimal) AS DECIMAL(16, 2)) AS original,
+               try_cast(regexp_extract(record ->> '/final_total_amount', $decimal) AS DECIMAL(16, 2)) AS paid,
+               try_strptime(record ->> '/create_time', '%Y-%m-%d %H:%M:%S') AS create_time
+        FROM $forwarded
+    ), firsts AS (
+        FROM typed WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY source_table, id ORDER BY seq) = 1
+    ), lasts AS (
+        FROM typed WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY source_table, id ORDER BY seq DESC) = 1
+    ), kept AS (
+        SELECT l.seq, l.order_id, l.gross, k.tm_id, o.create_time, o.original AS original_total_amount,
+               o.paid AS final_total_amount
+        FROM (SELECT *, $gross AS gross FROM firsts WHERE source_table = 'order_detail') l
+        JOIN firsts o ON o.source_table = 'order_info' AND o.id = l.order_id
+        JOIN lasts k ON k.source_table = 'sku_info' AND k.id = l.sku_id
+        JOIN lasts u ON u.source_table = 'user_info' AND u.id = o.user_id
+        JOIN lasts p ON p.source_table = 'base_province' AND p.id = o.province_id
+        WHERE abs(epoch_us(o.arrived_at) - epoch_us(l.arrived_at)) <= 24000000
+    )""",
     "source_tables": """(
         'order_info', 'order_detail', 'user_info', 'sku_info', 'spu_info', 'base_trademark', 'base_category3',
         'base_province'

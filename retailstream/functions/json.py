@@ -49,6 +49,11 @@ def kind(value: Column) -> Column:
     )
 
 
+def is_object(value: Column) -> Column:
+    """Whether a variant is an object, found out without looking at its members."""
+    return value.try_cast("struct<>").isNotNull()
+
+
 def text(value: Column) -> Column:
     """A string's decoded text or any other value's JSON text; null for JSON null."""
     return value.try_cast("string")

@@ -1,4 +1,4 @@
-"""Exact money arithmetic. Amounts stay decimal until a report hands them out."""
+"""Exact money arithmetic. Amounts stay decimals or whole cents until a report hands them out."""
 
 from decimal import Decimal
 
@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+SAFE_FACTOR = 1 << 29
+
 
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
@@ -21,22 +23,40 @@ def gross(price: Column | str, quantity: Column | str) -> Column:
     return or_zero(price) * or_zero(quantity)
 
 
-def share_in_cents(part: Column, whole: Column, paid: Column) -> Column:
-    """``paid * part / whole`` rounded half up to cents, or 0 if ``whole`` is 0.
+def to_cents(amount: Column | str) -> Column:
+    """An amount as whole cents; a missing one is 0."""
+    return (or_zero(amount) * 100).cast("long")
+
+
+def from_cents(cents: Column) -> Column:
+    return cents * F.lit(Decimal("0.01"))
+
 
-    Decimal division would round once by itself and then again to cents. Cutting the quotient off after three
-    places loses nothing that rounding to two looks at.
+def share_to_the_cent(part: Column, whole: Column, paid: Column) -> Column:
+    """``paid * part / whole`` rounded half up, or 0 if ``whole`` is 0. All four are in cents.
+
+    Cutting the quotient off after one more place loses nothing that the rounding looks at. Only a product too
+    large for 64 bits goes through the slower decimals.
     """
-    thousandths = F.when(whole != 0, F.call_function("div", part * paid * 1000, whole)).otherwise(0)
-    return F.round(thousandths * F.lit(Decimal("0.001")), 2)
+    fits = (F.abs(part) < SAFE_FACTOR) & (F.abs(paid) < SAFE_FACTOR)
+    tenths = (
+        F.when(whole == 0, 0)
+        .when(fits, _quotient(part * paid * 10, whole))
+        .otherwise(_quotient(part.cast("decimal(19, 0)") * paid * 10, whole))
+    )
+    return _quotient(tenths + F.when(tenths < 0, -5).otherwise(5), F.lit(10))
 
 
 def share_in_whole_units(part: Column, whole: Column, paid: Column) -> Column:
-    """``share_in_cents`` with the cents cut off, toward zero."""
-    return share_in_cents(part, whole, paid).cast("long")
+    """``share_to_the_cent`` cut down to whole currency units, toward zero."""
+    return _quotient(share_to_the_cent(part, whole, paid), F.lit(100)) * 100
 
 
 def money_as_double(rows: DataFrame) -> DataFrame:
     """``rows`` with every decimal column as a double, which is what charts and JSON clients take."""
     amounts = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
     return rows.withColumns({name: F.col(name).cast("double") for name in amounts})
+
+
+def _quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)

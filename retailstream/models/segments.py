@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,16 +30,23 @@ def segment_buyers(
         total("final_total_amount").alias("amount"),
     )
     buyers = materialize(money_as_double(buyers))
-    if buyers.isEmpty():
-        return buyers.withColumn("segment", F.lit(0))
-
     point = F.array("recency_days", F.log1p("order_count"), F.log1p(F.greatest("amount", F.lit(0.0))))
-    points = buyers.withColumn("point", array_to_vector(point))
-    scaled = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points).transform(points)
-    assigned = KMeans(k=segments, seed=SEED, predictionCol="segment").fit(scaled).transform(scaled)
+    assigned = _cluster(buyers.withColumn("point", point), segments)
 
-    centre = F.array(*(F.avg(vector_to_array("features")[axis]) for axis in range(len(MEASURES))))
+    centre = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(MEASURES))))
     means = (F.avg(name).alias(f"mean_{name}") for name in MEASURES)
     summary = assigned.groupBy("segment").agg(F.count("*").alias("buyers"), centre.alias("centre"), *means)
     write_report(summary, "buyer_segments", report)
     return assigned.select("user_id", *MEASURES, "segment")
+
+
+def _cluster(buyers: DataFrame, segments: int) -> DataFrame:
+    """Add the ``segment`` of each buyer's ``point``."""
+    few = sorted(point for (point,) in buyers.select("point").distinct().take(segments + 1))
+    if len(few) <= segments:
+        # k-means needs more points than centres. Here each point is a segment.
+        position = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("point"))
+        return buyers.withColumn("segment", (position - 1).cast("int"))
+    vectors = buyers.withColumn("vector", array_to_vector("point"))
+    scaled = StandardScaler(inputCol="vector", outputCol="features", withMean=True).fit(vectors).transform(vectors)
+    return KMeans(k=segments, seed=SEED, predictionCol="segment").fit(scaled).transform(scaled)

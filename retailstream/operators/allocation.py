@@ -10,61 +10,62 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailstream.functions.money import gross, or_zero, share_in_cents
+from retailstream.functions.money import from_cents, or_zero, share_to_the_cent, to_cents
 from retailstream.operators.joins import lookup
 from retailstream.operators.ordered import OrderedGroups, running_min, running_sum
 from retailstream.operators.versions import delivery_columns
 
 ShareRule = Callable[[Column, Column, Column], Column]
-IN_CENTS: Mapping[str, ShareRule] = {"final_detail_amount": share_in_cents}
+TO_THE_CENT: Mapping[str, ShareRule] = {"final_detail_amount": share_to_the_cent}
 
 
 def allocate(
     lines: DataFrame,
+    headers: DataFrame | None = None,
     *,
-    rules: Mapping[str, ShareRule] = IN_CENTS,
+    rules: Mapping[str, ShareRule] = TO_THE_CENT,
     allocated: DataFrame | None = None,
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """Allocate ``lines``, which carry their order's two totals, in order of delivery.
+    """Allocate ``lines`` in order of delivery. They carry their order's two totals, or are joined to ``headers``.
 
     Adds ``gross``, ``earlier_gross`` and ``is_last``, and for each of ``rules`` the share under the rule's name and
     the sum of the earlier shares under ``earlier_<name>``. ``allocated`` holds the lines that earlier calls
     returned for these orders, whose running sums are continued. ``census`` is as in ``OrderedGroups.of``.
     """
-    original, paid = or_zero("original_total_amount"), or_zero("final_total_amount")
-    order = delivery_columns(lines)
-    summed = ["gross", *rules]
-    priced = lines.withColumn("gross", gross("sku_price", "sku_num")).withColumns(
-        {name: rule(F.col("gross"), original, paid) for name, rule in rules.items()}
-    )
-
+    order, summed = delivery_columns(lines), ["gross", *rules]
+    original, paid, gross = F.col("_original"), F.col("_paid"), F.col("gross")
+    in_cents = {
+        "gross": to_cents("sku_price") * or_zero("sku_num"),
+        "_original": to_cents("original_total_amount"),
+        "_paid": to_cents("final_total_amount"),
+    }
     before = {name: or_zero(f"_brought_{name}") + or_zero(f"_before_{name}") for name in summed}
-    completes = (before["gross"] + F.col("gross") == original) & (or_zero("_completions") == 0)
+    completes = (before["gross"] + gross == original) & (or_zero("_completions") == 0)
     # How much more than its plain share a line gets if it is the one that completes the order.
     extra = {name: paid - before[name] - F.col(name) for name in rules}
-    completion = F.when(completes, F.struct(*order, *(amount.alias(name) for name, amount in extra.items())))
+    completion = F.when(completes, F.struct(*order, *(cents.alias(name) for name, cents in extra.items())))
     scanned = (
-        OrderedGroups.of(_bring_forward(priced, allocated, summed), "order_id", order, census)
+        OrderedGroups.of(_bring_forward(lines, allocated, summed), "order_id", order, census, joined_to=headers)
+        .with_columns(in_cents)
+        .with_columns({name: rule(gross, original, paid) for name, rule in rules.items()})
         .preceding(**{f"_before_{name}": running_sum(F.col(name)) for name in summed})
         .preceding(_completion=running_min(completion))
         .rows()
     )
 
     is_last = completes & F.col("_completion").isNull()
-    return scanned.select(
-        *(name for name in lines.columns if name != "gross"),
-        "gross",
-        before["gross"].alias("earlier_gross"),
-        is_last.alias("is_last"),
-        *((F.col(name) + or_zero(F.when(is_last, extra[name]))).alias(name) for name in rules),
-        *((before[name] + or_zero(f"_completion.{name}")).alias(f"earlier_{name}") for name in rules),
-    )
+    results = {"gross": gross, "earlier_gross": before["gross"]}
+    for name in rules:
+        results[name] = F.col(name) + F.when(is_last, extra[name]).otherwise(0)
+        results[f"earlier_{name}"] = before[name] + or_zero(f"_completion.{name}")
+    kept = [name for name in scanned.columns if name not in results and not name.startswith("_")]
+    return scanned.select(*kept, is_last.alias("is_last"), *(from_cents(c).alias(name) for name, c in results.items()))
 
 
 def _bring_forward(lines: DataFrame, allocated: DataFrame | None, summed: list[str]) -> DataFrame:
     """Add to each line its order's sums over the ``allocated`` lines, and whether one of them completed it."""
-    sums = {"_completions": F.count_if("is_last"), **{f"_brought_{name}": F.sum(name) for name in summed}}
+    sums = {"_completions": F.count_if("is_last"), **{f"_brought_{name}": to_cents(F.sum(name)) for name in summed}}
     if allocated is None:
         return lines.withColumns(dict.fromkeys(sums, F.lit(0)))
     per_order = allocated.groupBy("order_id").agg(*(value.alias(name) for name, value in sums.items()))

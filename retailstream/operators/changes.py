@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retailstream.functions import json
-from retailstream.schemas import ORIGIN, RECORDS, key_of
+from retailstream.schemas import LONG, ORIGIN, RECORDS, key_of
 
 BROKEN = "not a JSON object with table and type"
 ODS_PREFIX = "ods_"
@@ -83,10 +83,16 @@ def is_forwarded() -> Column:
     return table.isin(*RECORDS) & wanted
 
 
-def record_key() -> Column:
-    """The member that identifies an unpacked record, as a variant."""
-    names = F.create_map([F.lit(text) for table in RECORDS for text in (table, key_of(table))])
-    return F.col("fields")[names[F.col("source_table")]]
+def record_id() -> Column:
+    """The id of an unpacked record, if it is a whole number."""
+    return json.typed(F.col("fields")[_key_name()], LONG)
+
+
+def record_id_text() -> Column:
+    """The id of an unpacked record as it is written. A variant would drop a decimal's trailing zeros."""
+    value = F.col("fields")[_key_name()]
+    written = F.call_function("get_json_object", F.col("record"), F.concat(F.lit("$."), _key_name()))
+    return F.when(F.schema_of_variant(value).startswith("DECIMAL"), written).otherwise(json.text(value))
 
 
 def parse_record(text: Column) -> Column:
@@ -104,6 +110,10 @@ def typed_records(records: DataFrame, table: str) -> DataFrame:
     return records.select(*ORIGIN.names, *typed_members(RECORDS[table])).where(F.col(key_of(table)).isNotNull())
 
 
+def _key_name() -> Column:
+    return F.create_map([F.lit(text) for table in RECORDS for text in (table, key_of(table))])[F.col("source_table")]
+
+
 def _record_texts(records: Column) -> Column:
     """The JSON text of each of a message's ``records``.
 

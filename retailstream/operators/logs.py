@@ -14,14 +14,14 @@ EPOCH_MILLIS = r"\A[0-9]{1,13}\z"
 
 def route_logs(logs: DataFrame) -> DataFrame:
     """Add ``route``: rejected unless the body is a JSON object, startup if it has a ``start``, else event."""
-    parsed = json.with_parsed(logs, "log", json.parse_object(F.col("body"), "start: string"))
+    parsed = json.with_parsed(logs, "log", json.parse_object(F.col("body"), "start: variant"))
     route = F.when(F.col("log").isNull(), REJECTED).when(_is_startup(), STARTUP).otherwise(EVENT)
     return parsed.withColumn("route", route).drop("log")
 
 
 def parse_startups(logs: DataFrame) -> DataFrame:
     """The startups among ``logs``, with the members of ``common`` as text, ``ts`` and why one can't be used."""
-    members = f"start: string, ts: variant, common: {LOG_COMMON.simpleString()}"
+    members = f"start: variant, ts: variant, common: {LOG_COMMON.simpleString()}"
     parsed = json.with_parsed(logs, "log", json.parse_object(F.col("body"), members)).where(_is_startup())
     clock = F.col("log.ts")
     ts = F.when(json.text(clock).rlike(EPOCH_MILLIS), json.typed(clock, LONG))
@@ -48,4 +48,5 @@ def first_startups(startups: DataFrame) -> DataFrame:
 
 
 def _is_startup() -> Column:
-    return F.col("log.start") != ""
+    start = F.col("log.start")
+    return json.is_object(start) | (json.text(start) != "")

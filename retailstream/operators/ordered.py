@@ -47,23 +47,34 @@ class OrderedGroups:
     sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str], census: DataFrame | None = None) -> "OrderedGroups":
+    def of(
+        cls,
+        rows: DataFrame,
+        key: str,
+        order: Sequence[str],
+        census: DataFrame | None = None,
+        joined_to: DataFrame | None = None,
+    ) -> "OrderedGroups":
         """Group ``rows``, whose ``order`` columns must be unique within a key.
 
         Hot keys are found by counting ``census``. Where ``rows`` are costly to compute, give the raw feed behind
         them; it only steers the plan and cannot change the result.
+
+        ``joined_to`` has one row per key and is inner-joined on the way: to ordinary groups in the shuffle that
+        their windows need anyway, and to the few hot ones by broadcast.
         """
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         hot_keys = _hot_keys(rows if census is None else census, key, slice_rows)
-        if not hot_keys:
-            return cls(key, order, rows, None)
-        is_hot = F.coalesce(F.col(key).isin([k for k in hot_keys if k is not None]), F.lit(False))
-        if None in hot_keys:
-            is_hot |= F.col(key).isNull()
-        # Sorted row numbers depend on where Spark draws the range bounds, so they are written once and reread.
-        in_order = rows.where(is_hot).repartitionByRange(key, *order).sortWithinPartitions(key, *order)
-        slice_no = F.call_function("div", F.monotonically_increasing_id(), F.lit(slice_rows))
-        return cls(key, order, rows.where(~is_hot), materialize(in_order.withColumn("_slice", slice_no)))
+        sliced = None
+        if hot_keys:
+            is_hot = F.col(key).isNotNull() & F.col(key).isin([k for k in hot_keys if k is not None])
+            if None in hot_keys:
+                is_hot |= F.col(key).isNull()
+            hot, rows = rows.where(is_hot), rows.where(~is_hot)
+            if joined_to is not None:
+                hot = hot.join(F.broadcast(joined_to.where(is_hot)), key)
+            sliced = _in_slices(hot, [key, *order], slice_rows)
+        return cls(key, order, rows if joined_to is None else rows.join(joined_to, key), sliced)
 
     def preceding(self, **columns: Running) -> "OrderedGroups":
         """Add aggregates over the earlier rows of each row's group; null for its first row."""
@@ -74,12 +85,17 @@ class OrderedGroups:
         return self._scan(columns, F.desc)
 
     def where(self, condition: Column) -> "OrderedGroups":
-        sliced = None if self.sliced is None else self.sliced.where(condition)
-        return replace(self, whole=self.whole.where(condition), sliced=sliced)
+        return self._each(lambda rows: rows.where(condition))
+
+    def with_columns(self, columns: dict[str, Column]) -> "OrderedGroups":
+        return self._each(lambda rows: rows.withColumns(columns))
 
     def rows(self) -> DataFrame:
         return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop("_slice"))
 
+    def _each(self, change: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
+        return replace(self, whole=change(self.whole), sliced=None if self.sliced is None else change(self.sliced))
+
     def _scan(self, columns: dict[str, Running], direction: Callable[[str], Column]) -> "OrderedGroups":
         order = [direction(name) for name in self.order]
         whole = _over_earlier_rows(self.whole, [self.key], order, columns)
@@ -103,6 +119,16 @@ class OrderedGroups:
         return replace(self, whole=whole, sliced=sliced)
 
 
+def _in_slices(rows: DataFrame, order: list[str], slice_rows: int) -> DataFrame:
+    """Add ``_slice``, which rises with ``order`` and is the same for ``slice_rows`` rows at most.
+
+    The numbers depend on where Spark draws the range bounds, so they are written once and read from there.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    slice_no = F.call_function("div", F.monotonically_increasing_id(), F.lit(slice_rows))
+    return materialize(in_order.withColumn("_slice", slice_no))
+
+
 def _over_earlier_rows(
     rows: DataFrame, group: list[str], order: list[Column], columns: dict[str, Running]
 ) -> DataFrame:

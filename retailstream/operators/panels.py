@@ -64,6 +64,6 @@ def top_trademarks(amounts: DataFrame, trademarks: DataFrame, start: str, end: s
     The chart reads the name from ``x``, the sum from ``y`` and the number of its only series from ``s``.
     """
     in_range = amounts.where(F.col("stat_time").between(instant(start), instant(end)) & F.col("tm_id").isNotNull())
-    sums = in_range.groupBy("tm_id").agg(F.sum("amount").alias("y")).join(trademarks, "tm_id", "left")
-    best = page_of(sums, [F.desc("y"), "tm_id"], 0, limit, "place")
+    sums = in_range.groupBy("tm_id").agg(F.sum("amount").alias("y"))
+    best = page_of(sums.join(trademarks, "tm_id", "left"), [F.desc("y"), "tm_id"], 0, limit, "place")
     return money_as_double(best.select("place", "tm_id", F.col("tm_name").alias("x"), "y", F.lit(1).alias("s")))

@@ -1,13 +1,14 @@
 """One row per key out of many deliveries.
 
 Feeds deliver at least once. For a fact the first delivery counts; for a dimension the last one is its current
-state. Both are aggregates rather than windows, so each task reduces its own copies of a hot key before the shuffle.
+state. Spark plans both as a partial group limit: each task keeps one row per key *before* the shuffle, so a key
+with any number of copies reaches its reducer as one row per task.
 """
 
 import functools
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,14 +17,14 @@ def delivery_columns(rows: DataFrame) -> list[str]:
     return ["seq", "element_no"] if "element_no" in rows.columns else ["seq"]
 
 
-def first_per(rows: DataFrame, *key: str, order: Sequence[str | Column] = ()) -> DataFrame:
+def first_per(rows: DataFrame, *key: str, order: Sequence[str] = ()) -> DataFrame:
     """The whole first row of each key, by ``order`` or else by delivery."""
-    return _pick(rows, key, order, F.min_by)
+    return _leading(rows, key, [F.asc(name) for name in order or delivery_columns(rows)])
 
 
-def last_per(rows: DataFrame, *key: str, order: Sequence[str | Column] = ()) -> DataFrame:
+def last_per(rows: DataFrame, *key: str, order: Sequence[str] = ()) -> DataFrame:
     """The whole last row of each key, by ``order`` or else by delivery."""
-    return _pick(rows, key, order, F.max_by)
+    return _leading(rows, key, [F.desc(name) for name in order or delivery_columns(rows)])
 
 
 def sum_per(rows: DataFrame, *key: str) -> DataFrame:
@@ -36,8 +37,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], choose: Callable) -> DataFrame:
-    order = order or delivery_columns(rows)
-    rank = order[0] if len(order) == 1 else F.struct(*order)
-    # One aggregate per column lets Catalyst drop the unused ones all the way down to the scan.
-    return rows.groupBy(*key).agg(*(choose(name, rank).alias(name) for name in rows.columns if name not in key))
+def _leading(rows: DataFrame, key: Sequence[str], order: list[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -1,18 +1,24 @@
-"""Submitting independent Spark actions at the same time."""
+"""Submitting independent Spark actions at the same time, so that they take as long as the slowest of them."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_ACTIONS = 8
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run ``actions`` side by side and raise the first failure once all have ended.
 
-    A micro-batch with several outputs then takes as long as its slowest write, not as long as all of them.
-    """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Gives ``start(action, *arguments)``. The block ends when all actions have, and raises the first failure."""
+    started: list[Future] = []
+    with ThreadPoolExecutor(MAX_ACTIONS) as pool:
+
+        def start(action: Callable, *arguments: object) -> None:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+
+        yield start
+    for action in started:
         action.result()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstream.defaults import AS_OF
-from retailstream.functions.money import money_as_double, share_in_cents, share_in_whole_units, total
+from retailstream.functions.money import money_as_double, share_in_whole_units, share_to_the_cent, total
 from retailstream.functions.times import day_label
 from retailstream.functions.users import age
 from retailstream.operators.allocation import allocate
@@ -14,7 +14,7 @@ from retailstream.operators.orders import enrich_headers, enrich_lines, flag_fir
 from retailstream.plans.shop import Shop
 from retailstream.schemas import ORDER_WIDE, conform
 from retailstream.sinks.folders import replace_partitions
-from retailstream.storage import given_or_new
+from retailstream.storage import given_or_new, materialize
 
 
 def backfill_order_wide(spark: SparkSession, data_dir: str, output: str | None = None, as_of: str = AS_OF) -> DataFrame:
@@ -27,8 +27,8 @@ def backfill_order_wide(spark: SparkSession, data_dir: str, output: str | None =
     lines = enrich_lines(shop.lines(), shop.named_skus())
     headers = shop.buyer_headers().join(lines.select("order_id").distinct(), "order_id", "left_semi")
     headers = enrich_headers(headers, shop.current("base_province"), with_user_bands(shop.current("user_info"), as_of))
-    headers = flag_first_orders_in_history(headers, shop.feed("user_status"))
-    wide = with_operate_time(allocate(lookup(lines, headers, "order_id"), census=shop.feed("order_detail")))
+    headers = flag_first_orders_in_history(materialize(headers), shop.feed("user_status"))
+    wide = with_operate_time(allocate(lines, headers, census=shop.feed("order_detail")))
     stored = replace_partitions(conform(wide, ORDER_WIDE), given_or_new(spark, output, "order_wide"), "create_date")
     return money_as_double(stored)
 
@@ -43,7 +43,7 @@ def backfill_first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share each order's paid amount among its lines to the cent, with the running sums behind every share."""
     shop = Shop(spark, data_dir)
-    shares = allocate(lookup(shop.lines(), shop.headers(), "order_id"), census=shop.feed("order_detail"))
+    shares = allocate(shop.lines(), shop.headers(), census=shop.feed("order_detail"))
     figures = ["gross", "earlier_gross", F.col("earlier_final_detail_amount").alias("earlier_shares"), "is_last"]
     return money_as_double(shares.select("order_detail_id", "order_id", *figures, "final_detail_amount"))
 
@@ -51,8 +51,8 @@ def line_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def whole_unit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allocate by the older rule that cut shares to whole currency units, and show how far each line is off."""
     shop = Shop(spark, data_dir)
-    rules = {"cent_amount": share_in_cents, "whole_unit_amount": share_in_whole_units}
-    shares = allocate(lookup(shop.lines(), shop.headers(), "order_id"), rules=rules, census=shop.feed("order_detail"))
+    rules = {"cent_amount": share_to_the_cent, "whole_unit_amount": share_in_whole_units}
+    shares = allocate(shop.lines(), shop.headers(), rules=rules, census=shop.feed("order_detail"))
     drift = ((F.col("whole_unit_amount") - F.col("cent_amount")) * 100).cast("long")
     return money_as_double(shares.select("order_detail_id", "order_id", *rules, drift.alias("drift_cents")))
 

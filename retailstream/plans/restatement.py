@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from retailstream.functions.money import money_as_double, total
 from retailstream.functions.times import day_label, instant
 from retailstream.operators.versions import first_per, sum_per
-from retailstream.parallel import concurrently
 from retailstream.schemas import LONG, TEXT, TOTAL, record
 from retailstream.sinks.keyed import KeyedTable
 from retailstream.sources.feeds import read_feed
@@ -24,20 +23,18 @@ class DailyTotals:
 
     def merge(self, deliveries: DataFrame, load: int) -> None:
         """Add the orders that no earlier load had to their days. A load number that is stored changes nothing."""
-        orders = first_per(deliveries, "id").select("id", "arrived_at", "create_time", "final_total_amount")
+        orders = deliveries.select("seq", "id", "arrived_at", "create_time", "final_total_amount")
         day = F.col("create_time").cast("date")
         late = F.col("arrived_at").cast("date") > day
-        with cached(orders) as orders, cached(self._counted.absent(orders, before=load)) as fresh:
-            additions = fresh.where(day.isNotNull()).groupBy(day_label(day).alias("create_date"))
-            additions = additions.agg(
-                F.count("*").alias("order_count"),
-                F.count_if(late).alias("late_orders"),
-                total(F.when(~late, F.col("final_total_amount"))).alias("amount_at_close"),
-                total("final_total_amount").alias("final_amount"),
-            )
-            concurrently(
-                fresh.sparkSession, lambda: self.days.upsert(additions, load), lambda: self._counted.upsert(fresh, load)
-            )
+        figures = [
+            F.count("*").alias("order_count"),
+            F.count_if(late).alias("late_orders"),
+            total(F.when(~late, F.col("final_total_amount"))).alias("amount_at_close"),
+            total("final_total_amount").alias("final_amount"),
+        ]
+        with cached(first_per(self._counted.absent(orders, before=load), "id")) as fresh:
+            self._counted.upsert(fresh, load)
+            self.days.upsert(fresh.where(day.isNotNull()).groupBy(day_label(day).alias("create_date")).agg(*figures), load)
 
 
 def restate_daily_totals(

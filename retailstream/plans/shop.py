@@ -75,7 +75,7 @@ class Shop:
 
     def allocated_sales(self) -> DataFrame:
         """``sales`` with each line's share of the payment, ``final_detail_amount``."""
-        return allocate(self.sales(), census=self.feed("order_detail"))
+        return allocate(self.lines_with_sku(), self.headers(), census=self.feed("order_detail"))
 
     def with_trademark_name(self, rows: DataFrame) -> DataFrame:
         """Add ``tm_name``, null for an unknown trademark."""

@@ -34,8 +34,12 @@ def record(*parts: StructType, **fields: DataType) -> StructType:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` with exactly the columns and types of ``schema``; a column it lacks is null."""
     present = set(rows.columns)
-    values = [F.col(name) if name in present else F.lit(None) for name in schema.names]
-    return rows.select([value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)])
+
+    def column(field: StructField) -> str:
+        value = f"`{field.name}`" if field.name in present else "NULL"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
+
+    return rows.selectExpr(*map(column, schema))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

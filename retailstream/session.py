@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size cached micro-batches by their data, or each would be written as one file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, and fusing the readers of a wide record can make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A JSON member that is sent twice doesn't make a message broken; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

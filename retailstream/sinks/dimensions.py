@@ -1,6 +1,5 @@
 """The stored dimension tables that facts are enriched from."""
 
-import functools
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from retailstream.defaults import AS_OF
 from retailstream.operators.dimensions import SKU_PARENTS, with_parent_names, with_user_bands
 from retailstream.operators.joins import lookup
 from retailstream.operators.versions import last_per, union_all
-from retailstream.parallel import concurrently
+from retailstream.parallel import background
 from retailstream.schemas import DIMENSIONS, LONG, ORIGIN, PARENT_NAMES, RECORDS, USER_BANDS, key_of, record
 from retailstream.sinks.keyed import KeyedTable
 from retailstream.storage import Folder
@@ -36,11 +35,10 @@ class DimensionStore:
         check_dimensions(changes)
         if batch is None:
             batch = max(table.next_batch() for table in self.tables.values())
-        plain = {name: rows for name, rows in changes.items() if name != "sku_info"}
-        if "user_info" in plain:
-            plain["user_info"] = with_user_bands(plain["user_info"], self._as_of)
-        concurrently(self._spark, *(functools.partial(self._upsert, name, rows, batch) for name, rows in plain.items()))
-
+        with background(self._spark) as start:
+            for name in changes.keys() - {"sku_info"}:
+                rows = with_user_bands(changes[name], self._as_of) if name == "user_info" else changes[name]
+                start(self._upsert, name, rows, batch)
         if skus := self._skus_to_name(changes, batch):
             parents = {name: self.read(name) for name in SKU_PARENTS}
             self._upsert("sku_info", with_parent_names(union_all(skus), parents), batch)
@@ -50,7 +48,7 @@ class DimensionStore:
         return self.tables[name].read()
 
     def rows_for(self, name: str, facts: DataFrame, column: str) -> DataFrame:
-        """The rows of a dimension that ``column`` of ``facts`` refers to."""
+        """At least the rows of a dimension that ``column`` of ``facts`` refers to."""
         return self.tables[name].rows_for(facts.select(F.col(column).alias(key_of(name))))
 
     def _skus_to_name(self, changes: Mapping[str, DataFrame], batch: int) -> list[DataFrame]:

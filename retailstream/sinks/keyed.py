@@ -19,6 +19,8 @@ from retailstream.storage import Folder
 COMPACT_AFTER = 16
 """So many folders of one generation are compacted into one of the next; a row is rewritten once per generation."""
 
+SMALL_TABLE_BYTES = 4 << 20
+
 
 class _Batches(NamedTuple):
     """A folder of a table: the batches it covers, and how often its rows have been compacted."""
@@ -65,26 +67,30 @@ class KeyedTable:
         self._compact(before=batch)
 
     def read(self, before: int | None = None) -> DataFrame:
-        paths = self._paths(before)
-        return self._combined(self._scan(paths)) if len(paths) > 1 else self._scan(paths)
+        parts = self._parts(before)
+        return self._combined(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows whose key occurs in ``keys``. Files are sorted, so those outside the keys' range are skipped."""
+        """At least the rows whose key occurs in ``keys``, for a join with them.
+
+        A small table is given whole. Of a large one, the files outside the keys' range are skipped, as they are
+        sorted, and the rest is cut down to the keys before anything is shuffled.
+        """
         wanted = keys.select(*self.key)
-        paths = self._paths(before, wanted)
-        if not paths:
-            return self._scan(paths)
-        leading = F.col(self.key[0])
-        count, lowest, highest = wanted.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-        in_range = self._scan(paths).where(leading.between(F.lit(lowest), F.lit(highest)))
-        found = lookup(in_range, wanted.distinct(), self.key, "left_semi", dimension_rows=count)
-        return self._combined(found) if len(paths) > 1 else found
+        parts = self._parts(before, wanted)
+        found = self._scan(parts)
+        if sum(part.size() for part in parts) > SMALL_TABLE_BYTES:
+            leading = F.col(self.key[0])
+            count, lowest, highest = wanted.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+            in_range = found.where(leading.between(F.lit(lowest), F.lit(highest)))
+            found = lookup(in_range, wanted.distinct(), self.key, "left_semi", dimension_rows=count)
+        return self._combined(found) if len(parts) > 1 else found
 
     def absent(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Those of ``rows`` whose key is not in the table."""
         if self.is_empty(before):
             return rows
-        return rows.join(self.rows_for(rows, before), self.key, "left_anti")
+        return lookup(rows, self.rows_for(rows, before), self.key, "left_anti")
 
     def is_empty(self, before: int | None = None) -> bool:
         """Whether no batch has been stored."""
@@ -93,8 +99,8 @@ class KeyedTable:
     def next_batch(self) -> int:
         return max((batches.last for batches in self._current()), default=0) + 1
 
-    def _paths(self, before: int | None, keys: DataFrame | None = None) -> list[str]:
-        return [(self.folder / batches.name).path for batches in self._current(before)]
+    def _parts(self, before: int | None, keys: DataFrame | None = None) -> list[Folder]:
+        return [self.folder / batches.name for batches in self._current(before)]
 
     def _current(self, before: int | None = None) -> list[_Batches]:
         """The folders that no compacted one covers, oldest first."""
@@ -104,11 +110,11 @@ class KeyedTable:
                 current.append(batches)
         return current
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _scan(self, parts: list[Folder]) -> DataFrame:
+        if not parts:
             return no_rows(self.folder.spark, self.schema)
         reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return reader.parquet(*(part.path for part in parts)).select(*self.schema.names)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return conform(self._combine(rows), self.schema) if self._combine else rows
@@ -128,7 +134,7 @@ class KeyedTable:
             (self.folder / covered.name).remove()
             self._written.remove(covered)
         for folders in due:
-            rows = self._combined(self._scan([(self.folder / batches.name).path for batches in folders]))
+            rows = self._combined(self._scan([self.folder / batches.name for batches in folders]))
             merged = _Batches(folders[0].first, folders[-1].last, folders[0].generation + 1)
             self._write(rows.repartitionByRange(*self.key), merged)
 
@@ -153,12 +159,12 @@ class DailyIndex(KeyedTable):
     def next_batch(self) -> int:
         return max((self._day(name).next_batch() for name in self.folder.names()), default=1)
 
-    def _paths(self, before: int | None, keys: DataFrame | None = None) -> list[str]:
+    def _parts(self, before: int | None, keys: DataFrame | None = None) -> list[Folder]:
         if keys is None:
             names = self.folder.names()
         else:
             names = [f"{self.key[0]}={day}" for (day,) in keys.select(self.key[0]).distinct().collect()]
-        return [path for name in names for path in self._day(name)._paths(before)]
+        return [part for name in names for part in self._day(name)._parts(before)]
 
     def _day(self, name: str) -> KeyedTable:
         if name not in self._days:

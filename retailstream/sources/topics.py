@@ -15,6 +15,7 @@ from retailstream.sources.feeds import stream_feed
 from retailstream.storage import Folder
 
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+BATCH_FILE = r"/([^/]+)-([0-9]+)/[^/]+$"
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,8 @@ class Broker(Protocol):
 class FolderBroker:
     """Keeps each topic at ``<root>/topic=<name>``, with one subfolder per published batch.
 
-    A batch appears all at once and only once, so delivery from layer to layer is exactly once. A topic's offsets are
-    the numbers of its batches.
+    A batch appears all at once and only once, so delivery from layer to layer is exactly once. Each producer is a
+    partition of the topic, and its rising batch numbers are the offsets.
     """
 
     def __init__(self, root: Folder, max_files: int | None = None):
@@ -57,12 +58,12 @@ class FolderBroker:
         rows = stream_feed(self._root.spark, data_dir, name, self._max_files)
         if since:
             rows = rows.where(F.col("arrived_at") >= instant(since))
-        return _with_position(rows, name, F.col("seq")) if positions else rows
+        return _with_position(rows, name, F.lit(0), F.col("seq")) if positions else rows
 
     def stream(self, topic: Topic, *, positions: bool = False) -> DataFrame:
         rows = self._load(self._root.spark.readStream, topic)
-        batch = F.regexp_extract("_metadata.file_path", r"-([0-9]+)/[^/]+$", 1).cast("long")
-        return _with_position(rows, topic.name, batch) if positions else rows
+        producer, batch = (F.regexp_extract("_metadata.file_path", BATCH_FILE, group) for group in (1, 2))
+        return _with_position(rows, topic.name, F.crc32(producer), batch) if positions else rows
 
     def read(self, topic: Topic) -> DataFrame:
         return self._load(self._root.spark.read, topic)
@@ -87,7 +88,7 @@ class FolderBroker:
         return reader.load(self.folder(topic).create().path)
 
 
-def _with_position(rows: DataFrame, topic: str, offset: Column) -> DataFrame:
+def _with_position(rows: DataFrame, topic: str, partition: Column, offset: Column) -> DataFrame:
     """Add the position columns. A feed that records its own topics and partitions keeps them."""
-    position = {"topic": F.lit(topic), "partition_id": F.lit(0).cast("long"), "offset": offset}
+    position = {"topic": F.lit(topic), "partition_id": partition.cast("long"), "offset": offset.cast("long")}
     return rows.withColumns({name: value for name, value in position.items() if name not in rows.columns})

@@ -44,6 +44,10 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes in all files below."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def remember(self, value: str) -> str:
         """The first value this folder was ever given. It is kept as a subfolder's name, which appears at once."""
         if not self.names():

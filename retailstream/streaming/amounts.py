@@ -1,5 +1,7 @@
 """The application layer (ADS): running money figures for the dashboard."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from retailstream.operators.offsets import OFFSET_KEY, joined_ranges, offset_ran
 from retailstream.operators.orders import with_day_and_hour
 from retailstream.operators.series import top_per
 from retailstream.operators.versions import last_per, sum_per, union_all
-from retailstream.parallel import concurrently
 from retailstream.plans.shop import Shop
 from retailstream.schemas import INT, LONG, OFFSETS, POSITION, TABLES, TEXT, TIME, TOTAL, record
 from retailstream.sinks.keyed import KeyedTable
+from retailstream.storage import Folder
 from retailstream.streaming.dimensions import preload_dimensions
 from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, StreamJob, StreamOptions
 from retailstream.streaming.orders import CurrentDimensions
@@ -30,38 +32,27 @@ BOARD_PLACE = record(create_date=TEXT, place=INT, tm_id=LONG, tm_name=TEXT, gros
 SECONDS_PER_HOUR = 3600
 
 
-class TrademarkAmounts(StreamJob):
-    """Sums the wide rows' shares per trademark and slice of arrival time.
+class TrademarkAmounts:
+    """The paid amount per trademark and slice of arrival time, and how much of the wide topic it covers.
 
-    A batch's amounts and its offsets are rows of one write, so they are stored together or not at all. What lies
-    before the stored offsets is never added again, not even by a run that has lost its checkpoint.
+    A batch's amounts and its offsets are rows of one write, so they are stored together or not at all.
     """
 
-    knows_what_it_has_read = True
+    GROUP = "trademark_amounts"
 
-    def __init__(self, context: JobContext, group: str = "trademark_amounts"):
-        amounts = context.broker.stream(WIDE_TOPIC, positions=True).select(
-            *POSITION.names,
-            floor_time(F.col("arrived_at"), STAT_SECONDS).alias("stat_time"),
-            "tm_id",
-            "tm_name",
-            F.col("seq").alias("last_seq"),
-            F.lit(1).alias("line_count"),
-            F.col("final_detail_amount").alias("amount"),
-        )
-        super().__init__(context, group, amounts)
-        key = [*OFFSET_KEY, "stat_time", "tm_id"]
-        self._table = KeyedTable(self.folder / "amounts", record(OFFSETS, TRADEMARK_AMOUNT), key, self._combine)
+    def __init__(self, output: Folder):
+        schema, key = record(OFFSETS, TRADEMARK_AMOUNT), [*OFFSET_KEY, "stat_time", "tm_id"]
+        self._table = KeyedTable(output / self.GROUP / "amounts", schema, key, self._combine)
 
-    def process(self, batch: MicroBatch) -> None:
-        lines = batch.keep(unread(batch.rows, self.offsets(before=batch.number)))
-        self._table.upsert(union_all([lines.drop(*POSITION.names), offset_ranges(lines, self.name)]), batch.number)
+    def add(self, lines: DataFrame, batch: int) -> None:
+        """Add lines that have the columns of an amount and their position in the topic."""
+        self._table.upsert(union_all([lines.drop(*POSITION.names), offset_ranges(lines, self.GROUP)]), batch)
 
     def amounts(self) -> DataFrame:
         return self._table.read().where(F.col("group_id").isNull()).select(*TRADEMARK_AMOUNT.names)
 
     def offsets(self, before: int | None = None) -> DataFrame:
-        return self._table.read(before).where(F.col("group_id") == self.name).select(*OFFSETS.names)
+        return self._table.read(before).where(F.col("group_id") == self.GROUP).select(*OFFSETS.names)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self._table.key).agg(
@@ -73,6 +64,31 @@ class TrademarkAmounts(StreamJob):
         )
 
 
+class TrademarkSummer(StreamJob):
+    """Adds the wide rows' shares to the ``TrademarkAmounts``.
+
+    What lies before the stored offsets is never added again, not even by a run that has lost its checkpoint.
+    """
+
+    knows_what_it_has_read = True
+
+    def __init__(self, context: JobContext):
+        amounts = context.broker.stream(WIDE_TOPIC, positions=True).select(
+            *POSITION.names,
+            floor_time(F.col("arrived_at"), STAT_SECONDS).alias("stat_time"),
+            "tm_id",
+            "tm_name",
+            F.col("seq").alias("last_seq"),
+            F.lit(1).alias("line_count"),
+            F.col("final_detail_amount").alias("amount"),
+        )
+        super().__init__(context, TrademarkAmounts.GROUP, amounts)
+        self.table = TrademarkAmounts(context.output)
+
+    def process(self, batch: MicroBatch) -> None:
+        self.table.add(batch.keep(unread(batch.rows, self.table.offsets(before=batch.number))), batch.number)
+
+
 class HourlyOrderTotals(StreamJob):
     """Keeps order totals per hour of creation. Orders that come long after their hour are counted and kept apart."""
 
@@ -97,18 +113,15 @@ class HourlyOrderTotals(StreamJob):
             F.count_if(late).alias("late_orders"),
             total(F.when(late, paid)).alias("late_amount"),
         ]
-        concurrently(
-            self.spark,
-            lambda: self.totals.upsert(with_day_and_hour(orders).groupBy(self.totals.key).agg(*figures), batch.number),
-            lambda: self.late_orders.append(orders.where(late), batch),
-        )
+        batch.meanwhile(self.late_orders.append, orders.where(late), batch)
+        self.totals.upsert(with_day_and_hour(orders).groupBy(self.totals.key).agg(*figures), batch.number)
 
 
 class TrademarkLeaderboard(StreamJob):
     """Keeps each day's best-selling trademarks.
 
     The sums of all trademarks are stored, so one that has dropped off the board can come back with its whole sum.
-    A batch ranks only the days it touches.
+    Once there are many, a batch ranks only the days it touches.
     """
 
     knows_what_it_has_read = True
@@ -118,7 +131,7 @@ class TrademarkLeaderboard(StreamJob):
             "seq",
             "id",
             "sku_id",
-            F.col("create_time").cast("date").alias("day"),
+            day_label(F.col("create_time")).alias("create_date"),
             gross("order_price", "sku_num").alias("gross_amount"),
         )
         super().__init__(context, "trademark_leaderboard", sales)
@@ -137,11 +150,9 @@ class TrademarkLeaderboard(StreamJob):
         store = self._dimensions()
         lines = self._seen.first_deliveries(batch.rows, batch)
         skus = store.rows_for("sku_info", lines, "sku_id").select(F.col("id").alias("sku_id"), "tm_id")
-        sales = lookup(lines, skus, "sku_id").withColumn("create_date", day_label(F.col("day")))
-        sums = batch.keep(sum_per(sales.select(*DAILY_GROSS.names).dropna(), "create_date", "tm_id"))
-        self._sums.upsert(sums, batch.number)
+        self._sums.upsert(lookup(lines, skus, "sku_id").dropna(subset=["create_date", "tm_id"]), batch.number)
 
-        best = top_per(self._sums.rows_for(sums), "create_date", [F.desc("gross_amount"), "tm_id"], self._places)
+        best = top_per(self._sums.rows_for(lines), "create_date", [F.desc("gross_amount"), "tm_id"], self._places)
         named = lookup(best, store.read("base_trademark").select("tm_id", "tm_name"), "tm_id", "left")
         self._board.upsert(named.withColumn("batch", F.lit(batch.number)), batch.number)
 
@@ -158,16 +169,15 @@ def backfill_trademark_amounts(
 ) -> DataFrame:
     """Send the allocated order history through the wide topic into the trademark amounts, and return those.
 
-    The history is published once, as the topic's opening batch. Later runs add what has been published since.
+    Only lines that the topic lacks are published, so a rerun picks up what the feeds have gained since.
     """
     context = JobContext(spark, output, progress, options)
-    if context.broker.read(WIDE_TOPIC).isEmpty():
-        shop = Shop(spark, data_dir)
-        history = shop.with_trademark_name(shop.allocated_sales())
-        context.broker.publish(history, WIDE_TOPIC, producer="history", batch=0)
-    job = TrademarkAmounts(context)
+    shop = Shop(spark, data_dir)
+    missing = shop.allocated_sales().join(context.broker.read(WIDE_TOPIC), "order_detail_id", "left_anti")
+    context.broker.publish(shop.with_trademark_name(missing), WIDE_TOPIC, producer="history", batch=time.time_ns())
+    job = TrademarkSummer(context)
     job.run()
-    return money_as_double(job.amounts().select("stat_time", "tm_id", "tm_name", "amount"))
+    return money_as_double(job.table.amounts().select("stat_time", "tm_id", "tm_name", "amount"))
 
 
 def keep_hourly_order_totals(

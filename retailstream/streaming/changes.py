@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from retailstream.functions import json
 from retailstream.operators import changes
 from retailstream.operators.versions import last_per, union_all
-from retailstream.parallel import concurrently
 from retailstream.schemas import DIMENSIONS, INT, LONG, ORIGIN, RECORDS, TEXT, record
 from retailstream.sinks.keyed import KeyedTable
 from retailstream.sources.topics import Topic
@@ -31,17 +30,14 @@ class ChangeSplitter(StreamJob):
 
     def __init__(self, context: JobContext, name: str, messages: DataFrame, envelope: changes.Envelope):
         unpacked = changes.unpack(messages, envelope, with_text=True).where(F.col("broken") | changes.is_forwarded())
-        records = unpacked.withColumn("record_id", json.text(changes.record_key()))
+        records = unpacked.withColumn("record_id", changes.record_id_text())
         super().__init__(context, name, records.select("broken", "source_table", *RAW_RECORD.names))
         self.quarantine = Quarantine(self.folder)
 
     def process(self, batch: MicroBatch) -> None:
         records = batch.keep(batch.rows)
-        concurrently(
-            self.spark,
-            lambda: self._forward(records.where(~F.col("broken")), batch),
-            lambda: self.quarantine.reject(records.where("broken"), "record", F.lit(changes.BROKEN), batch),
-        )
+        batch.meanwhile(self.quarantine.reject, records.where("broken"), "record", F.lit(changes.BROKEN), batch)
+        self._forward(records.where(~F.col("broken")), batch)
 
     def published(self) -> DataFrame:
         """What all raw topics hold, with the name of its ``ods_topic``."""
@@ -67,7 +63,7 @@ class TableMirror(StreamJob):
     def __init__(self, context: JobContext, messages: DataFrame):
         is_row_change = F.col("source_table").isin(*RECORDS) & F.col("change_type").isin(*ROW_CHANGES)
         unpacked = changes.unpack(messages, with_text=True).where(F.col("broken") | is_row_change)
-        keyed = unpacked.withColumn("id", json.typed(changes.record_key(), LONG))
+        keyed = unpacked.withColumn("id", changes.record_id())
         super().__init__(context, "mirror", keyed.select("broken", "arrived_at", *MIRRORED.names))
         key = ["source_table", "id"]
         self._last_changes = KeyedTable(self.folder / "records", MIRRORED, key, lambda rows: last_per(rows, *key))
@@ -77,11 +73,8 @@ class TableMirror(StreamJob):
         records = batch.keep(batch.rows)
         has_key = F.col("id").isNotNull()
         reason = F.when(F.col("broken"), changes.BROKEN).otherwise("no readable key")
-        concurrently(
-            self.spark,
-            lambda: self._last_changes.upsert(records.where(has_key), batch.number),
-            lambda: self.quarantine.reject(records.where(~has_key), "record", reason, batch),
-        )
+        batch.meanwhile(self.quarantine.reject, records.where(~has_key), "record", reason, batch)
+        self._last_changes.upsert(records.where(has_key), batch.number)
 
     def records(self) -> DataFrame:
         """The records that exist now, each with its last change."""

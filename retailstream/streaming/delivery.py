@@ -10,7 +10,6 @@ from retailstream.functions.times import seconds
 from retailstream.operators.joins import as_of, lookup
 from retailstream.operators.ordered import OrderedGroups, running_max
 from retailstream.operators.versions import first_per
-from retailstream.parallel import concurrently
 from retailstream.schemas import DELIVERY, LONG, TABLES, TEXT, TIME, record
 from retailstream.sinks.keyed import KeyedTable
 from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, StreamOptions
@@ -48,7 +47,7 @@ class RedeliveryFilter(HoldingJob):
             .withColumn("spell", F.coalesce(begins_spell, "spell"))
         )
         firsts = first_per(in_spells, "order_id", "spell", "id", order=order)
-        self.passed.append(firsts.where("is_new"), batch)
+        batch.meanwhile(self.passed.append, firsts.where("is_new"), batch)
 
         spells = in_spells.groupBy("order_id", "spell").agg(F.max(arrived).alias("arrived_at"))
         ongoing = spells.where(arrived + memory >= complete_before)
@@ -79,11 +78,8 @@ class LateUserRetry(HoldingJob):
         is_expired = F.col("outcome") == "expired"
         deadline = F.col("arrived_at") + seconds(self._wait_seconds)
         is_final = F.coalesce("released_at", deadline) < inputs["users"].complete_before
-        concurrently(
-            self.spark,
-            lambda: self.released.append(outcomes.where(is_final & ~is_expired), batch),
-            lambda: self.expired.append(outcomes.where(is_final & is_expired), batch),
-        )
+        batch.meanwhile(self.released.append, outcomes.where(is_final & ~is_expired), batch)
+        batch.meanwhile(self.expired.append, outcomes.where(is_final & is_expired), batch)
         return {"orders": outcomes.where(~is_final).select(*orders.columns)}
 
     def _outcomes_so_far(self, orders: DataFrame, versions: DataFrame) -> DataFrame:

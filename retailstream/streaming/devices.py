@@ -70,7 +70,7 @@ class DeviceSessions(StreamJob):
         self._seen = SeenIds(self.folder / "seen", "seq")
 
     def process(self, batch: MicroBatch) -> None:
-        startups = self._seen.not_seen_before(batch.keep(batch.rows.distinct()), batch)
+        startups = self._seen.not_seen_before(batch.land(batch.rows.distinct()), batch)
         pieces = startups.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts"), "startups": F.lit(1)})
         self.sessions.upsert(pieces, batch.number)
 

@@ -12,6 +12,8 @@ from retailstream.sinks.dimensions import DimensionStore, check_dimensions
 from retailstream.sources.feeds import read_feed
 from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, StreamJob, StreamOptions
 
+DIMENSION_JOB = "dimensions"
+
 # The column that best describes a record of each dimension.
 LABELS = {
     "user_info": "user_level",
@@ -62,7 +64,7 @@ def load_all_dimensions(
     as_of: str = AS_OF,
 ) -> DataFrame:
     """Load the six dimension feeds in one job; return every stored record's version, label and, for skus, parents."""
-    store = _load(JobContext(spark, output, progress, options), "dimensions", data_dir, DIMENSIONS, as_of)
+    store = _load(JobContext(spark, output, progress, options), DIMENSION_JOB, data_dir, DIMENSIONS, as_of)
 
     def overview(table: str) -> DataFrame:
         names = PARENT_NAMES.names if table == "sku_info" else []

@@ -3,14 +3,16 @@
 import logging
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import ClassVar, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from retailstream.parallel import background
 from retailstream.session import apply_defaults, settings_where_unset
 from retailstream.sources.kafka import KafkaBroker
 from retailstream.sources.topics import Broker, FolderBroker, Topic
@@ -23,6 +25,10 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 _starting = threading.Lock()
 
 
+class LateInputError(RuntimeError):
+    """Rows came further out of order than ``max_disorder_seconds``, or after the input was declared complete."""
+
+
 @dataclass(frozen=True)
 class StreamOptions:
     """How streaming jobs run.
@@ -76,11 +82,16 @@ class JobContext:
 
 
 class MicroBatch:
-    """The rows of one batch, its number, and intermediate results that last as long as it does."""
+    """The rows of one batch, its number, and intermediate results that last as long as it does.
+
+    ``meanwhile(write, *arguments)`` starts a write that nothing else in the batch depends on. The batch is not done
+    until it is.
+    """
 
-    def __init__(self, rows: DataFrame, number: int, scratch_in: Folder, cleanup: ExitStack):
+    def __init__(self, rows: DataFrame, number: int, scratch_in: Folder, cleanup: ExitStack, meanwhile: Callable):
         self.rows = rows
         self.number = number
+        self.meanwhile = meanwhile
         self._scratch_in = scratch_in
         self._cleanup = cleanup
 
@@ -89,7 +100,10 @@ class MicroBatch:
         return self._cleanup.enter_context(cached(rows))
 
     def land(self, rows: DataFrame) -> DataFrame:
-        """Write down what a stateful stream gave, so that it runs once and the rest is planned adaptively."""
+        """Write down rows that much more work builds on, which then has short plans and known sizes.
+
+        This also makes sure that a stateful stream runs once, and lets what follows it be planned adaptively.
+        """
         return materialize(rows, self._cleanup.enter_context(self._scratch_in.scratch()))
 
 
@@ -101,7 +115,7 @@ class StreamJob(ABC):
     """
 
     knows_what_it_has_read: ClassVar[bool] = False
-    """Whether the job's output stays right if its checkpoint is lost and the input is read again."""
+    """Whether the job's output stays right if, after a finished batch, the input is read again from the start."""
 
     def __init__(self, context: JobContext, name: str, stream: DataFrame):
         self.context = context
@@ -127,19 +141,21 @@ class StreamJob(ABC):
     def catch_up(self) -> None:
         """Process what the input holds now, then stop."""
         self.start().awaitTermination()
-        if late := self.late_rows():
-            log.warning("%s dropped %d rows that came behind its watermark", self.name, late)
+        self.check_nothing_dropped()
 
     def start(self, batch_seconds: float | None = None) -> StreamingQuery:
         """Start from the saved position, or the earliest; without an interval, stop once caught up."""
+        progress = self.context.progress / self.name
         first_number = self._series() * BATCHES_PER_SERIES + 1
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            with ExitStack() as cleanup:
-                self.process(MicroBatch(rows, first_number + batch_id, self.context.progress / self.name, cleanup))
+            if self.query and self.query.isActive and (late := _late_rows(self.query.lastProgress)):
+                log.warning("%s dropped %d rows that came behind its watermark", self.name, late)
+            with ExitStack() as cleanup, background(self.spark) as meanwhile:
+                self.process(MicroBatch(rows, first_number + batch_id, progress, cleanup, meanwhile))
 
         writer = self._stream.writeStream.foreachBatch(on_batch)
-        writer = writer.option("checkpointLocation", (self.context.progress / self.name / "checkpoint").path)
+        writer = writer.option("checkpointLocation", (progress / "checkpoint").path)
         if batch_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -152,10 +168,10 @@ class StreamJob(ABC):
         if self.query:
             self.query.stop()
 
-    def late_rows(self) -> int:
-        """How many rows the recent batches dropped for breaking ``max_disorder_seconds``."""
-        batches = self.query.recentProgress if self.query else []
-        return sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
+    def check_nothing_dropped(self) -> None:
+        """Fail if a watermark has dropped rows in the recent batches, so that a result is never silently short."""
+        if late := sum(map(_late_rows, self.query.recentProgress)):
+            raise LateInputError(f"{self.name} dropped {late} rows that came behind its watermark")
 
     def publish(self, rows: DataFrame, topic: Topic, batch: MicroBatch, route: Column | None = None) -> None:
         self.context.broker.publish(rows, topic, self.name, batch.number, route)
@@ -171,6 +187,10 @@ class StreamJob(ABC):
         return int(series)
 
 
+def _late_rows(progress: StreamingQueryProgress | None) -> int:
+    return sum(state.numRowsDroppedByWatermark for state in progress.stateOperators) if progress else 0
+
+
 def state_store_settings(spark: SparkSession) -> Mapping[str, str]:
     """Settings that keep a stream's state on disk rather than on the heap, unless the session chose a store."""
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", ROCKSDB) != ROCKSDB:
@@ -178,6 +198,8 @@ def state_store_settings(spark: SparkSession) -> Mapping[str, str]:
     return {
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the rows in the store would cost a read for every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # One store per partition for both sides of a join, instead of four.
         "spark.sql.streaming.join.stateFormatVersion": "3",
     }

@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from retailstream.parallel import concurrently
+from retailstream.parallel import background
 from retailstream.streaming.job import StreamJob
 from retailstream.streaming.waiting import TickedJob
 
@@ -24,7 +24,9 @@ def run_layers(*layers: Sequence[StreamJob]) -> None:
         run_side_by_side(*layers)
         return
     for layer in layers:
-        concurrently(context.spark, *(job.run for job in layer))
+        with background(context.spark) as start:
+            for job in layer:
+                start(job.run)
 
 
 def run_side_by_side(*layers: Sequence[StreamJob]) -> None:
@@ -65,6 +67,7 @@ def await_fresh_batch(job: StreamJob) -> None:
 def _await_idle(job: StreamJob) -> None:
     await_fresh_batch(job)
     job.query.processAllAvailable()
+    job.check_nothing_dropped()
 
 
 def _restart_failed(jobs: Sequence[StreamJob], interval: float) -> None:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from retailstream.functions.times import day_label
 from retailstream.operators import logs
 from retailstream.operators.versions import first_per, union_all
-from retailstream.parallel import concurrently
 from retailstream.schemas import DEVICE_TRAITS, LONG, TABLES, TEXT, record
 from retailstream.sinks.folders import write_split_once
 from retailstream.sinks.keyed import DailyIndex
 from retailstream.sources.topics import Topic
+from retailstream.storage import Folder
 from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, StreamJob, StreamOptions
 from retailstream.streaming.layers import run_layers
 from retailstream.streaming.tables import Quarantine, SideOutput
@@ -25,6 +25,11 @@ LOG_TOPICS = {route: Topic(LOG_PREFIX + route, TABLES["app_log"], "parquet") for
 INDEX_ENTRY = record(record(log_date=TEXT, mid=TEXT, log_hour=TEXT, uid=LONG), DEVICE_TRAITS, ts=LONG)
 
 
+def device_index(output: Folder) -> DailyIndex:
+    """The index that a ``DeviceIndexer`` keeps under ``output``."""
+    return DailyIndex(output / "device_index" / "index", INDEX_ENTRY, ["log_date", "mid"])
+
+
 class LogRouter(StreamJob):
     """Archives every log under its day of arrival, and sends it to the startup topic, the event topic or quarantine."""
 
@@ -37,12 +42,9 @@ class LogRouter(StreamJob):
         routed = batch.keep(logs.route_logs(batch.rows))
         rejected = F.col("route") == logs.REJECTED
         topic = F.concat(F.lit(LOG_PREFIX), "route")
-        concurrently(
-            self.spark,
-            lambda: write_split_once(dated, self.folder / "archive", "archive_date", f"batch-{batch.number}"),
-            lambda: self.publish(routed.where(~rejected), LOG_TOPICS[logs.STARTUP], batch, route=topic),
-            lambda: self.quarantine.reject(routed.where(rejected), "body", F.lit("not a JSON object"), batch),
-        )
+        batch.meanwhile(write_split_once, dated, self.folder / "archive", "archive_date", f"batch-{batch.number}")
+        self.publish(routed.where(~rejected), LOG_TOPICS[logs.STARTUP], batch, route=topic)
+        self.quarantine.reject(routed.where(rejected), "body", F.lit("not a JSON object"), batch)
 
     def archive(self) -> DataFrame:
         schema = record(TABLES["app_log"], archive_date=TEXT)
@@ -65,7 +67,7 @@ class DeviceIndexer(StreamJob):
 
     def __init__(self, context: JobContext, startups: DataFrame):
         super().__init__(context, "device_index", startups)
-        self.index = DailyIndex(self.folder / "index", INDEX_ENTRY, ["log_date", "mid"])
+        self.index = device_index(context.output)
         self.additions = SideOutput(self.folder / "additions", record(batch=LONG, log_date=TEXT, devices=LONG))
 
     def process(self, batch: MicroBatch) -> None:
@@ -77,12 +79,10 @@ class DeviceIndexer(StreamJob):
 
     def _add(self, startups: DataFrame, batch: MicroBatch) -> None:
         dated = logs.with_log_day_and_hour(startups).dropna(subset=self.index.key).select("seq", *INDEX_ENTRY.names)
-        firsts = batch.keep(first_per(dated, *self.index.key))
-        added = firsts if self.index.is_empty(batch.number) else batch.keep(self.index.absent(firsts, batch.number))
-        per_day = added.groupBy("log_date").agg(F.count("*").alias("devices")).withColumn("batch", F.lit(batch.number))
-        concurrently(
-            self.spark, lambda: self.index.upsert(added, batch.number), lambda: self.additions.append(per_day, batch)
-        )
+        added = batch.keep(first_per(self.index.absent(dated, before=batch.number), *self.index.key))
+        batch.meanwhile(self.index.upsert, added, batch.number)
+        per_day = added.groupBy("log_date").agg(F.count("*").alias("devices"))
+        self.additions.append(per_day.withColumn("batch", F.lit(batch.number)), batch)
         if log.isEnabledFor(logging.INFO):
             log.info("batch %d added %d devices to the index", batch.number, added.count())
 
@@ -98,11 +98,8 @@ class RawLogIndexer(DeviceIndexer):
         usable = F.col("reason").isNull()
         typed = {"uid": F.col("uid").try_cast("long"), "body": F.when(~usable, F.col("body"))}
         startups = batch.keep(batch.rows.withColumns(typed))
-        concurrently(
-            self.spark,
-            lambda: self._add(startups.where(usable), batch),
-            lambda: self.quarantine.reject(startups.where(~usable), "body", F.col("reason"), batch),
-        )
+        batch.meanwhile(self.quarantine.reject, startups.where(~usable), "body", F.col("reason"), batch)
+        self._add(startups.where(usable), batch)
 
 
 def collect_and_route_logs(

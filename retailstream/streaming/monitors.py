@@ -11,7 +11,6 @@ from retailstream.functions.times import event_time, from_epoch_micros, seconds,
 from retailstream.operators.joins import lookup
 from retailstream.operators.ordered import OrderedGroups, running_sum
 from retailstream.operators.orders import as_header
-from retailstream.parallel import concurrently
 from retailstream.schemas import FLAG, LONG, MONEY, TEXT, TIME, TOTAL, record
 from retailstream.sinks.keyed import KeyedTable
 from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, StreamOptions, state_store_settings
@@ -70,7 +69,7 @@ class UnmatchedRows(TickedJob):
         name = "unmatched_rows"
         orders = with_ticks(context, name, orders.select("seq", "arrived_at", "id"))
         lines = with_ticks(context, name, lines.select("seq", "arrived_at", "id", "order_id"))
-        super().__init__(context, name, join_on_arrival(context, orders, lines, wait_seconds, "full_outer"))
+        super().__init__(context, name, join_on_arrival(context, name, orders, lines, wait_seconds, "full_outer"))
         self.settings |= state_store_settings(self.spark)
         self.timed_out = SideOutput(self.folder / "timed_out", SIGHTING)
         self._sightings = KeyedTable(self.folder / "sightings", SIGHTING, ["id", "side"], self._per_id_and_order)
@@ -86,11 +85,8 @@ class UnmatchedRows(TickedJob):
         line = sighting("line", "order_detail_id", "order_id", "seq", "arrived_at")
         both_sides = batch.rows.select(F.inline(F.array(header, line))).where(F.col("id").isNotNull())
         sightings = batch.land(self._per_id_and_order(both_sides))
-        concurrently(
-            self.spark,
-            lambda: self._sightings.upsert(sightings, batch.number),
-            lambda: self.timed_out.append(self._never_paired(sightings.where(~F.col("paired")), batch), batch),
-        )
+        batch.meanwhile(self._sightings.upsert, sightings, batch.number)
+        self.timed_out.append(self._never_paired(sightings.where(~F.col("paired")), batch), batch)
 
     def unmatched(self) -> DataFrame:
         """Each id none of whose deliveries has paired, and whether a partner came at another time or not at all."""
@@ -138,7 +134,7 @@ class OrderCompletion(HoldingJob):
         )
         is_final = (F.col("outcome") == "complete") | (F.col("decided_at") < inputs["lines"].complete_before)
         verdicts = batch.keep(self._verdicts_so_far(orders, lines).withColumn("is_final", is_final))
-        self.verdicts.append(verdicts.where("is_final"), batch)
+        batch.meanwhile(self.verdicts.append, verdicts.where("is_final"), batch)
 
         # A line is held while its order is open, or while its header may still come.
         status = verdicts.select("order_id", "is_final")
@@ -151,11 +147,10 @@ class OrderCompletion(HoldingJob):
     def _verdicts_so_far(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
         """Each order's verdict if no further line comes."""
         headers = as_header(orders)
-        in_time = lookup(lines, headers, "order_id").where(
-            within(F.col("arrived_at"), F.col("header_arrived_at"), self._wait_seconds)
-        )
-        running = OrderedGroups.of(in_time, "order_id", ["seq"], census=lines).preceding(
-            lines_before=running_sum(F.lit(1)), gross_before=running_sum(F.col("gross"))
+        running = (
+            OrderedGroups.of(lines, "order_id", ["seq"], joined_to=headers)
+            .where(within(F.col("arrived_at"), F.col("header_arrived_at"), self._wait_seconds))
+            .preceding(lines_before=running_sum(F.lit(1)), gross_before=running_sum(F.col("gross")))
         )
         lines_so_far, gross_so_far = or_zero("lines_before") + 1, or_zero("gross_before") + F.col("gross")
         state = F.struct("seq", "arrived_at", lines_so_far.alias("lines"), gross_so_far.alias("gross"))

@@ -46,7 +46,7 @@ class Buyers:
 
     def add(self, first_orders: DataFrame, batch: MicroBatch) -> None:
         """Record the users that are not listed yet. Being listed is what counts, whatever ``is_consumed`` says."""
-        unlisted = self.table.absent(batch.keep(first_orders), before=batch.number)
+        unlisted = self.table.absent(first_orders, before=batch.number)
         self.table.upsert(unlisted.withColumn("is_consumed", F.lit(True)), batch.number)
 
 
@@ -81,10 +81,11 @@ class HeaderEnricher(HoldingJob):
 
         store = self._dimensions()
         provinces = store.rows_for("base_province", due, "province_id")
-        headers = batch.keep(enrich_headers(due, provinces, store.rows_for("user_info", due, "user_id")))
+        headers = batch.land(enrich_headers(due, provinces, store.rows_for("user_info", due, "user_id")))
         # The flags are read back from the stored buyers, so a replayed batch publishes the same ones.
         self.buyers.add(earliest_orders(as_header(headers), by_arrival()), batch)
-        self.publish(flag_first_orders(headers, self.buyers.table.rows_for(headers), "id"), HEADER_TOPIC, batch)
+        flagged = flag_first_orders(headers, self.buyers.table.rows_for(headers), "id")
+        batch.meanwhile(self.publish, flagged, HEADER_TOPIC, batch)
         return {"orders": orders.where(~in_complete_slice)}
 
 
@@ -97,7 +98,9 @@ class LineEnricher(StreamJob):
         self._dimensions = dimensions
 
     def process(self, batch: MicroBatch) -> None:
-        lines = self._seen.first_deliveries(batch.rows, batch) if self._seen else batch.keep(batch.rows)
+        lines = batch.keep(batch.rows)
+        if self._seen:
+            lines = self._seen.first_deliveries(lines, batch)
         skus = self._dimensions().rows_for("sku_info", lines, "sku_id")
         self.publish(enrich_lines(lines, skus), LINE_TOPIC, batch)
 

@@ -48,12 +48,14 @@ class SeenIds:
         self._table = KeyedTable(folder, record(**{column: LONG}), [column])
 
     def first_deliveries(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
-        """The first delivered row of each id that no earlier batch had."""
-        return self.not_seen_before(batch.keep(first_per(rows, self._column)), batch)
+        """The first delivered row of each id that no earlier batch had. These count as seen from the next batch on."""
+        fresh = batch.land(first_per(self._table.absent(rows, before=batch.number), self._column))
+        batch.meanwhile(self._table.upsert, fresh, batch.number)
+        return fresh
 
-    def not_seen_before(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
-        """Of one row per id, those that no earlier batch had. They count as seen from the next batch on."""
+    def not_seen_before(self, landed: DataFrame, batch: MicroBatch) -> DataFrame:
+        """The same for rows that have been landed with one row per id."""
         if not self._table.is_empty(before=batch.number):
-            rows = batch.keep(self._table.absent(rows, before=batch.number))
-        self._table.upsert(rows, batch.number)
-        return rows
+            landed = batch.land(self._table.absent(landed, before=batch.number))
+        batch.meanwhile(self._table.upsert, landed, batch.number)
+        return landed

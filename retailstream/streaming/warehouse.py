@@ -10,14 +10,14 @@ from retailstream.operators.joins import lookup
 from retailstream.operators.versions import sum_per, union_all
 from retailstream.schemas import DIMENSIONS, TOTAL
 from retailstream.sinks.dimensions import DimensionStore
-from retailstream.streaming.amounts import TrademarkAmounts
+from retailstream.streaming.amounts import TrademarkSummer
 from retailstream.streaming.changes import ChangeSplitter, ods_stream
-from retailstream.streaming.dimensions import DimensionLoader
+from retailstream.streaming.dimensions import DIMENSION_JOB, DimensionLoader
 from retailstream.streaming.job import TO_THE_END, JobContext, StreamOptions
 from retailstream.streaming.layers import await_fresh_batch, run_layers, run_side_by_side
 from retailstream.streaming.logs import LogRouter, RawLogIndexer
 from retailstream.streaming.orders import HEADER_TOPIC, LINE_TOPIC, HeaderEnricher, LineEnricher
-from retailstream.streaming.wide import WideOrderJoiner
+from retailstream.streaming.wide import WideOrderJoiner, WideOrderWriter
 
 
 class OrderChain:
@@ -29,12 +29,12 @@ class OrderChain:
     def __init__(self, context: JobContext, messages: DataFrame, as_of: str, wait_seconds: int):
         self.splitter = ChangeSplitter(context, "split_changes", messages, ANY_ENVELOPE)
         topics = {table: ods_stream(context, table) for table in DIMENSIONS}
-        self.loader = DimensionLoader(context, "dimensions", topics, as_of)
+        self.loader = DimensionLoader(context, DIMENSION_JOB, topics, as_of)
         self.headers = HeaderEnricher(context, ods_stream(context, "order_info"), self._dimensions, keep_undated=True)
         self.lines = LineEnricher(context, ods_stream(context, "order_detail"), self._dimensions, first_only=True)
         headers, lines = context.broker.stream(HEADER_TOPIC), context.broker.stream(LINE_TOPIC)
         self.joiner = WideOrderJoiner(context, headers, lines, wait_seconds)
-        self.trademarks = TrademarkAmounts(context)
+        self.trademarks = TrademarkSummer(context)
         self.layers = [[self.splitter], [self.loader], [self.headers, self.lines], [self.joiner], [self.trademarks]]
 
     def _dimensions(self) -> DimensionStore:
@@ -43,6 +43,43 @@ class OrderChain:
         return self.loader.store
 
 
+class Warehouse:
+    """The log chain, the order chain and the wide table: everything that the live dashboard reads from."""
+
+    def __init__(self, context: JobContext, data_dir: str, as_of: str = AS_OF, wait_seconds: int = JOIN_WINDOW_SECONDS):
+        self._broker = context.broker
+        self.router = LogRouter(context, context.broker.feed(data_dir, "app_log"))
+        self.indexer = RawLogIndexer(context)
+        self.orders = OrderChain(context, context.broker.feed(data_dir, "cdc_feed"), as_of, wait_seconds)
+        self.wide_writer = WideOrderWriter(context)
+        raw, dimensions, details, wide, amounts = self.orders.layers
+        self.layers = [[*raw, self.router], [*dimensions, self.indexer], details, wide, [*amounts, self.wide_writer]]
+
+    def summary(self) -> DataFrame:
+        """The rows, and where it has any the money, in each layer's outputs."""
+        orders = self.orders
+        outputs = [
+            _size("log", "archive", self.router.archive()),
+            _size("log", "quarantine", self.router.quarantine.read().union(self.indexer.quarantine.read())),
+            _size("log", "device_index", self.indexer.index.read()),
+            _size("ods", "records", orders.splitter.published()),
+            _size("ods", "quarantine", orders.splitter.quarantine.read()),
+            *(_size("dim", table, orders.loader.store.read(table)) for table in DIMENSIONS),
+            _size("dwd", "user_status", orders.headers.buyers.table.read()),
+            _size("dwd", "order_info", self._broker.read(HEADER_TOPIC), "final_total_amount"),
+            _size("dwd", "order_detail", self._broker.read(LINE_TOPIC)),
+            _size("dws", "order_wide", self.wide_writer.table.read(), "final_detail_amount"),
+            _size("ads", "trademark_amounts", orders.trademarks.table.amounts(), "amount"),
+        ]
+        return money_as_double(union_all(outputs))
+
+
+def _size(layer: str, name: str, rows: DataFrame, amount: str | None = None) -> DataFrame:
+    money = F.sum(amount) if amount else F.lit(None)
+    figures = rows.agg(F.count("*").alias("row_count"), money.cast(TOTAL).alias("amount"))
+    return figures.select(F.lit(layer).alias("layer"), F.lit(name).alias("output"), "*")
+
+
 def changes_to_trademark_amounts(
     spark: SparkSession,
     data_dir: str,
@@ -56,7 +93,7 @@ def changes_to_trademark_amounts(
     context = JobContext(spark, output, progress, options)
     chain = OrderChain(context, context.broker.feed(data_dir, "cdc_feed"), as_of, wait_seconds)
     run_layers(*chain.layers)
-    totals = sum_per(chain.trademarks.amounts().select("tm_id", "line_count", "amount"), "tm_id")
+    totals = sum_per(chain.trademarks.table.amounts().select("tm_id", "line_count", "amount"), "tm_id")
     named = lookup(totals, chain.loader.store.read("base_trademark"), "tm_id", "left")
     return money_as_double(named.select("tm_id", "tm_name", "line_count", "amount"))
 
@@ -74,27 +111,6 @@ def run_warehouse(
 
     Facts are enriched from the dimensions as they stand when their batch runs.
     """
-    context = JobContext(spark, output, progress, options)
-    router, indexer = LogRouter(context, context.broker.feed(data_dir, "app_log")), RawLogIndexer(context)
-    chain = OrderChain(context, context.broker.feed(data_dir, "cdc_feed"), as_of, wait_seconds)
-    run_side_by_side([router], [indexer], *chain.layers)
-
-    def summary(layer: str, name: str, rows: DataFrame, amount: str | None = None) -> DataFrame:
-        money = F.sum(amount) if amount else F.lit(None)
-        figures = rows.agg(F.count("*").alias("row_count"), money.cast(TOTAL).alias("amount"))
-        return figures.select(F.lit(layer).alias("layer"), F.lit(name).alias("output"), "*")
-
-    outputs = [
-        summary("log", "archive", router.archive()),
-        summary("log", "quarantine", router.quarantine.read().union(indexer.quarantine.read())),
-        summary("log", "device_index", indexer.index.read()),
-        summary("ods", "records", chain.splitter.published()),
-        summary("ods", "quarantine", chain.splitter.quarantine.read()),
-        *(summary("dim", table, chain.loader.store.read(table)) for table in DIMENSIONS),
-        summary("dwd", "user_status", chain.headers.buyers.table.read()),
-        summary("dwd", "order_info", context.broker.read(HEADER_TOPIC), "final_total_amount"),
-        summary("dwd", "order_detail", context.broker.read(LINE_TOPIC)),
-        summary("dws", "order_wide", chain.joiner.published(), "final_detail_amount"),
-        summary("ads", "trademark_amounts", chain.trademarks.amounts(), "amount"),
-    ]
-    return money_as_double(union_all(outputs))
+    warehouse = Warehouse(JobContext(spark, output, progress, options), data_dir, as_of, wait_seconds)
+    run_side_by_side(*warehouse.layers)
+    return warehouse.summary()

@@ -1,7 +1,10 @@
 """The summary layer (DWS): header and line streams joined into wide rows, each with its share of the payment."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retailstream.defaults import JOIN_WINDOW_SECONDS, LONG_WAIT_SECONDS
 from retailstream.functions.money import money_as_double
@@ -9,10 +12,10 @@ from retailstream.functions.times import MICROS_PER_SECOND, epoch_micros, event_
 from retailstream.operators.allocation import allocate
 from retailstream.operators.orders import as_header, as_line, with_day_and_hour, with_operate_time
 from retailstream.operators.versions import delivery_columns
-from retailstream.parallel import concurrently
-from retailstream.schemas import FLAG, LONG, ORDER_WIDE, ORIGIN, TIME, TOTAL, record
-from retailstream.sinks.keyed import KeyedTable
+from retailstream.schemas import FLAG, LONG, ORDER_WIDE, ORIGIN, TEXT, TIME, TOTAL, record
+from retailstream.sinks.keyed import DailyIndex, KeyedTable
 from retailstream.sources.topics import Topic
+from retailstream.storage import Folder
 from retailstream.streaming.job import (
     TO_THE_END,
     JobContext,
@@ -30,19 +33,20 @@ RUNNING_SUMS = record(order_id=LONG, gross=TOTAL, final_detail_amount=TOTAL, is_
 
 WAITS_PER_SLOT = 8
 SALTS_SETTING = "spark.retailstream.joinSalts"
-DEFAULT_SALTS = 2
 
 
-def join_on_arrival(context: JobContext, orders: DataFrame, lines: DataFrame, wait_seconds: int, how: str) -> DataFrame:
+def join_on_arrival(
+    context: JobContext, job_name: str, orders: DataFrame, lines: DataFrame, wait_seconds: int, how: str
+) -> DataFrame:
     """Pair each line with the headers of its order that arrive within ``wait_seconds`` of it, either way.
 
     Gives the structs ``header`` and ``line``, whose members are named as in a wide row. Rows wait in the join's
     checkpointed state until the watermark shows that no partner can come any more.
 
     Adaptive execution cannot split a streaming join, so an order's lines are spread by the key itself: over slots of
-    arrival time, and within a slot over ``SALTS_SETTING`` salts. A header is copied to wherever its lines can be.
+    arrival time, and within a slot over salts. A header is copied to wherever its lines can be.
     """
-    salts = int(context.spark.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
+    salts = _fix_join_key(context, job_name, wait_seconds)
     delay = f"{context.options.max_disorder_seconds} seconds"
     arrived, wait = F.col("arrived_at"), seconds(wait_seconds)
 
@@ -71,13 +75,28 @@ def join_on_arrival(context: JobContext, orders: DataFrame, lines: DataFrame, wa
     return waiting_headers.join(waiting_lines, condition, how).select("header", "line")
 
 
+def _fix_join_key(context: JobContext, job_name: str, wait_seconds: int) -> int:
+    """The number of salts. Waiting rows are stored under their slot and salt, so a restart may change neither.
+
+    Every salt costs a copy of every header and relieves only hot orders, so by default their number grows slowly
+    with the number of partitions.
+    """
+    settings, saved = context.spark.conf, context.progress / job_name
+    first_wait = int((saved / "wait_seconds").remember(str(wait_seconds)))
+    if first_wait != wait_seconds:
+        raise ValueError(f"{job_name} was started with a wait of {first_wait} seconds and must keep it")
+    by_partitions = math.ceil(math.sqrt(int(settings.get("spark.sql.shuffle.partitions"))) / 4)
+    return int((saved / "salts").remember(settings.get(SALTS_SETTING, str(by_partitions))))
+
+
 class WideOrderJoiner(StreamJob):
     """Publishes each line once, with the first header it pairs with and its share of the paid amount."""
 
     def __init__(
         self, context: JobContext, orders: DataFrame, lines: DataFrame, wait_seconds: int, topic: Topic = WIDE_TOPIC
     ):
-        super().__init__(context, topic.name, join_on_arrival(context, orders, lines, wait_seconds, "inner"))
+        pairs = join_on_arrival(context, topic.name, orders, lines, wait_seconds, "inner")
+        super().__init__(context, topic.name, pairs)
         # An inner join has nothing to say when only time passes; its state is cleaned with the next rows.
         self.settings |= {**state_store_settings(self.spark), "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
         self.topic = topic
@@ -95,16 +114,30 @@ class WideOrderJoiner(StreamJob):
 
         earlier = self._running_sums.rows_for(lines, before=batch.number)
         wide = batch.keep(with_operate_time(with_day_and_hour(allocate(lines, allocated=earlier))))
-        concurrently(
-            self.spark,
-            lambda: self.publish(wide, self.topic, batch),
-            lambda: self._running_sums.upsert(wide, batch.number),
-        )
+        batch.meanwhile(self._running_sums.upsert, wide, batch.number)
+        self.publish(wide, self.topic, batch)
 
     def published(self) -> DataFrame:
         return self.context.broker.read(self.topic)
 
 
+def wide_table(output: Folder) -> DailyIndex:
+    """The table that a ``WideOrderWriter`` keeps under ``output``."""
+    schema = record(record(create_date=TEXT), StructType([field for field in ORDER_WIDE if field.name != "create_date"]))
+    return DailyIndex(output / "order_wide" / "days", schema, ["create_date", "order_detail_id"])
+
+
+class WideOrderWriter(StreamJob):
+    """Stores the wide topic by day of creation, so that a question about one day reads only that day."""
+
+    def __init__(self, context: JobContext):
+        super().__init__(context, "order_wide", context.broker.stream(WIDE_TOPIC))
+        self.table = wide_table(context.output)
+
+    def process(self, batch: MicroBatch) -> None:
+        self.table.upsert(batch.rows, batch.number)
+
+
 def _sum_per_order(lines: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("gross", "final_detail_amount"))
     return lines.groupBy("order_id").agg(*sums, F.bool_or("is_last").alias("is_last"))
