@@ -56,7 +56,8 @@ FRAGMENTS = {
                    completes AND count(*) FILTER (completes) OVER (PARTITION BY order_id ORDER BY seq) = 1 AS is_last
             FROM plain
         )
-        SELECT *, CASE WHEN is_last THEN paid - sum(plain_cents) OVER so_far + plain_cents ELSE plain_cents END AS cents,
+        SELECT *,
+               CASE WHEN is_last THEN paid - sum(plain_cents) OVER so_far + plain_cents ELSE plain_cents END AS cents,
                CASE WHEN is_last THEN paid - sum(cut_cents) OVER so_far + cut_cents ELSE cut_cents END AS unit_cents
         FROM marked WINDOW so_far AS (PARTITION BY order_id ORDER BY seq)
     )""",

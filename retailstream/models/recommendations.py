@@ -19,6 +19,7 @@ SEED = 7
 ITERATIONS = 8
 REGULARISATION = 0.1
 CONFIDENCE = 5.0
+MIN_PURCHASES_PER_BLOCK = 50_000
 POPULARITY_WEIGHT = 0.05
 """How much a buyer of another taste counts towards a sku's score."""
 
@@ -60,11 +61,14 @@ def recommend_skus(
 def _with_taste(history: DataFrame, tastes: int) -> DataFrame:
     """Each buyer's number of ``bought`` skus and ``taste``: their strongest factor."""
     buyers = history.groupBy("user_id").agg(F.count("*").alias("bought"))
-    if history.isEmpty():
+    purchases = history.count()
+    if not purchases:
         return buyers.withColumn("taste", F.lit(EVERYONE))
     # ALS takes 32-bit ids. Two ids with the same hash share their factors, which blurs a taste and loses no row.
-    signals = history.select(F.hash("user_id").alias("user"), F.hash("sku_id").alias("item"), F.lit(1.0).alias("rating"))
-    blocks = signals.rdd.getNumPartitions()
+    signals = history.select(F.hash("user_id"), F.hash("sku_id"), F.lit(1.0)).toDF("user", "item", "rating")
+    # Every block of users talks to every block of skus, so there are no more than keep the executors busy.
+    partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(purchases // MIN_PURCHASES_PER_BLOCK + 1, partitions)
     factorisation = ALS(
         rank=tastes,
         maxIter=ITERATIONS,
@@ -84,9 +88,8 @@ def _with_taste(history: DataFrame, tastes: int) -> DataFrame:
 def _rankings(history: DataFrame, buyers: DataFrame, tastes: int) -> DataFrame:
     """``score`` and ``rank`` of every sku for each taste, and by popularity alone for ``EVERYONE``."""
     chosen = lookup(history, buyers, "user_id").groupBy("sku_id", "taste").agg(F.count("*").alias("buyers"))
-    skus = chosen.groupBy("sku_id").agg(
-        F.sum("buyers").alias("buyers"), F.map_from_entries(F.collect_list(F.struct("taste", "buyers"))).alias("by_taste")
-    )
+    by_taste = F.map_from_entries(F.collect_list(F.struct("taste", "buyers")))
+    skus = chosen.groupBy("sku_id").agg(F.sum("buyers").alias("buyers"), by_taste.alias("by_taste"))
     score = or_zero(F.col("by_taste")[F.col("taste")]) + POPULARITY_WEIGHT * F.col("buyers")
     scores = skus.withColumn("taste", F.explode(F.sequence(F.lit(EVERYONE), F.lit(tastes - 1))))
     scores = scores.select("taste", "sku_id", score.alias("score"), (-score).alias("shortfall"))

@@ -35,12 +35,13 @@ class Baskets:
         for position, basket in enumerate(self._masked):
             bit = F.when(F.col("basket") == basket, 1 << position).otherwise(bit)
         self._members = members.withColumn("bit", bit)
-        self._items = self._members.groupBy("item").agg(
+        items = self._members.groupBy("item").agg(
             F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight"), F.bit_or("bit").alias("mask")
         )
+        self._items = materialize(items)
 
     def top_partners(self, places: int, min_together: int) -> DataFrame:
-        """For each ``item`` its most frequent partners: ``place``, ``other``, ``together``, ``confidence``, ``lift``."""
+        """Each ``item``'s most frequent partners: ``place``, ``other``, ``together``, ``confidence`` and ``lift``."""
         if self._masked:
             counted = self._with_masks(_both_ways(self._counted_pairs()))
             counted = counted.select("item", "other", (F.col("together") + _shared_bits()).alias("together"))

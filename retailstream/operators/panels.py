@@ -26,14 +26,17 @@ def day_before(day: str) -> str:
 def payments(orders: DataFrame, amount: str) -> DataFrame:
     """Orders or wide rows as payments at their ``create_time``."""
     created = F.col("create_time")
-    return orders.select(created.cast("date").alias("day"), F.hour(created).alias("hour"), F.col(amount).alias("amount"))
+    return orders.select(created.cast("date"), F.hour(created), amount).toDF("day", "hour", "amount")
 
 
 def headline_figures(devices: DataFrame, payments: DataFrame, day: str) -> DataFrame:
     """``id``, ``name`` and ``value`` of the day's active devices, devices never seen before, and order amount."""
     today = F.lit(date.fromisoformat(day))
-    spans = devices.where(F.col("day") <= today).groupBy("mid").agg(F.min("day").alias("since"), F.max("day").alias("to"))
-    counts = spans.agg(F.count_if(F.col("to") == today).alias("dau"), F.count_if(F.col("since") == today).alias("new_mid"))
+    to_date = devices.where(F.col("day") <= today)
+    spans = to_date.groupBy("mid").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    counts = spans.agg(
+        F.count_if(F.col("last_day") == today).alias("dau"), F.count_if(F.col("first_day") == today).alias("new_mid")
+    )
     paid = payments.where(F.col("day") == today).agg(total("amount").alias("order_amount"))
 
     figures = union_all(row.unpivot([], row.columns, "id", "value") for row in (counts, paid))
@@ -51,8 +54,8 @@ def hourly_comparison(devices: DataFrame, payments: DataFrame, day: str, metrics
 
     def curve(metric: str) -> DataFrame:
         rows = union_all([measured[metric].where(F.col("day").isin(*days.values())), empty_hours])
-        sums = (total(F.when(F.col("day") == on, F.col("amount"))).cast("double").alias(name) for name, on in days.items())
-        hours = rows.groupBy("hour").agg(*sums)
+        sums = {name: total(F.when(F.col("day") == on, F.col("amount"))) for name, on in days.items()}
+        hours = rows.groupBy("hour").agg(*(value.cast("double").alias(name) for name, value in sums.items()))
         return hours.select(F.lit(metric).alias("metric"), hour_label(F.col("hour")).alias("hour_of_day"), *days)
 
     return union_all(map(curve, dict.fromkeys(metrics)))

@@ -11,7 +11,11 @@ def merge_sessions(pieces: DataFrame, gap_millis: int) -> DataFrame:
     Pieces that begin in the same gap-long slot of time belong together and are first merged by an aggregate. So the
     window sees one row per slot at most, however many startups a device sends.
     """
-    extent = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("startups").alias("startups")]
+    extent = [
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("startups").alias("startups"),
+    ]
     slots = pieces.groupBy("mid", F.floor(F.col("first_ts") / gap_millis).alias("slot")).agg(*extent)
 
     in_time = Window.partitionBy("mid").orderBy("first_ts")

@@ -13,6 +13,8 @@ from retailstream.operators.orders import by_arrival, by_order_time
 from retailstream.operators.versions import first_per, union_all
 from retailstream.plans.shop import Shop
 
+MEMORY_SECONDS = (REDELIVERY_MEMORY_SECONDS, LONG_WAIT_SECONDS)
+
 
 def unreconciled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders whose header and lines don't agree, since their payment can't be fully allocated."""
@@ -85,7 +87,7 @@ def misplaced_first_order_flags(spark: SparkSession, data_dir: str) -> DataFrame
     ranks = {"flagged": by_arrival(), "true": by_order_time()}
     firsts = shop.buyer_headers().groupBy("user_id").agg(*(F.min(rank).alias(name) for name, rank in ranks.items()))
     misplaced = firsts.where(F.col("flagged")["order_id"] != F.col("true")["order_id"])
-    members = (F.col(name)[member].alias(f"{name}_{member}") for name in ranks for member in ("order_id", "create_time"))
+    members = (F.col(name)[part].alias(f"{name}_{part}") for name in ranks for part in ("order_id", "create_time"))
     return misplaced.join(shop.feed("user_status"), "user_id", "left_anti").select("user_id", *members)
 
 
@@ -106,7 +108,7 @@ def _health(shop: Shop, feed: str, record_key: str, subject: str, event_micros:
     delay = F.when(F.col(subject).isNotNull(), epoch_micros(F.col("arrived_at")) - event_micros)
     faults = {
         "unusable": delay.isNull(),
-        **{f"late_{limit}s": delay > limit * MICROS_PER_SECOND for limit in (REDELIVERY_MEMORY_SECONDS, LONG_WAIT_SECONDS)},
+        **{f"late_{limit}s": delay > limit * MICROS_PER_SECOND for limit in MEMORY_SECONDS},
         "from_future": delay < 0,
     }
     messages = shop.feed(feed)

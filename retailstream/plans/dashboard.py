@@ -80,7 +80,8 @@ def buyer_shares(
         gender_name(F.col("gender")).alias("gender"),
         F.coalesce(age_group(F.col("birthday"), as_of), F.lit("unknown")).alias("age"),
     )
-    counts = bands.unpivot([], bands.columns, "facet", "band").groupBy("facet", "band").agg(F.count("*").alias("buyers"))
+    per_band = bands.unpivot([], bands.columns, "facet", "band").groupBy("facet", "band")
+    counts = per_band.agg(F.count("*").alias("buyers"))
     return counts.withColumn("share", F.col("buyers") / F.sum("buyers").over(Window.partitionBy("facet")))
 
 
@@ -88,7 +89,7 @@ def province_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give orders, quantity sold and paid amount for every province, also for one that sold nothing."""
     shop = Shop(spark, data_dir)
     figures = {"order_count": F.count("*"), "sku_num": F.sum("sku_num"), "amount": F.sum("final_total_amount")}
-    sold = shop.orders_with_lines().groupBy("province_id").agg(*(sum_.alias(name) for name, sum_ in figures.items()))
+    sold = shop.orders_with_lines().groupBy("province_id").agg(*(value.alias(name) for name, value in figures.items()))
     provinces = shop.current("base_province", "province_id").join(sold, "province_id", "left")
     filled = (or_zero(name).alias(name) for name in figures)
     return money_as_double(provinces.select("province_id", F.col("name").alias("province_name"), "iso_code", *filled))

@@ -26,7 +26,8 @@ def publish_lines_as_json(spark: SparkSession, data_dir: str, output: str | None
     lines.withColumn("create_time", to_the_second).select(message).write.text(topic.path)
 
     messages = spark.read.text(topic.path, lineSep="\n").withColumnRenamed("value", "message")
-    return money_as_double(messages.withColumn("line", F.from_json("message", LINE_MESSAGE)).select("line.*", "message"))
+    parsed = messages.withColumn("line", F.from_json("message", LINE_MESSAGE))
+    return money_as_double(parsed.select("line.*", "message"))
 
 
 def fetch_users_of_orders(

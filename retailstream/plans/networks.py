@@ -19,7 +19,8 @@ def identity_groups(spark: SparkSession, data_dir: str, max_users_per_device: in
     """
     signed_in = read_feed(spark, data_dir, "startup_log").where(F.col("uid").isNotNull())
     uses = materialize(signed_in.select("uid", "mid").distinct())
-    devices = uses.where(F.col("mid") != "").groupBy("mid").agg(F.count("*").alias("users"), F.min("uid").alias("owner"))
+    per_device = uses.where(F.col("mid") != "").groupBy("mid")
+    devices = per_device.agg(F.count("*").alias("users"), F.min("uid").alias("owner"))
     devices = devices.where(F.col("users") <= max_users_per_device)
     # Linking a device's users to one of them connects the same accounts as linking them all to each other.
     roots = connected_components(lookup(uses, devices, "mid").select("uid", "owner")).toDF("uid", "root")

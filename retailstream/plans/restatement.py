@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from retailstream.functions.money import money_as_double, total
 from retailstream.functions.times import day_label, instant
 from retailstream.operators.versions import first_per, sum_per
-from retailstream.schemas import LONG, TEXT, TOTAL, record
+from retailstream.schemas import LONG, MONEY, TEXT, TIME, TOTAL, record
 from retailstream.sinks.keyed import KeyedTable
 from retailstream.sources.feeds import read_feed
-from retailstream.storage import Folder, cached, given_or_new
+from retailstream.storage import Folder, given_or_new
 
+COUNTED_ORDER = record(id=LONG, arrived_at=TIME, create_time=TIME, final_total_amount=MONEY)
 DAY_TOTAL = record(create_date=TEXT, order_count=LONG, late_orders=LONG, amount_at_close=TOTAL, final_amount=TOTAL)
 
 
@@ -19,22 +20,21 @@ class DailyTotals:
 
     def __init__(self, folder: Folder):
         self.days = KeyedTable(folder / "days", DAY_TOTAL, ["create_date"], lambda rows: sum_per(rows, "create_date"))
-        self._counted = KeyedTable(folder / "counted_orders", record(id=LONG), ["id"])
+        self._counted = KeyedTable(folder / "counted_orders", COUNTED_ORDER, ["id"])
 
     def merge(self, deliveries: DataFrame, load: int) -> None:
         """Add the orders that no earlier load had to their days. A load number that is stored changes nothing."""
-        orders = deliveries.select("seq", "id", "arrived_at", "create_time", "final_total_amount")
+        self._counted.upsert(first_per(self._counted.absent(deliveries, before=load), "id"), load)
         day = F.col("create_time").cast("date")
         late = F.col("arrived_at").cast("date") > day
-        figures = [
+        touched_days = self._counted.added_by(load).where(day.isNotNull()).groupBy(day_label(day).alias("create_date"))
+        additions = touched_days.agg(
             F.count("*").alias("order_count"),
             F.count_if(late).alias("late_orders"),
             total(F.when(~late, F.col("final_total_amount"))).alias("amount_at_close"),
             total("final_total_amount").alias("final_amount"),
-        ]
-        with cached(first_per(self._counted.absent(orders, before=load), "id")) as fresh:
-            self._counted.upsert(fresh, load)
-            self.days.upsert(fresh.where(day.isNotNull()).groupBy(day_label(day).alias("create_date")).agg(*figures), load)
+        )
+        self.days.upsert(additions, load)
 
 
 def restate_daily_totals(

@@ -28,7 +28,8 @@ class Shop:
 
     def current(self, dimension: str, id_as: str = "id") -> DataFrame:
         """The latest version of each record, with ``id`` under the name that facts know it by."""
-        return last_per(self.feed(dimension), key_of(dimension)).drop("seq", "arrived_at").withColumnRenamed("id", id_as)
+        latest = last_per(self.feed(dimension), key_of(dimension))
+        return latest.drop("seq", "arrived_at").withColumnRenamed("id", id_as)
 
     def named_skus(self) -> DataFrame:
         """The current skus with their parents' names."""
@@ -53,11 +54,9 @@ class Shop:
 
     def line_totals(self) -> DataFrame:
         """``line_count``, ``sku_num`` and ``line_gross`` of every ``order_id`` that lines refer to."""
-        return (
-            self.lines()
-            .where(F.col("order_id").isNotNull())
-            .groupBy("order_id")
-            .agg(F.count("*").alias("line_count"), total("sku_num").alias("sku_num"), total("gross").alias("line_gross"))
+        per_order = self.lines().where(F.col("order_id").isNotNull()).groupBy("order_id")
+        return per_order.agg(
+            F.count("*").alias("line_count"), total("sku_num").alias("sku_num"), total("gross").alias("line_gross")
         )
 
     def orders_with_lines(self) -> DataFrame:

@@ -7,4 +7,5 @@ WITH buyers AS (
     SELECT 'gender' AS facet, $gender_name AS band FROM buyers
     UNION ALL SELECT 'age', coalesce($age_group, 'unknown') FROM buyers
 )
-SELECT facet, band, count(*) AS buyers, count(*) / (SELECT count(*) FROM buyers) AS share FROM bands GROUP BY facet, band
+SELECT facet, band, count(*) AS buyers, count(*) / (SELECT count(*) FROM buyers) AS share
+FROM bands GROUP BY facet, band

@@ -1,5 +1,6 @@
 WITH messages AS (
-    SELECT 'startup_log' AS feed, seq AS record, seq, arrived_at, mid IS NULL AS no_subject, ts::HUGEINT * 1000 AS micros
+    SELECT 'startup_log' AS feed, seq AS record, seq, arrived_at, mid IS NULL AS no_subject,
+           ts::HUGEINT * 1000 AS micros
     FROM startup_log
     UNION ALL SELECT 'order_info', id, seq, arrived_at, user_id IS NULL, epoch_us(create_time) FROM order_info
     UNION ALL SELECT 'order_detail', id, seq, arrived_at, order_id IS NULL, epoch_us(create_time) FROM order_detail

@@ -1,7 +1,6 @@
 """The declared shape of every input, message and stored dimension. Nothing is ever inferred from data."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,

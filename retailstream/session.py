@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     # Split a hot join key even where that costs the following aggregate or window one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress so well that Spark's own limits would leave tens of millions in one task.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Size cached micro-batches by their data, or each would be written as one file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM never compiles a longer method, and fusing the readers of a wide record can make one.
@@ -30,6 +33,10 @@ def build_session(app_name: str = "retailstream") -> SparkSession:
     return apply_defaults(SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate())
 
 
+def is_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def settings_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use ``settings`` inside the block, except those the session has chosen for itself."""

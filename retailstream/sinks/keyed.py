@@ -92,6 +92,11 @@ class KeyedTable:
             return rows
         return lookup(rows, self.rows_for(rows, before), self.key, "left_anti")
 
+    def added_by(self, batch: int) -> DataFrame:
+        """The rows that a recent batch stored, which on a replay are those of its first attempt."""
+        part = self.folder / _Batches(batch, batch).name
+        return self._scan([part] if part.exists() else [])
+
     def is_empty(self, before: int | None = None) -> bool:
         """Whether no batch has been stored."""
         return not self._current(before)
@@ -140,7 +145,7 @@ class KeyedTable:
 
 
 class DailyIndex(KeyedTable):
-    """An insert-only table with one folder per day, its leading column. A batch reads only its own days."""
+    """An insert-only table with one folder per day, its leading key column. A batch reads only its own days."""
 
     def __init__(self, folder: Folder, schema: StructType, key: Sequence[str]):
         super().__init__(folder, schema, key)
@@ -153,6 +158,9 @@ class DailyIndex(KeyedTable):
             self._day(name)._written.add(batches)
             self._day(name)._compact(before=batch)
 
+    def read_days(self, *days: str) -> DataFrame:
+        return self._scan([part for day in days for part in self._day(f"{self.key[0]}={day}")._parts(None)])
+
     def is_empty(self, before: int | None = None) -> bool:
         return all(self._day(name).is_empty(before) for name in self.folder.names())
 
@@ -168,5 +176,6 @@ class DailyIndex(KeyedTable):
 
     def _day(self, name: str) -> KeyedTable:
         if name not in self._days:
-            self._days[name] = KeyedTable(self.folder / name, self.schema[1:], self.key[1:])
+            in_files = StructType([field for field in self.schema if field.name != self.key[0]])
+            self._days[name] = KeyedTable(self.folder / name, in_files, self.key[1:])
         return self._days[name]

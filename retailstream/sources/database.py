@@ -15,7 +15,7 @@ from retailstream.storage import materialize, work_folder
 
 log = logging.getLogger(__name__)
 
-URL_SETTING = "spark.retailstream.database.url"
+SETTINGS_PREFIX = "spark.retailstream.database."
 ROWS_PER_WRITE = 100
 WRITERS = 2
 READERS = 8
@@ -30,6 +30,7 @@ class Database:
         self._spark = spark
         self._url = url
         self._properties = dict(properties or {})
+        self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
 
     def read_table(self, table: str, split_by: str | None = None, readers: int = READERS) -> DataFrame:
         """A whole table. With ``split_by``, a whole-number column, ``readers`` tasks each fetch a range of it."""
@@ -112,15 +113,16 @@ class Database:
         return writer.options(url=self._url, dbtable=table, batchsize=rows_per_write, numPartitions=writers)
 
     def _column(self, name: str) -> str:
-        dialect = getattr(self._spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self._url)
-        return dialect.quoteIdentifier(name.upper())
+        return self._dialect.quoteIdentifier(name.upper())
 
     @contextmanager
     def _connection(self) -> Iterator:
-        properties = self._spark._jvm.java.util.Properties()
-        for name, value in self._properties.items():
-            properties.setProperty(name, value)
-        connection = self._spark._jvm.java.sql.DriverManager.getConnection(self._url, properties)
+        """A connection made the way Spark's own reader makes it, so that the same options and jars apply."""
+        jvm = self._spark._jvm
+        options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")(
+            self._url, "unused", jvm.PythonUtils.toScalaMap(self._properties)
+        )
+        connection = self._dialect.createConnectionFactory(options).apply(-1)
         try:
             yield connection
         finally:
@@ -146,17 +148,19 @@ def sql_literal(value: object) -> str:
 
 @contextmanager
 def connect(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
-    """The database at ``url`` or at the session's ``URL_SETTING``.
+    """The database at ``url``. Session settings under ``SETTINGS_PREFIX`` give JDBC options, ``url`` among them.
 
-    With neither, a local session gets a new embedded database for the length of the block. Only its own process
+    Without one, a local session gets a new embedded database for the length of the block. Only its own process
     can see that one, so a cluster needs a URL.
     """
-    url = url or spark.conf.get(URL_SETTING, None)
-    if url:
-        yield Database(spark, url)
+    settings = spark.conf.getAll.items()
+    options = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
+    configured = options.pop("url", None)
+    if url or configured:
+        yield Database(spark, url or configured, options)
         return
     if spark.sparkContext.master.partition("[")[0] != "local":
-        raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
+        raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
     home = urlparse(work_folder(spark, "database").create().path).path
     system = spark._jvm.java.lang.System.getProperties()
     system.putIfAbsent("derby.stream.error.file", f"{home}/derby.log")

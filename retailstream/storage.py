@@ -11,6 +11,8 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailstream.session import is_on_one_machine
+
 
 class Folder:
     """A path on any file system that Spark can reach."""
@@ -83,7 +85,7 @@ def work_folder(spark: SparkSession, label: str) -> Folder:
     """A new folder under ``spark.checkpoint.dir``. Only a session on one machine may leave that unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_on_one_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = _local_work_root()
     return Folder(spark, root) / f"{label}-{uuid.uuid4().hex}"

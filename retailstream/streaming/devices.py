@@ -12,6 +12,7 @@ from retailstream.operators.logs import usable_startups
 from retailstream.operators.sessions import merge_sessions
 from retailstream.schemas import LONG, TEXT, record
 from retailstream.sinks.keyed import KeyedTable
+from retailstream.storage import Folder
 from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, StreamJob, StreamOptions
 from retailstream.streaming.tables import SeenIds
 
@@ -22,28 +23,27 @@ SESSION = record(mid=TEXT, first_ts=LONG, last_ts=LONG, startups=LONG)
 SESSION_GAP_SECONDS = 1800
 
 
-class DeviceRegistry(StreamJob):
-    """Keeps every device ever seen, with its first and last day and the channel of its first startup."""
+class DeviceRegistry:
+    """Every device ever seen, with its first and last day and the channel of its first startup."""
 
-    knows_what_it_has_read = True
+    JOB = "device_registry"
 
-    def __init__(self, context: JobContext, startups: DataFrame):
-        sightings = usable_startups(startups).select(
+    def __init__(self, output: Folder):
+        self._table = KeyedTable(output / self.JOB / "devices", DEVICE, ["mid"], self._combine)
+
+    def add(self, startups: DataFrame, batch: int) -> None:
+        sightings = startups.select(
             "mid",
             F.struct("ts", "seq", "ch").alias("earliest"),
             F.struct("seq", "ts").alias("first_delivered"),
             F.col("ts").alias("last_ts"),
         )
-        super().__init__(context, "device_registry", sightings)
-        self._devices = KeyedTable(self.folder / "devices", DEVICE, ["mid"], self._combine)
-
-    def process(self, batch: MicroBatch) -> None:
-        self._devices.upsert(batch.rows, batch.number)
+        self._table.upsert(sightings, batch)
 
     def devices(self) -> DataFrame:
         """The registry. ``corrected`` marks a device whose first day was moved by a startup that came late."""
         first_day = date_of_millis(F.col("earliest.ts"))
-        return self._devices.read().select(
+        return self._table.read().select(
             "mid",
             day_label(first_day).alias("first_date"),
             day_label(date_of_millis(F.col("last_ts"))).alias("last_date"),
@@ -57,6 +57,19 @@ class DeviceRegistry(StreamJob):
         return sightings.groupBy("mid").agg(*firsts, F.max("last_ts").alias("last_ts"))
 
 
+class DeviceRegistrar(StreamJob):
+    """Keeps the ``DeviceRegistry`` current."""
+
+    knows_what_it_has_read = True
+
+    def __init__(self, context: JobContext, startups: DataFrame):
+        super().__init__(context, DeviceRegistry.JOB, usable_startups(startups).select("seq", "mid", "ts", "ch"))
+        self.registry = DeviceRegistry(context.output)
+
+    def process(self, batch: MicroBatch) -> None:
+        self.registry.add(batch.rows, batch.number)
+
+
 class DeviceSessions(StreamJob):
     """Keeps each device's visits. A startup extends, opens or joins stored sessions whenever it arrives."""
 
@@ -84,9 +97,9 @@ def register_devices(
 ) -> DataFrame:
     """Keep the registry of all devices that the live count of new devices comes from, and return it."""
     context = JobContext(spark, output, progress, options)
-    registry = DeviceRegistry(context, context.broker.feed(data_dir, "startup_log"))
-    registry.run()
-    return registry.devices()
+    job = DeviceRegistrar(context, context.broker.feed(data_dir, "startup_log"))
+    job.run()
+    return job.registry.devices()
 
 
 def group_device_sessions(

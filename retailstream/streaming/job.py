@@ -3,7 +3,7 @@
 import logging
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import ClassVar, Literal
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from retailstream.parallel import background
-from retailstream.session import apply_defaults, settings_where_unset
+from retailstream.session import apply_defaults, is_on_one_machine, settings_where_unset
 from retailstream.sources.kafka import KafkaBroker
 from retailstream.sources.topics import Broker, FolderBroker, Topic
 from retailstream.storage import Folder, cached, given_or_new, materialize
@@ -179,7 +179,7 @@ class StreamJob(ABC):
     def _series(self) -> int:
         """Which of the output's checkpoints this is. A new one restarts Spark's batch ids, but not our numbers."""
         started = self.folder / "_series"
-        mine = self.context.progress / self.name / "series"
+        mine = self.context.progress / self.name / "checkpoint" / "series"
         if started.names() and not mine.names() and not self.knows_what_it_has_read:
             raise ValueError(f"{self.folder.path} was written with other progress; reading again would double it")
         series = mine.remember(str(len(started.names())))
@@ -191,11 +191,20 @@ def _late_rows(progress: StreamingQueryProgress | None) -> int:
     return sum(state.numRowsDroppedByWatermark for state in progress.stateOperators) if progress else 0
 
 
-def state_store_settings(spark: SparkSession) -> Mapping[str, str]:
+def state_partitions(spark: SparkSession) -> int:
+    """Over how many stores a new stream spreads its state. They can't be coalesced, and each commits every batch."""
+    name = "spark.sql.shuffle.partitions"
+    if spark.conf.get(name, None) is None and is_on_one_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(name))
+
+
+def state_store_settings(spark: SparkSession) -> dict[str, str]:
     """Settings that keep a stream's state on disk rather than on the heap, unless the session chose a store."""
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", ROCKSDB) != ROCKSDB:
-        return {}
-    return {
+        return settings
+    return settings | {
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Counting the rows in the store would cost a read for every write.

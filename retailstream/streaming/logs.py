@@ -25,6 +25,11 @@ LOG_TOPICS = {route: Topic(LOG_PREFIX + route, TABLES["app_log"], "parquet") for
 INDEX_ENTRY = record(record(log_date=TEXT, mid=TEXT, log_hour=TEXT, uid=LONG), DEVICE_TRAITS, ts=LONG)
 
 
+def routed_startups(context: JobContext) -> DataFrame:
+    """The startup topic of a ``LogRouter`` as a stream of parsed startups."""
+    return logs.parse_startups(context.broker.stream(LOG_TOPICS[logs.STARTUP]))
+
+
 def device_index(output: Folder) -> DailyIndex:
     """The index that a ``DeviceIndexer`` keeps under ``output``."""
     return DailyIndex(output / "device_index" / "index", INDEX_ENTRY, ["log_date", "mid"])
@@ -91,7 +96,7 @@ class RawLogIndexer(DeviceIndexer):
     """A ``DeviceIndexer`` behind a ``LogRouter``. Startups without a device or a time go to quarantine."""
 
     def __init__(self, context: JobContext):
-        super().__init__(context, logs.parse_startups(context.broker.stream(LOG_TOPICS[logs.STARTUP])))
+        super().__init__(context, routed_startups(context))
         self.quarantine = Quarantine(self.folder)
 
     def process(self, batch: MicroBatch) -> None:

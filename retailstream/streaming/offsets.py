@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstream.operators.offsets import OFFSET_KEY, joined_ranges, offset_ranges, unread
-from retailstream.schemas import OFFSETS, TABLES
+from retailstream.schemas import LONG, OFFSETS, TABLES, record
 from retailstream.sinks.keyed import KeyedTable
 from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, StreamJob, StreamOptions
 from retailstream.streaming.tables import SideOutput
@@ -16,7 +16,8 @@ from retailstream.streaming.tables import SideOutput
 class LedgerConsumer(StreamJob):
     """Stores the messages that a consumer group has not read yet, and then moves the group's offsets past them.
 
-    Every group has its own ledger, output and checkpoint.
+    ``batch_ranges`` shows what each batch was given, before anything was skipped. Every group has its own
+    ledger, output and checkpoint.
     """
 
     knows_what_it_has_read = True
@@ -27,6 +28,7 @@ class LedgerConsumer(StreamJob):
         self.ledger = KeyedTable(
             self.folder / "ledger", OFFSETS, OFFSET_KEY, lambda ranges: ranges.groupBy(OFFSET_KEY).agg(*joined_ranges())
         )
+        self.batch_ranges = SideOutput(self.folder / "batch_ranges", record(OFFSETS, batch=LONG))
         self.consumed = SideOutput(self.folder / "messages", TABLES["cdc_feed"])
 
     def start_from(self, saved: DataFrame) -> None:
@@ -35,7 +37,11 @@ class LedgerConsumer(StreamJob):
             self.ledger.upsert(saved.select(*OFFSET_KEY, "partition_offset", F.lit(0).alias("messages")), batch=0)
 
     def process(self, batch: MicroBatch) -> None:
-        messages = batch.keep(unread(batch.rows, self.ledger.read(before=batch.number)))
+        delivered = batch.keep(batch.rows)
+        ranges = offset_ranges(delivered, self.group).withColumn("batch", F.lit(batch.number))
+        batch.meanwhile(self.batch_ranges.append, ranges, batch)
+
+        messages = unread(delivered, self.ledger.read(before=batch.number))
         self.consumed.append(messages, batch)
         self.ledger.upsert(offset_ranges(messages, self.group), batch.number)
 

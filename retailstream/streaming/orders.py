@@ -84,7 +84,7 @@ class HeaderEnricher(HoldingJob):
         headers = batch.land(enrich_headers(due, provinces, store.rows_for("user_info", due, "user_id")))
         # The flags are read back from the stored buyers, so a replayed batch publishes the same ones.
         self.buyers.add(earliest_orders(as_header(headers), by_arrival()), batch)
-        flagged = flag_first_orders(headers, self.buyers.table.rows_for(headers), "id")
+        flagged = flag_first_orders(headers, self.buyers.table.added_by(batch.number), "id")
         batch.meanwhile(self.publish, flagged, HEADER_TOPIC, batch)
         return {"orders": orders.where(~in_complete_slice)}
 

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from retailstream.defaults import REPORT_DAY
 from retailstream.operators import panels
+from retailstream.operators.logs import usable_startups
+from retailstream.operators.versions import union_all
 from retailstream.sinks.dimensions import DimensionStore
 from retailstream.storage import Folder
 from retailstream.streaming.amounts import TrademarkAmounts
+from retailstream.streaming.devices import DeviceRegistry
 from retailstream.streaming.dimensions import DIMENSION_JOB
 from retailstream.streaming.job import TO_THE_END, JobContext, StreamOptions
 from retailstream.streaming.layers import run_layers
@@ -25,23 +28,23 @@ class LiveDashboard:
         self._output = Folder(spark, output)
 
     def headline_figures(self, day: str) -> DataFrame:
-        return panels.headline_figures(self._devices(), self._payments(), day)
+        first_days = DeviceRegistry(self._output).devices().select("mid", F.col("first_date").cast("date").alias("day"))
+        return panels.headline_figures(union_all([self._devices(day), first_days]), self._payments(day), day)
 
     def hourly_comparison(self, day: str, metrics: Sequence[str] = panels.HOURLY_METRICS) -> DataFrame:
-        return panels.hourly_comparison(self._devices(), self._payments(), day, metrics)
+        days = (panels.day_before(day), day)
+        return panels.hourly_comparison(self._devices(*days), self._payments(*days), day, metrics)
 
     def top_trademarks(self, start: str, end: str, limit: int = 10) -> DataFrame:
         trademarks = DimensionStore(self._output / DIMENSION_JOB).read("base_trademark")
         return panels.top_trademarks(TrademarkAmounts(self._output).amounts(), trademarks, start, end, limit)
 
-    def _devices(self) -> DataFrame:
-        when = {"day": F.col("log_date").cast("date"), "hour": F.col("log_hour").cast("int")}
-        return device_index(self._output).read().withColumns(when)
+    def _devices(self, *days: str) -> DataFrame:
+        return usable_startups(device_index(self._output).read_days(*days))
 
-    def _payments(self) -> DataFrame:
+    def _payments(self, *days: str) -> DataFrame:
         """The lines' shares, since a sum of the header's amount over wide rows would count an order once per line."""
-        when = (F.col("create_date").cast("date").alias("day"), F.col("create_hour").cast("int").alias("hour"))
-        return wide_table(self._output).read().select(*when, F.col("final_detail_amount").alias("amount"))
+        return panels.payments(wide_table(self._output).read_days(*days), "final_detail_amount")
 
 
 def refresh_hourly_comparison(
@@ -52,7 +55,7 @@ def refresh_hourly_comparison(
     options: StreamOptions = TO_THE_END,
     day: str = REPORT_DAY,
 ) -> DataFrame:
-    """Bring the whole warehouse up to date from the raw feeds, then compare a day with the one before from its tables."""
+    """Bring the warehouse up to date from the raw feeds, then compare a day with the one before from its tables."""
     context = JobContext(spark, output, progress, options)
     run_layers(*Warehouse(context, data_dir).layers)
     return LiveDashboard(spark, context.output.path).hourly_comparison(day)

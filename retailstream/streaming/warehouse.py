@@ -12,10 +12,11 @@ from retailstream.schemas import DIMENSIONS, TOTAL
 from retailstream.sinks.dimensions import DimensionStore
 from retailstream.streaming.amounts import TrademarkSummer
 from retailstream.streaming.changes import ChangeSplitter, ods_stream
+from retailstream.streaming.devices import DeviceRegistrar
 from retailstream.streaming.dimensions import DIMENSION_JOB, DimensionLoader
 from retailstream.streaming.job import TO_THE_END, JobContext, StreamOptions
 from retailstream.streaming.layers import await_fresh_batch, run_layers, run_side_by_side
-from retailstream.streaming.logs import LogRouter, RawLogIndexer
+from retailstream.streaming.logs import LogRouter, RawLogIndexer, routed_startups
 from retailstream.streaming.orders import HEADER_TOPIC, LINE_TOPIC, HeaderEnricher, LineEnricher
 from retailstream.streaming.wide import WideOrderJoiner, WideOrderWriter
 
@@ -50,10 +51,12 @@ class Warehouse:
         self._broker = context.broker
         self.router = LogRouter(context, context.broker.feed(data_dir, "app_log"))
         self.indexer = RawLogIndexer(context)
+        self.registrar = DeviceRegistrar(context, routed_startups(context))
         self.orders = OrderChain(context, context.broker.feed(data_dir, "cdc_feed"), as_of, wait_seconds)
         self.wide_writer = WideOrderWriter(context)
         raw, dimensions, details, wide, amounts = self.orders.layers
-        self.layers = [[*raw, self.router], [*dimensions, self.indexer], details, wide, [*amounts, self.wide_writer]]
+        devices = [self.indexer, self.registrar]
+        self.layers = [[*raw, self.router], [*dimensions, *devices], details, wide, [*amounts, self.wide_writer]]
 
     def summary(self) -> DataFrame:
         """The rows, and where it has any the money, in each layer's outputs."""
@@ -62,6 +65,7 @@ class Warehouse:
             _size("log", "archive", self.router.archive()),
             _size("log", "quarantine", self.router.quarantine.read().union(self.indexer.quarantine.read())),
             _size("log", "device_index", self.indexer.index.read()),
+            _size("log", "device_registry", self.registrar.registry.devices()),
             _size("ods", "records", orders.splitter.published()),
             _size("ods", "quarantine", orders.splitter.quarantine.read()),
             *(_size("dim", table, orders.loader.store.read(table)) for table in DIMENSIONS),

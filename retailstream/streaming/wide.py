@@ -4,7 +4,6 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from retailstream.defaults import JOIN_WINDOW_SECONDS, LONG_WAIT_SECONDS
 from retailstream.functions.money import money_as_double
@@ -12,7 +11,7 @@ from retailstream.functions.times import MICROS_PER_SECOND, epoch_micros, event_
 from retailstream.operators.allocation import allocate
 from retailstream.operators.orders import as_header, as_line, with_day_and_hour, with_operate_time
 from retailstream.operators.versions import delivery_columns
-from retailstream.schemas import FLAG, LONG, ORDER_WIDE, ORIGIN, TEXT, TIME, TOTAL, record
+from retailstream.schemas import FLAG, LONG, ORDER_WIDE, ORIGIN, TIME, TOTAL, record
 from retailstream.sinks.keyed import DailyIndex, KeyedTable
 from retailstream.sources.topics import Topic
 from retailstream.storage import Folder
@@ -22,6 +21,7 @@ from retailstream.streaming.job import (
     MicroBatch,
     StreamJob,
     StreamOptions,
+    state_partitions,
     state_store_settings,
 )
 from retailstream.streaming.tables import SeenIds
@@ -53,13 +53,18 @@ def join_on_arrival(
     def slot(time: Column) -> Column:
         return F.floor(epoch_micros(time) / (WAITS_PER_SLOT * max(wait_seconds, 1) * MICROS_PER_SECOND))
 
+    # Copies of a header that differ only in their offset would each be paired with every line, to no effect.
+    contents = [name for name in orders.columns if name not in delivery_columns(orders)]
+    distinct_orders = (
+        orders.withColumn("header_time", event_time(arrived))
+        .withWatermark("header_time", delay)
+        .dropDuplicates(["header_time", *contents])
+    )
     waiting_headers = (
-        as_header(orders)
-        .select(F.struct("*").alias("header"), "order_id", F.col("header_arrived_at").alias("arrived_at"))
-        .withColumn("slot", F.explode(F.sequence(slot(arrived - wait), slot(arrived + wait))))
+        distinct_orders.withColumn("slot", F.explode(F.sequence(slot(arrived - wait), slot(arrived + wait))))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        .select("header", "order_id", "slot", "salt", event_time(arrived).alias("header_time"))
-        .withWatermark("header_time", delay)
+        .transform(as_header)
+        .select(F.struct(*as_header(orders).columns).alias("header"), "order_id", "slot", "salt", "header_time")
     )
     waiting_lines = (
         as_line(lines)
@@ -81,12 +86,12 @@ def _fix_join_key(context: JobContext, job_name: str, wait_seconds: int) -> int:
     Every salt costs a copy of every header and relieves only hot orders, so by default their number grows slowly
     with the number of partitions.
     """
-    settings, saved = context.spark.conf, context.progress / job_name
+    saved = context.progress / job_name
     first_wait = int((saved / "wait_seconds").remember(str(wait_seconds)))
     if first_wait != wait_seconds:
         raise ValueError(f"{job_name} was started with a wait of {first_wait} seconds and must keep it")
-    by_partitions = math.ceil(math.sqrt(int(settings.get("spark.sql.shuffle.partitions"))) / 4)
-    return int((saved / "salts").remember(settings.get(SALTS_SETTING, str(by_partitions))))
+    by_partitions = math.ceil(math.sqrt(state_partitions(context.spark)) / 4)
+    return int((saved / "salts").remember(context.spark.conf.get(SALTS_SETTING, str(by_partitions))))
 
 
 class WideOrderJoiner(StreamJob):
@@ -123,8 +128,7 @@ class WideOrderJoiner(StreamJob):
 
 def wide_table(output: Folder) -> DailyIndex:
     """The table that a ``WideOrderWriter`` keeps under ``output``."""
-    schema = record(record(create_date=TEXT), StructType([field for field in ORDER_WIDE if field.name != "create_date"]))
-    return DailyIndex(output / "order_wide" / "days", schema, ["create_date", "order_detail_id"])
+    return DailyIndex(output / "order_wide" / "days", ORDER_WIDE, ["create_date", "order_detail_id"])
 
 
 class WideOrderWriter(StreamJob):

@@ -10,7 +10,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from retailstream.schemas import DIMENSIONS
+from retailstream.schemas import DIMENSIONS, key_of
 
 EPOCH = datetime(1970, 1, 1)
 OPENING = datetime(2025, 3, 2)
@@ -126,7 +126,7 @@ def _dimensions(rng: random.Random) -> dict[str, list[dict]]:
             arrivals = [OPENING] * (rng.random() < 0.5) + [_moment(rng) + _delay(rng, 0.5)]
             for arrived_at in arrivals + [_moment(rng) for _ in range(25 if key == 1 else rng.randrange(2))]:
                 values = _with_nulls(rng, 0.05, **{column: rng.choice(of) for column, of in choices[name].items()})
-                feeds[name].append({"arrived_at": arrived_at, "tm_id" if name == "base_trademark" else "id": key} | values)
+                feeds[name].append({"arrived_at": arrived_at, key_of(name): key} | values)
     return feeds
 
 
@@ -147,7 +147,8 @@ def _orders(rng: random.Random) -> tuple[list[dict], list[dict]]:
             lines.append({"arrived_at": first, "id": line_id, **_with_nulls(rng, 0.02, sku_num=quantity, **sold)})
             if rng.random() < 0.25:
                 again = rng.choice([echo, first + _delay(rng, 0.7)])
-                lines.append({"arrived_at": again, "id": line_id, **_with_nulls(rng, 0.1, sku_num=quantity + 1, **sold)})
+                corrected = _with_nulls(rng, 0.1, sku_num=quantity + 1, **sold)
+                lines.append({"arrived_at": again, "id": line_id, **corrected})
         discount = (original * rng.choice([0, 1, 1]) / 3).quantize(Decimal("0.01"))
         values = {
             "province_id": rng.choice([0, 1, 2, 3, 1, 1, 9]),
@@ -211,7 +212,8 @@ def _changes(rng: random.Random, records: dict[str, list[dict]]) -> list[dict]:
                     continue
                 quoted = {name: None if value is None else str(value) for name, value in data.items()}
                 elements = [quoted, quoted | {"sku_num": "7"}][: rng.choice([1, 1, 2])]
-                payloads.append((when, "db_array", json.dumps({"data": elements, "type": kind.upper(), "table": table})))
+                message = {"data": elements, "type": kind.upper(), "table": table}
+                payloads.append((when, "db_array", json.dumps(message)))
     return [
         {"arrived_at": when, "topic": topic, "partition_id": rng.randrange(4), "payload": payload}
         for when, topic, payload in payloads

@@ -54,7 +54,8 @@ def test_weekly_devices(spark, data_dir):
 
 
 def test_order_amount_quantiles(spark, data_dir):
-    exact = query(data_dir, "SELECT province_id, final_total_amount::DOUBLE AS paid FROM $orders WHERE paid IS NOT NULL")
+    amounts = "SELECT province_id, final_total_amount::DOUBLE AS paid FROM $orders WHERE paid IS NOT NULL"
+    exact = query(data_dir, amounts)
     assert_ranks_close(estimates.order_amount_quantiles(spark, data_dir), (0.5, 0.9, 0.99), exact)
 
 
@@ -69,7 +70,8 @@ def test_loading_time_quantiles(spark, data_dir):
 def test_hot_keys(spark, data_dir):
     found = estimates.hot_keys(spark, data_dir).collect()
     for kind, feed in estimates.HOT_KEY_FEEDS.items():
-        counts = dict(query(data_dir, f"SELECT {kind}::VARCHAR AS k, count(*) FROM {feed} WHERE k IS NOT NULL GROUP BY k"))
+        per_key = f"SELECT {kind}::VARCHAR, count(*) FROM {feed} WHERE {kind} IS NOT NULL GROUP BY ALL"
+        counts = dict(query(data_dir, per_key))
         total = sum(counts.values())
         reported = {row.key_value: row for row in found if row.kind == kind}
         assert reported.keys() >= {key for key, count in counts.items() if count >= 0.01 * total}

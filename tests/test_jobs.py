@@ -32,8 +32,10 @@ def feed(context, tmp_path):
 def test_broken_changes_are_quarantined_with_their_text(spark, context, feed, tmp_path):
     # Both messages are made up for the test.
     cut_off, keyless = '{"table":"order_detail","ty', '{"table":"order_detail","type":"insert","data":{"id":"n/a"}}'
-    messages = feed("cdc_feed", *(at(n, topic="t", partition_id=0, payload=p) for n, p in enumerate([cut_off, keyless])))
-    splitter, mirror = changes.ChangeSplitter(context, "split", messages, ANY_ENVELOPE), changes.TableMirror(context, messages)
+    rows = [at(second, topic="t", partition_id=0, payload=text) for second, text in enumerate([cut_off, keyless])]
+    messages = feed("cdc_feed", *rows)
+    splitter = changes.ChangeSplitter(context, "split", messages, ANY_ENVELOPE)
+    mirror = changes.TableMirror(context, messages)
     layers.run_layers([splitter, mirror])
     assert splitter.quarantine.read().select("raw", "reason").collect() == [(cut_off, BROKEN)]
     assert dict(mirror.quarantine.read().select("raw", "reason").collect()) == {
@@ -52,7 +54,8 @@ def test_an_unknown_dimension_topic_is_refused(context, feed):
 
 
 def test_a_batch_boundary_inside_a_slice_does_not_move_the_first_order_flag(spark, tmp_path):
-    write_feeds(tmp_path, order_info=[header(0, 1)], user_info=[at(0, id=1)], base_province=[at(0, id=1)], user_status=[])
+    write_feeds(tmp_path, user_info=[at(0, id=1)], base_province=[at(0, id=1)], user_status=[])
+    write_feeds(tmp_path, order_info=[header(0, 1)])
     data_dir = write_feeds(tmp_path, order_info=[header(2.9, 2, create_time=NOON - timedelta(hours=1))])
     published = orders.enrich_order_headers(spark, data_dir, options=StreamOptions(max_per_batch=1))
     assert dict(published.select("id", "is_first_order").collect()) == {1: False, 2: True}
@@ -69,7 +72,8 @@ def test_a_late_startup_joins_two_sessions(context, feed):
 
 def test_the_join_forgets_rows_whose_wait_is_over(spark, tmp_path):
     for start in (0, 1000, 2000):
-        data_dir = write_feeds(tmp_path, order_info=[header(start, start)], order_detail=[line(start + 1, start, start)])
+        write_feeds(tmp_path, order_info=[header(start, start)])
+        data_dir = write_feeds(tmp_path, order_detail=[line(start + 1, start, start)])
     context = JobContext(spark, options=StreamOptions(max_per_batch=1))
     streams = (context.broker.feed(data_dir, name) for name in ("order_info", "order_detail"))
     job = wide.WideOrderJoiner(context, *streams, wait_seconds=600)
@@ -123,13 +127,17 @@ def test_jobs_side_by_side_give_what_they_give_in_turn(spark, messy_dir, tmp_pat
         trademarks = database.sql(expected_sql(changes_to_trademark_amounts)).fetchall()
     paid = pytest.approx(sum(amount for *_, amount in trademarks))
     assert summary["dws", "order_wide"].amount == summary["ads", "trademark_amounts"].amount == paid
-    unusable = "SELECT seq FROM $routed_logs WHERE route = 'rejected' UNION SELECT seq FROM $parsed_startups WHERE NOT usable"
+    unusable = """
+        SELECT seq FROM $routed_logs WHERE route = 'rejected' UNION SELECT seq FROM $parsed_startups WHERE NOT usable
+    """
     assert summary["log", "quarantine"].row_count == len(query(messy_dir, unusable))
 
     dashboard = serving.LiveDashboard(spark, str(tmp_path))
     hours = dashboard.hourly_comparison("2025-03-18")
     assert_matches_sql(hours, messy_dir, expected_sql(serving.refresh_hourly_comparison))
-    headlines = dict(dashboard.headline_figures("2025-03-18").where("id <> 'new_mid'").select("id", "value").collect())
+    headlines = dict(dashboard.headline_figures("2025-03-18").select("id", "value").collect())
+    new_devices = "SELECT mid FROM $parsed_startups WHERE usable GROUP BY mid HAVING min(log_date) = '2025-03-18'"
+    assert headlines.pop("new_mid") == len(query(messy_dir, new_devices)) > 0
     assert headlines == pytest.approx(dict(hours.groupBy("metric").sum("today").collect()))
     best = max((amount, tm_id) for tm_id, *_, amount in trademarks if tm_id is not None)
     assert dashboard.top_trademarks("2025-01-01", "2026-01-01", 1).select("y", "tm_id").collect() == [best]

@@ -86,7 +86,8 @@ def test_recommendations_beat_popularity(spark, sample_dir, past_dir, tmp_path):
 
 def test_forecast_beats_last_week(spark, sample_dir, past_dir, tmp_path):
     week = table_of(forecast_hourly_orders(spark, sample_dir, report=str(tmp_path)), "hour_start")
-    counts = Counter(dict(query(sample_dir, "SELECT date_trunc('hour', create_time), count(*) FROM $orders GROUP BY 1")))
+    per_hour = "SELECT date_trunc('hour', create_time), count(*) FROM $orders GROUP BY 1"
+    counts = Counter(dict(query(sample_dir, per_hour)))
     assert list(week.hour_start) == list(pd.date_range(CUTOFF, periods=168, freq="h"))
     assert list(week.actual_orders) == [counts[hour] for hour in week.hour_start]
     assert list(week.last_week_orders) == [counts[hour - pd.Timedelta(days=7)] for hour in week.hour_start]
@@ -102,7 +103,8 @@ def test_forecast_beats_last_week(spark, sample_dir, past_dir, tmp_path):
 def test_segments_are_tight(spark, sample_dir, tmp_path):
     buyers = table_of(segment_buyers(spark, sample_dir, report=str(tmp_path)), "user_id")
     facts = """
-        SELECT user_id, DATE '2025-03-31' - max(create_time)::DATE, count(*), coalesce(sum(final_total_amount), 0)::DOUBLE
+        SELECT user_id, DATE '2025-03-31' - max(create_time)::DATE, count(*),
+               coalesce(sum(final_total_amount), 0)::DOUBLE
         FROM $orders WHERE user_id IS NOT NULL AND create_time IS NOT NULL GROUP BY 1 ORDER BY 1
     """
     assert list(buyers.drop(columns="segment").itertuples(index=False, name=None)) == query(sample_dir, facts)
@@ -116,7 +118,8 @@ def test_segments_are_tight(spark, sample_dir, tmp_path):
 
 
 def test_models_cope_with_a_single_order(spark, tmp_path):
-    data_dir = write_feeds(tmp_path, order_info=[header(0, 1)], order_detail=[line(0, 1, 1)], user_info=[], user_status=[])
+    write_feeds(tmp_path, user_info=[], user_status=[])
+    data_dir = write_feeds(tmp_path, order_info=[header(0, 1)], order_detail=[line(0, 1, 1)])
     assert score_repeat_purchases(spark, data_dir).collect() == [(1, 1, False, 0.5)]
     assert recommend_skus(spark, data_dir).collect() == []
     assert segment_buyers(spark, data_dir).collect() == [(1, 13, 1, 10.0, 0)]

@@ -75,7 +75,8 @@ def test_the_ledger_moves_only_after_the_output_and_per_group(spark, tmp_path, o
 def test_the_device_index_can_be_read_again_from_the_start(spark, tmp_path, output):
     def run(progress, *startups):
         context = JobContext(spark, output, str(tmp_path / progress))
-        indexer = logs.DeviceIndexer(context, context.broker.feed(write_feeds(tmp_path, startup_log=startups), "startup_log"))
+        data_dir = write_feeds(tmp_path, startup_log=startups)
+        indexer = logs.DeviceIndexer(context, context.broker.feed(data_dir, "startup_log"))
         indexer.run()
         return indexer
 

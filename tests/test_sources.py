@@ -24,7 +24,8 @@ THINGS = [
 
 def as_kafka_source(messages):
     """Rows of ``topic`` and ``value`` as Spark's Kafka source gives them."""
-    stored = {"partition": F.lit(3), "offset": F.lit(5).cast("long"), "timestamp": F.lit(datetime(2025, 3, 18, tzinfo=UTC))}
+    received = datetime(2025, 3, 18, tzinfo=UTC)
+    stored = {"partition": F.lit(3), "offset": F.lit(5).cast("long"), "timestamp": F.lit(received)}
     return messages.withColumns(stored | {"value": F.col("value").cast("binary")})
 
 
@@ -47,7 +48,8 @@ def test_kafka_messages_take_the_shape_of_their_feed(spark):
     messages = as_kafka_source(spark.sql("""SELECT 'db_array' AS topic, '{"id":4,"spu_name":"x"}' AS value"""))
     delivery = ((5 << kafka.PARTITION_BITS) + 3, datetime(2025, 3, 18))
     assert kafka.decode_feed(messages, "spu_info").collect() == [(*delivery, 4, "x")]
-    assert kafka.decode_feed(messages, "cdc_feed", True).first() == (*delivery, "db_array", 3, '{"id":4,"spu_name":"x"}', 5)
+    change = kafka.decode_feed(messages, "cdc_feed", positions=True).first()
+    assert change == (*delivery, "db_array", 3, '{"id":4,"spu_name":"x"}', 5)
     for name in TABLES.keys() - {"user_status"}:
         assert kafka.decode_feed(messages, name).schema.simpleString() == TABLES[name].simpleString()
 
