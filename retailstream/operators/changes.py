@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retailstream.functions import json
+from retailstream.parallel import over_all_cores
 from retailstream.schemas import LONG, ORIGIN, RECORDS, key_of
 
 BROKEN = "not a JSON object with table and type"
@@ -43,7 +44,7 @@ def unpack(messages: DataFrame, envelope: Envelope = ANY_ENVELOPE, *, with_text:
     """
     message = json.parse_object(F.col("payload"), "table: variant, type: variant, data: variant")
     change_type = json.string(F.col("message.type"))
-    changes = json.with_parsed(messages, "message", message).withColumns(
+    changes = json.with_parsed(over_all_cores(messages), "message", message).withColumns(
         {
             "source_table": json.string(F.col("message.table")),
             "change_type": F.lower(change_type) if envelope.any_case else change_type,

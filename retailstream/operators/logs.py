@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from retailstream.functions import json
 from retailstream.functions.times import date_of_millis, day_label, hour_label, hour_of_millis
 from retailstream.operators.versions import first_per
+from retailstream.parallel import over_all_cores
 from retailstream.schemas import LOG_COMMON, LONG
 
 STARTUP, EVENT, REJECTED = "startup", "event", "rejected"
@@ -14,7 +15,7 @@ EPOCH_MILLIS = r"\A[0-9]{1,13}\z"
 
 def route_logs(logs: DataFrame) -> DataFrame:
     """Add ``route``: rejected unless the body is a JSON object, startup if it has a ``start``, else event."""
-    parsed = json.with_parsed(logs, "log", json.parse_object(F.col("body"), "start: variant"))
+    parsed = _with_log(logs, "start: variant")
     route = F.when(F.col("log").isNull(), REJECTED).when(_is_startup(), STARTUP).otherwise(EVENT)
     return parsed.withColumn("route", route).drop("log")
 
@@ -22,7 +23,7 @@ def route_logs(logs: DataFrame) -> DataFrame:
 def parse_startups(logs: DataFrame) -> DataFrame:
     """The startups among ``logs``, with the members of ``common`` as text, ``ts`` and why one can't be used."""
     members = f"start: variant, ts: variant, common: {LOG_COMMON.simpleString()}"
-    parsed = json.with_parsed(logs, "log", json.parse_object(F.col("body"), members)).where(_is_startup())
+    parsed = _with_log(logs, members).where(_is_startup())
     clock = F.col("log.ts")
     ts = F.when(json.text(clock).rlike(EPOCH_MILLIS), json.typed(clock, LONG))
     reason = F.when(F.col("mid").isNull(), "no device id").when(F.col("ts").isNull(), "no readable ts")
@@ -47,6 +48,10 @@ def first_startups(startups: DataFrame) -> DataFrame:
     return first_per(usable_startups(startups), "day", "mid")
 
 
+def _with_log(logs: DataFrame, members: str) -> DataFrame:
+    return json.with_parsed(over_all_cores(logs), "log", json.parse_object(F.col("body"), members))
+
+
 def _is_startup() -> Column:
     start = F.col("log.start")
     return json.is_object(start) | (json.text(start) != "")

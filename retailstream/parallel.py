@@ -1,18 +1,27 @@
-"""Submitting independent Spark actions at the same time, so that they take as long as the slowest of them."""
+"""Keeping the executors busy."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_ACTIONS = 8
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan or a micro-batch that would leave most cores idle, before work that costs more than a shuffle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or 2 * rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[..., None]]:
-    """Gives ``start(action, *arguments)``. The block ends when all actions have, and raises the first failure."""
+    """Gives ``start(action, *arguments)``, which submits independent Spark actions side by side.
+
+    The block ends when all of them have, and raises the first failure.
+    """
     started: list[Future] = []
     with ThreadPoolExecutor(MAX_ACTIONS) as pool:
 

@@ -29,13 +29,17 @@ class ChangeSplitter(StreamJob):
     """Publishes each record that the warehouse takes to ``ods_<table>``, and quarantines broken messages."""
 
     def __init__(self, context: JobContext, name: str, messages: DataFrame, envelope: changes.Envelope):
-        unpacked = changes.unpack(messages, envelope, with_text=True).where(F.col("broken") | changes.is_forwarded())
-        records = unpacked.withColumn("record_id", changes.record_id_text())
-        super().__init__(context, name, records.select("broken", "source_table", *RAW_RECORD.names))
+        super().__init__(context, name, messages)
         self.quarantine = Quarantine(self.folder)
+        self._envelope = envelope
 
     def process(self, batch: MicroBatch) -> None:
-        records = batch.keep(batch.rows)
+        records = batch.keep(
+            changes.unpack(batch.rows, self._envelope, with_text=True)
+            .where(F.col("broken") | changes.is_forwarded())
+            .withColumn("record_id", changes.record_id_text())
+            .select("broken", "source_table", *RAW_RECORD.names)
+        )
         batch.meanwhile(self.quarantine.reject, records.where("broken"), "record", F.lit(changes.BROKEN), batch)
         self._forward(records.where(~F.col("broken")), batch)
 
@@ -61,16 +65,19 @@ class TableMirror(StreamJob):
     knows_what_it_has_read = True
 
     def __init__(self, context: JobContext, messages: DataFrame):
-        is_row_change = F.col("source_table").isin(*RECORDS) & F.col("change_type").isin(*ROW_CHANGES)
-        unpacked = changes.unpack(messages, with_text=True).where(F.col("broken") | is_row_change)
-        keyed = unpacked.withColumn("id", changes.record_id())
-        super().__init__(context, "mirror", keyed.select("broken", "arrived_at", *MIRRORED.names))
+        super().__init__(context, "mirror", messages)
         key = ["source_table", "id"]
         self._last_changes = KeyedTable(self.folder / "records", MIRRORED, key, lambda rows: last_per(rows, *key))
         self.quarantine = Quarantine(self.folder)
 
     def process(self, batch: MicroBatch) -> None:
-        records = batch.keep(batch.rows)
+        is_row_change = F.col("source_table").isin(*RECORDS) & F.col("change_type").isin(*ROW_CHANGES)
+        records = batch.keep(
+            changes.unpack(batch.rows, with_text=True)
+            .where(F.col("broken") | is_row_change)
+            .withColumn("id", changes.record_id())
+            .select("broken", "arrived_at", *MIRRORED.names)
+        )
         has_key = F.col("id").isNotNull()
         reason = F.when(F.col("broken"), changes.BROKEN).otherwise("no readable key")
         batch.meanwhile(self.quarantine.reject, records.where(~has_key), "record", reason, batch)

@@ -72,6 +72,14 @@ def test_the_ledger_moves_only_after_the_output_and_per_group(spark, tmp_path, o
     assert second.ledger.read().collect() == [("two", "a", 0, 1_000_000, 1_000_001, 1)]
 
 
+def test_a_consumer_takes_over_at_its_own_groups_saved_offsets(spark, tmp_path):
+    messages = [at(second, topic="a", partition_id=second % 3) | {"seq": second} for second in range(9)]
+    saved = spark.sql("VALUES ('ods', 'a', 0L, 4L), ('ods', 'a', 1L, 8L), ('other', 'a', 2L, 9L)")
+    saved.toDF("group_id", "topic", "partition_id", "partition_offset").write.parquet(str(tmp_path / "saved"))
+    report = offsets.take_over_consumer(spark, write_feeds(tmp_path, cdc_feed=messages), str(tmp_path / "saved"))
+    assert sorted(report.collect()) == [("a", 0, 4, 6, 7, 1), ("a", 1, 8, None, 8, 0), ("a", 2, None, 2, 9, 3)]
+
+
 def test_the_device_index_can_be_read_again_from_the_start(spark, tmp_path, output):
     def run(progress, *startups):
         context = JobContext(spark, output, str(tmp_path / progress))
