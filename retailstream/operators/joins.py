@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retailstream.operators.ordered import OrderedGroups, running_max
 
 BROADCAST_ROWS = 1_000_000
-"""The most rows of a few fixed-width columns that are ever broadcast on request."""
+"""The most rows, each a key and a number or two, that are ever broadcast on request."""
 
 
 def lookup(

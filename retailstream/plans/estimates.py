@@ -10,7 +10,7 @@ from retailstream.functions.times import day_label
 from retailstream.operators.logs import usable_startups
 from retailstream.operators.versions import union_all
 from retailstream.plans.shop import Shop
-from retailstream.sinks.folders import replace_partitions
+from retailstream.sinks.folders import replace_days
 from retailstream.sources.feeds import read_feed
 from retailstream.storage import given_or_new
 
@@ -37,7 +37,7 @@ def weekly_devices(spark: SparkSession, data_dir: str, output: str | None = None
     """Store a device sketch per day and area, and estimate each week's devices from the stored sketches alone."""
     startups = usable_startups(read_feed(spark, data_dir, "startup_log"))
     daily = startups.groupBy("day", "ar").agg(_device_sketch().alias("sketch"))
-    return merge_into_weeks(replace_partitions(daily, given_or_new(spark, output, "device_sketches"), "day"))
+    return merge_into_weeks(replace_days(daily, given_or_new(spark, output, "device_sketches"), "day"))
 
 
 def merge_into_weeks(sketches: DataFrame) -> DataFrame:

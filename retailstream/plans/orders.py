@@ -13,7 +13,7 @@ from retailstream.operators.joins import lookup
 from retailstream.operators.orders import enrich_headers, enrich_lines, flag_first_orders_in_history, with_operate_time
 from retailstream.plans.shop import Shop
 from retailstream.schemas import ORDER_WIDE, conform
-from retailstream.sinks.folders import replace_partitions
+from retailstream.sinks.folders import replace_days
 from retailstream.storage import given_or_new, materialize
 
 
@@ -29,7 +29,7 @@ def backfill_order_wide(spark: SparkSession, data_dir: str, output: str | None =
     headers = enrich_headers(headers, shop.current("base_province"), with_user_bands(shop.current("user_info"), as_of))
     headers = flag_first_orders_in_history(materialize(headers), shop.feed("user_status"))
     wide = with_operate_time(allocate(lines, headers, census=shop.feed("order_detail")))
-    stored = replace_partitions(conform(wide, ORDER_WIDE), given_or_new(spark, output, "order_wide"), "create_date")
+    stored = replace_days(conform(wide, ORDER_WIDE), given_or_new(spark, output, "order_wide"), "create_date")
     return money_as_double(stored)
 
 
@@ -88,4 +88,4 @@ def build_sale_details(spark: SparkSession, data_dir: str, output: str | None =
         "order_count",
         "order_amount",
     )
-    return money_as_double(replace_partitions(details, given_or_new(spark, output, "sale_details"), "dt"))
+    return money_as_double(replace_days(details, given_or_new(spark, output, "sale_details"), "dt"))

@@ -42,8 +42,7 @@ def replace_partitions(rows: DataFrame, root: Folder, by: str) -> DataFrame:
     """
     replaced = root / "_replaced" / f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     with root.scratch() as staged:
-        # Rebalancing gives a quiet day one file and spreads a sale day over many tasks.
-        rows.hint("rebalance", by).write.partitionBy(by).parquet(staged.path)
+        rows.write.partitionBy(by).parquet(staged.path)
         present = set(root.names())
         for part in staged.names():
             if part in present:
@@ -52,6 +51,11 @@ def replace_partitions(rows: DataFrame, root: Folder, by: str) -> DataFrame:
     return root.spark.read.schema(rows.schema).parquet(root.path).select(*rows.columns)
 
 
+def replace_days(rows: DataFrame, root: Folder, day: str) -> DataFrame:
+    """``replace_partitions`` by day. Rebalancing gives a quiet day one file and spreads a sale day over many tasks."""
+    return replace_partitions(rows.hint("rebalance", day), root, day)
+
+
 def _move_unless_present(staged: Folder, target: Folder) -> bool:
     if target.exists():
         return False

@@ -1,7 +1,4 @@
-"""Feeds and topics on Kafka. Needs Spark's Kafka connector on the class path.
-
-A replayed batch is published again, so delivery is at least once.
-"""
+"""Feeds and topics on Kafka. Needs Spark's Kafka connector on the class path."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +16,10 @@ PARTITION_BITS = 16
 
 
 class KafkaBroker:
+    """Every message is one JSON text. A replayed batch is published again, so delivery is at least once."""
+
+    exactly_once = False
+
     def __init__(self, spark: SparkSession, servers: str, max_messages: int | None = None):
         self._spark = spark
         self._connection = {"kafka.bootstrap.servers": servers}

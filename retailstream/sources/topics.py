@@ -30,6 +30,9 @@ class Topic:
 class Broker(Protocol):
     """With ``positions``, a stream also has the columns ``topic``, ``partition_id`` and ``offset``."""
 
+    exactly_once: bool
+    """Whether publishing a batch again leaves the topic as it is."""
+
     def feed(self, data_dir: str, name: str, *, since: str | None = None, positions: bool = False) -> DataFrame:
         """An input feed as a stream, from its start or from the instant ``since``."""
 
@@ -50,6 +53,8 @@ class FolderBroker:
     partition of the topic, and its rising batch numbers are the offsets.
     """
 
+    exactly_once = True
+
     def __init__(self, root: Folder, max_files: int | None = None):
         self._root = root
         self._max_files = max_files

@@ -21,7 +21,7 @@ from retailstream.streaming.dimensions import preload_dimensions
 from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, StreamJob, StreamOptions
 from retailstream.streaming.orders import CurrentDimensions
 from retailstream.streaming.tables import SeenIds, SideOutput
-from retailstream.streaming.wide import WIDE_TOPIC
+from retailstream.streaming.wide import WIDE_TOPIC, WideOrderConsumer
 
 TRADEMARK_AMOUNT = record(stat_time=TIME, tm_id=LONG, tm_name=TEXT, last_seq=LONG, line_count=LONG, amount=TOTAL)
 HOURLY_TOTAL = record(
@@ -45,8 +45,16 @@ class TrademarkAmounts:
         self._table = KeyedTable(output / self.GROUP / "amounts", schema, key, self._combine)
 
     def add(self, lines: DataFrame, batch: int) -> None:
-        """Add lines that have the columns of an amount and their position in the topic."""
-        self._table.upsert(union_all([lines.drop(*POSITION.names), offset_ranges(lines, self.GROUP)]), batch)
+        """Add wide rows, which have their position in the topic."""
+        amounts = lines.select(
+            floor_time(F.col("arrived_at"), STAT_SECONDS).alias("stat_time"),
+            "tm_id",
+            "tm_name",
+            F.col("seq").alias("last_seq"),
+            F.lit(1).alias("line_count"),
+            F.col("final_detail_amount").alias("amount"),
+        )
+        self._table.upsert(union_all([amounts, offset_ranges(lines, self.GROUP)]), batch)
 
     def amounts(self) -> DataFrame:
         return self._table.read().where(F.col("group_id").isNull()).select(*TRADEMARK_AMOUNT.names)
@@ -64,7 +72,7 @@ class TrademarkAmounts:
         )
 
 
-class TrademarkSummer(StreamJob):
+class TrademarkSummer(WideOrderConsumer):
     """Adds the wide rows' shares to the ``TrademarkAmounts``.
 
     What lies before the stored offsets is never added again, not even by a run that has lost its checkpoint.
@@ -73,20 +81,14 @@ class TrademarkSummer(StreamJob):
     knows_what_it_has_read = True
 
     def __init__(self, context: JobContext):
-        amounts = context.broker.stream(WIDE_TOPIC, positions=True).select(
-            *POSITION.names,
-            floor_time(F.col("arrived_at"), STAT_SECONDS).alias("stat_time"),
-            "tm_id",
-            "tm_name",
-            F.col("seq").alias("last_seq"),
-            F.lit(1).alias("line_count"),
-            F.col("final_detail_amount").alias("amount"),
-        )
-        super().__init__(context, TrademarkAmounts.GROUP, amounts)
+        needed = ["seq", "arrived_at", "order_detail_id", "tm_id", "tm_name", "final_detail_amount", *POSITION.names]
+        lines = context.broker.stream(WIDE_TOPIC, positions=True).select(needed)
+        super().__init__(context, TrademarkAmounts.GROUP, lines)
         self.table = TrademarkAmounts(context.output)
 
     def process(self, batch: MicroBatch) -> None:
-        self.table.add(batch.keep(unread(batch.rows, self.table.offsets(before=batch.number))), batch.number)
+        lines = batch.keep(unread(batch.rows, self.table.offsets(before=batch.number)))
+        self.table.add(self.each_line_once(lines, batch), batch.number)
 
 
 class HourlyOrderTotals(StreamJob):
@@ -169,7 +171,8 @@ def backfill_trademark_amounts(
 ) -> DataFrame:
     """Send the allocated order history through the wide topic into the trademark amounts, and return those.
 
-    Only lines that the topic lacks are published, so a rerun picks up what the feeds have gained since.
+    Only lines that the topic lacks are published, so a rerun picks up what the feeds have gained since. A line
+    keeps the trademark it was published with.
     """
     context = JobContext(spark, output, progress, options)
     shop = Shop(spark, data_dir)

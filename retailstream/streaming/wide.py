@@ -1,5 +1,6 @@
 """The summary layer (DWS): header and line streams joined into wide rows, each with its share of the payment."""
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,12 +127,25 @@ class WideOrderJoiner(StreamJob):
         return self.context.broker.read(self.topic)
 
 
+class WideOrderConsumer(StreamJob):
+    """A job that reads the wide topic and must take each line once."""
+
+    def each_line_once(self, lines: DataFrame, batch: MicroBatch) -> DataFrame:
+        if self.context.broker.exactly_once:
+            return lines
+        return self._seen.first_deliveries(lines, batch)
+
+    @functools.cached_property
+    def _seen(self) -> SeenIds:
+        return SeenIds(self.folder / "seen", "order_detail_id")
+
+
 def wide_table(output: Folder) -> DailyIndex:
     """The table that a ``WideOrderWriter`` keeps under ``output``."""
     return DailyIndex(output / "order_wide" / "days", ORDER_WIDE, ["create_date", "order_detail_id"])
 
 
-class WideOrderWriter(StreamJob):
+class WideOrderWriter(WideOrderConsumer):
     """Stores the wide topic by day of creation, so that a question about one day reads only that day."""
 
     def __init__(self, context: JobContext):
@@ -139,7 +153,7 @@ class WideOrderWriter(StreamJob):
         self.table = wide_table(context.output)
 
     def process(self, batch: MicroBatch) -> None:
-        self.table.upsert(batch.rows, batch.number)
+        self.table.upsert(self.each_line_once(batch.rows, batch), batch.number)
 
 
 def _sum_per_order(lines: DataFrame) -> DataFrame:

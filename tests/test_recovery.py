@@ -9,6 +9,7 @@ from retailstream.sinks.keyed import KeyedTable
 from retailstream.sources.topics import FolderBroker
 from retailstream.streaming import amounts, logs, offsets, orders, wide
 from retailstream.streaming.job import JobContext
+from retailstream.streaming.layers import run_layers
 from retailstream.streaming.tables import SideOutput
 from tests.feeds import NOON, at, header, line, write_feeds
 
@@ -33,6 +34,12 @@ def crash(monkeypatch):
     return run_with
 
 
+def publish_line(spark, output, line_id, batch):
+    schema = "seq long, order_detail_id long, arrived_at timestamp_ntz, final_detail_amount decimal(16, 2)"
+    rows = spark.createDataFrame([(line_id, line_id, NOON, Decimal("2.50"))], schema)
+    JobContext(spark, output).broker.publish(rows, wide.WIDE_TOPIC, "test", batch)
+
+
 def test_first_order_flags_survive_a_crash_between_recording_and_publishing(spark, tmp_path, output, crash):
     dimensions = {"user_info": [at(0, id=1)], "base_province": [at(0, id=1)], "user_status": []}
     data_dir = write_feeds(tmp_path, order_info=[header(0, 1), header(10, 2)], **dimensions)
@@ -42,19 +49,14 @@ def test_first_order_flags_survive_a_crash_between_recording_and_publishing(spar
 
 
 def test_amounts_and_offsets_are_stored_together_and_outlast_the_checkpoint(spark, tmp_path, output, crash):
-    def publish(batch):
-        rows = [(batch, NOON, 7, Decimal("2.50"))]
-        schema = "seq long, arrived_at timestamp_ntz, tm_id long, final_detail_amount decimal(16, 2)"
-        JobContext(spark, output).broker.publish(spark.createDataFrame(rows, schema), wide.WIDE_TOPIC, "test", batch)
-
     def stored(job):
         amount = job.table.amounts().select("amount").collect()
         return amount, job.table.offsets().select("topic", "partition_offset", "messages").collect()
 
     job = amounts.TrademarkSummer(JobContext(spark, output))
-    publish(1)
+    publish_line(spark, output, line_id=1, batch=1)
     job.run()
-    publish(2)
+    publish_line(spark, output, line_id=2, batch=2)
     crash(KeyedTable, "upsert", job.run)
     assert stored(job) == ([(2.5,)], [("dws_order_wide", 2, 1)])
 
@@ -63,6 +65,17 @@ def test_amounts_and_offsets_are_stored_together_and_outlast_the_checkpoint(spar
     assert stored(successor) == ([(5,)], [("dws_order_wide", 3, 2)])
 
 
+def test_a_line_that_the_broker_repeats_counts_once(spark, output, monkeypatch):
+    monkeypatch.setattr(FolderBroker, "exactly_once", False)
+    context = JobContext(spark, output)
+    summer, writer = amounts.TrademarkSummer(context), wide.WideOrderWriter(context)
+    for batch in (1, 2):
+        publish_line(spark, output, line_id=1, batch=batch)
+        run_layers([summer, writer])
+    assert summer.table.amounts().select("line_count", "amount").collect() == [(1, 2.5)]
+    assert writer.table.read().count() == 1
+
+
 def test_the_ledger_moves_only_after_the_output_and_per_group(spark, tmp_path, output, crash):
     data_dir = write_feeds(tmp_path, cdc_feed=[at(1, topic="a", partition_id=0)])
     first, second = (offsets.LedgerConsumer(JobContext(spark, output), data_dir, group) for group in ("one", "two"))

@@ -11,7 +11,14 @@ from tests.compare import assert_matches_sql
 from tests.feeds import CAUGHT_UP, lose_last_commits, write_feeds
 
 JOBS = {name: job for name, job in entry_points("streaming").items() if has_expected_sql(job)}
-NEED_DIMENSIONS_FIRST = ("enrich_order_headers", "enrich_order_lines", "keep_trademark_leaderboard")
+
+# These jobs enrich facts from the dimensions as they stand when a run starts, and never revise a published fact.
+NEED_DIMENSIONS_FIRST = (
+    "enrich_order_headers",
+    "enrich_order_lines",
+    "keep_trademark_leaderboard",
+    "backfill_trademark_amounts",
+)
 
 # Where feeds are cut. The orders are first behind the other feeds and then ahead of them.
 CUTS, ORDER_CUTS = (0, 0.45, 0.62, 1), (0, 0.38, 0.7, 1)
