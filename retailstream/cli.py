@@ -8,7 +8,7 @@ import typing
 from collections.abc import Callable, Sequence
 
 from retailstream.catalog import entry_points
-from retailstream.session import build_session
+from retailstream.session import session_builder
 from retailstream.streaming.job import StreamOptions
 
 
@@ -21,7 +21,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("retailstream").setLevel(logging.INFO)
-    result = job(build_session(f"retailstream {job.__name__}"), **arguments)
+    result = job(session_builder(f"retailstream {job.__name__}").getOrCreate(), **arguments)
     if save_to:
         result.write.parquet(save_to)
     else:

@@ -19,6 +19,15 @@ DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+OWN_SESSION = {
+    "spark.ui.enabled": "false",
+    # Every micro-batch runs the same plans again. Compile their code once for all streams, and describe them briefly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give each of ``DEFAULTS`` to the session, unless it has a value of its own."""
@@ -28,9 +37,9 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(app_name: str = "retailstream") -> SparkSession:
-    """The session of a command-line run. Master, memory and parallelism are left to ``spark-submit``."""
-    return apply_defaults(SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate())
+def session_builder(app_name: str = "retailstream") -> SparkSession.Builder:
+    """For a session that runs only these jobs. Master, memory and parallelism are left to ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=OWN_SESSION)
 
 
 def is_on_one_machine(spark: SparkSession) -> bool:

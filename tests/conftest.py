@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from retailstream.session import apply_defaults
+from retailstream.session import apply_defaults, session_builder
 from tests import messy_shop
 from tests.feeds import write_feeds
 
@@ -13,12 +13,11 @@ from tests.feeds import write_feeds
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Results are in UTC whatever the session says. This zone changes its clocks within the sample month.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

@@ -1,11 +1,15 @@
 """Every streaming job against its SQL, with the input cut into batches, two restarts and a replayed batch."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from retailstream.catalog import entry_points
 from retailstream.expected import expected_sql, has_expected_sql
 from retailstream.schemas import DIMENSIONS
-from retailstream.streaming.job import TO_THE_END
+from retailstream.streaming.job import TO_THE_END, StreamOptions
 from tests import messy_shop
 from tests.compare import assert_matches_sql
 from tests.feeds import CAUGHT_UP, lose_last_commits, write_feeds
@@ -32,15 +36,30 @@ def delivery(number: int, whole_at_first: tuple[str, ...]) -> dict[str, list[dic
     return parts
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_batches_restarts_and_replays_change_nothing(spark, tmp_path, name):
+def run_with_interruptions(spark: SparkSession, name: str, folder: Path) -> DataFrame:
     whole_at_first = ("user_status", *(DIMENSIONS if name in NEED_DIMENSIONS_FIRST else ()))
 
-    def deliver_and_run(number, options):
-        data_dir = write_feeds(tmp_path / "feeds", **delivery(number, whole_at_first))
-        return JOBS[name](spark, data_dir, str(tmp_path / "output"), str(tmp_path / "progress"), options)
+    def deliver_and_run(number: int, options: StreamOptions) -> DataFrame:
+        data_dir = write_feeds(folder / "feeds", **delivery(number, whole_at_first))
+        return JOBS[name](spark, data_dir, str(folder / "output"), str(folder / "progress"), options)
 
     deliver_and_run(0, CAUGHT_UP)
     deliver_and_run(1, CAUGHT_UP)
-    lose_last_commits(tmp_path / "progress")
-    assert_matches_sql(deliver_and_run(2, TO_THE_END), tmp_path / "feeds", expected_sql(JOBS[name]))
+    lose_last_commits(folder / "progress")
+    return deliver_and_run(2, TO_THE_END)
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, tmp_path_factory):
+    """The selected jobs' folders and results. Tiny batches leave most cores idle, so several jobs run at a time."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    folders = {name: tmp_path_factory.mktemp(name) for name in selected}
+    pool = ThreadPoolExecutor(4)
+    yield {name: (folder, pool.submit(run_with_interruptions, spark, name, folder)) for name, folder in folders.items()}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_batches_restarts_and_replays_change_nothing(runs, name):
+    folder, run = runs[name]
+    assert_matches_sql(run.result(), folder / "feeds", expected_sql(JOBS[name]))
