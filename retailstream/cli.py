@@ -11,6 +11,19 @@ from retailstream.catalog import entry_points
 from retailstream.session import session_builder
 from retailstream.streaming.job import StreamOptions
 
+HELP = {
+    "data_dir": "the folder that holds the feeds",
+    "output": "where to write; a new folder under spark.checkpoint.dir if not given",
+    "progress": "where to keep the saved position; inside the output if not given",
+    "report": "where to append the model's quality figures",
+    "url": "the JDBC URL of the database",
+    "until": "end: the input is complete; caught_up: leave waiting rows for the next run; stopped: keep running",
+    "batch_seconds": "the time between batches of a job that keeps running (default: %(default)s)",
+    "max_per_batch": "the most files of a feed, or Kafka messages, in one batch",
+    "max_disorder_seconds": "how far arrival times may step back between batches (default: %(default)s)",
+    "kafka_servers": "use feeds and topics on these Kafka servers instead of folders",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
@@ -47,10 +60,10 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
         if parameter.annotation is StreamOptions:
             _add_parameters(command, StreamOptions)
         elif parameter.default is not parameter.empty:
-            flag = "--" + name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_form(parameter))
+            flag, text = "--" + name.replace("_", "-"), HELP.get(name, "default: %(default)s")
+            command.add_argument(flag, default=parameter.default, help=text, **_form(parameter))
         elif name != "spark":
-            command.add_argument(name, **_form(parameter))
+            command.add_argument(name, help=HELP.get(name), **_form(parameter))
 
 
 def _form(parameter: inspect.Parameter) -> dict[str, object]:

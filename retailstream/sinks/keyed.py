@@ -130,18 +130,21 @@ class KeyedTable:
 
     def _compact(self, before: int) -> None:
         current = self._current(before)
-        generations = [[b for b in current if b.generation == n] for n in sorted({b.generation for b in current})]
-        due = [folders for folders in generations if len(folders) >= COMPACT_AFTER]
-        if not due:
-            return
-        # What the previous compaction covered has had time to lose its readers. Folders of earlier runs are left.
+        for generation in sorted({batches.generation for batches in current}):
+            folders = [batches for batches in current if batches.generation == generation]
+            if len(folders) < COMPACT_AFTER:
+                continue
+            if generation == 0:
+                self._remove_covered()
+            rows = self._combined(self._scan([self.folder / batches.name for batches in folders]))
+            merged = _Batches(folders[0].first, folders[-1].last, generation + 1)
+            self._write(rows.repartitionByRange(*self.key), merged)
+
+    def _remove_covered(self) -> None:
+        """Remove what this run wrote and compacted many batches ago, so that its readers have had time to finish."""
         for covered in self._written - set(self._current()):
             (self.folder / covered.name).remove()
             self._written.remove(covered)
-        for folders in due:
-            rows = self._combined(self._scan([self.folder / batches.name for batches in folders]))
-            merged = _Batches(folders[0].first, folders[-1].last, folders[0].generation + 1)
-            self._write(rows.repartitionByRange(*self.key), merged)
 
 
 class DailyIndex(KeyedTable):

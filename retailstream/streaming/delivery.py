@@ -96,7 +96,8 @@ class LateUserRetry(HoldingJob):
             version=version,
             census=orders.select("user_id").union(versions.select("user_id")),
         )
-        first_versions = versions.groupBy("user_id").agg(F.min(version).alias("first"))
+        earliest = F.min_by(version, F.struct("arrived_at", "seq"))
+        first_versions = versions.groupBy("user_id").agg(earliest.alias("first"))
 
         at_once = F.col("version").isNotNull()
         in_time = F.col("first.arrived_at") <= arrived + seconds(self._wait_seconds)

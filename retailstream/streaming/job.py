@@ -134,13 +134,13 @@ class StreamJob(ABC):
         """Run for as long as the options say."""
         options = self.context.options
         if options.until == "stopped":
-            self.start(options.batch_seconds).awaitTermination()
+            self._run_query(options.batch_seconds)
         else:
             self.catch_up()
 
     def catch_up(self) -> None:
         """Process what the input holds now, then stop."""
-        self.start().awaitTermination()
+        self._run_query(None)
         self.check_nothing_dropped()
 
     def start(self, batch_seconds: float | None = None) -> StreamingQuery:
@@ -176,6 +176,13 @@ class StreamJob(ABC):
     def publish(self, rows: DataFrame, topic: Topic, batch: MicroBatch, route: Column | None = None) -> None:
         self.context.broker.publish(rows, topic, self.name, batch.number, route)
 
+    def _run_query(self, batch_seconds: float | None) -> None:
+        query = self.start(batch_seconds)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
     def _series(self) -> int:
         """Which of the output's checkpoints this is. A new one restarts Spark's batch ids, but not our numbers."""
         started = self.folder / "_series"

@@ -93,6 +93,17 @@ def test_appending_to_a_database_adds_only_missing_rows(database, users):
     assert sorted(table.collect()) == users
 
 
+def test_rows_that_a_lost_task_had_committed_are_not_appended_twice(spark, database, monkeypatch):
+    database.append(spark.range(5), "NUMBERS", "id")
+    # The first attempt doesn't learn of the stored rows, like a task that is repeated after its commit.
+    answers = iter([lambda *_: {}, database._ranges])
+    with monkeypatch.context() as patch:
+        patch.setattr(database, "_ranges", lambda *arguments: next(answers)(*arguments))
+        database.append(spark.range(9), "NUMBERS", "id", writers=1)
+    assert sorted(row.id for row in database.read_table("NUMBERS").collect()) == list(range(9))
+    database.execute("DROP TABLE NUMBERS")
+
+
 def test_a_query_takes_parameters(database):
     sql = "SELECT id FROM users WHERE name LIKE {name} AND born < {day} AND id > {id}"
     assert database.read_query(sql, name="O'H%", day=date(2000, 1, 1), id=-1).collect() == [(1,)]
