@@ -21,9 +21,13 @@ SALE_FACTOR = 2.0
 """A day with more than so many times the median day's orders is taken for a sale that won't recur."""
 
 OPEN_FACTOR = 0.25
-"""History begins with the first day that has this part of the median day's orders; earlier ones are strays."""
+LONGEST_PAUSE_DAYS = 14
+"""The shop is open on a day with this part of the median day's orders. Orders before a longer pause are strays."""
 
 HALF_LIFE_WEEKS = 8
+MEMORY_WEEKS = 20 * HALF_LIFE_WEEKS
+"""An hour's weight halves with age, and beyond this it would be below a millionth."""
+
 REGULARISATION = 0.001
 
 
@@ -41,7 +45,8 @@ def forecast_hourly_orders(
 
     week_before = counts.select((F.col("hour") + HOURS_PER_WEEK).alias("hour"), F.col("orders").alias("last_week"))
     week = _every_hour(counts, start, start + HOURS_PER_WEEK).join(week_before, "hour", "left")
-    forecast = _predict(counts.where(F.col("hour") < start), week, start).select(
+    history = counts.where(F.col("hour").between(start - MEMORY_WEEKS * HOURS_PER_WEEK, start - 1))
+    forecast = _predict(history, week, start).select(
         from_epoch_micros(F.col("hour") * MICROS_PER_HOUR).alias("hour_start"),
         F.col("orders").alias("actual_orders"),
         or_zero("last_week").alias("last_week_orders"),
@@ -61,7 +66,7 @@ def _predict(history: DataFrame, week: DataFrame, start: int) -> DataFrame:
     usual = days.agg(F.median("day_orders")).first()[0]
     if usual is None:
         return week.withColumn("prediction", F.lit(0.0))
-    first_day = days.where(F.col("day_orders") >= OPEN_FACTOR * usual).agg(F.min("day")).first()[0]
+    first_day = _last_opening(days.where(F.col("day_orders") >= OPEN_FACTOR * usual))
     sale_days = days.where(F.col("day_orders") > SALE_FACTOR * usual)
     hours = _every_hour(history, first_day * HOURS_PER_DAY, start).withColumn("day", _day())
 
@@ -79,6 +84,12 @@ def _predict(history: DataFrame, week: DataFrame, start: int) -> DataFrame:
         return regression.fit(training).transform(week.withColumns(inputs))
 
 
+def _last_opening(open_days: DataFrame) -> int:
+    """The latest of ``open_days`` that no other one comes shortly before."""
+    soon_after = open_days.select(F.explode(F.sequence(F.col("day") + 1, F.col("day") + LONGEST_PAUSE_DAYS)))
+    return open_days.join(soon_after.toDF("day"), "day", "left_anti").agg(F.max("day")).first()[0]
+
+
 def _every_hour(counts: DataFrame, start: int, end: int) -> DataFrame:
     hours = counts.sparkSession.range(start, end, numPartitions=1).toDF("hour")
     return hours.join(counts, "hour", "left").fillna({"orders": 0})

@@ -100,6 +100,15 @@ def test_forecast_beats_last_week(spark, sample_dir, past_dir, tmp_path):
     assert np.allclose(without_future.forecast_orders, week.forecast_orders)
 
 
+def test_orders_with_absurd_dates_do_not_disturb_the_forecast(spark, sample_dir, tmp_path):
+    orders = pq.read_table(f"{sample_dir}/order_info.parquet").to_pylist()
+    absurd = [datetime(1, 1, 1), datetime(1970, 1, 1), datetime(2024, 3, 18), datetime(9999, 12, 31)] * 90
+    strays = [header(-number, -number, create_time=created) for number, created in enumerate(absurd)]
+    week = table_of(forecast_hourly_orders(spark, write_feeds(tmp_path, order_info=orders + strays)), "hour_start")
+    undisturbed = table_of(forecast_hourly_orders(spark, sample_dir), "hour_start")
+    assert np.allclose(week.forecast_orders, undisturbed.forecast_orders)
+
+
 def test_segments_are_tight(spark, sample_dir, tmp_path):
     buyers = table_of(segment_buyers(spark, sample_dir, report=str(tmp_path)), "user_id")
     facts = """
