@@ -15,6 +15,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         session_builder("tests")
         .master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
