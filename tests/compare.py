@@ -9,7 +9,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from retailstream.expected import expand
-from retailstream.schemas import TABLES
 
 JSON_COLUMNS = ("record", "message")
 DUCKDB_TYPES = {
@@ -25,10 +24,8 @@ DUCKDB_TYPES = {
 
 def open_tables(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            database.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        database.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return database
 
 
