@@ -54,13 +54,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word between ASCII white space, and the number of words in each text."""
+def word_hashes(texts: pa.Array, trim: str = "") -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word between ASCII white space, less ``trim`` at its ends, and each text's number of words."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
     words = lists.flatten()
     filled = pc.greater(pc.binary_length(words), 0)
     coded = words.filter(filled).dictionary_encode()
-    vocabulary = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    vocabulary = pc.ascii_trim(coded.dictionary, trim).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
     owners = pc.list_parent_indices(lists).filter(filled).to_numpy()
     return hashes[coded.indices.to_numpy()], np.bincount(owners, minlength=len(texts))

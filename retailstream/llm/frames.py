@@ -1,28 +1,40 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstream.operators.joins import lookup
 from retailstream.session import apply_defaults, settings_where_unset
-from retailstream.storage import materialize
+from retailstream.storage import Folder, materialize, work_folder
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return apply_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Continue from a table of ``rows`` in the shared folder, and let Spark free the shuffles that led to it."""
     with settings_where_unset(rows.sparkSession, RELEASE_SHUFFLES):
-        return materialize(rows)
+        return materialize(rows, folder)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a ``stored`` whose tables are removed when the block ends."""
+    numbers = count()
+    with work_folder(spark, "working").scratch() as folder:
+        yield lambda rows: stored(rows, folder / str(next(numbers)))
 
 
 def text_or_empty(name: str) -> Column:

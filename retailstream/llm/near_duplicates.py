@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstream.llm.arrays import bounds_of, chunks, list_array, run_starts
-from retailstream.llm.frames import attach, spare_name, stored, text_or_empty
+from retailstream.llm.frames import Store, attach, spare_name, text_or_empty, working_tables
 from retailstream.llm.order_minhash import OrderMinHash, label_occurrences
 from retailstream.operators.components import connected_components
 from retailstream.operators.joins import lookup
@@ -30,6 +30,8 @@ BLOCK_TEXTS = 400
 SHINGLES_PER_TEXT = 1000
 """A longer text takes the room of several in a block."""
 
+SKETCHED = "id long, digest binary, length long, sketches array<long>"
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -47,22 +49,8 @@ def near_duplicate_classes(
     """
     doc_id = F.col(id_column).cast("long")
     texts = docs.select(doc_id.alias("id"), text_or_empty(text).alias("text")).where(F.col("id").isNotNull())
-    sketched = texts.mapInArrow(partial(_sketch, method), "id long, digest binary, length long, sketches array<long>")
-    sketched = stored(sketched)
-    firsts = sketched.groupBy("digest").agg(F.min("id").alias("root"))
-    copies = lookup(sketched, firsts, "digest").select(F.col("id").alias("node"), "root")
-
-    entries = first_per(sketched, "digest", order=["id"]).select("id", "length", F.explode("sketches").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    entries = stored(lookup(entries, shared, "bucket"))
-    texts = stored(lookup(texts, entries.select("id").distinct(), "id", "left_semi", entries.count()))
-    members = _in_blocks(_hopeful(entries, texts, method), block_texts)
-
-    roots = connected_components(copies.union(_align(_blocks_with_pivot(members), texts, method)))
-    dealt_out = members.where(F.col("blocks") > 1)
-    if not dealt_out.isEmpty():
-        missed = stored(_align(_remaining_tiles(dealt_out, roots, block_texts), texts, method))
-        roots = roots if missed.isEmpty() else connected_components(roots.union(missed))
+    with working_tables(docs.sparkSession) as store:
+        roots = _roots(texts, method, block_texts, store)
     classed, note = attach(docs, doc_id, roots, roots.count())
     return classed.withColumn(into, F.coalesce(F.col(note).root, doc_id)).drop(note)
 
@@ -81,14 +69,34 @@ def drop_near_duplicates(
     return kept if ids_are_unique else kept.dropDuplicates([id_column, text])
 
 
-def _hopeful(entries: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+def _roots(texts: DataFrame, method: OrderMinHash, block_texts: int, store: Store) -> DataFrame:
+    """Each id that isn't the lowest of its class as ``node``, and that lowest one as ``root``."""
+    sketched = store(texts.mapInArrow(partial(_sketch, method), SKETCHED))
+    firsts = sketched.groupBy("digest").agg(F.min("id").alias("root"))
+    copies = lookup(sketched, firsts, "digest").select(F.col("id").alias("node"), "root")
+
+    entries = first_per(sketched, "digest", order=["id"]).select("id", "length", F.explode("sketches").alias("bucket"))
+    shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
+    entries = store(lookup(entries, shared, "bucket"))
+    texts = store(lookup(texts, entries.select("id").distinct(), "id", "left_semi", entries.count()))
+    members = store(_in_blocks(_hopeful(entries, texts, method, store), block_texts))
+
+    roots = connected_components(copies.union(_align(_blocks_with_pivot(members), texts, method)))
+    dealt_out = members.where(F.col("blocks") > 1)
+    if dealt_out.isEmpty():
+        return roots
+    missed = store(_align(_remaining_tiles(dealt_out, roots, block_texts, store), texts, method))
+    return roots if missed.isEmpty() else connected_components(roots.union(missed))
+
+
+def _hopeful(entries: DataFrame, texts: DataFrame, method: OrderMinHash, store: Store) -> DataFrame:
     """The entries whose text shares enough shingles to match the most obliging partner that its bucket could hold."""
     holders = texts.mapInArrow(partial(_shingle_holders, method), "shingle long, id long")
     alone = holders.groupBy("shingle").agg(F.count("*").alias("chunks"), F.min("id").alias("id")).where("chunks = 1")
     private = alone.dropna().groupBy("id").agg(F.count("*").alias("private"))
     length, common = F.col("length"), F.col("length") - F.col("private")
     entries = entries.join(private, "id", "left").fillna({"private": 0})
-    entries = stored(entries.where(common >= (length + common) * method.match_share))
+    entries = store(entries.where(common >= (length + common) * method.match_share))
     least = entries.groupBy("bucket").agg(F.min("length").alias("shortest"), F.min("private").alias("least_private"))
     partner_length = F.greatest("shortest", common + F.col("least_private"))
     hopeful = lookup(entries, least, "bucket").where(common >= (length + partner_length) * method.match_share)
@@ -104,8 +112,8 @@ def _in_blocks(entries: DataFrame, block_texts: int) -> DataFrame:
         F.bit_xor(F.xxhash64("id")).alias("roster"),
     )
     roster = F.when(F.col("blocks") == 1, F.col("roster")).otherwise(F.col("bucket"))
-    distinct = buckets.where("texts > 1").groupBy("texts", "blocks", "first", roster).agg(F.min("bucket").alias("bucket"))
-    return stored(lookup(entries, distinct.select("bucket", "texts", "blocks"), "bucket"))
+    alike = buckets.where(F.col("texts") > 1).groupBy("texts", "blocks", "first", roster)
+    return lookup(entries, alike.agg(F.min("bucket").alias("bucket")).select("bucket", "texts", "blocks"), "bucket")
 
 
 def _pivots(members: DataFrame) -> DataFrame:
@@ -126,7 +134,7 @@ def _blocks_with_pivot(members: DataFrame) -> DataFrame:
     return own.union(pivots).select("id", F.col("id").alias("class"), F.xxhash64("bucket", "block").alias("meeting"))
 
 
-def _remaining_tiles(members: DataFrame, roots: DataFrame, block_texts: int) -> DataFrame:
+def _remaining_tiles(members: DataFrame, roots: DataFrame, block_texts: int, store: Store) -> DataFrame:
     """Meetings of two blocks each, in which every text outside the pivot's class sees the rest of its bucket."""
 
     def with_class(rows: DataFrame) -> DataFrame:
@@ -134,7 +142,7 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame, block_texts: int) ->
         return known.withColumn("class", F.coalesce("root", "id"))
 
     main = with_class(_pivots(members)).select("bucket", F.col("class").alias("main"))
-    members = stored(lookup(with_class(members), main, "bucket"))
+    members = store(lookup(with_class(members), main, "bucket"))
     outside = F.col("class") != F.col("main")
     sides = members.groupBy("bucket").agg(
         *(

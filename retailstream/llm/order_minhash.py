@@ -3,6 +3,7 @@
 Marçais et al., "Locality-sensitive hashing for the edit distance" (Bioinformatics, 2019).
 """
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,9 +21,10 @@ OVERLAP_COLUMNS = 2048
 class OrderMinHash:
     """When two texts are near duplicates, and how to sketch them.
 
-    A text is the sequence of its shingles of ``shingle_words`` lower-cased words; a shorter text is one shingle.
-    The similarity of two texts is the share of matches among the columns of their best alignment by insertions and
-    deletions. That is the Jaccard similarity of the shingles, counting only shared ones that keep their order.
+    A text is the sequence of its shingles of ``shingle_words`` words, in lower case and without the punctuation
+    around them; a shorter text is one shingle. The similarity of two texts is the share of matches among the columns
+    of their best alignment by insertions and deletions. That is the Jaccard similarity of the shingles, counting
+    only shared ones that keep their order.
 
     Two texts of similarity s agree in a sketch with a chance of about s ** ``picks``. With the defaults, three in
     100,000 pairs at the threshold agree in none of the ``sketches``, and far fewer above it.
@@ -40,7 +42,7 @@ class OrderMinHash:
 
     def shingle(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The shingle hashes of all texts end to end, and how many each text has."""
-        hashes, n_words = word_hashes(pc.utf8_lower(texts))
+        hashes, n_words = word_hashes(pc.utf8_lower(texts), trim=string.punctuation)
         firsts = bounds_of(np.maximum(n_words, self.shingle_words))
         padded = np.zeros(firsts[-1], np.uint64)
         owners, places = expand(n_words)

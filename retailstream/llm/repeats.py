@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstream.llm.arrays import HIGH_HALF, bounds_of, byte_view, chunks, expand, list_array, run_starts
-from retailstream.llm.frames import attach, row_key, stored, text_or_empty
+from retailstream.llm.frames import Store, attach, row_key, stored, text_or_empty, working_tables
 from retailstream.llm.suffix_sort import PrefixHashes, repeats_around
 from retailstream.operators.joins import lookup
 from retailstream.operators.versions import union_all
@@ -30,8 +30,9 @@ SCAN_WINDOWS = 1 << 16
 SORT_PIECES = 4096
 NARROWING = 8
 
+KEY = "key struct<id: long, content: long>"
 # A row with a bucket is a piece still to be sorted. One without is a span known to be repeated.
-FINDINGS = "key struct<id: long, content: long>, start long, end long, bucket long, anchor long, piece binary"
+FINDINGS = f"{KEY}, start long, end long, bucket long, anchor long, piece binary"
 
 
 class Pieces(NamedTuple):
@@ -66,31 +67,31 @@ def remove_repeats(
         raise ValueError("min_length must be at least 1 and bucket_pieces at least 2")
     key = row_key(id_column, text)
     texts = docs.select(key.alias("key"), text_or_empty(text).alias("text"))
-    findings = [stored(texts.join(_shared_anchors(texts, min_length), "key").mapInArrow(partial(_cut, min_length), FINDINGS))]
-    cell = min_length
-    while not (pieces := findings[-1].where(F.col("bucket").isNotNull())).isEmpty():
-        cell = max(cell // NARROWING, 1)
-        findings.append(stored(_by_bucket(pieces, bucket_pieces).mapInArrow(partial(_sort, min_length, cell), FINDINGS)))
-
-    marked, note = attach(docs, key, _maximal_runs(union_all(findings).where(F.col("bucket").isNull())))
+    with working_tables(docs.sparkSession) as store:
+        runs = stored(_maximal_runs(_repeated_spans(texts, min_length, bucket_pieces, store)))
+    marked, note = attach(docs, key, runs)
     removed = F.coalesce(F.col(note).runs, F.array())
     kept = F.arrow_udf(_without, "binary")(text_or_empty(text), removed)
     return marked.withColumns({"removed": removed, "kept": kept}).drop(note)
 
 
-def _shared_anchors(texts: DataFrame, min_length: int) -> DataFrame:
-    """For each text that has any, the ``buckets`` of its anchors that occur more than once in the corpus."""
-    schema = "key struct<id: long, content: long>, buckets array<long>"
-    listed = stored(texts.mapInArrow(partial(_list_anchors, min_length), schema))
+def _repeated_spans(texts: DataFrame, length: int, bucket_pieces: int, store: Store) -> DataFrame:
+    listed = store(texts.mapInArrow(partial(_list_anchors, length), f"{KEY}, buckets array<long>"))
     anchors = listed.select("key", F.explode("buckets").alias("bucket"))
     shared = anchors.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    return stored(lookup(anchors, shared, "bucket").groupBy("key").agg(F.collect_set("bucket").alias("buckets")))
+    wanted = store(lookup(anchors, shared, "bucket").groupBy("key").agg(F.collect_set("bucket").alias("buckets")))
+
+    findings, cell = [store(texts.join(wanted, "key").mapInArrow(partial(_cut, length), FINDINGS))], length
+    while not (pieces := findings[-1].where(F.col("bucket").isNotNull())).isEmpty():
+        groups, cell = _by_bucket(pieces, bucket_pieces, store), max(cell // NARROWING, 1)
+        findings.append(store(groups.mapInArrow(partial(_sort, length, cell), FINDINGS)))
+    return union_all(findings).where(F.col("bucket").isNull())
 
 
-def _by_bucket(pieces: DataFrame, bucket_pieces: int) -> DataFrame:
+def _by_bucket(pieces: DataFrame, bucket_pieces: int, store: Store) -> DataFrame:
     """Bring each ``group`` together: a bucket, or a shard of a ``crowded`` one."""
     sizes = pieces.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_pieces).alias("shards"))
-    crowded = stored(sizes.where(F.col("shards") > 1))
+    crowded = store(sizes.where(F.col("shards") > 1))
     shard = F.pmod(F.xxhash64("key", "start"), F.col("shards"))
     grouped = lookup(pieces, crowded, "bucket", "left", crowded.count()).select(
         "key",
