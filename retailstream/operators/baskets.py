@@ -1,11 +1,13 @@
 """The network of items that are bought together, exact for baskets of any size.
 
-A basket of n items holds n * n pairs, so the largest baskets are never taken apart. Each gets one bit, and an
-item's ``mask`` says which of them it is in: two items share as many as their masks have bits in common. Items with
-equal masks are alike as far as those baskets go, so the rest is worked out between masks, of which there are few.
+A basket of n items holds n * n pairs, so large baskets are never taken apart. Items that are in exactly the same large
+baskets form a *cohort*: they are alike as far as those baskets go, so what the baskets add is worked out between
+cohorts. However many large baskets there are, the work depends only on how they overlap.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import functools
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstream.functions.money import or_zero
@@ -14,9 +16,8 @@ from retailstream.operators.series import top_per
 from retailstream.storage import cached, materialize
 
 TILE_ITEMS = 512
-"""Baskets up to this size are counted in one piece. Larger ones get a mask bit or are counted in tiles this wide."""
+"""A basket with more items is large. Pairs are counted in tiles this wide."""
 
-MASK_BITS = 10
 ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -28,28 +29,30 @@ class Baskets:
         distinct = rows.select("basket", "item").distinct()
         sizes = distinct.groupBy("basket").agg(F.count("*").alias("size"))
         members = materialize(lookup(distinct, sizes, "basket"))
-
-        large = members.where(F.col("size") > tile_items).select("basket", "size").distinct()
-        self._masked = [row.basket for row in large.orderBy(F.desc("size"), "basket").take(MASK_BITS)]
-        bit = F.lit(0)
-        for position, basket in enumerate(self._masked):
-            bit = F.when(F.col("basket") == basket, 1 << position).otherwise(bit)
-        self._members = members.withColumn("bit", bit)
-        items = self._members.groupBy("item").agg(
-            F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight"), F.bit_or("bit").alias("mask")
-        )
-        self._items = materialize(items)
+        is_large = F.col("size") > tile_items
+        self._members, self._large = members, members.where(is_large)
+        self._ordinary = members.where(~is_large & (F.col("size") > 1))
+        self._large_baskets = self._large.select("basket").distinct().count()
+
+        # 128 bits name an item's set of large baskets, which is never gathered. Its lowest item names the cohort.
+        halves = [F.bit_xor(F.when(is_large, F.xxhash64("basket", F.lit(n)))).alias(f"half_{n}") for n in range(2)]
+        figures = F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight")
+        self._items = materialize(members.groupBy("item").agg(*figures, *halves))
+        if self._large_baskets:
+            in_large = self._items.dropna()
+            lowest = in_large.groupBy("half_0", "half_1").agg(F.min("item").alias("cohort"))
+            self._cohorts = materialize(lookup(in_large, lowest, ["half_0", "half_1"]).select("item", "cohort"))
 
     def top_partners(self, places: int, min_together: int) -> DataFrame:
         """Each ``item``'s most frequent partners: ``place``, ``other``, ``together``, ``confidence`` and ``lift``."""
-        if self._masked:
-            counted = self._with_masks(_both_ways(self._counted_pairs()))
-            counted = counted.select("item", "other", (F.col("together") + _shared_bits()).alias("together"))
-            candidates = counted.unionByName(self._best_by_mask(places, min_together))
+        counted = self._counted_pairs(self._ordinary)
+        if self._large_baskets:
+            counted = self._with_shared(counted).withColumn("together", F.col("together") + or_zero("shared"))
+            candidates = _both_ways(counted).unionByName(self._best_by_cohort(places, min_together))
             pairs = candidates.where(F.col("together") >= min_together).groupBy("item", "other")
             pairs = pairs.agg(F.max("together").alias("together"))
         else:
-            pairs = _both_ways(self._counted_pairs().where(F.col("together") >= min_together))
+            pairs = _both_ways(counted.where(F.col("together") >= min_together))
         best = top_per(pairs, "item", [F.desc("together"), "other"], places)
 
         counts = self._items.select("item", "baskets")
@@ -61,15 +64,15 @@ class Baskets:
 
     def neighbour_counts(self) -> DataFrame:
         """For each ``item`` that has any, the number of ``neighbours``: other items that share a basket with it."""
-        pairs = self._counted_pairs()
-        if self._masked:
-            pairs = self._with_masks(pairs).where(_shared_bits() == 0)
+        pairs = self._counted_pairs(self._ordinary)
+        if self._large_baskets:
+            pairs = self._with_shared(pairs).where(F.col("shared").isNull())
         counts = pairs.select(F.explode(F.array("item", "other")).alias("item"), F.lit(1).alias("neighbours"))
-        if self._masked:
-            alike = self._items.groupBy(F.col("mask").alias("other_mask")).count()
-            reach = self._meeting_masks().join(alike, "other_mask").groupBy("mask")
+        if self._large_baskets:
+            alike = self._cohorts.groupBy(F.col("cohort").alias("other_cohort")).count()
+            reach = lookup(self.meeting_cohorts, alike, "other_cohort").groupBy("cohort")
             reach = reach.agg((F.sum("count") - 1).alias("neighbours"))
-            counts = counts.unionByName(lookup(self._items, reach, "mask").select("item", "neighbours"))
+            counts = counts.unionByName(lookup(self._cohorts, reach, "cohort").select("item", "neighbours"))
         return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
@@ -83,66 +86,67 @@ class Baskets:
         scores = weights.select("item", F.lit(1 / max(count, 1)).alias("score"))
         if not count:
             return scores
-        members = lookup(self._members.where(F.col("size") > 1), weights, "item", dimension_rows=count)
-        ordinary = members.where(F.col("bit") == 0).select("basket", "item", "weight")
+        ordinary, large = (
+            lookup(members, weights, "item", dimension_rows=count).select("basket", "item", "weight")
+            for members in (self._ordinary, self._large)
+        )
         with cached(ordinary.repartition("basket").sortWithinPartitions("basket")) as ordinary:
             for done in range(1, iterations + 1):
                 received = _exchange_by_window(_with_stake(ordinary, scores, count))
-                if self._masked:
-                    masked = _with_stake(members.where(F.col("bit") > 0), scores, count)
-                    received = received.unionByName(_exchange_by_aggregate(masked))
+                if self._large_baskets:
+                    stakes = _with_stake(large, scores, count)
+                    received = received.unionByName(_exchange_by_aggregate(stakes, self._large_baskets))
                 score = (1 - damping) / count + damping * F.sum("received")
                 scores = received.groupBy("item").agg(score.alias("score"))
-                if self._masked or done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                if self._large_baskets or done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                     scores = materialize(scores)
         return scores
 
-    def _counted_pairs(self) -> DataFrame:
-        """``item`` < ``other`` and in how many baskets without a mask bit they are ``together``."""
-        members = self._members.where((F.col("bit") == 0) & (F.col("size") > 1))
+    @functools.cached_property
+    def meeting_cohorts(self) -> DataFrame:
+        """Every ``cohort`` and ``other_cohort``, itself included, with the number of large baskets ``shared``."""
+        leaders = self._cohorts.where(F.col("item") == F.col("cohort")).select("item")
+        present = lookup(self._large.select("basket", "item"), leaders, "item")
+        sizes = present.groupBy("basket").agg(F.count("*").alias("size"))
+        present = materialize(lookup(present, sizes, "basket"))
+        own = present.groupBy("item", F.col("item").alias("other")).agg(F.count("*").alias("together"))
+        return materialize(_both_ways(self._counted_pairs(present)).union(own).toDF("cohort", "other_cohort", "shared"))
+
+    def _counted_pairs(self, members: DataFrame) -> DataFrame:
+        """``item`` < ``other`` and in how many baskets they are ``together``. Two tiles of a basket meet once."""
         tiles = F.ceil(F.col("size") / self._tile_items)
-        every_tile = members.select("basket", "item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
-        own_tile = members.select("basket", F.col("item").alias("other"), F.pmod(F.hash("item"), tiles).alias("tile"))
+        tile, where = F.pmod(F.hash("item"), tiles), ["basket", "low", "high"]
+        lower = members.select("basket", tile, F.explode(F.sequence(tile, tiles - 1)), "item").toDF(*where, "one")
+        upper = members.select("basket", F.explode(F.sequence(F.lit(0), tile)), tile, "item").toDF(*where, "another")
         # The join's output is far larger than its input, so it must not be sized by the input.
         tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        meetings = every_tile.repartition(tasks, "basket", "tile").join(own_tile, ["basket", "tile"])
-        ordered = meetings.where(F.col("item") < F.col("other"))
-        return ordered.groupBy("item", "other").agg(F.count("*").alias("together"))
+        meetings = lower.repartition(tasks, *where).join(upper, where).where("low < high OR one < another")
+        pair = F.least("one", "another").alias("item"), F.greatest("one", "another").alias("other")
+        return meetings.groupBy(*pair).agg(F.count("*").alias("together"))
 
-    def _with_masks(self, pairs: DataFrame) -> DataFrame:
-        masks = self._items.where(F.col("mask") > 0).select("item", "mask")
-        return lookup(lookup(pairs, masks, "item", "left"), masks.toDF("other", "other_mask"), "other", "left")
+    def _with_shared(self, pairs: DataFrame) -> DataFrame:
+        """Add the number of large baskets ``shared``, null for none."""
+        for cohorts in (self._cohorts, self._cohorts.toDF("other", "other_cohort")):
+            pairs = lookup(pairs, cohorts, cohorts.columns[0], "left")
+        return lookup(pairs, self.meeting_cohorts, ["cohort", "other_cohort"], "left")
 
-    def _meeting_masks(self) -> DataFrame:
-        """Every ``mask`` and ``other_mask`` that occur and have a bit in common; fewer than 4 ** MASK_BITS rows."""
-        bits = F.explode(F.lit([1 << position for position in range(len(self._masked))]))
-        masks = self._items.select("mask").distinct().withColumn("bit", bits)
-        masks = masks.where(F.col("mask").bitwiseAND(F.col("bit")) > 0)
-        return masks.join(masks.toDF("other_mask", "bit"), "bit").select("mask", "other_mask").distinct()
-
-    def _best_by_mask(self, places: int, min_together: int) -> DataFrame:
-        """Each item's best partners by masked baskets alone.
+    def _best_by_cohort(self, places: int, min_together: int) -> DataFrame:
+        """Each item's best partners by large baskets alone.
 
         Other baskets only add to a count, so a partner that is met in none of them and doesn't place here cannot
-        place at all. One more than ``places`` is kept because an item may be among its own mask's best.
+        place at all. One more than ``places`` is kept because an item may be among its own cohort's best.
         """
-        lowest_ids = top_per(self._items.where(F.col("mask") > 0), "mask", ["item"], places + 1)
-        partners = (
-            self._meeting_masks()
-            .withColumn("together", _shared_bits().cast("long"))
-            .where(F.col("together") >= min_together)
-            .join(lowest_ids.select(F.col("mask").alias("other_mask"), F.col("item").alias("other")), "other_mask")
-        )
-        best = top_per(partners, "mask", [F.desc("together"), "other"], places + 1)
-        best = best.groupBy("mask").agg(F.collect_list(F.struct("other", "together")).alias("partners"))
-        offered = lookup(self._items, best, "mask").select("item", F.inline("partners"))
+        lowest_ids = top_per(self._cohorts, "cohort", ["item"], places + 1).select("item", "cohort")
+        meetings = self.meeting_cohorts.withColumnRenamed("shared", "together").where(F.col("together") >= min_together)
+        # A cohort is named by its lowest item, so the best partners are all in the best cohorts.
+        meetings = top_per(meetings, "cohort", [F.desc("together"), "other_cohort"], places + 1).drop("place")
+        partners = meetings.join(lowest_ids.toDF("other", "other_cohort"), "other_cohort")
+        best = top_per(partners, "cohort", [F.desc("together"), "other"], places + 1)
+        best = best.groupBy("cohort").agg(F.collect_list(F.struct("other", "together")).alias("partners"))
+        offered = lookup(self._cohorts, best, "cohort").select("item", F.inline("partners"))
         return offered.where(F.col("item") != F.col("other"))
 
 
-def _shared_bits() -> Column:
-    return or_zero(F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))))
-
-
 def _both_ways(pairs: DataFrame) -> DataFrame:
     mirrored = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
     return pairs.select(F.inline(F.array(F.struct("item", "other"), mirrored)), "together")
@@ -159,8 +163,8 @@ def _exchange_by_window(stakes: DataFrame) -> DataFrame:
     return stakes.select("item", (pot - F.col("stake")).alias("received"))
 
 
-def _exchange_by_aggregate(stakes: DataFrame) -> DataFrame:
-    """The same for the masked baskets, whose members stay spread over many tasks."""
+def _exchange_by_aggregate(stakes: DataFrame, baskets: int) -> DataFrame:
+    """The same for large baskets, whose members stay spread over many tasks."""
     pots = stakes.groupBy("basket").agg(F.sum("stake").alias("pot"))
-    shared = lookup(stakes, pots, "basket", dimension_rows=MASK_BITS)
+    shared = lookup(stakes, pots, "basket", dimension_rows=baskets)
     return shared.select("item", (F.col("pot") - F.col("stake")).alias("received"))

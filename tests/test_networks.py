@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from retailstream.operators.baskets import MASK_BITS, Baskets
+from retailstream.operators.baskets import Baskets
 from retailstream.operators.components import connected_components
 
 
@@ -26,10 +26,10 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
 
 @pytest.fixture(scope="module")
 def contents():
-    """Small baskets, one with almost everything, and more large ones than there are mask bits."""
+    """Small baskets, one with almost everything, and fifty large ones."""
     rng = random.Random(11)
     small = [rng.sample(range(40), rng.randint(1, 4)) for _ in range(150)]
-    large = [rng.sample(range(70), rng.randint(9, 30)) for _ in range(MASK_BITS + 3)]
+    large = [rng.sample(range(70), rng.randint(9, 30)) for _ in range(50)]
     return [*small, *large, list(range(5, 100)), list(range(80, 95)), [500]]
 
 
@@ -58,6 +58,14 @@ def test_top_partners_are_exact_without_taking_large_baskets_apart(baskets, toge
     assert sorted(found.collect()) == sorted(expected)
 
 
+def test_many_bulk_baskets_are_not_expanded_to_pairs(spark):
+    rows = spark.range(50 * 2000).selectExpr("id DIV 2000 AS basket", "id % 2000 + id DIV 2000 % 2 * 1000 AS item")
+    baskets = Baskets(rows)
+    assert baskets.meeting_cohorts.count() == 7
+    best = baskets.top_partners(1, 2).where("item IN (0, 1500, 2999)").select("item", "other", "together")
+    assert sorted(best.collect()) == [(0, 1, 25), (1500, 1000, 50), (2999, 1000, 25)]
+
+
 def test_neighbour_counts(baskets, together):
     assert dict(baskets.neighbour_counts().collect()) == {item: len(others) for item, others in together.items()}
 
