@@ -4,31 +4,33 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailstream.defaults import MODEL_CUTOFF
 from retailstream.functions.money import or_zero
 from retailstream.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
 from retailstream.models.reports import write_report
+from retailstream.operators.versions import union_all
 from retailstream.plans.shop import Shop
 from retailstream.storage import cached, materialize
 
 HOURS_PER_DAY, HOURS_PER_WEEK = 24, 168
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 
-SALE_FACTOR = 2.0
-"""A day with more than so many times the median day's orders is taken for a sale that won't recur."""
+NEARBY_DAYS = 3
+SALE_FACTOR, CLOSED_FACTOR = 2.0, 0.25
+"""A day is a sale above, and closed below, so many times the median of the nearby days that have orders."""
 
-OPEN_FACTOR = 0.25
-LONGEST_PAUSE_DAYS = 14
-"""The shop is open on a day with this part of the median day's orders. Orders before a longer pause are strays."""
+PAUSE_DAYS = 7
+"""The shop is closed in a longer stretch without orders, and on a lone day between two such stretches."""
 
 HALF_LIFE_WEEKS = 8
-MEMORY_WEEKS = 20 * HALF_LIFE_WEEKS
-"""An hour's weight halves with age, and beyond this it would be below a millionth."""
+TREND_WEEKS = 26
+"""An hour's weight halves with age, and the trend levels off about so many weeks from the cutoff."""
 
-REGULARISATION = 0.001
+PRIOR_HOURS = 0.5
+"""The weight of a made-up flat history, which decides what a short real one leaves open."""
 
 
 def forecast_hourly_orders(
@@ -36,17 +38,18 @@ def forecast_hourly_orders(
 ) -> DataFrame:
     """Forecast the orders of each hour of the week from ``cutoff``, beside the actual and the previous week's.
 
-    A Poisson regression learns a factor per hour of the day, one per day of the week, and a trend. The report
-    compares its mean absolute error with that of repeating the previous week.
+    A Poisson regression learns a factor per hour of the day, one per day of the week, and a trend, from all hours
+    since the first order. Sales and closures have terms of their own, so they don't bend the others. The report
+    compares the mean absolute error with that of repeating the previous week.
     """
     start = (datetime.fromisoformat(cutoff) - datetime(1970, 1, 1)) // timedelta(hours=1)
     created_in = F.floor(epoch_micros(F.col("create_time")) / MICROS_PER_HOUR).alias("hour")
     counts = materialize(Shop(spark, data_dir).headers().groupBy(created_in).agg(F.count("*").alias("orders")).dropna())
 
     week_before = counts.select((F.col("hour") + HOURS_PER_WEEK).alias("hour"), F.col("orders").alias("last_week"))
-    week = _every_hour(counts, start, start + HOURS_PER_WEEK).join(week_before, "hour", "left")
-    history = counts.where(F.col("hour").between(start - MEMORY_WEEKS * HOURS_PER_WEEK, start - 1))
-    forecast = _predict(history, week, start).select(
+    week = _with_orders(spark.range(start, start + HOURS_PER_WEEK, numPartitions=1).toDF("hour"), counts)
+    week = week.join(week_before, "hour", "left")
+    forecast = _predict(counts.where(F.col("hour") < start), week, start).select(
         from_epoch_micros(F.col("hour") * MICROS_PER_HOUR).alias("hour_start"),
         F.col("orders").alias("actual_orders"),
         or_zero("last_week").alias("last_week_orders"),
@@ -61,37 +64,69 @@ def forecast_hourly_orders(
 
 
 def _predict(history: DataFrame, week: DataFrame, start: int) -> DataFrame:
-    """``week`` with a ``prediction`` learned from the ordinary days of ``history``, their empty hours included."""
-    days = history.groupBy(_day()).agg(F.sum("orders").alias("day_orders"))
-    usual = days.agg(F.median("day_orders")).first()[0]
-    if usual is None:
+    """``week`` with a ``prediction`` for ordinary days."""
+    days = materialize(_order_days(history, start))
+    level = days.agg(F.max_by("usual", "day") / HOURS_PER_DAY).first()[0]
+    if level is None:
         return week.withColumn("prediction", F.lit(0.0))
-    first_day = _last_opening(days.where(F.col("day_orders") >= OPEN_FACTOR * usual))
-    sale_days = days.where(F.col("day_orders") > SALE_FACTOR * usual)
-    hours = _every_hour(history, first_day * HOURS_PER_DAY, start).withColumn("day", _day())
-
-    # A trend can only be told from the rhythm of the week once every weekday has been seen twice.
-    weeks_from_start = (F.col("hour") - start) / HOURS_PER_WEEK
-    has_trend = start - first_day * HOURS_PER_DAY >= 2 * HOURS_PER_WEEK
-    features = F.concat(
-        _one_hot(F.col("hour"), HOURS_PER_DAY), _one_hot(_day(), 7), F.array(weeks_from_start * int(has_trend))
-    )
-    inputs = {"features": array_to_vector(features), "weight": F.pow(2.0, weeks_from_start / HALF_LIFE_WEEKS)}
-    regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="orders", weightCol="weight", regParam=REGULARISATION, tol=1e-3
-    )
-    with cached(hours.join(sale_days, "day", "left_anti").withColumns(inputs)) as training:
-        return regression.fit(training).transform(week.withColumns(inputs))
+
+    prior = week.sparkSession.range(start - 2 * HOURS_PER_WEEK, start, numPartitions=1).toDF("hour")
+    prior = prior.withColumns({"orders": F.lit(level), "weight": F.lit(PRIOR_HOURS / (2 * HOURS_PER_WEEK))})
+    prior = prior.withColumn("kind", F.explode(F.lit(["ordinary", "sale", "closed"])))
+    hours = union_all([_with_orders(_weighted_hours(days, start), history), prior]).hint("rebalance")
+    regression = GeneralizedLinearRegression(family="poisson", labelCol="orders", weightCol="weight", tol=1e-3)
+    with cached(hours.withColumn("features", _features(start))) as training:
+        model = regression.fit(training)
+    return model.transform(week.withColumn("kind", F.lit("ordinary")).withColumn("features", _features(start)))
+
+
+def _order_days(history: DataFrame, start: int) -> DataFrame:
+    """Each day that has orders: what is ``usual`` around it, its ``kind``, and the ``next`` such day.
+
+    The windows are not partitioned, but see one row per day of the calendar at most.
+    """
+    day, orders, in_order = F.col("day"), F.col("orders"), Window.orderBy("day")
+    end = -(-start // HOURS_PER_DAY)
+    days = history.groupBy(_day()).agg(F.sum("orders").alias("orders"))
+    days = days.withColumn("next", F.lead(day, default=end).over(in_order))
+    after_pause = F.coalesce(day - F.lag(day).over(in_order) > PAUSE_DAYS, F.lit(True))
+    days = days.withColumn("is_lone", after_pause & (F.col("next") - day > PAUSE_DAYS))
+    nearby = F.collect_list(F.when(~F.col("is_lone"), orders)).over(in_order.rowsBetween(-NEARBY_DAYS, NEARBY_DAYS))
+    days = days.withColumn("usual", F.coalesce(F.get(F.sort_array(nearby), F.shiftright(F.size(nearby), 1)), orders))
+    return days.select("day", "next", "usual", F.when(F.col("is_lone"), "closed").otherwise(_kind(orders)).alias("kind"))
+
+
+def _weighted_hours(days: DataFrame, start: int) -> DataFrame:
+    """Every ``hour`` from the first day on, with its ``kind`` and ``weight``. One row stands for a whole pause."""
+    first, after, following = ((day * HOURS_PER_DAY) for day in (F.col("day"), F.col("day") + 1, F.col("next")))
+    following, pauses = F.least(following, F.lit(start)), F.col("next") - F.col("day") > PAUSE_DAYS
+    growth = 2 ** (1 / (HALF_LIFE_WEEKS * HOURS_PER_WEEK))
+
+    def weight(hour: Column) -> Column:
+        return F.pow(growth, hour - start)
+
+    hours = days.withColumn("hour", F.explode(F.sequence(first, F.when(pauses, after).otherwise(following) - 1)))
+    kind = F.when(F.col("hour") < after, F.col("kind")).otherwise(_kind(F.lit(0)))
+    paused = days.where(pauses).select(after, F.lit("closed"), (weight(following) - weight(after)) / (growth - 1))
+    return hours.select("hour", kind.alias("kind"), weight(F.col("hour")).alias("weight")).union(paused)
+
+
+def _kind(orders: Column) -> Column:
+    """Of a day with so many orders. One order of slack keeps chance from deciding in a tiny shop."""
+    usual = F.col("usual")
+    sale, closed = orders - 1 > SALE_FACTOR * usual, orders + 1 < CLOSED_FACTOR * usual
+    return F.when(sale, "sale").when(closed, "closed").otherwise("ordinary")
 
 
-def _last_opening(open_days: DataFrame) -> int:
-    """The latest of ``open_days`` that no other one comes shortly before."""
-    soon_after = open_days.select(F.explode(F.sequence(F.col("day") + 1, F.col("day") + LONGEST_PAUSE_DAYS)))
-    return open_days.join(soon_after.toDF("day"), "day", "left_anti").agg(F.max("day")).first()[0]
+def _features(start: int) -> Column:
+    """Hour, weekday, trend and the two indicators. A closed shop has no rhythm, only a level of its own."""
+    is_sale, is_closed = ((F.col("kind") == kind).cast("double") for kind in ("sale", "closed"))
+    trend = F.tanh((F.col("hour") - start) / (TREND_WEEKS * HOURS_PER_WEEK))
+    rhythm = F.concat(_one_hot(F.col("hour"), HOURS_PER_DAY), _one_hot(_day(), 7), F.array(trend, is_sale))
+    return array_to_vector(F.array_append(F.transform(rhythm, lambda value: value * (1 - is_closed)), is_closed))
 
 
-def _every_hour(counts: DataFrame, start: int, end: int) -> DataFrame:
-    hours = counts.sparkSession.range(start, end, numPartitions=1).toDF("hour")
+def _with_orders(hours: DataFrame, counts: DataFrame) -> DataFrame:
     return hours.join(counts, "hour", "left").fillna({"orders": 0})
 
 
@@ -100,5 +135,6 @@ def _day() -> Column:
 
 
 def _one_hot(count: Column, period: int) -> Column:
+    """The first phase has no column; the intercept stands for it."""
     phase = F.pmod(count, F.lit(period))
-    return F.transform(F.sequence(F.lit(0), F.lit(period - 1)), lambda position: (position == phase).cast("double"))
+    return F.transform(F.sequence(F.lit(1), F.lit(period - 1)), lambda position: (position == phase).cast("double"))

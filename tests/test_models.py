@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -109,6 +109,25 @@ def test_orders_with_absurd_dates_do_not_disturb_the_forecast(spark, sample_dir,
     assert np.allclose(week.forecast_orders, undisturbed.forecast_orders)
 
 
+def test_the_forecast_learns_from_the_weeks_before_a_long_pause(spark, sample_dir, tmp_path):
+    orders = pq.read_table(f"{sample_dir}/order_info.parquet").to_pylist()
+    for order in orders:
+        if order["create_time"] and order["create_time"] < datetime(2025, 3, 23):
+            order["create_time"] -= timedelta(weeks=3)
+    paused, unbroken = (
+        table_of(forecast_hourly_orders(spark, data_dir), "hour_start").eval("abs(forecast_orders - actual_orders)")
+        for data_dir in (write_feeds(tmp_path, order_info=orders), sample_dir)
+    )
+    assert paused.mean() < 1.1 * unbroken.mean()
+
+
+def test_the_forecast_follows_a_shop_that_doubles_every_week(spark, tmp_path):
+    hours = [datetime(2025, 3, 24) - timedelta(hours=age) for age in range(1, 673) for _ in range(int(40 / 2 ** (age / 168) + 0.5))]
+    orders = [header(number, number, create_time=hour) for number, hour in enumerate(hours)]
+    week = table_of(forecast_hourly_orders(spark, write_feeds(tmp_path, order_info=orders)), "hour_start")
+    assert np.allclose(week.forecast_orders, 40 * 2 ** (np.arange(168) / 168), rtol=0.05)
+
+
 def test_segments_are_tight(spark, sample_dir, tmp_path):
     buyers = table_of(segment_buyers(spark, sample_dir, report=str(tmp_path)), "user_id")
     facts = """
