@@ -33,12 +33,12 @@ def publish_lines_as_json(spark: SparkSession, data_dir: str, output: str | None
 def fetch_users_of_orders(
     spark: SparkSession, data_dir: str, day: str = REPORT_DAY, url: str | None = None, table: str = "USER_INFO"
 ) -> DataFrame:
-    """Put the users that a database table lacks into it, then fetch those that a day's order messages refer to."""
+    """Merge the current users into a database table, then fetch those that a day's order messages refer to."""
     shop = Shop(spark, data_dir)
     batch = shop.feed("order_info").where(on_days(F.col("arrived_at"), day, day))
     references = batch.groupBy(F.col("user_id").alias("id")).agg(F.count("*").alias("batch_rows"))
     with connect(spark, url) as database:
-        database.append(shop.current("user_info"), table, "id")
+        database.upsert(shop.current("user_info"), table, "id")
         return database.rows_for(table, references.select("id")).join(references, "id")
 
 

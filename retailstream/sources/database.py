@@ -78,9 +78,36 @@ class Database:
                     raise
                 log.warning("appending to %s failed; sending the missing rows again", table, exc_info=True)
 
-    def execute(self, statement: str) -> None:
+    def upsert(self, rows: DataFrame, table: str, key: str) -> None:
+        """Put ``rows``, which have one row per ``key``, in place of the table's rows with those keys.
+
+        The executors fill a scratch table and one transaction swaps its rows in, so readers see all or none of them.
+        """
+        if not self._has_table(table):
+            return self.append(rows, table, key)
+        staged, column = f"STAGED_{uuid.uuid4().hex[:16].upper()}", self._column(key)
+        columns = ", ".join(map(self._column, rows.columns))
+        self._create(staged, rows, key)
+        try:
+            self.append(rows, staged, key)
+            self.execute(
+                f"DELETE FROM {table} WHERE {column} IN (SELECT {column} FROM {staged})",
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged}",
+            )
+        finally:
+            self.execute(f"DROP TABLE {staged}")
+
+    def execute(self, *statements: str) -> None:
+        """Run ``statements`` as one transaction."""
         with self._connection() as connection:
-            connection.createStatement().execute(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+            connection.commit()
 
     def _create(self, table: str, like: DataFrame, key: str) -> None:
         self._writer(like.limit(0), table).mode("error").save()
