@@ -17,11 +17,13 @@ HELP = {
     "progress": "where to keep the saved position; inside the output if not given",
     "report": "where to append the model's quality figures",
     "url": "the JDBC URL of the database",
-    "until": "end: the input is complete; caught_up: leave waiting rows for the next run; stopped: keep running",
+    "until": "end: give waiting rows a result too; caught_up: leave them for the next run; stopped: keep running",
     "batch_seconds": "the time between batches of a job that keeps running (default: %(default)s)",
     "max_per_batch": "the most files of a feed, or Kafka messages, in one batch",
-    "max_disorder_seconds": "how far arrival times may step back between batches (default: %(default)s)",
+    "max_disorder_seconds": "how far arrival times may step back before rows count as late (default: %(default)s)",
     "kafka_servers": "use feeds and topics on these Kafka servers instead of folders",
+    "print_rows": "show so many rows of every batch on the console",
+    "log_files": "read the logs from the text files in this folder instead of the feed",
 }
 
 

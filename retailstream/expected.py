@@ -39,6 +39,16 @@ FRAGMENTS = {
         SELECT l.*, k.tm_id, k.category3_id, o.user_id, o.province_id, o.original_total_amount, o.final_total_amount
         FROM $lines l JOIN $orders o ON o.id = l.order_id JOIN $skus k ON k.id = l.sku_id
     )""",
+    "sale_details": """(
+        SELECT strftime(o.create_time, '%Y-%m-%d') AS dt, o.user_id, l.sku_id, u.gender AS user_gender,
+               floor((o.create_time::DATE - u.birthday) / 365)::INTEGER AS user_age, u.user_level, k.sku_name,
+               k.spu_id, k.tm_id AS sku_tm_id, c.category2_id AS sku_category2_id, k.category3_id AS sku_category3_id,
+               c.name AS sku_category3_name, coalesce(sum(l.sku_num), 0)::BIGINT AS sku_num,
+               count(DISTINCT o.id) AS order_count, sum(gross)::DOUBLE AS order_amount
+        FROM $lines l JOIN $orders o ON o.id = l.order_id JOIN $users u ON u.id = o.user_id
+        JOIN $skus k ON k.id = l.sku_id LEFT JOIN $categories c ON c.id = k.category3_id
+        WHERE o.create_time IS NOT NULL GROUP BY ALL
+    )""",
     # Allocates the rows of a relation named kept, in whole cents.
     "allocated": """(
         WITH in_cents AS (

@@ -1,4 +1,4 @@
-"""Exact money arithmetic. Amounts stay decimals or whole cents until a report hands them out."""
+"""Exact money arithmetic. Amounts stay decimals until a report hands them out."""
 
 from decimal import Decimal
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 SAFE_FACTOR = 1 << 29
+UNITS = DecimalType(38, 0)
 
 
 def or_zero(value: Column | str) -> Column:
@@ -23,33 +24,34 @@ def gross(price: Column | str, quantity: Column | str) -> Column:
     return or_zero(price) * or_zero(quantity)
 
 
-def to_cents(amount: Column | str) -> Column:
-    """An amount as whole cents; a missing one is 0."""
-    return (or_zero(amount) * 100).cast("long")
+def to_units(amount: Column | str, places: int) -> Column:
+    """An amount with so many decimal ``places`` as a whole number of its smallest unit; a missing one is 0."""
+    return F.try_multiply(or_zero(amount), F.lit(10**places)).cast(UNITS)
 
 
-def from_cents(cents: Column) -> Column:
-    return cents * F.lit(Decimal("0.01"))
+def from_units(units: Column, places: int) -> Column:
+    return units * F.lit(Decimal(1).scaleb(-places))
 
 
-def share_to_the_cent(part: Column, whole: Column, paid: Column) -> Column:
-    """``paid * part / whole`` rounded half up, or 0 if ``whole`` is 0. All four are in cents.
+def share_to_the_cent(part: Column, whole: Column, paid: Column, cent: int) -> Column:
+    """``paid * part / whole`` rounded half up to a ``cent``, or 0 if ``whole`` is 0. All are whole numbers of units.
 
     Cutting the quotient off after one more place loses nothing that the rounding looks at. Only a product too
-    large for 64 bits goes through the slower decimals.
+    large for 64 bits goes through the slower decimals, where whole multiples are taken out first to keep it small.
+    A share that would need more than 38 digits is null.
     """
-    fits = (F.abs(part) < SAFE_FACTOR) & (F.abs(paid) < SAFE_FACTOR)
-    tenths = (
-        F.when(whole == 0, 0)
-        .when(fits, _quotient(part * paid * 10, whole))
-        .otherwise(_quotient(part.cast("decimal(19, 0)") * paid * 10, whole))
-    )
-    return _quotient(tenths + F.when(tenths < 0, -5).otherwise(5), F.lit(10))
+    fits = (F.greatest(F.abs(part), F.abs(paid)) < SAFE_FACTOR) & (F.abs(whole) < SAFE_FACTOR**2)
+    small = F.call_function("div", part.cast("long") * paid.cast("long") * 10, whole.cast("long"))
+    of_rest = _quotient(F.try_multiply(part % whole, paid * 10), whole)
+    large = F.try_add(F.try_multiply(_quotient(part, whole), paid * 10), of_rest)
+    tenths = F.when(whole == 0, 0).when(fits, small).otherwise(large)
+    return F.round(tenths * F.lit(Decimal(1) / (10 * cent))).cast(UNITS) * cent
 
 
-def share_in_whole_units(part: Column, whole: Column, paid: Column) -> Column:
+def share_in_whole_units(part: Column, whole: Column, paid: Column, cent: int) -> Column:
     """``share_to_the_cent`` cut down to whole currency units, toward zero."""
-    return _quotient(share_to_the_cent(part, whole, paid), F.lit(100)) * 100
+    share = share_to_the_cent(part, whole, paid, cent)
+    return share - share % (100 * cent)
 
 
 def money_as_double(rows: DataFrame) -> DataFrame:
@@ -59,4 +61,5 @@ def money_as_double(rows: DataFrame) -> DataFrame:
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+    """Whole decimals divided toward zero. Spark's own ``div`` wraps around at 64 bits."""
+    return F.try_divide(dividend - dividend % divisor, divisor).cast(UNITS)

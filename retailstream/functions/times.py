@@ -36,11 +36,6 @@ def from_epoch_micros(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, instant("1970-01-01"))
 
 
-def event_time(time: Column) -> Column:
-    """``time`` as the zoned timestamp that watermarks and time windows ask for."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def floor_time(time: Column, step_seconds: int) -> Column:
     """``time`` rounded down to a multiple of ``step_seconds``."""
     micros = epoch_micros(time)

@@ -15,7 +15,10 @@ def age(birthday: Column, day: Column) -> Column:
 
 def age_group(birthday: Column, as_of: str) -> Column:
     """The age band on the day ``as_of``; null without a birthday."""
-    years = age(birthday, F.lit(as_of).cast("date"))
+    return age_band(age(birthday, F.lit(as_of).cast("date")))
+
+
+def age_band(years: Column) -> Column:
     return F.when(years <= 20, UP_TO_20).when(years <= 30, UP_TO_30).when(years > 30, OVER_30)
 
 

@@ -10,12 +10,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailstream.functions.money import from_cents, or_zero, share_to_the_cent, to_cents
+from retailstream.functions.money import from_units, or_zero, share_to_the_cent, to_units
 from retailstream.operators.joins import lookup
 from retailstream.operators.ordered import OrderedGroups, running_min, running_sum
 from retailstream.operators.versions import delivery_columns
 
-ShareRule = Callable[[Column, Column, Column], Column]
+ShareRule = Callable[[Column, Column, Column, int], Column]
 TO_THE_CENT: Mapping[str, ShareRule] = {"final_detail_amount": share_to_the_cent}
 
 
@@ -35,20 +35,22 @@ def allocate(
     """
     order, summed = delivery_columns(lines), ["gross", *rules]
     original, paid, gross = F.col("_original"), F.col("_paid"), F.col("gross")
-    in_cents = {
-        "gross": to_cents("sku_price") * or_zero("sku_num"),
-        "_original": to_cents("original_total_amount"),
-        "_paid": to_cents("final_total_amount"),
+    types = {field.name: field.dataType for rows in (lines, headers) if rows is not None for field in rows.schema}
+    places = max(types[name].scale for name in ("sku_price", "original_total_amount", "final_total_amount"))
+    in_units = {
+        "gross": F.try_multiply(to_units("sku_price", places), or_zero("sku_num")),
+        "_original": to_units("original_total_amount", places),
+        "_paid": to_units("final_total_amount", places),
     }
     before = {name: or_zero(f"_brought_{name}") + or_zero(f"_before_{name}") for name in summed}
     completes = (before["gross"] + gross == original) & (or_zero("_completions") == 0)
     # How much more than its plain share a line gets if it is the one that completes the order.
     extra = {name: paid - before[name] - F.col(name) for name in rules}
-    completion = F.when(completes, F.struct(*order, *(cents.alias(name) for name, cents in extra.items())))
+    completion = F.when(completes, F.struct(*order, *(units.alias(name) for name, units in extra.items())))
     scanned = (
-        OrderedGroups.of(_bring_forward(lines, allocated, summed), "order_id", order, census, joined_to=headers)
-        .with_columns(in_cents)
-        .with_columns({name: rule(gross, original, paid) for name, rule in rules.items()})
+        OrderedGroups.of(_bring_forward(lines, allocated, summed, places), "order_id", order, census, joined_to=headers)
+        .with_columns(in_units)
+        .with_columns({name: rule(gross, original, paid, 10 ** (places - 2)) for name, rule in rules.items()})
         .preceding(**{f"_before_{name}": running_sum(F.col(name)) for name in summed})
         .preceding(_completion=running_min(completion))
         .rows()
@@ -60,12 +62,29 @@ def allocate(
         results[name] = F.col(name) + F.when(is_last, extra[name]).otherwise(0)
         results[f"earlier_{name}"] = before[name] + or_zero(f"_completion.{name}")
     kept = [name for name in scanned.columns if name not in results and not name.startswith("_")]
-    return scanned.select(*kept, is_last.alias("is_last"), *(from_cents(c).alias(name) for name, c in results.items()))
+    amounts = (from_units(units, places).alias(name) for name, units in results.items())
+    return scanned.select(*kept, is_last.alias("is_last"), *amounts)
 
 
-def _bring_forward(lines: DataFrame, allocated: DataFrame | None, summed: list[str]) -> DataFrame:
+def as_revision(wide: DataFrame, published: DataFrame | None, revision: int) -> DataFrame:
+    """Those of the allocated ``wide`` rows that aren't ``published`` yet, or were with another share.
+
+    A line that comes late can change the shares of its order's other lines. Adds ``revision``, which is 0 for a new
+    line, and ``amount_change``, the amount by which sums over the published rows must be corrected.
+    """
+    share, earlier = F.col("final_detail_amount"), F.col("_published")
+    if published is None:
+        return wide.withColumns({"revision": F.lit(0), "amount_change": share})
+    shares = published.select("order_detail_id", or_zero(share).alias("_published"))
+    changed = wide.join(shares, "order_detail_id", "left").where(earlier.isNull() | (share != earlier))
+    added = {"revision": F.when(earlier.isNull(), 0).otherwise(revision), "amount_change": share - or_zero(earlier)}
+    return changed.withColumns(added).drop("_published")
+
+
+def _bring_forward(lines: DataFrame, allocated: DataFrame | None, summed: list[str], places: int) -> DataFrame:
     """Add to each line its order's sums over the ``allocated`` lines, and whether one of them completed it."""
-    sums = {"_completions": F.count_if("is_last"), **{f"_brought_{name}": to_cents(F.sum(name)) for name in summed}}
+    sums = {f"_brought_{name}": to_units(F.sum(name), places) for name in summed}
+    sums["_completions"] = F.count_if("is_last")
     if allocated is None:
         return lines.withColumns(dict.fromkeys(sums, F.lit(0)))
     per_order = allocated.groupBy("order_id").agg(*(value.alias(name) for name, value in sums.items()))

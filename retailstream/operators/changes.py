@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from retailstream.functions import json
 from retailstream.parallel import over_all_cores
-from retailstream.schemas import LONG, ORIGIN, RECORDS, key_of
+from retailstream.schemas import CAPTURED, LONG, ORIGIN, RECORDS, key_of
 
 BROKEN = "not a JSON object with table and type"
 ODS_PREFIX = "ods_"
@@ -108,7 +108,7 @@ def typed_members(schema: StructType) -> list[Column]:
 
 def typed_records(records: DataFrame, table: str) -> DataFrame:
     """Records of ``table`` in the shape of its own feed. Those without a key are left out."""
-    return records.select(*ORIGIN.names, *typed_members(RECORDS[table])).where(F.col(key_of(table)).isNotNull())
+    return records.select(*ORIGIN.names, *typed_members(CAPTURED[table])).where(F.col(key_of(table)).isNotNull())
 
 
 def _key_name() -> Column:

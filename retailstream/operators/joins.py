@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailstream.operators.ordered import OrderedGroups, running_max
+from retailstream.functions.times import MICROS_PER_SECOND, epoch_micros
+from retailstream.operators.ordered import OrderedGroups, running_max, running_min
+from retailstream.operators.versions import delivery_columns, union_all
 
 BROADCAST_ROWS = 1_000_000
 """The most rows, each a key and a number or two, that are ever broadcast on request."""
@@ -31,6 +33,53 @@ def lookup(
     return facts.join(dimension.withColumns({name: F.greatest(name, name) for name in names}), names, how)
 
 
+def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those of ``rows`` that agree with a row of ``keys`` in all its columns.
+
+    The keys are counted first. The range of their first column reaches the scan, and few keys spare it a shuffle.
+    """
+    leading = F.col(keys.columns[0])
+    count, lowest, highest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    in_range = rows.where(leading.between(F.lit(lowest), F.lit(highest)))
+    return lookup(in_range, keys.distinct(), keys.columns, "left_semi", dimension_rows=count).select(*rows.columns)
+
+
+def first_partner(rows: DataFrame, partners: DataFrame, key: str, wait_seconds: int) -> DataFrame:
+    """Give each row the struct ``partner``: the first delivered of its key that arrived within the wait, or null.
+
+    The work is linear, where a range join would pair every row of a key with every partner. Time is cut into slots
+    as long as a row's window, which therefore covers the end of one slot and the start of the next. On one timeline
+    per key, a running minimum in each direction finds the best partner in each of the two.
+    """
+    wait, arrived = wait_seconds * MICROS_PER_SECOND, epoch_micros(F.col("arrived_at"))
+    delivery = delivery_columns(partners)
+    offers = partners.where(F.col(key).isNotNull()).select(
+        key,
+        F.struct(*delivery, *(name for name in partners.columns if name not in delivery)).alias("_partner"),
+        (arrived - F.pmod(arrived, F.lit(2 * wait + 1))).alias("_slot"),
+        # A partner enters the timeline just before the first row that can have it, and leaves just after the last.
+        F.explode(F.create_map(F.lit(-1), arrived - wait, F.lit(1), arrived + wait)).alias("_side", "_at"),
+        *delivery,
+    )
+    timeline = union_all([rows.withColumns({"_at": arrived, "_side": F.lit(0)}), offers])
+
+    def nearest_slot(side: int) -> Column:
+        return F.when(F.col("_side") == side, F.struct((F.col("_slot") * side).alias("slot"), "_partner"))
+
+    def if_in_reach(best: str) -> Column:
+        partner = F.col(best)["_partner"]
+        return F.when(F.abs(epoch_micros(partner["arrived_at"]) - arrived) <= wait, partner)
+
+    return (
+        OrderedGroups.of(timeline, key, ["_at", "_side", *delivery], census=rows.select(key).union(partners.select(key)))
+        .preceding(_entered=running_min(nearest_slot(-1)))
+        .following(_leaving=running_min(nearest_slot(1)))
+        .rows()
+        .where(F.col("_side") == 0)
+        .select(*rows.columns, F.least(if_in_reach("_entered"), if_in_reach("_leaving")).alias("partner"))
+    )
+
+
 def as_of(
     facts: DataFrame,
     versions: DataFrame,

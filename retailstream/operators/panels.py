@@ -6,13 +6,15 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailstream.functions.money import money_as_double, total
+from retailstream.functions.money import money_as_double, or_zero, total
 from retailstream.functions.times import hour_label, instant
+from retailstream.functions.users import gender_name
 from retailstream.operators.series import every_hour, page_of
 from retailstream.operators.versions import union_all
+from retailstream.storage import materialize
 
 # The ids of the headline figures and the captions that the dashboard shows for them.
 HEADLINES = {"dau": "新增日活", "new_mid": "新增设备", "order_amount": "新增交易额"}
@@ -70,3 +72,28 @@ def top_trademarks(amounts: DataFrame, trademarks: DataFrame, start: str, end: s
     sums = in_range.groupBy("tm_id").agg(F.sum("amount").alias("y"))
     best = page_of(sums.join(trademarks, "tm_id", "left"), [F.desc("y"), "tm_id"], 0, limit, "place")
     return money_as_double(best.select("place", "tm_id", F.col("tm_name").alias("x"), "y", F.lit(1).alias("s")))
+
+
+def search_page(found: DataFrame, page: int, size: int) -> DataFrame:
+    """A page, counted from 1, of rows per ``user_id`` and ``sku_id``, with each ``row_no`` and their ``total``."""
+    found = materialize(found)
+    rows = page_of(found, ["user_id", "sku_id"], (page - 1) * size, size, "row_no")
+    found_in_all = F.lit(found.count()).cast("long").alias("total")
+    return money_as_double(rows.select(F.col("row_no").cast("long"), *found.columns, found_in_all))
+
+
+def buyer_shares(buyers: DataFrame) -> DataFrame:
+    """The number and share of ``buyers``, who have a ``gender`` and an ``age_group``, in each band of the two."""
+    bands = buyers.select(gender_name(F.col("gender")), F.coalesce("age_group", F.lit("unknown"))).toDF("gender", "age")
+    per_band = bands.unpivot([], bands.columns, "facet", "band").groupBy("facet", "band")
+    counts = per_band.agg(F.count("*").alias("buyers"))
+    return counts.withColumn("share", F.col("buyers") / F.sum("buyers").over(Window.partitionBy("facet")))
+
+
+def province_map(orders: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Orders, quantity and paid amount for each ``province_id`` of ``provinces``, also for one that sold nothing."""
+    figures = {"order_count": F.count("*"), "sku_num": F.sum("sku_num"), "amount": F.sum("final_total_amount")}
+    sold = orders.groupBy("province_id").agg(*(value.alias(name) for name, value in figures.items()))
+    named = provinces.select("province_id", F.col("name").alias("province_name"), "iso_code")
+    filled = named.join(sold, "province_id", "left").withColumns({name: or_zero(name) for name in figures})
+    return money_as_double(filled)

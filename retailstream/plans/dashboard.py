@@ -2,19 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstream.defaults import AS_OF, REPORT_DAY, STAT_SECONDS
-from retailstream.functions.money import money_as_double, or_zero, total
-from retailstream.functions.times import floor_time, millis_on_days, on_days
-from retailstream.functions.users import age_group, gender_name
+from retailstream.functions.money import total
+from retailstream.functions.times import floor_time, instant, millis_on_days, on_days, seconds
+from retailstream.functions.users import age_group
 from retailstream.operators import panels
-from retailstream.operators.joins import lookup
+from retailstream.operators.joins import having_key, lookup
 from retailstream.operators.logs import first_startups, usable_startups
-from retailstream.operators.series import page_of
 from retailstream.plans.shop import Shop
-from retailstream.storage import materialize
 
 KEYWORD = "lamp"
 
@@ -22,7 +20,9 @@ KEYWORD = "lamp"
 def headline_figures(spark: SparkSession, data_dir: str, day: str = REPORT_DAY) -> DataFrame:
     """Give one day's active devices, new devices and order amount."""
     shop = Shop(spark, data_dir)
-    return panels.headline_figures(usable_startups(shop.feed("startup_log")), _payments(shop), day)
+    startups = shop.feed("startup_log")
+    of_active_devices = having_key(startups, startups.where(millis_on_days(F.col("ts"), day, day)).select("mid"))
+    return panels.headline_figures(usable_startups(of_active_devices), _payments(shop.around_days(day, day)), day)
 
 
 def hourly_comparison(
@@ -31,6 +31,8 @@ def hourly_comparison(
     """Compare a day with the day before, hour by hour, in newly active devices and in order amount."""
     shop = Shop(spark, data_dir)
     startups = shop.feed("startup_log").where(millis_on_days(F.col("ts"), panels.day_before(day), day))
+    if "order_amount" in metrics:
+        shop = shop.around_days(panels.day_before(day), day)
     return panels.hourly_comparison(first_startups(startups), _payments(shop), day, metrics)
 
 
@@ -43,6 +45,8 @@ def top_trademarks(
 ) -> DataFrame:
     """Give the trademarks with the highest paid amount among lines that arrived in a time range, as a chart series."""
     shop = Shop(spark, data_dir)
+    in_range = F.col("arrived_at").between(instant(start), instant(end) + seconds(STAT_SECONDS))
+    shop = shop.of_orders(shop.feed("order_detail").where(in_range).select("order_id"))
     amounts = shop.allocated_sales().select(
         floor_time(F.col("arrived_at"), STAT_SECONDS).alias("stat_time"),
         "tm_id",
@@ -58,17 +62,13 @@ def sale_search_page(
     found = _search(Shop(spark, data_dir), day, keyword).groupBy(
         "user_id", "sku_id", F.col("gender").alias("user_gender"), "user_level"
     )
-    groups = materialize(
-        found.agg(
-            F.min_by("sku_name", "order_detail_id").alias("sku_name"),
-            total("sku_num").alias("sku_num"),
-            F.count_distinct("order_id").alias("order_count"),
-            total("gross").alias("order_amount"),
-        ).where(F.col("sku_id").isNotNull())
+    groups = found.agg(
+        F.min_by("sku_name", "order_detail_id").alias("sku_name"),
+        total("sku_num").alias("sku_num"),
+        F.count_distinct("order_id").alias("order_count"),
+        total("gross").alias("order_amount"),
     )
-    rows = page_of(groups, ["user_id", "sku_id"], (page - 1) * size, size, "row_no")
-    found_in_all = F.lit(groups.count()).cast("long").alias("total")
-    return money_as_double(rows.select(F.col("row_no").cast("long"), *groups.columns, found_in_all))
+    return panels.search_page(groups.where(F.col("sku_id").isNotNull()), page, size)
 
 
 def buyer_shares(
@@ -76,23 +76,13 @@ def buyer_shares(
 ) -> DataFrame:
     """Give the gender and age-group shares of the buyers that a day's search finds."""
     buyers = _search(Shop(spark, data_dir), day, keyword).select("user_id", "gender", "birthday").distinct()
-    bands = buyers.select(
-        gender_name(F.col("gender")).alias("gender"),
-        F.coalesce(age_group(F.col("birthday"), as_of), F.lit("unknown")).alias("age"),
-    )
-    per_band = bands.unpivot([], bands.columns, "facet", "band").groupBy("facet", "band")
-    counts = per_band.agg(F.count("*").alias("buyers"))
-    return counts.withColumn("share", F.col("buyers") / F.sum("buyers").over(Window.partitionBy("facet")))
+    return panels.buyer_shares(buyers.withColumn("age_group", age_group(F.col("birthday"), as_of)))
 
 
 def province_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give orders, quantity sold and paid amount for every province, also for one that sold nothing."""
     shop = Shop(spark, data_dir)
-    figures = {"order_count": F.count("*"), "sku_num": F.sum("sku_num"), "amount": F.sum("final_total_amount")}
-    sold = shop.orders_with_lines().groupBy("province_id").agg(*(value.alias(name) for name, value in figures.items()))
-    provinces = shop.current("base_province", "province_id").join(sold, "province_id", "left")
-    filled = (or_zero(name).alias(name) for name in figures)
-    return money_as_double(provinces.select("province_id", F.col("name").alias("province_name"), "iso_code", *filled))
+    return panels.province_map(shop.orders_with_lines(), shop.current("base_province", "province_id"))
 
 
 def _payments(shop: Shop) -> DataFrame:
@@ -101,5 +91,6 @@ def _payments(shop: Shop) -> DataFrame:
 
 def _search(shop: Shop, day: str, keyword: str) -> DataFrame:
     """The lines whose name has the keyword and whose order a known user placed on the day, with order and user."""
+    shop = shop.around_days(day, day)
     orders = shop.headers().where(on_days(F.col("create_time"), day, day))
-    return lookup(lookup(shop.lines(keyword), orders, "order_id"), shop.current("user_info", "user_id"), "user_id")
+    return lookup(lookup(shop.lines(keyword), orders, "order_id"), shop.buyers(), "user_id")

@@ -5,30 +5,47 @@ from pyspark.sql import functions as F
 
 from retailstream.defaults import AS_OF
 from retailstream.functions.money import money_as_double, share_in_whole_units, share_to_the_cent, total
-from retailstream.functions.times import day_label
+from retailstream.functions.times import day_label, on_days
 from retailstream.functions.users import age
 from retailstream.operators.allocation import allocate
 from retailstream.operators.dimensions import with_user_bands
-from retailstream.operators.joins import lookup
+from retailstream.operators.joins import having_key, lookup
 from retailstream.operators.orders import enrich_headers, enrich_lines, flag_first_orders_in_history, with_operate_time
 from retailstream.plans.shop import Shop
-from retailstream.schemas import ORDER_WIDE, conform
+from retailstream.schemas import INT, LONG, ORDER_WIDE, TEXT, TOTAL, conform, record
 from retailstream.sinks.folders import replace_days
 from retailstream.storage import given_or_new, materialize
 
+SALE_DETAIL = record(
+    record(dt=TEXT, user_id=LONG, sku_id=LONG, user_gender=TEXT, user_age=INT, user_level=TEXT, sku_name=TEXT),
+    record(spu_id=LONG, sku_tm_id=LONG, sku_category2_id=LONG, sku_category3_id=LONG, sku_category3_name=TEXT),
+    record(sku_num=LONG, order_count=LONG, order_amount=TOTAL),
+)
 
-def backfill_order_wide(spark: SparkSession, data_dir: str, output: str | None = None, as_of: str = AS_OF) -> DataFrame:
+
+def backfill_order_wide(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: str = AS_OF,
+    first_day: str | None = None,
+    last_day: str | None = None,
+) -> DataFrame:
     """Rebuild the wide order table, enriched, flagged and allocated; store it by day and return it.
 
     A line needs its sku and a dated order with a known province and user. First orders are chosen among the
-    orders that make it into the table.
+    orders that make it into the table. Given one day or two, only that range is rebuilt, from its buyers' orders.
     """
-    shop = Shop(spark, data_dir)
-    lines = enrich_lines(shop.lines(), shop.named_skus())
+    shop, wanted = Shop(spark, data_dir), F.lit(True)
+    if first_day or last_day:
+        wanted = on_days(F.col("create_time"), first_day or last_day, last_day or first_day)
+        orders = shop.feed("order_info")
+        shop = shop.of_orders(having_key(orders, orders.where(wanted).select("user_id")).select("id"))
+    lines = materialize(enrich_lines(shop.lines().drop("gross", "arrived_at"), shop.named_skus()))
     headers = shop.buyer_headers().join(lines.select("order_id").distinct(), "order_id", "left_semi")
     headers = enrich_headers(headers, shop.current("base_province"), with_user_bands(shop.current("user_info"), as_of))
     headers = flag_first_orders_in_history(materialize(headers), shop.feed("user_status"))
-    wide = with_operate_time(allocate(lines, headers, census=shop.feed("order_detail")))
+    wide = with_operate_time(allocate(lines, headers.where(wanted)))
     stored = replace_days(conform(wide, ORDER_WIDE), given_or_new(spark, output, "order_wide"), "create_date")
     return money_as_double(stored)
 
@@ -88,4 +105,5 @@ def build_sale_details(spark: SparkSession, data_dir: str, output: str | None =
         "order_count",
         "order_amount",
     )
-    return money_as_double(replace_days(details, given_or_new(spark, output, "sale_details"), "dt"))
+    stored = replace_days(conform(details, SALE_DETAIL), given_or_new(spark, output, "sale_details"), "dt")
+    return money_as_double(stored)

@@ -1,16 +1,18 @@
 """The shop's history as the batch plans see it: each fact as first delivered, each dimension as it stands now."""
 
 import re
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstream.functions.money import gross, total
+from retailstream.functions.times import on_days
 from retailstream.operators.allocation import allocate
 from retailstream.operators.dimensions import SKU_PARENTS, with_parent_names
-from retailstream.operators.joins import lookup
+from retailstream.operators.joins import having_key, lookup
 from retailstream.operators.orders import as_header, as_line
-from retailstream.operators.versions import first_per, last_per
+from retailstream.operators.versions import first_per, last_per, union_all
 from retailstream.schemas import key_of
 from retailstream.sources.feeds import read_feed
 
@@ -18,19 +20,59 @@ from retailstream.sources.feeds import read_feed
 class Shop:
     """Lazy views of the feeds in ``data_dir``. Columns that a plan doesn't use are never read."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, narrowed: Mapping[str, DataFrame] | None = None):
         self._spark = spark
         self._data_dir = data_dir
+        self._narrowed = dict(narrowed or {})
 
     def feed(self, name: str) -> DataFrame:
         """A table as delivered, repeats included."""
-        return read_feed(self._spark, self._data_dir, name)
+        return self._narrowed[name] if name in self._narrowed else read_feed(self._spark, self._data_dir, name)
+
+    def positions(self, *feeds: str) -> dict[str, int | None]:
+        """The last ``seq`` of each feed."""
+        labelled = union_all(self.feed(name).select(F.lit(name).alias("feed"), "seq") for name in feeds)
+        return dict.fromkeys(feeds) | dict(labelled.groupBy("feed").max("seq").collect())
+
+    def up_to(self, positions: Mapping[str, int | None]) -> "Shop":
+        """The shop as it was when its feeds were at ``positions``."""
+        return self._with(**{name: self.feed(name).where(~_after(seq)) for name, seq in positions.items()})
+
+    def of_orders(self, ids: DataFrame) -> "Shop":
+        """The shop with only the orders in the single column of ``ids``, so that no others are ever shuffled.
+
+        All deliveries of their headers and lines stay, since a redelivery may differ from the one that counts. So
+        there can be lines of other orders, which have no header here.
+        """
+        lines = self.feed("order_detail")
+        line_ids = having_key(lines.select("order_id", "id"), ids.toDF("order_id")).select("id")
+        orders = having_key(self.feed("order_info"), ids.toDF("id"))
+        return self._with(order_info=orders, order_detail=having_key(lines, line_ids))
+
+    def around_days(self, first_day: str, last_day: str) -> "Shop":
+        """``of_orders`` for those that some delivery dates to these days. The one that counts may say otherwise."""
+        dated = self.feed("order_info").where(on_days(F.col("create_time"), first_day, last_day))
+        return self.of_orders(dated.select("id"))
+
+    def orders_changed_since(self, positions: Mapping[str, int | None]) -> DataFrame:
+        """The ids of the orders that have got a header, a line or the first version of a sku since ``positions``."""
+        orders, lines, skus = (
+            self.feed(name).where(_after(positions[name])) for name in ("order_info", "order_detail", "sku_info")
+        )
+        new_skus = skus.join(self.up_to(positions).feed("sku_info"), "id", "left_anti").select(F.col("id").alias("sku_id"))
+        waited = having_key(self.feed("order_detail").select("sku_id", "order_id"), new_skus)
+        return orders.select("id").union(lines.select("order_id")).union(waited.select("order_id"))
 
     def current(self, dimension: str, id_as: str = "id") -> DataFrame:
         """The latest version of each record, with ``id`` under the name that facts know it by."""
         latest = last_per(self.feed(dimension), key_of(dimension))
         return latest.drop("seq", "arrived_at").withColumnRenamed("id", id_as)
 
+    def buyers(self) -> DataFrame:
+        """The ``current`` users that an order names, by ``user_id``."""
+        versions = having_key(self.feed("user_info"), self.feed("order_info").select(F.col("user_id").alias("id")))
+        return self._with(user_info=versions).current("user_info", "user_id")
+
     def named_skus(self) -> DataFrame:
         """The current skus with their parents' names."""
         return with_parent_names(self.current("sku_info"), {table: self.current(table) for table in SKU_PARENTS})
@@ -79,3 +121,10 @@ class Shop:
     def with_trademark_name(self, rows: DataFrame) -> DataFrame:
         """Add ``tm_name``, null for an unknown trademark."""
         return lookup(rows, self.current("base_trademark"), "tm_id", "left")
+
+    def _with(self, **feeds: DataFrame) -> "Shop":
+        return Shop(self._spark, self._data_dir, self._narrowed | feeds)
+
+
+def _after(seq: int | None) -> Column:
+    return F.lit(True) if seq is None else F.col("seq") > seq

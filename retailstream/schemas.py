@@ -22,6 +22,8 @@ DATE = DateType()
 TIME = TimestampNTZType()
 MONEY = DecimalType(16, 2)
 TOTAL = DecimalType(38, 2)
+CAPTURED_MONEY = DecimalType(20, 6)
+CAPTURED_PRICE = DecimalType(38, 18)
 
 
 def record(*parts: StructType, **fields: DataType) -> StructType:
@@ -76,6 +78,17 @@ RECORDS = {
 DIMENSIONS = ("user_info", "sku_info", "spu_info", "base_trademark", "base_category3", "base_province")
 
 
+def _with_money_as(kind: DataType, schema: StructType) -> StructType:
+    return record(**{field.name: kind if field.dataType == MONEY else field.dataType for field in schema})
+
+
+# The same records as change messages carry them: there, an amount can have more than two decimals.
+CAPTURED = {
+    table: _with_money_as(CAPTURED_PRICE if table in DIMENSIONS else CAPTURED_MONEY, fields)
+    for table, fields in RECORDS.items()
+}
+
+
 def key_of(table: str) -> str:
     """The column that identifies a record of ``table``."""
     return RECORDS[table].names[0]
@@ -126,5 +139,6 @@ ORDER_WIDE = record(
     SKU_ATTRIBUTES,
     final_detail_amount=TOTAL,
 )
+CAPTURED_WIDE = _with_money_as(CAPTURED_MONEY, ORDER_WIDE)
 
 REJECTED = record(ORIGIN, reason=TEXT, raw=TEXT)

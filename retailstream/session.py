@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+KEYS_PER_SCAN = 512
+
 DEFAULTS = {
     # Split a hot join key even where that costs the following aggregate or window one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -15,6 +17,8 @@ DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM never compiles a longer method, and fusing the readers of a wide record can make one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Let Parquet test each of a lookup's keys against every page's range, and skip the pages that hold none.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_SCAN),
     # A JSON member that is sent twice doesn't make a message broken; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

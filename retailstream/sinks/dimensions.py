@@ -10,9 +10,9 @@ from retailstream.operators.dimensions import SKU_PARENTS, with_parent_names, wi
 from retailstream.operators.joins import lookup
 from retailstream.operators.versions import last_per, union_all
 from retailstream.parallel import background
-from retailstream.schemas import DIMENSIONS, LONG, ORIGIN, PARENT_NAMES, RECORDS, USER_BANDS, key_of, record
+from retailstream.schemas import CAPTURED, DIMENSIONS, LONG, ORIGIN, PARENT_NAMES, USER_BANDS, key_of, record
 from retailstream.sinks.keyed import KeyedTable
-from retailstream.storage import Folder
+from retailstream.storage import Folder, materialize
 
 _DERIVED = {"user_info": USER_BANDS, "sku_info": PARENT_NAMES}
 
@@ -39,9 +39,11 @@ class DimensionStore:
             for name in changes.keys() - {"sku_info"}:
                 rows = with_user_bands(changes[name], self._as_of) if name == "user_info" else changes[name]
                 start(self._upsert, name, rows, batch)
-        if skus := self._skus_to_name(changes, batch):
-            parents = {name: self.read(name) for name in SKU_PARENTS}
-            self._upsert("sku_info", with_parent_names(union_all(skus), parents), batch)
+        with self.tables["sku_info"].folder.scratch() as scratch:
+            if unnamed := self._skus_to_name(changes, batch, scratch):
+                skus = union_all(unnamed)
+                parents = {name: self.rows_for(name, skus, parent.sku_column) for name, parent in SKU_PARENTS.items()}
+                self._upsert("sku_info", with_parent_names(skus, parents), batch)
         return self
 
     def read(self, name: str) -> DataFrame:
@@ -51,24 +53,27 @@ class DimensionStore:
         """At least the rows of a dimension that ``column`` of ``facts`` refers to."""
         return self.tables[name].rows_for(facts.select(F.col(column).alias(key_of(name))))
 
-    def _skus_to_name(self, changes: Mapping[str, DataFrame], batch: int) -> list[DataFrame]:
+    def _skus_to_name(self, changes: Mapping[str, DataFrame], batch: int, scratch: Folder) -> list[DataFrame]:
         """The skus that changed, and the stored ones whose product, category or trademark did."""
         skus = [changes["sku_info"]] if "sku_info" in changes else []
-        if self.tables["sku_info"].is_empty(before=batch):
+        parents = sorted(SKU_PARENTS.keys() & changes.keys())
+        if not parents or self.tables["sku_info"].is_empty(before=batch):
             return skus
-        stored = self.tables["sku_info"].read(before=batch).drop(*PARENT_NAMES.names)
-        for name in SKU_PARENTS.keys() & changes.keys():
+        # One narrow scan of all stored versions finds the candidates; only those are then fetched whole.
+        candidates = self.tables["sku_info"].changes(before=batch)
+        for name in parents:
             column = SKU_PARENTS[name].sku_column
-            changed = changes[name].select(F.col(key_of(name)).alias(column)).distinct()
-            skus.append(lookup(stored, changed, column, "left_semi"))
-        return skus
+            changed = changes[name].select(F.col(key_of(name)).alias(column), F.lit(True).alias(name)).distinct()
+            candidates = lookup(candidates, changed, column, "left", dimension_rows=changes[name].count())
+        ids = materialize(candidates.where(F.coalesce(*parents)).select("id"), scratch)
+        return [*skus, self.tables["sku_info"].only_rows_for(ids, before=batch).drop(*PARENT_NAMES.names)]
 
     def _upsert(self, name: str, rows: DataFrame, batch: int) -> None:
         self.tables[name].upsert(rows.withColumn("loaded_in", F.lit(batch)), batch)
 
     @staticmethod
     def _table(folder: Folder, name: str) -> KeyedTable:
-        schema = record(ORIGIN, RECORDS[name], _DERIVED.get(name, record()), loaded_in=LONG)
+        schema = record(ORIGIN, CAPTURED[name], _DERIVED.get(name, record()), loaded_in=LONG)
         # The same version of a sku is stored again when a parent's name changes; the later load then wins.
         key, latest = key_of(name), ["seq", "element_no", "loaded_in"]
         return KeyedTable(folder / name, schema, [key], lambda rows: last_per(rows, key, order=latest))

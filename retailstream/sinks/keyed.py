@@ -7,13 +7,15 @@ to the same key are combined when the table is read, and for good when small fol
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retailstream.operators.joins import lookup
+from retailstream.operators.joins import having_key, lookup
+from retailstream.operators.versions import union_all
 from retailstream.schemas import conform, no_rows
-from retailstream.sinks.folders import write_once, write_split_once
+from retailstream.session import KEYS_PER_SCAN
+from retailstream.sinks.folders import as_parquet, write_once, write_split_once
 from retailstream.storage import Folder
 
 COMPACT_AFTER = 16
@@ -21,6 +23,10 @@ COMPACT_AFTER = 16
 
 SMALL_TABLE_BYTES = 4 << 20
 
+POINT_READ_KEYS = 16 * KEYS_PER_SCAN
+PAGE_ROWS = 1000
+"""Files are sorted by key. Up to so many keys are looked up one by one, at a page of so many rows per key and file."""
+
 
 class _Batches(NamedTuple):
     """A folder of a table: the batches it covers, and how often its rows have been compacted."""
@@ -42,7 +48,7 @@ class KeyedTable:
     """A table with one writer, which numbers its batches in rising order.
 
     ``combine`` reduces rows of the table's schema to the current ones, for instance the latest or the sum per key,
-    and must give the same result when applied in stages. Without it, the writer may only add absent keys.
+    and must give the same result when applied in stages. Without it, every stored row stays.
 
     A batch that depends on the table passes its own number as ``before``. If it is replayed, it then sees the same
     rows as the first time, and not its own.
@@ -70,22 +76,28 @@ class KeyedTable:
         parts = self._parts(before)
         return self._combined(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
+    def changes(self, before: int | None = None) -> DataFrame:
+        """The stored rows as they lie, without the shuffle that combines those of one key."""
+        return self._scan(self._parts(before))
+
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """At least the rows whose key occurs in ``keys``, for a join with them.
 
-        A small table is given whole. Of a large one, the files outside the keys' range are skipped, as they are
-        sorted, and the rest is cut down to the keys before anything is shuffled.
+        A small table is given whole. Of a large one only the pages that can hold the keys are read. Keys too many to
+        list would touch most pages anyway; the files in their range are then cut down to them before any shuffle.
         """
         wanted = keys.select(*self.key)
         parts = self._parts(before, wanted)
         found = self._scan(parts)
         if sum(part.size() for part in parts) > SMALL_TABLE_BYTES:
-            leading = F.col(self.key[0])
-            count, lowest, highest = wanted.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-            in_range = found.where(leading.between(F.lit(lowest), F.lit(highest)))
-            found = lookup(in_range, wanted.distinct(), self.key, "left_semi", dimension_rows=count)
+            found = having_key(self._pages_for(found, wanted), wanted)
         return self._combined(found) if len(parts) > 1 else found
 
+    def only_rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Exactly the rows whose key occurs in ``keys``."""
+        wanted = keys.select(*self.key).distinct()
+        return lookup(self.rows_for(keys, before), wanted, self.key, "left_semi")
+
     def absent(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Those of ``rows`` whose key is not in the table."""
         if self.is_empty(before):
@@ -104,6 +116,17 @@ class KeyedTable:
     def next_batch(self) -> int:
         return max((batches.last for batches in self._current()), default=0) + 1
 
+    @property
+    def _sorted_by(self) -> str:
+        return self.key[0]
+
+    def _pages_for(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        listed = sorted(key for (key,) in wanted.select(self._sorted_by).dropna().distinct().take(POINT_READ_KEYS + 1))
+        if not 0 < len(listed) <= POINT_READ_KEYS:
+            return rows
+        scans = (listed[first : first + KEYS_PER_SCAN] for first in range(0, len(listed), KEYS_PER_SCAN))
+        return union_all(rows.where(F.col(self._sorted_by).isin(keys)) for keys in scans)
+
     def _parts(self, before: int | None, keys: DataFrame | None = None) -> list[Folder]:
         return [self.folder / batches.name for batches in self._current(before)]
 
@@ -125,7 +148,7 @@ class KeyedTable:
         return conform(self._combine(rows), self.schema) if self._combine else rows
 
     def _write(self, rows: DataFrame, batches: _Batches) -> None:
-        if write_once(rows.sortWithinPartitions(*self.key), self.folder, batches.name):
+        if write_once(rows.sortWithinPartitions(*self.key), self.folder, batches.name, _in_small_pages):
             self._written.add(batches)
 
     def _compact(self, before: int) -> None:
@@ -156,8 +179,8 @@ class DailyIndex(KeyedTable):
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         batches = _Batches(batch, batch)
-        by_day = conform(rows, self.schema).hint("rebalance", self.key[0])
-        for name in write_split_once(by_day, self.folder, self.key[0], batches.name):
+        by_day = conform(rows, self.schema).hint("rebalance", self.key[0]).sortWithinPartitions(*self.key)
+        for name in write_split_once(by_day, self.folder, self.key[0], batches.name, _in_small_pages):
             self._day(name)._written.add(batches)
             self._day(name)._compact(before=batch)
 
@@ -170,6 +193,10 @@ class DailyIndex(KeyedTable):
     def next_batch(self) -> int:
         return max((self._day(name).next_batch() for name in self.folder.names()), default=1)
 
+    @property
+    def _sorted_by(self) -> str:
+        return self.key[1]
+
     def _parts(self, before: int | None, keys: DataFrame | None = None) -> list[Folder]:
         if keys is None:
             names = self.folder.names()
@@ -182,3 +209,7 @@ class DailyIndex(KeyedTable):
             in_files = StructType([field for field in self.schema if field.name != self.key[0]])
             self._days[name] = KeyedTable(self.folder / name, in_files, self.key[1:])
         return self._days[name]
+
+
+def _in_small_pages(rows: DataFrame) -> DataFrameWriter:
+    return as_parquet(rows).option("parquet.page.row.count.limit", PAGE_ROWS)

@@ -1,18 +1,24 @@
 """Feeds and topics on Kafka. Needs Spark's Kafka connector on the class path."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retailstream.functions.times import from_epoch_micros, millis_of
 from retailstream.schemas import DELIVERY, POSITION, TABLES, TEXT, conform, record
-from retailstream.sources.topics import JSON_OPTIONS, Topic
+from retailstream.sources.topics import JSON_OPTIONS, Offsets, Topic
 
 # Feeds that are not subscribed to under their own name, and feeds whose messages stay text, with its column.
-SUBSCRIPTIONS = {"cdc_feed": "db_array,db_object"}
+SUBSCRIPTIONS = {"cdc_feed": ("db_array", "db_object")}
 TEXT_COLUMNS = {"app_log": "body", "cdc_feed": "payload"}
 
-PARTITION_BITS = 16
+# The parts of a ``seq`` below the time of arrival. The 41 bits left hold milliseconds for 34 years around the epoch.
+TOPIC_BITS, PARTITION_BITS, OFFSET_BITS = 1, 9, 13
+SEQ_EPOCH = "2025-01-01"
+EARLIEST = -2
 
 
 class KafkaBroker:
@@ -25,17 +31,32 @@ class KafkaBroker:
         self._connection = {"kafka.bootstrap.servers": servers}
         self._max_messages = max_messages
 
-    def source_options(self, name: str, since: str | None = None) -> dict[str, str]:
-        """How a stream with no saved position subscribes to a feed or topic."""
-        options = {**self._connection, "subscribe": SUBSCRIPTIONS.get(name, name), "startingOffsets": "earliest"}
+    def source_options(self, name: str, since: str | None = None, offsets: Offsets | None = None) -> dict[str, str]:
+        """How a stream with no checkpoint subscribes to a feed or topic.
+
+        Spark wants a start for every partition, so ``offsets`` must name at least the last partition of each topic.
+        """
+        options = {**self._connection, "subscribe": ",".join(_topics_of(name)), "startingOffsets": "earliest"}
+        if offsets:
+            last = dict(sorted(offsets))
+            starts = {topic: {n: offsets.get((topic, n), EARLIEST) for n in range(last[topic] + 1)} for topic in last}
+            options["startingOffsets"] = json.dumps(starts)
         if since:
             options |= {"startingTimestamp": str(millis_of(since)), "startingOffsetsByTimestampStrategy": "latest"}
         if self._max_messages:
             options["maxOffsetsPerTrigger"] = str(self._max_messages)
         return options
 
-    def feed(self, data_dir: str, name: str, *, since: str | None = None, positions: bool = False) -> DataFrame:
-        messages = self._spark.readStream.format("kafka").options(**self.source_options(name, since)).load()
+    def feed(
+        self,
+        data_dir: str,
+        name: str,
+        *,
+        since: str | None = None,
+        offsets: Offsets | None = None,
+        positions: bool = False,
+    ) -> DataFrame:
+        messages = self._spark.readStream.format("kafka").options(**self.source_options(name, since, offsets)).load()
         return decode_feed(messages, name, positions)
 
     def stream(self, topic: Topic, *, positions: bool = False) -> DataFrame:
@@ -51,10 +72,11 @@ class KafkaBroker:
 
 
 def encode(rows: DataFrame, topic: Topic, route: Column | None = None) -> DataFrame:
-    """``rows`` as the ``topic`` and JSON ``value`` that the Kafka sink takes."""
+    """``rows`` as the ``topic``, ``key`` and JSON ``value`` that the Kafka sink takes."""
     addressed = rows.withColumn("topic", F.lit(topic.name) if route is None else route)
     messages = conform(addressed, record(topic.schema, topic=TEXT))
-    return messages.select("topic", F.to_json(F.struct(*topic.schema.names), JSON_OPTIONS).alias("value"))
+    key = (F.col(topic.key) if topic.key else F.lit(None)).cast("string").alias("key")
+    return messages.select("topic", key, F.to_json(F.struct(*topic.schema.names), JSON_OPTIONS).alias("value"))
 
 
 def decode_topic(messages: DataFrame, topic: Topic, positions: bool = False) -> DataFrame:
@@ -63,18 +85,39 @@ def decode_topic(messages: DataFrame, topic: Topic, positions: bool = False) ->
 
 
 def decode_feed(messages: DataFrame, name: str, positions: bool = False) -> DataFrame:
-    """Rows of the Kafka source in the shape of a feed. ``seq`` is the offset, made unique across partitions."""
+    """Rows of the Kafka source in the shape of a feed."""
     if name in TEXT_COLUMNS:
         decoded = messages.withColumn(TEXT_COLUMNS[name], F.col("value").cast("string"))
     else:
         decoded = _with_members(messages, TABLES[name][len(DELIVERY) :])
     delivery = {
-        "seq": F.shiftleft("offset", PARTITION_BITS) + F.col("partition"),
+        "seq": _seq(_topics_of(name)),
         "arrived_at": from_epoch_micros(F.unix_micros("timestamp")),
     }
     return _select(decoded.withColumns(delivery), TABLES[name], positions)
 
 
+def _topics_of(name: str) -> Sequence[str]:
+    return SUBSCRIPTIONS.get(name, (name,))
+
+
+def _seq(topics: Sequence[str]) -> Column:
+    """Orders messages by arrival, then by topic, partition and offset.
+
+    The offset only has to tell apart one partition's messages of one millisecond, so its low bits are enough.
+    """
+    too_many = F.raise_error(F.lit(f"a topic may have {1 << PARTITION_BITS} partitions at most"))
+    parts = (
+        (TOPIC_BITS, F.greatest(F.array_position(F.lit(list(topics)), F.col("topic")) - 1, F.lit(0))),
+        (PARTITION_BITS, F.when(F.col("partition") < 1 << PARTITION_BITS, F.col("partition")).otherwise(too_many)),
+        (OFFSET_BITS, F.col("offset") % (1 << OFFSET_BITS)),
+    )
+    seq = F.unix_millis("timestamp") - millis_of(SEQ_EPOCH)
+    for bits, value in parts:
+        seq = seq * (1 << bits) + value
+    return seq
+
+
 def _with_members(messages: DataFrame, schema: StructType) -> DataFrame:
     members = F.from_json(F.col("value").cast("string"), schema, JSON_OPTIONS)
     return messages.withColumn("members", members).select("topic", "partition", "offset", "timestamp", "members.*")

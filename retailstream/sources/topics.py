@@ -1,5 +1,6 @@
 """Topics, which carry rows from one layer of the warehouse to the next, and a broker that keeps them in folders."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -17,14 +18,21 @@ from retailstream.storage import Folder
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 BATCH_FILE = r"/([^/]+)-([0-9]+)/[^/]+$"
 
+Offsets = Mapping[tuple[str, int], int]
+"""The next offset to read, by topic and partition."""
+
 
 @dataclass(frozen=True)
 class Topic:
-    """A topic's name and the schema of its messages. In a folder they are lines of JSON, or else ``file_format``."""
+    """A topic's name and the schema of its messages. In a folder they are lines of JSON, or else ``file_format``.
+
+    Messages with the same value of the member ``key`` stay in order.
+    """
 
     name: str
     schema: StructType
     file_format: str = "json"
+    key: str | None = None
 
 
 class Broker(Protocol):
@@ -33,8 +41,16 @@ class Broker(Protocol):
     exactly_once: bool
     """Whether publishing a batch again leaves the topic as it is."""
 
-    def feed(self, data_dir: str, name: str, *, since: str | None = None, positions: bool = False) -> DataFrame:
-        """An input feed as a stream, from its start or from the instant ``since``."""
+    def feed(
+        self,
+        data_dir: str,
+        name: str,
+        *,
+        since: str | None = None,
+        offsets: Offsets | None = None,
+        positions: bool = False,
+    ) -> DataFrame:
+        """An input feed as a stream, from its start, from the instant ``since`` or from ``offsets``."""
 
     def stream(self, topic: Topic, *, positions: bool = False) -> DataFrame:
         """A topic as a stream."""
@@ -59,10 +75,20 @@ class FolderBroker:
         self._root = root
         self._max_files = max_files
 
-    def feed(self, data_dir: str, name: str, *, since: str | None = None, positions: bool = False) -> DataFrame:
+    def feed(
+        self,
+        data_dir: str,
+        name: str,
+        *,
+        since: str | None = None,
+        offsets: Offsets | None = None,
+        positions: bool = False,
+    ) -> DataFrame:
         rows = stream_feed(self._root.spark, data_dir, name, self._max_files)
         if since:
             rows = rows.where(F.col("arrived_at") >= instant(since))
+        for (topic, partition), offset in (offsets or {}).items():
+            rows = rows.where((F.col("topic") != topic) | (F.col("partition_id") != partition) | (F.col("seq") >= offset))
         return _with_position(rows, name, F.lit(0), F.col("seq")) if positions else rows
 
     def stream(self, topic: Topic, *, positions: bool = False) -> DataFrame:

@@ -1,6 +1,6 @@
 """The application layer (ADS): running money figures for the dashboard."""
 
-import time
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from retailstream.defaults import LONG_WAIT_SECONDS, STAT_SECONDS
 from retailstream.functions.money import gross, money_as_double, total
 from retailstream.functions.times import day_label, floor_time, seconds
+from retailstream.operators.allocation import as_revision
 from retailstream.operators.joins import lookup
 from retailstream.operators.offsets import OFFSET_KEY, joined_ranges, offset_ranges, unread
 from retailstream.operators.orders import with_day_and_hour
 from retailstream.operators.series import top_per
-from retailstream.operators.versions import last_per, sum_per, union_all
+from retailstream.operators.versions import sum_per, union_all
 from retailstream.plans.shop import Shop
 from retailstream.schemas import INT, LONG, OFFSETS, POSITION, TABLES, TEXT, TIME, TOTAL, record
 from retailstream.sinks.keyed import KeyedTable
@@ -20,7 +21,7 @@ from retailstream.storage import Folder
 from retailstream.streaming.dimensions import preload_dimensions
 from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, StreamJob, StreamOptions
 from retailstream.streaming.orders import CurrentDimensions
-from retailstream.streaming.tables import SeenIds, SideOutput
+from retailstream.streaming.tables import RevisedOutput, SeenIds, SideOutput
 from retailstream.streaming.wide import WIDE_TOPIC, WideOrderConsumer
 
 TRADEMARK_AMOUNT = record(stat_time=TIME, tm_id=LONG, tm_name=TEXT, last_seq=LONG, line_count=LONG, amount=TOTAL)
@@ -28,20 +29,20 @@ HOURLY_TOTAL = record(
     create_date=TEXT, create_hour=TEXT, order_count=LONG, amount=TOTAL, late_orders=LONG, late_amount=TOTAL
 )
 DAILY_GROSS = record(create_date=TEXT, tm_id=LONG, gross_amount=TOTAL)
-BOARD_PLACE = record(create_date=TEXT, place=INT, tm_id=LONG, tm_name=TEXT, gross_amount=TOTAL, batch=LONG)
+BOARD_PLACE = record(create_date=TEXT, place=INT, tm_id=LONG, gross_amount=TOTAL)
 SECONDS_PER_HOUR = 3600
 
 
 class TrademarkAmounts:
     """The paid amount per trademark and slice of arrival time, and how much of the wide topic it covers.
 
-    A batch's amounts and its offsets are rows of one write, so they are stored together or not at all.
+    A batch's amounts, its totals per sku and its offsets are rows of one write, so all are stored or none.
     """
 
     GROUP = "trademark_amounts"
 
     def __init__(self, output: Folder):
-        schema, key = record(OFFSETS, TRADEMARK_AMOUNT), [*OFFSET_KEY, "stat_time", "tm_id"]
+        schema, key = record(OFFSETS, TRADEMARK_AMOUNT, sku_id=LONG), [*OFFSET_KEY, "stat_time", "tm_id", "sku_id"]
         self._table = KeyedTable(output / self.GROUP / "amounts", schema, key, self._combine)
 
     def add(self, lines: DataFrame, batch: int) -> None:
@@ -51,13 +52,21 @@ class TrademarkAmounts:
             "tm_id",
             "tm_name",
             F.col("seq").alias("last_seq"),
-            F.lit(1).alias("line_count"),
-            F.col("final_detail_amount").alias("amount"),
+            (F.col("revision") == 0).cast("long").alias("line_count"),
+            F.col("amount_change").alias("amount"),
+            "sku_id",
         )
-        self._table.upsert(union_all([amounts, offset_ranges(lines, self.GROUP)]), batch)
+        per_sku = amounts.select("sku_id", "line_count", "amount")
+        self._table.upsert(union_all([amounts.drop("sku_id"), per_sku, offset_ranges(lines, self.GROUP)]), batch)
 
     def amounts(self) -> DataFrame:
-        return self._table.read().where(F.col("group_id").isNull()).select(*TRADEMARK_AMOUNT.names)
+        """Each sale under the trademark that it was published with."""
+        return self._table.read().where(F.col("stat_time").isNotNull()).select(*TRADEMARK_AMOUNT.names)
+
+    def by_current_trademark(self, skus: DataFrame) -> DataFrame:
+        """``line_count`` and ``amount`` of all time for each ``tm_id`` that ``skus`` have now."""
+        sold = self._table.read().where(F.col("sku_id").isNotNull()).select("sku_id", "line_count", "amount")
+        return sum_per(sold.join(skus.select(F.col("id").alias("sku_id"), "tm_id"), "sku_id").drop("sku_id"), "tm_id")
 
     def offsets(self, before: int | None = None) -> DataFrame:
         return self._table.read(before).where(F.col("group_id") == self.GROUP).select(*OFFSETS.names)
@@ -81,8 +90,9 @@ class TrademarkSummer(WideOrderConsumer):
     knows_what_it_has_read = True
 
     def __init__(self, context: JobContext):
-        needed = ["seq", "arrived_at", "order_detail_id", "tm_id", "tm_name", "final_detail_amount", *POSITION.names]
-        lines = context.broker.stream(WIDE_TOPIC, positions=True).select(needed)
+        needed = ["seq", "arrived_at", "order_detail_id", "sku_id", "tm_id", "tm_name", "final_detail_amount"]
+        lines = context.broker.stream(WIDE_TOPIC, positions=True)
+        lines = lines.select(*needed, "revision", "amount_change", *POSITION.names)
         super().__init__(context, TrademarkAmounts.GROUP, lines)
         self.table = TrademarkAmounts(context.output)
 
@@ -123,7 +133,7 @@ class TrademarkLeaderboard(StreamJob):
     """Keeps each day's best-selling trademarks.
 
     The sums of all trademarks are stored, so one that has dropped off the board can come back with its whole sum.
-    Once there are many, a batch ranks only the days it touches.
+    A batch ranks only the days it touches. Names are looked up when the board is read, so a rename shows on all days.
     """
 
     knows_what_it_has_read = True
@@ -140,10 +150,7 @@ class TrademarkLeaderboard(StreamJob):
         self._sums = KeyedTable(
             self.folder / "sums", DAILY_GROSS, ["create_date"], lambda rows: sum_per(rows, "create_date", "tm_id")
         )
-        key = ["create_date", "place"]
-        self._board = KeyedTable(
-            self.folder / "board", BOARD_PLACE, key, lambda rows: last_per(rows, *key, order=["batch"])
-        )
+        self._board = RevisedOutput(self.folder / "board", BOARD_PLACE, ["create_date", "place"])
         self._seen = SeenIds(self.folder / "seen")
         self._dimensions = dimensions
         self._places = places
@@ -154,12 +161,37 @@ class TrademarkLeaderboard(StreamJob):
         skus = store.rows_for("sku_info", lines, "sku_id").select(F.col("id").alias("sku_id"), "tm_id")
         self._sums.upsert(lookup(lines, skus, "sku_id").dropna(subset=["create_date", "tm_id"]), batch.number)
 
-        best = top_per(self._sums.rows_for(lines), "create_date", [F.desc("gross_amount"), "tm_id"], self._places)
-        named = lookup(best, store.read("base_trademark").select("tm_id", "tm_name"), "tm_id", "left")
-        self._board.upsert(named.withColumn("batch", F.lit(batch.number)), batch.number)
+        touched = self._sums.only_rows_for(lines)
+        self._board.write(top_per(touched, "create_date", [F.desc("gross_amount"), "tm_id"], self._places), batch)
 
     def board(self) -> DataFrame:
-        return self._board.read().drop("batch")
+        named = lookup(self._board.read(), self._dimensions().read("base_trademark"), "tm_id", "left")
+        return named.select("create_date", "place", "tm_id", "tm_name", "gross_amount")
+
+
+def _publish_new_history(context: JobContext, shop: Shop) -> None:
+    """Publish what the feeds have gained since the last load, allocating only the orders that it touches.
+
+    A load first notes how far it reads. If it is interrupted, the next run repeats it over the same rows.
+    """
+    loads = context.output / "history_loads"
+
+    def publish(number: int, positions: str) -> None:
+        now = shop.up_to(json.loads((loads / str(number)).remember(positions)))
+        if number == 1:
+            rows = as_revision(now.allocated_sales(), None, number)
+        else:
+            earlier = json.loads((loads / str(number - 1)).remember(positions))
+            touched = now.of_orders(now.orders_changed_since(earlier))
+            rows = as_revision(touched.allocated_sales(), touched.up_to(earlier).allocated_sales(), number)
+        context.broker.publish(shop.with_trademark_name(rows), WIDE_TOPIC, producer="history", batch=number)
+        (loads / str(number) / "_published").create()
+
+    last, positions = len(loads.names()), json.dumps(shop.positions("order_info", "order_detail", "sku_info"))
+    if last and not (loads / str(last) / "_published").exists():
+        publish(last, positions)
+    if not last or (loads / str(last)).remember(positions) != positions:
+        publish(last + 1, positions)
 
 
 def backfill_trademark_amounts(
@@ -171,13 +203,10 @@ def backfill_trademark_amounts(
 ) -> DataFrame:
     """Send the allocated order history through the wide topic into the trademark amounts, and return those.
 
-    Only lines that the topic lacks are published, so a rerun picks up what the feeds have gained since. A line
-    keeps the trademark it was published with.
+    A rerun picks up what the feeds have gained since. A line keeps the trademark it was published with.
     """
     context = JobContext(spark, output, progress, options)
-    shop = Shop(spark, data_dir)
-    missing = shop.allocated_sales().join(context.broker.read(WIDE_TOPIC), "order_detail_id", "left_anti")
-    context.broker.publish(shop.with_trademark_name(missing), WIDE_TOPIC, producer="history", batch=time.time_ns())
+    _publish_new_history(context, Shop(spark, data_dir))
     job = TrademarkSummer(context)
     job.run()
     return money_as_double(job.table.amounts().select("stat_time", "tm_id", "tm_name", "amount"))

@@ -13,7 +13,7 @@ from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, Strea
 from retailstream.streaming.tables import Quarantine
 
 RAW_RECORD = record(ORIGIN, change_type=TEXT, record_id=TEXT, record=TEXT)
-ODS_TOPICS = {table: Topic(changes.ODS_PREFIX + table, RAW_RECORD, "parquet") for table in RECORDS}
+ODS_TOPICS = {table: Topic(changes.ODS_PREFIX + table, RAW_RECORD, "parquet", key="record_id") for table in RECORDS}
 
 ROW_CHANGES = ("insert", "bootstrap-insert", "update", "delete")
 MIRRORED = record(source_table=TEXT, id=LONG, seq=LONG, element_no=INT, change_type=TEXT, record=TEXT)

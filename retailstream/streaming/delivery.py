@@ -13,7 +13,7 @@ from retailstream.operators.versions import first_per
 from retailstream.schemas import DELIVERY, LONG, TABLES, TEXT, TIME, record
 from retailstream.sinks.keyed import KeyedTable
 from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, StreamOptions
-from retailstream.streaming.tables import SeenIds, SideOutput
+from retailstream.streaming.tables import RevisedOutput, SeenIds, SideOutput
 from retailstream.streaming.waiting import HoldingJob, Input
 
 USER_VERSION = record(DELIVERY, user_id=LONG, user_level=TEXT)
@@ -31,8 +31,8 @@ class RedeliveryFilter(HoldingJob):
         self.passed = SideOutput(self.folder / "passed", TABLES["order_detail"])
         self._memory_seconds = memory_seconds
 
-    def decide(self, batch: MicroBatch, inputs: Mapping[str, Input]) -> Mapping[str, DataFrame]:
-        new, remembered, complete_before = inputs["lines"]
+    def decide(self, batch: MicroBatch, inputs: Mapping[str, Input], flush: bool) -> Mapping[str, DataFrame]:
+        new, remembered = inputs["lines"].new, inputs["lines"].held
         arrived, memory = F.col("arrived_at"), seconds(self._memory_seconds)
         lines = new.withColumn("is_new", F.lit(True)).unionByName(remembered.withColumn("is_new", F.lit(False)))
 
@@ -50,7 +50,7 @@ class RedeliveryFilter(HoldingJob):
         batch.meanwhile(self.passed.append, firsts.where("is_new"), batch)
 
         spells = in_spells.groupBy("order_id", "spell").agg(F.max(arrived).alias("arrived_at"))
-        ongoing = spells.where(arrived + memory >= complete_before)
+        ongoing = spells.where(arrived + memory >= inputs["lines"].complete_before)
         return {"lines": lookup(firsts.select("seq", "id", "order_id", "spell"), ongoing, ["order_id", "spell"])}
 
 
@@ -58,29 +58,38 @@ class LateUserRetry(HoldingJob):
     """Releases each order with the version of its user that was current when it arrived.
 
     An order whose user is not known yet waits for the first version, and expires if none comes in time. All versions
-    are kept, because the user stream may be read ahead of the orders.
+    are kept, because the user stream may be read ahead of the orders. So are the orders, in case it lags behind them:
+    a version that is read late has the orders that it should have decided revised.
     """
 
     def __init__(self, context: JobContext, orders: DataFrame, users: DataFrame, wait_seconds: int):
         versions = users.withColumnRenamed("id", "user_id").select(*USER_VERSION.names)
         super().__init__(context, "late_user_retry", {"orders": orders, "users": versions})
-        self.released = SideOutput(self.folder / "released", record(TABLES["order_info"], RELEASE))
-        self.expired = SideOutput(self.folder / "expired", record(TABLES["order_info"], RELEASE))
-        self._versions = KeyedTable(self.folder / "user_versions", USER_VERSION, ["user_id"], lambda rows: rows)
+        self.released = RevisedOutput(self.folder / "released", record(TABLES["order_info"], RELEASE), ["id"])
+        self.expired = RevisedOutput(self.folder / "expired", record(TABLES["order_info"], RELEASE), ["id"])
+        self._past = KeyedTable(self.folder / "past_orders", TABLES["order_info"], ["user_id"])
+        self._versions = KeyedTable(self.folder / "user_versions", USER_VERSION, ["user_id"])
         self._seen = SeenIds(self.folder / "seen")
         self._wait_seconds = wait_seconds
 
-    def decide(self, batch: MicroBatch, inputs: Mapping[str, Input]) -> Mapping[str, DataFrame]:
+    def decide(self, batch: MicroBatch, inputs: Mapping[str, Input], flush: bool) -> Mapping[str, DataFrame]:
         orders = self._seen.first_deliveries(inputs["orders"].new, batch).unionByName(inputs["orders"].held)
-        self._versions.upsert(inputs["users"].new, batch.number)
+        users, deadline = inputs["users"], F.col("arrived_at") + seconds(self._wait_seconds)
+        self._versions.upsert(users.new, batch.number)
+        orders = orders.withColumn("is_past", F.lit(False))
+        if users.late is not None:
+            first_late = users.late.groupBy("user_id").agg(F.min("arrived_at").alias("first_late"))
+            past = lookup(self._past.rows_for(users.late, before=batch.number), first_late, "user_id")
+            past = past.where(F.col("first_late") <= deadline).withColumn("is_past", F.lit(True))
+            orders = batch.land(orders.unionByName(past.drop("first_late")))
         outcomes = batch.keep(self._outcomes_so_far(orders, self._versions.rows_for(orders)))
 
         is_expired = F.col("outcome") == "expired"
-        deadline = F.col("arrived_at") + seconds(self._wait_seconds)
-        is_final = F.coalesce("released_at", deadline) < inputs["users"].complete_before
-        batch.meanwhile(self.released.append, outcomes.where(is_final & ~is_expired), batch)
-        batch.meanwhile(self.expired.append, outcomes.where(is_final & is_expired), batch)
-        return {"orders": outcomes.where(~is_final).select(*orders.columns)}
+        is_final = F.coalesce("released_at", deadline) < users.complete_before
+        batch.meanwhile(self.released.write, outcomes.where((is_final | flush) & ~is_expired), batch)
+        batch.meanwhile(self.expired.write, outcomes.where((is_final | flush) & is_expired), batch)
+        batch.meanwhile(self._past.upsert, outcomes.where(is_final & ~F.col("is_past")), batch.number)
+        return {"orders": outcomes.where(~is_final).select(*TABLES["order_info"].names)}
 
     def _outcomes_so_far(self, orders: DataFrame, versions: DataFrame) -> DataFrame:
         """Each order's outcome if no further user version comes."""
@@ -139,5 +148,6 @@ def hold_orders_for_late_users(
     orders, users = (context.broker.feed(data_dir, name) for name in ("order_info", "user_info"))
     job = LateUserRetry(context, orders, users, wait_seconds)
     job.run()
-    decided = job.released.read().unionByName(job.expired.read())
+    released = job.released.read()
+    decided = released.unionByName(job.expired.read().join(released, "id", "left_anti"))
     return decided.select(F.col("id").alias("order_id"), "user_id", *RELEASE.names)

@@ -1,6 +1,5 @@
 """What all streaming jobs have in common: locations, options, batch numbers and the way they start and end."""
 
-import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
@@ -10,36 +9,28 @@ from typing import ClassVar, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from retailstream.parallel import background
-from retailstream.session import apply_defaults, is_on_one_machine, settings_where_unset
+from retailstream.session import apply_defaults, settings_where_unset
 from retailstream.sources.kafka import KafkaBroker
 from retailstream.sources.topics import Broker, FolderBroker, Topic
 from retailstream.storage import Folder, cached, given_or_new, materialize
 
-log = logging.getLogger(__name__)
-
 BATCHES_PER_SERIES = 10**10
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _starting = threading.Lock()
 
 
-class LateInputError(RuntimeError):
-    """Rows came further out of order than ``max_disorder_seconds``, or after the input was declared complete."""
-
-
 @dataclass(frozen=True)
 class StreamOptions:
     """How streaming jobs run.
 
-    ``until`` is ``end`` for an input that is complete: rows that still wait are then decided. With ``caught_up`` a
-    job reads what is there and leaves them waiting for its next run. With ``stopped`` it keeps running, one batch
-    every ``batch_seconds``.
+    With ``until`` at ``caught_up`` a job reads what is there and leaves undecided rows waiting for its next run. At
+    ``end`` it also writes what they come to if nothing follows; a later run revises that. With ``stopped`` it keeps
+    running, one batch every ``batch_seconds``.
 
-    ``max_per_batch`` limits a batch to so many files of a feed, or Kafka messages. ``max_disorder_seconds`` is how
-    far arrival times may step back from one batch to the next. With ``kafka_servers``, feeds and topics are on Kafka
-    instead of in folders.
+    ``max_per_batch`` limits a batch to so many files of a feed, or Kafka messages. Rows whose arrival time steps back
+    by more than ``max_disorder_seconds`` take a slower path, but are never dropped. With ``kafka_servers``, feeds and
+    topics are on Kafka instead of in folders. ``print_rows`` shows so many rows of every batch on the console.
     """
 
     until: Literal["end", "caught_up", "stopped"] = "end"
@@ -47,6 +38,7 @@ class StreamOptions:
     max_per_batch: int | None = None
     max_disorder_seconds: int = 3
     kafka_servers: str | None = None
+    print_rows: int = 0
 
     def __post_init__(self) -> None:
         if self.until not in ("end", "caught_up", "stopped"):
@@ -100,10 +92,7 @@ class MicroBatch:
         return self._cleanup.enter_context(cached(rows))
 
     def land(self, rows: DataFrame) -> DataFrame:
-        """Write down rows that much more work builds on, which then has short plans and known sizes.
-
-        This also makes sure that a stateful stream runs once, and lets what follows it be planned adaptively.
-        """
+        """Write down rows that much more work builds on, which then has short plans and known sizes."""
         return materialize(rows, self._cleanup.enter_context(self._scratch_in.scratch()))
 
 
@@ -141,7 +130,6 @@ class StreamJob(ABC):
     def catch_up(self) -> None:
         """Process what the input holds now, then stop."""
         self._run_query(None)
-        self.check_nothing_dropped()
 
     def start(self, batch_seconds: float | None = None) -> StreamingQuery:
         """Start from the saved position, or the earliest; without an interval, stop once caught up."""
@@ -149,8 +137,9 @@ class StreamJob(ABC):
         first_number = self._series() * BATCHES_PER_SERIES + 1
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            if self.query and self.query.isActive and (late := _late_rows(self.query.lastProgress)):
-                log.warning("%s dropped %d rows that came behind its watermark", self.name, late)
+            if self.context.options.print_rows:
+                print(f"{self.name}, batch {first_number + batch_id}")
+                rows.show(self.context.options.print_rows, truncate=False)
             with ExitStack() as cleanup, background(self.spark) as meanwhile:
                 self.process(MicroBatch(rows, first_number + batch_id, progress, cleanup, meanwhile))
 
@@ -168,11 +157,6 @@ class StreamJob(ABC):
         if self.query:
             self.query.stop()
 
-    def check_nothing_dropped(self) -> None:
-        """Fail if a watermark has dropped rows in the recent batches, so that a result is never silently short."""
-        if late := sum(map(_late_rows, self.query.recentProgress)):
-            raise LateInputError(f"{self.name} dropped {late} rows that came behind its watermark")
-
     def publish(self, rows: DataFrame, topic: Topic, batch: MicroBatch, route: Column | None = None) -> None:
         self.context.broker.publish(rows, topic, self.name, batch.number, route)
 
@@ -192,35 +176,3 @@ class StreamJob(ABC):
         series = mine.remember(str(len(started.names())))
         (started / series).create()
         return int(series)
-
-
-def _late_rows(progress: StreamingQueryProgress | None) -> int:
-    return sum(state.numRowsDroppedByWatermark for state in progress.stateOperators) if progress else 0
-
-
-def state_partitions(spark: SparkSession) -> int:
-    """Over how many stores a new stream spreads its state. They can't be coalesced, and each commits every batch."""
-    name = "spark.sql.shuffle.partitions"
-    if spark.conf.get(name, None) is None and is_on_one_machine(spark):
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(name))
-
-
-def state_store_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings that keep a stream's state on disk rather than on the heap, unless the session chose a store."""
-    settings = {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", ROCKSDB) != ROCKSDB:
-        return settings
-    return settings | {
-        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Counting the rows in the store would cost a read for every write.
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # One store per partition for both sides of a join, instead of four.
-        "spark.sql.streaming.join.stateFormatVersion": "3",
-    }
-
-
-def print_batches(stream: DataFrame, rows: int = 20) -> StreamingQuery:
-    """Show the head of each batch of a stream on the console, to see what a topic carries."""
-    return stream.writeStream.format("console").options(numRows=rows, truncate=False).start()

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from retailstream.parallel import background
 from retailstream.streaming.job import StreamJob
-from retailstream.streaming.waiting import TickedJob
+from retailstream.streaming.waiting import HoldingJob
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +44,8 @@ def run_side_by_side(*layers: Sequence[StreamJob]) -> None:
             return
         for job in jobs:
             _await_idle(job)
-            if options.until == "end" and isinstance(job, TickedJob):
-                job.tick()
+            if options.until == "end" and isinstance(job, HoldingJob):
+                job.flush()
                 _await_idle(job)
     finally:
         for job in reversed(jobs):
@@ -67,7 +67,6 @@ def await_fresh_batch(job: StreamJob) -> None:
 def _await_idle(job: StreamJob) -> None:
     await_fresh_batch(job)
     job.query.processAllAvailable()
-    job.check_nothing_dropped()
 
 
 def _restart_failed(jobs: Sequence[StreamJob], interval: float) -> None:

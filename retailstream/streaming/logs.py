@@ -12,6 +12,7 @@ from retailstream.operators.versions import first_per, union_all
 from retailstream.schemas import DEVICE_TRAITS, LONG, TABLES, TEXT, record
 from retailstream.sinks.folders import write_split_once
 from retailstream.sinks.keyed import DailyIndex
+from retailstream.sources.feeds import stream_log_lines
 from retailstream.sources.topics import Topic
 from retailstream.storage import Folder
 from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, StreamJob, StreamOptions
@@ -35,6 +36,10 @@ def device_index(output: Folder) -> DailyIndex:
     return DailyIndex(output / "device_index" / "index", INDEX_ENTRY, ["log_date", "mid"])
 
 
+def _with_archive_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("archive_date", day_label(F.col("arrived_at")))
+
+
 class LogRouter(StreamJob):
     """Archives every log under its day of arrival, and sends it to the startup topic, the event topic or quarantine."""
 
@@ -43,7 +48,7 @@ class LogRouter(StreamJob):
         self.quarantine = Quarantine(self.folder)
 
     def process(self, batch: MicroBatch) -> None:
-        dated = batch.rows.withColumn("archive_date", day_label(F.col("arrived_at"))).hint("rebalance", "archive_date")
+        dated = _with_archive_date(batch.rows).hint("rebalance", "archive_date")
         routed = batch.keep(logs.route_logs(batch.rows))
         rejected = F.col("route") == logs.REJECTED
         topic = F.concat(F.lit(LOG_PREFIX), "route")
@@ -56,10 +61,11 @@ class LogRouter(StreamJob):
         return self.spark.read.schema(schema).parquet((self.folder / "archive").create().path)
 
     def routed(self) -> DataFrame:
-        """What the two topics and the quarantine hold, with its ``route``."""
+        """What the two topics and the quarantine hold, with its ``archive_date`` and ``route``."""
         outputs = {route: self.context.broker.read(topic) for route, topic in LOG_TOPICS.items()}
         outputs[logs.REJECTED] = self.quarantine.read().withColumnRenamed("raw", "body")
-        return union_all(rows.select("seq", F.lit(route).alias("route"), "body") for route, rows in outputs.items())
+        routed = union_all(rows.withColumn("route", F.lit(route)) for route, rows in outputs.items())
+        return _with_archive_date(routed).select("seq", "archive_date", "route", "body")
 
 
 class DeviceIndexer(StreamJob):
@@ -113,12 +119,17 @@ def collect_and_route_logs(
     output: str | None = None,
     progress: str | None = None,
     options: StreamOptions = TO_THE_END,
+    log_files: str | None = None,
 ) -> DataFrame:
-    """Archive and route the raw app logs; return each log with the archive day and the route it was written to."""
+    """Archive and route the raw app logs; return each log with the archive day and the route it was written to.
+
+    With ``log_files``, the logs are the lines of the text files in that folder instead of the feed.
+    """
     context = JobContext(spark, output, progress, options)
-    router = LogRouter(context, context.broker.feed(data_dir, "app_log"))
+    raw_logs = stream_log_lines(spark, log_files) if log_files else context.broker.feed(data_dir, "app_log")
+    router = LogRouter(context, raw_logs)
     router.run()
-    return router.archive().select("seq", "archive_date").join(router.routed(), "seq")
+    return router.routed()
 
 
 def index_active_devices(

@@ -1,5 +1,6 @@
 """Jobs that watch the order streams: how fast orders come in, whether they get complete, and what never pairs."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,86 +8,96 @@ from pyspark.sql import functions as F
 
 from retailstream.defaults import JOIN_WINDOW_SECONDS, LONG_WAIT_SECONDS, STAT_SECONDS
 from retailstream.functions.money import gross, money_as_double, or_zero
-from retailstream.functions.times import event_time, from_epoch_micros, seconds, within
-from retailstream.operators.joins import lookup
+from retailstream.functions.times import epoch_micros, floor_time, seconds, within
+from retailstream.operators.joins import first_partner, lookup
 from retailstream.operators.ordered import OrderedGroups, running_sum
 from retailstream.operators.orders import as_header
+from retailstream.operators.versions import union_all
 from retailstream.schemas import FLAG, LONG, MONEY, TEXT, TIME, TOTAL, record
 from retailstream.sinks.keyed import KeyedTable
-from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, StreamOptions, state_store_settings
-from retailstream.streaming.tables import SeenIds, SideOutput
-from retailstream.streaming.waiting import HoldingJob, Input, TickedJob, with_ticks
-from retailstream.streaming.wide import join_on_arrival
+from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, StreamOptions
+from retailstream.streaming.pairing import PARTNER, PairingJob
+from retailstream.streaming.tables import RevisedOutput, SeenIds
+from retailstream.streaming.waiting import HoldingJob, Input
 
 ORDER_RATE = record(window_start=TIME, messages=LONG, order_count=LONG, buyers=LONG, largest_amount=MONEY)
 SIGHTING = record(id=LONG, side=TEXT, order_id=LONG, seq=LONG, arrived_at=TIME, paired=FLAG)
 VERDICT = record(order_id=LONG, outcome=TEXT, decided_at=TIME, lines_seen=LONG, gross_seen=TOTAL)
 
 
-class OrderRate(TickedJob):
-    """Writes the figures of each sliding window of arrival time once, when the watermark has passed its end.
+class OrderRate(HoldingJob):
+    """Writes the figures of each sliding window of arrival time once time has passed its end.
 
-    A stream has no distinct counts. The first aggregate keeps a row per window and order and one per window and
-    buyer, and the second counts those rows, so no window's ids are ever gathered in one place.
+    A message is held until its last window closes. A late one has its windows counted again from the past messages.
     """
 
     def __init__(self, context: JobContext, orders: DataFrame, window_seconds: int, slide_seconds: int):
-        name = "order_rate"
-        # Ticks move the watermark and then explode to nothing.
-        subjects = F.when(F.col("seq").isNotNull(), F.create_map(F.lit("order"), "id", F.lit("buyer"), "user_id"))
-        is_order = F.col("kind") == "order"
-        windows = (
-            with_ticks(context, name, orders)
-            .withColumn("time", event_time(F.col("arrived_at")))
-            .withWatermark("time", f"{context.options.max_disorder_seconds} seconds")
-            .select("time", "final_total_amount", F.explode(subjects).alias("kind", "subject"))
-            .groupBy(F.window("time", f"{window_seconds} seconds", f"{slide_seconds} seconds"), "kind", "subject")
-            .agg(F.count("*").alias("messages"), F.max("final_total_amount").alias("largest_amount"))
-            .groupBy("window")
-            .agg(
-                F.sum(F.when(is_order, F.col("messages"))).alias("messages"),
-                F.count_if(is_order).alias("order_count"),
-                F.count(F.when(~is_order, F.col("subject"))).alias("buyers"),
-                F.max("largest_amount").alias("largest_amount"),
-            )
-            .withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
+        self._window, self._slide = seconds(window_seconds), slide_seconds
+        self._slides = math.ceil(window_seconds / slide_seconds)
+        slide = epoch_micros(floor_time(F.col("arrived_at"), slide_seconds)).alias("slide")
+        messages = orders.select("seq", "arrived_at", slide, "id", "user_id", "final_total_amount")
+        super().__init__(context, "order_rate", {"orders": messages})
+        self.windows = RevisedOutput(self.folder / "windows", ORDER_RATE, ["window_start"])
+        self._past = KeyedTable(self.folder / "past", messages.schema, ["slide"])
+
+    def decide(self, batch: MicroBatch, inputs: Mapping[str, Input], flush: bool) -> Mapping[str, DataFrame]:
+        orders, end = inputs["orders"], F.col("window_start") + self._window
+        messages = orders.new.unionByName(orders.held)
+        was_open = end > orders.was_complete_before
+        counted = self._in_windows(messages).where(was_open & ((end <= orders.complete_before) | flush))
+        if orders.late is not None:
+            reopened = batch.land(self._in_windows(orders.late).where(~was_open).select("window_start").distinct())
+            slides = reopened.select(F.explode(self._steps(F.col("window_start"), 1)).alias("time"))
+            past = self._past.rows_for(slides.select(epoch_micros(F.col("time")).alias("slide")), before=batch.number)
+            counted = counted.unionByName(lookup(self._in_windows(messages.unionByName(past)), reopened, "window_start"))
+        figures = counted.groupBy("window_start").agg(
+            F.count("*").alias("messages"),
+            F.count_distinct("id").alias("order_count"),
+            F.count_distinct("user_id").alias("buyers"),
+            F.max("final_total_amount").alias("largest_amount"),
         )
-        super().__init__(context, name, windows)
-        self.settings |= state_store_settings(self.spark)
-        self.windows = SideOutput(self.folder / "windows", ORDER_RATE)
+        batch.meanwhile(self.windows.write, figures, batch)
 
-    def process(self, batch: MicroBatch) -> None:
-        self.windows.append(batch.rows, batch)
+        waits = F.col("arrived_at") + self._window > orders.complete_before
+        batch.meanwhile(self._past.upsert, messages.where(~waits), batch.number)
+        return {"orders": messages.where(waits)}
 
+    def _in_windows(self, messages: DataFrame) -> DataFrame:
+        starts = F.explode(self._steps(floor_time(F.col("arrived_at"), self._slide), -1))
+        covered = F.col("arrived_at") < F.col("window_start") + self._window
+        return messages.withColumn("window_start", starts).where(covered)
 
-class UnmatchedRows(TickedJob):
-    """Finds the headers and lines that meet no partner, through a full outer join of the two streams.
+    def _steps(self, time: Column, direction: int) -> Column:
+        return F.array(*(time + seconds(direction * step * self._slide) for step in range(self._slides)))
 
-    ``timed_out`` gets each row as its wait runs out. A redelivery may pair later, which ``unmatched`` allows for.
+
+class UnmatchedRows(PairingJob):
+    """Finds the headers and lines that meet no partner.
+
+    ``timed_out`` gets each row as its wait runs out. A redelivery or a late row may pair after that, which
+    ``unmatched`` allows for.
     """
 
     def __init__(self, context: JobContext, orders: DataFrame, lines: DataFrame, wait_seconds: int):
-        name = "unmatched_rows"
-        orders = with_ticks(context, name, orders.select("seq", "arrived_at", "id"))
-        lines = with_ticks(context, name, lines.select("seq", "arrived_at", "id", "order_id"))
-        super().__init__(context, name, join_on_arrival(context, name, orders, lines, wait_seconds, "full_outer"))
-        self.settings |= state_store_settings(self.spark)
-        self.timed_out = SideOutput(self.folder / "timed_out", SIGHTING)
+        orders, lines = orders.select("seq", "arrived_at", "id"), lines.select("seq", "arrived_at", "id", "order_id")
+        super().__init__(context, "unmatched_rows", orders, lines, wait_seconds)
+        self.timed_out = RevisedOutput(self.folder / "timed_out", SIGHTING, ["seq", "side"])
         self._sightings = KeyedTable(self.folder / "sightings", SIGHTING, ["id", "side"], self._per_id_and_order)
 
-    def process(self, batch: MicroBatch) -> None:
-        paired = F.col("header.order_id").isNotNull() & F.col("line.order_detail_id").isNotNull()
+    def decide(self, batch: MicroBatch, inputs: Mapping[str, Input], flush: bool) -> Mapping[str, DataFrame]:
+        rows = {label: inputs[label].new.unionByName(self.earlier_rows(inputs, label, batch)) for label in inputs}
 
-        def sighting(side: str, *members: str) -> Column:
-            own_id, *others = (F.col(side)[name] for name in members)
-            return F.struct(own_id, F.lit(side), *others, paired).cast(SIGHTING)
+        def sighted(label: str, side: str, own_id: str) -> DataFrame:
+            waits, paired = self.waits(inputs, label), F.col("partner").isNotNull()
+            self.put_away(label, rows[label].where(~waits), batch)
+            met = first_partner(rows[label], rows[PARTNER[label]], "order_id", self.wait_seconds)
+            decided = met.where(paired | ~waits | flush)
+            return decided.withColumns({"id": F.col(own_id), "side": F.lit(side), "paired": paired}).drop("partner")
 
-        header = sighting("header", "order_id", "order_id", "header_seq", "header_arrived_at")
-        line = sighting("line", "order_detail_id", "order_id", "seq", "arrived_at")
-        both_sides = batch.rows.select(F.inline(F.array(header, line))).where(F.col("id").isNotNull())
-        sightings = batch.land(self._per_id_and_order(both_sides))
+        sightings = batch.land(union_all([sighted("orders", "header", "order_id"), sighted("lines", "line", "id")]))
         batch.meanwhile(self._sightings.upsert, sightings, batch.number)
-        self.timed_out.append(self._never_paired(sightings.where(~F.col("paired")), batch), batch)
+        batch.meanwhile(self.timed_out.write, sightings.where(~F.col("paired")), batch)
+        return {label: rows[label].where(self.waits(inputs, label)) for label in inputs}
 
     def unmatched(self) -> DataFrame:
         """Each id none of whose deliveries has paired, and whether a partner came at another time or not at all."""
@@ -99,11 +110,6 @@ class UnmatchedRows(TickedJob):
         reason = F.when(F.col("has_both"), "too_far_apart").otherwise("no_partner").alias("reason")
         return lookup(alone, sides, "order_id", "left").select("side", "id", "order_id", "arrived_at", reason)
 
-    def _never_paired(self, expired: DataFrame, batch: MicroBatch) -> DataFrame:
-        """A header waits under several join keys and expires under each at which it met no line."""
-        paired = self._sightings.rows_for(expired, before=batch.number).where("paired")
-        return expired.join(paired, self._sightings.key, "left_anti")
-
     @staticmethod
     def _per_id_and_order(sightings: DataFrame) -> DataFrame:
         return sightings.groupBy("id", "side", "order_id").agg(
@@ -113,43 +119,42 @@ class UnmatchedRows(TickedJob):
         )
 
 
-class OrderCompletion(HoldingJob):
+class OrderCompletion(PairingJob):
     """Gives every order one verdict: complete as soon as its lines add up to its total, or timed out."""
 
     def __init__(self, context: JobContext, orders: DataFrame, lines: DataFrame, wait_seconds: int):
-        line_gross = gross("order_price", "sku_num").alias("gross")
-        inputs = {
-            "orders": orders.select("seq", "arrived_at", "id", "original_total_amount"),
-            "lines": lines.select("seq", "arrived_at", "id", "order_id", line_gross),
+        orders = orders.select("seq", "arrived_at", "id", "original_total_amount")
+        lines = lines.select("seq", "arrived_at", "id", "order_id", gross("order_price", "sku_num").alias("gross"))
+        super().__init__(context, "order_completion", orders, lines, wait_seconds)
+        self.verdicts = RevisedOutput(self.folder / "verdicts", VERDICT, ["order_id"])
+        self._seen = {
+            "orders": SeenIds(self.folder / "seen_orders", "order_id"),
+            "lines": SeenIds(self.folder / "seen_lines"),
         }
-        super().__init__(context, "order_completion", inputs)
-        self.verdicts = SideOutput(self.folder / "verdicts", VERDICT)
-        self._seen = {label: SeenIds(self.folder / f"seen_{label}") for label in inputs}
-        self._wait_seconds = wait_seconds
 
-    def decide(self, batch: MicroBatch, inputs: Mapping[str, Input]) -> Mapping[str, DataFrame]:
+    def decide(self, batch: MicroBatch, inputs: Mapping[str, Input], flush: bool) -> Mapping[str, DataFrame]:
         orders, lines = (
-            self._seen[label].first_deliveries(inputs[label].new, batch).unionByName(inputs[label].held)
-            for label in ("orders", "lines")
+            seen.first_deliveries(inputs[label].new, batch).unionByName(self.earlier_rows(inputs, label, batch))
+            for label, seen in self._seen.items()
         )
         is_final = (F.col("outcome") == "complete") | (F.col("decided_at") < inputs["lines"].complete_before)
         verdicts = batch.keep(self._verdicts_so_far(orders, lines).withColumn("is_final", is_final))
-        batch.meanwhile(self.verdicts.append, verdicts.where("is_final"), batch)
+        batch.meanwhile(self.verdicts.write, verdicts.where(F.col("is_final") | flush), batch)
 
         # A line is held while its order is open, or while its header may still come.
-        status = verdicts.select("order_id", "is_final")
-        too_old = F.col("arrived_at") + seconds(self._wait_seconds) < inputs["orders"].complete_before
-        return {
-            "orders": orders.join(status.where("not is_final").withColumnRenamed("order_id", "id"), "id", "left_semi"),
-            "lines": lookup(lines, status, "order_id", "left").where(~F.coalesce("is_final", too_old)),
-        }
+        status, held = verdicts.select("order_id", "is_final"), {}
+        for label, rows in {"orders": orders, "lines": lines}.items():
+            rows, done = lookup(rows, status, "order_id", "left"), F.coalesce("is_final", ~self.waits(inputs, label))
+            self.put_away(label, rows.where(done), batch)
+            held[label] = rows.where(~done)
+        return held
 
     def _verdicts_so_far(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
         """Each order's verdict if no further line comes."""
         headers = as_header(orders)
         running = (
             OrderedGroups.of(lines, "order_id", ["seq"], joined_to=headers)
-            .where(within(F.col("arrived_at"), F.col("header_arrived_at"), self._wait_seconds))
+            .where(within(F.col("arrived_at"), F.col("header_arrived_at"), self.wait_seconds))
             .preceding(lines_before=running_sum(F.lit(1)), gross_before=running_sum(F.col("gross")))
         )
         lines_so_far, gross_so_far = or_zero("lines_before") + 1, or_zero("gross_before") + F.col("gross")
@@ -159,7 +164,7 @@ class OrderCompletion(HoldingJob):
 
         is_complete = F.col("completion").isNotNull()
         completed_at = F.greatest("completion.arrived_at", "header_arrived_at")
-        deadline = F.col("header_arrived_at") + seconds(self._wait_seconds)
+        deadline = F.col("header_arrived_at") + seconds(self.wait_seconds)
         return headers.join(running.rows().groupBy("order_id").agg(*sums), "order_id", "left").select(
             "order_id",
             F.when(is_complete, "complete").otherwise("timed_out").alias("outcome"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from retailstream.operators.offsets import OFFSET_KEY, joined_ranges, offset_ranges, unread
 from retailstream.schemas import LONG, OFFSETS, TABLES, record
 from retailstream.sinks.keyed import KeyedTable
+from retailstream.sources.topics import Offsets
 from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, StreamJob, StreamOptions
 from retailstream.streaming.tables import SideOutput
 
@@ -16,14 +17,15 @@ from retailstream.streaming.tables import SideOutput
 class LedgerConsumer(StreamJob):
     """Stores the messages that a consumer group has not read yet, and then moves the group's offsets past them.
 
-    ``batch_ranges`` shows what each batch was given, before anything was skipped. Every group has its own
-    ledger, output and checkpoint.
+    The source starts at ``offsets``, if there are any. ``batch_ranges`` shows what each batch was given, before
+    anything was skipped. Every group has its own ledger, output and checkpoint.
     """
 
     knows_what_it_has_read = True
 
-    def __init__(self, context: JobContext, data_dir: str, group: str):
-        super().__init__(context, f"consumer_{group}", context.broker.feed(data_dir, "cdc_feed", positions=True))
+    def __init__(self, context: JobContext, data_dir: str, group: str, offsets: Offsets | None = None):
+        messages = context.broker.feed(data_dir, "cdc_feed", offsets=offsets, positions=True)
+        super().__init__(context, f"consumer_{group}", messages)
         self.group = group
         self.ledger = KeyedTable(
             self.folder / "ledger", OFFSETS, OFFSET_KEY, lambda ranges: ranges.groupBy(OFFSET_KEY).agg(*joined_ranges())
@@ -75,12 +77,13 @@ def take_over_consumer(
     next offset to read. A partition that it doesn't list is read from the start.
     """
     saved = spark.read.schema(OFFSETS).parquet(saved_offsets).where(F.col("group_id") == group)
-    consumer = LedgerConsumer(JobContext(spark, output, progress, options), data_dir, group)
+    partition = ["topic", "partition_id"]
+    handed_over = saved.groupBy(partition).agg(F.max("partition_offset").alias("saved_offset"))
+    offsets = {(topic, number): offset for topic, number, offset in handed_over.dropna().collect()}
+    consumer = LedgerConsumer(JobContext(spark, output, progress, options), data_dir, group, offsets)
     consumer.start_from(saved)
     consumer.run()
 
-    partition = ["topic", "partition_id"]
-    handed_over = saved.groupBy(partition).agg(F.max("partition_offset").alias("saved_offset"))
     report = consumer.ledger.read().join(handed_over, partition, "left")
     return report.select(
         *partition, "saved_offset", "first_offset", F.col("partition_offset").alias("next_offset"), "messages"

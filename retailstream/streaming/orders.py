@@ -4,11 +4,13 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retailstream.defaults import AS_OF, STAT_SECONDS
 from retailstream.functions.money import money_as_double
 from retailstream.functions.times import floor_time
 from retailstream.operators.dimensions import SKU_PARENTS
+from retailstream.operators.joins import lookup
 from retailstream.operators.orders import (
     as_header,
     by_arrival,
@@ -17,8 +19,8 @@ from retailstream.operators.orders import (
     enrich_lines,
     flag_first_orders,
 )
-from retailstream.operators.versions import first_per
-from retailstream.schemas import HEADER_ATTRIBUTES, LONG, ORIGIN, RECORDS, SKU_ATTRIBUTES, TABLES, record
+from retailstream.operators.versions import first_per, union_all
+from retailstream.schemas import CAPTURED, HEADER_ATTRIBUTES, LONG, ORIGIN, SKU_ATTRIBUTES, TABLES, record
 from retailstream.sinks.dimensions import DimensionStore
 from retailstream.sinks.keyed import KeyedTable
 from retailstream.sources.feeds import read_feed
@@ -29,8 +31,8 @@ from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, Strea
 from retailstream.streaming.tables import SeenIds
 from retailstream.streaming.waiting import HoldingJob, Input
 
-HEADER_TOPIC = Topic("dwd_order_info", record(ORIGIN, RECORDS["order_info"], HEADER_ATTRIBUTES))
-LINE_TOPIC = Topic("dwd_order_detail", record(ORIGIN, RECORDS["order_detail"], SKU_ATTRIBUTES))
+HEADER_TOPIC = Topic("dwd_order_info", record(ORIGIN, CAPTURED["order_info"], HEADER_ATTRIBUTES), key="id")
+LINE_TOPIC = Topic("dwd_order_detail", record(ORIGIN, CAPTURED["order_detail"], SKU_ATTRIBUTES), key="id")
 
 CurrentDimensions = Callable[[], DimensionStore]
 """Gives the dimensions for a batch, once they are as recent as that batch needs."""
@@ -50,11 +52,54 @@ class Buyers:
         self.table.upsert(unlisted.withColumn("is_consumed", F.lit(True)), batch.number)
 
 
+def dimension_arrivals(streams: Mapping[str, DataFrame]) -> DataFrame:
+    """The dimension records that come in, as ``dim_table`` and ``dim_id``."""
+    return union_all(
+        stream.select("seq", "arrived_at", F.lit(table).alias("dim_table"), F.col("id").alias("dim_id"))
+        for table, stream in streams.items()
+    )
+
+
+class ParkedFacts:
+    """Facts that wait, however long it takes, for a dimension record. They are read only when that record comes.
+
+    ``references`` gives for each dimension the facts' column that refers to it.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType, references: Mapping[str, str]):
+        self._references = references
+        self._parked = {table: KeyedTable(folder / table, schema, [column]) for table, column in references.items()}
+        self._released = SeenIds(folder / "released")
+
+    def with_woken(self, facts: DataFrame, arrivals: DataFrame, batch: MicroBatch) -> DataFrame:
+        """``facts`` and the parked ones whose record is among the ``arrivals``, told apart by ``was_parked``."""
+
+        def woken_by(table: str) -> DataFrame:
+            keys = arrivals.where(F.col("dim_table") == table).select(F.col("dim_id").alias(self._references[table]))
+            return self._parked[table].only_rows_for(keys, before=batch.number)
+
+        facts = facts.withColumn("was_parked", F.lit(False))
+        if all(table.is_empty(before=batch.number) for table in self._parked.values()):
+            return facts
+        woken = self._released.unseen(union_all(map(woken_by, self._parked)).distinct(), batch)
+        return facts.unionByName(batch.land(woken).withColumn("was_parked", F.lit(True)))
+
+    def settle(self, facts: DataFrame, found: Mapping[str, DataFrame], enriched: DataFrame, batch: MicroBatch) -> None:
+        """Park each of ``facts`` under the records that are not among those ``found``, and release the ``enriched``."""
+        possible = facts.dropna(subset=list(self._references.values()))
+        for table, column in self._references.items():
+            lacking = lookup(possible, found[table].select(F.col("id").alias(column)), column, "left_anti")
+            batch.meanwhile(self._parked[table].upsert, lacking, batch.number)
+        self._released.add(enriched.where("was_parked"), batch)
+
+
 class HeaderEnricher(HoldingJob):
     """Publishes each order once, with its province, its user's bands and whether it is that user's first.
 
     Among a user's orders in one slice of arrivals, the oldest is the first. A slice is therefore held until it is
     complete, so that a batch boundary inside it cannot move the flag.
+
+    An order whose user or province is unknown is left out; given the ``dimension_arrivals``, only until it is known.
     """
 
     def __init__(
@@ -64,24 +109,30 @@ class HeaderEnricher(HoldingJob):
         dimensions: CurrentDimensions,
         user_status: DataFrame | None = None,
         keep_undated: bool = False,
+        arrivals: DataFrame | None = None,
     ):
-        super().__init__(context, "order_headers", {"orders": orders})
+        super().__init__(context, "order_headers", {"orders": orders} | ({"arrivals": arrivals} if arrivals else {}))
+        self._references = {"base_province": "province_id", "user_info": "user_id"}
+        self._parked = ParkedFacts(self.folder / "parked", orders.schema, self._references) if arrivals else None
         self.buyers = Buyers(self.folder / "user_status", user_status)
         self._seen = SeenIds(self.folder / "seen")
         self._dimensions = dimensions
         self._keep_undated = keep_undated
 
-    def decide(self, batch: MicroBatch, inputs: Mapping[str, Input]) -> Mapping[str, DataFrame]:
-        new, held, complete_before = inputs["orders"]
-        orders = self._seen.first_deliveries(new, batch).unionByName(held)
+    def decide(self, batch: MicroBatch, inputs: Mapping[str, Input], flush: bool) -> Mapping[str, DataFrame]:
+        orders = self._seen.first_deliveries(inputs["orders"].new, batch).unionByName(inputs["orders"].held)
         if not self._keep_undated:
             orders = orders.where(F.col("create_time").isNotNull())
-        in_complete_slice = F.col("arrived_at") < floor_time(complete_before, STAT_SECONDS)
+        in_complete_slice = (F.col("arrived_at") < floor_time(inputs["orders"].complete_before, STAT_SECONDS)) | flush
         due = orders.where(in_complete_slice)
+        if self._parked:
+            due = self._parked.with_woken(due, inputs["arrivals"].new, batch)
 
         store = self._dimensions()
-        provinces = store.rows_for("base_province", due, "province_id")
-        headers = batch.land(enrich_headers(due, provinces, store.rows_for("user_info", due, "user_id")))
+        found = {table: store.rows_for(table, due, column) for table, column in self._references.items()}
+        headers = batch.land(enrich_headers(due, found["base_province"], found["user_info"]))
+        if self._parked:
+            self._parked.settle(due, found, headers, batch)
         # The flags are read back from the stored buyers, so a replayed batch publishes the same ones.
         self.buyers.add(earliest_orders(as_header(headers), by_arrival()), batch)
         flagged = flag_first_orders(headers, self.buyers.table.added_by(batch.number), "id")
@@ -90,21 +141,37 @@ class HeaderEnricher(HoldingJob):
 
 
 class LineEnricher(StreamJob):
-    """Publishes order lines with their sku's parents: every delivery, or with ``first_only`` each line once."""
+    """Publishes every delivery of an order line with its sku's parents. One whose sku is unknown is left out."""
 
-    def __init__(self, context: JobContext, lines: DataFrame, dimensions: CurrentDimensions, first_only: bool = False):
+    def __init__(self, context: JobContext, lines: DataFrame, dimensions: CurrentDimensions):
         super().__init__(context, "order_lines", lines)
-        self._seen = SeenIds(self.folder / "seen") if first_only else None
         self._dimensions = dimensions
 
     def process(self, batch: MicroBatch) -> None:
         lines = batch.keep(batch.rows)
-        if self._seen:
-            lines = self._seen.first_deliveries(lines, batch)
         skus = self._dimensions().rows_for("sku_info", lines, "sku_id")
         self.publish(enrich_lines(lines, skus), LINE_TOPIC, batch)
 
 
+class PatientLineEnricher(LineEnricher):
+    """Publishes each line once, as soon as its sku is known. ``arrivals`` are the skus' ``dimension_arrivals``."""
+
+    def __init__(self, context: JobContext, lines: DataFrame, dimensions: CurrentDimensions, arrivals: DataFrame):
+        super().__init__(context, union_all([lines, arrivals]), dimensions)
+        self._columns = lines.columns
+        self._seen = SeenIds(self.folder / "seen")
+        self._parked = ParkedFacts(self.folder / "parked", lines.schema, {"sku_info": "sku_id"})
+
+    def process(self, batch: MicroBatch) -> None:
+        rows = batch.keep(batch.rows)
+        lines = self._seen.first_deliveries(rows.where(F.col("dim_table").isNull()).select(*self._columns), batch)
+        lines = self._parked.with_woken(lines, rows, batch)
+        skus = self._dimensions().rows_for("sku_info", lines, "sku_id")
+        enriched = enrich_lines(lines, skus)
+        self._parked.settle(lines, {"sku_info": skus}, enriched, batch)
+        self.publish(enriched, LINE_TOPIC, batch)
+
+
 class BuyerRecorder(StreamJob):
     """Adds each unlisted user to the buyers, with the first order that is delivered for them."""
 

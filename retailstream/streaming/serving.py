@@ -18,7 +18,7 @@ from retailstream.streaming.job import TO_THE_END, JobContext, StreamOptions
 from retailstream.streaming.layers import run_layers
 from retailstream.streaming.logs import device_index
 from retailstream.streaming.warehouse import Warehouse
-from retailstream.streaming.wide import wide_table
+from retailstream.streaming.wide import latest_revisions, wide_table
 
 
 class LiveDashboard:
@@ -39,12 +39,18 @@ class LiveDashboard:
         trademarks = DimensionStore(self._output / DIMENSION_JOB).read("base_trademark")
         return panels.top_trademarks(TrademarkAmounts(self._output).amounts(), trademarks, start, end, limit)
 
+    def province_map(self) -> DataFrame:
+        lines = latest_revisions(wide_table(self._output).read())
+        orders = lines.groupBy("order_id", "province_id", "final_total_amount").agg(F.sum("sku_num").alias("sku_num"))
+        provinces = DimensionStore(self._output / DIMENSION_JOB).read("base_province")
+        return panels.province_map(orders, provinces.withColumnRenamed("id", "province_id"))
+
     def _devices(self, *days: str) -> DataFrame:
         return usable_startups(device_index(self._output).read_days(*days))
 
     def _payments(self, *days: str) -> DataFrame:
         """The lines' shares, since a sum of the header's amount over wide rows would count an order once per line."""
-        return panels.payments(wide_table(self._output).read_days(*days), "final_detail_amount")
+        return panels.payments(wide_table(self._output).read_days(*days), "amount_change")
 
 
 def refresh_hourly_comparison(
@@ -56,6 +62,30 @@ def refresh_hourly_comparison(
     day: str = REPORT_DAY,
 ) -> DataFrame:
     """Bring the warehouse up to date from the raw feeds, then compare a day with the one before from its tables."""
-    context = JobContext(spark, output, progress, options)
+    return _refreshed(JobContext(spark, output, progress, options), data_dir).hourly_comparison(day)
+
+
+def refresh_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    options: StreamOptions = TO_THE_END,
+    day: str = REPORT_DAY,
+) -> DataFrame:
+    """Bring the warehouse up to date; give a day's headlines and top trademarks, and the map, from its tables."""
+    dashboard = _refreshed(JobContext(spark, output, progress, options), data_dir)
+    shown = {
+        "headlines": dashboard.headline_figures(day),
+        "top_trademarks": dashboard.top_trademarks(day, f"{day} 23:59:59").select("tm_id", "x", "y"),
+        "province_map": dashboard.province_map().select("province_id", "province_name", "amount"),
+    }
+    return union_all(
+        rows.select(F.lit(panel), rows[0].cast("string"), rows[1], rows[2]).toDF("panel", "id", "name", "value")
+        for panel, rows in shown.items()
+    )
+
+
+def _refreshed(context: JobContext, data_dir: str) -> LiveDashboard:
     run_layers(*Warehouse(context, data_dir).layers)
-    return LiveDashboard(spark, context.output.path).hourly_comparison(day)
+    return LiveDashboard(context.spark, context.output.path)

@@ -1,10 +1,12 @@
 """Tables that many jobs keep beside their main output."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retailstream.operators.versions import first_per
+from retailstream.operators.versions import first_per, last_per
 from retailstream.schemas import LONG, REJECTED, conform, record
 from retailstream.sinks.folders import write_once
 from retailstream.sinks.keyed import KeyedTable
@@ -37,25 +39,46 @@ class Quarantine(SideOutput):
         self.append(rows.withColumns({"raw": F.col(raw), "reason": reason}), batch)
 
 
+class RevisedOutput(KeyedTable):
+    """An output with a row per ``key``. Should a later batch write that key again, its row replaces the earlier."""
+
+    def __init__(self, folder: Folder, schema: StructType, key: Sequence[str]):
+        super().__init__(folder, record(schema, batch=LONG), key, lambda rows: last_per(rows, *key, order=["batch"]))
+
+    def write(self, rows: DataFrame, batch: MicroBatch) -> None:
+        self.upsert(rows.withColumn("batch", F.lit(batch.number)), batch.number)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return super().read(before).drop("batch")
+
+
 class SeenIds:
     """Every id a job has met, to recognise a redelivery however late it comes.
 
     ``dropDuplicates`` would keep any one of a batch's deliveries, and redeliveries can differ from the first.
     """
 
-    def __init__(self, folder: Folder, column: str = "id"):
-        self._column = column
-        self._table = KeyedTable(folder, record(**{column: LONG}), [column])
+    def __init__(self, folder: Folder, *columns: str):
+        self._key = columns or ("id",)
+        self._table = KeyedTable(folder, record(**dict.fromkeys(self._key, LONG)), self._key)
+
+    def unseen(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
+        """Those of ``rows`` whose id no earlier batch has added."""
+        return self._table.absent(rows, before=batch.number)
+
+    def add(self, rows: DataFrame, batch: MicroBatch) -> None:
+        """Count ``rows``, which are unseen and have one row per id, as seen from the next batch on."""
+        batch.meanwhile(self._table.upsert, rows, batch.number)
 
     def first_deliveries(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
         """The first delivered row of each id that no earlier batch had. These count as seen from the next batch on."""
-        fresh = batch.land(first_per(self._table.absent(rows, before=batch.number), self._column))
-        batch.meanwhile(self._table.upsert, fresh, batch.number)
+        fresh = batch.land(first_per(self.unseen(rows, batch), *self._key))
+        self.add(fresh, batch)
         return fresh
 
     def not_seen_before(self, landed: DataFrame, batch: MicroBatch) -> DataFrame:
         """The same for rows that have been landed with one row per id."""
         if not self._table.is_empty(before=batch.number):
-            landed = batch.land(self._table.absent(landed, before=batch.number))
-        batch.meanwhile(self._table.upsert, landed, batch.number)
+            landed = batch.land(self.unseen(landed, batch))
+        self.add(landed, batch)
         return landed

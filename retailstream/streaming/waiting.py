@@ -1,78 +1,96 @@
 """Jobs that have to wait for arrival time to pass before they can decide about a row.
 
-Time here is the ``arrived_at`` of the input, never the wall clock, so replaying history gives what the live run gave.
-It stands still while an input is idle. A *tick* moves it on: a promise that nothing earlier is still to come.
+Time here is the ``arrived_at`` of the input, so replaying history gives what the live run gave. A *tick* moves it on
+while the input is idle. Time only says when to stop waiting; it never drops a row. A row that comes after its time
+is *late*, and the job then fetches what it had put away and revises what it had written.
 """
 
+import threading
+import time
 import uuid
 from abc import abstractmethod
 from collections.abc import Mapping
-from typing import NamedTuple
+from datetime import datetime, timedelta
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from retailstream.functions.times import instant, seconds
+from retailstream.functions.times import instant
 from retailstream.operators.versions import union_all
-from retailstream.schemas import TIME, conform, no_rows, record
+from retailstream.schemas import TEXT, TIME, conform, no_rows, record
 from retailstream.sinks.folders import write_once
 from retailstream.storage import Folder
 from retailstream.streaming.job import JobContext, MicroBatch, StreamJob
 
-BEGINNING, END = "0001-01-02 00:00:00", "9999-01-01 00:00:00"
-
-
-def with_ticks(context: JobContext, job_name: str, stream: DataFrame) -> DataFrame:
-    """``stream`` and a job's ticks: rows that have an ``arrived_at`` and nothing else."""
-    reader = context.spark.readStream.schema(record(arrived_at=TIME)).option("recursiveFileLookup", True)
-    return union_all([stream, reader.parquet(_tick_folder(context, job_name).path)])
-
-
-def _tick_folder(context: JobContext, job_name: str) -> Folder:
-    return (context.progress / job_name / "ticks").create()
-
-
-class TickedJob(StreamJob):
-    """A job whose inputs were passed through ``with_ticks``."""
-
-    def tick(self, time: str = END) -> None:
-        """Promise that no input will deliver anything before ``time``; by default, anything at all."""
-        tick = self.spark.range(1, numPartitions=1).select(instant(time).alias("arrived_at"))
-        write_once(tick, _tick_folder(self.context, self.name), uuid.uuid4().hex)
-
-    def run(self) -> None:
-        options = self.context.options
-        if options.until == "end":
-            # Without a limit, all that is left comes in one batch with the tick. With one, it must come before.
-            if options.max_per_batch:
-                self.catch_up()
-            self.tick()
-        super().run()
+BEGINNING = datetime(2, 1, 1)
+SIGNAL = record(input=TEXT, arrived_at=TIME)
+TICK, FLUSH = "_tick", "_flush"
 
 
 class Input(NamedTuple):
-    """One input of a ``HoldingJob`` in one batch. Every row that arrives before ``complete_before`` has been seen."""
+    """One input of a ``HoldingJob`` in one batch.
+
+    No row that arrives before ``complete_before`` is waited for any more. ``late`` holds those of the ``new`` rows
+    that the previous batch had already stopped waiting for, at ``was_complete_before``; it is None without any.
+    """
 
     new: DataFrame
     held: DataFrame
+    late: DataFrame | None
     complete_before: Column
+    was_complete_before: Column
 
 
-class HoldingJob(TickedJob):
+class HoldingJob(StreamJob):
     """A job that decides with batch operators and holds the undecided rows in a table for its next batch.
 
-    Keyed streaming state would walk all rows of a key in one Python task. As a table, they take part in ordinary
-    joins and aggregates, which stay in the JVM and spread a hot key.
+    Keyed streaming state would give all rows of a key to one task, and take in a whole backlog. Here rows take part
+    in ordinary joins and aggregates, which spread a hot key, and only those still waiting after a batch are kept.
     """
 
+    shares_clock: ClassVar[bool] = True
+    """Whether any input's rows move the time of all, so that a quiet input holds nothing up."""
+
     def __init__(self, context: JobContext, name: str, inputs: Mapping[str, DataFrame]):
         self._columns = {label: stream.columns for label, stream in inputs.items()}
+        self._signals = (context.progress / name / "signals").create()
         self._held_by_this_run: list[Folder] = []
-        super().__init__(context, name, with_ticks(context, name, union_all(_labelled(inputs))))
+        self._idle_since: float | None = None
+        signals = context.spark.readStream.schema(SIGNAL).option("recursiveFileLookup", True).parquet(self._signals.path)
+        super().__init__(context, name, union_all([*_labelled(inputs), signals]))
 
     @abstractmethod
-    def decide(self, batch: MicroBatch, inputs: Mapping[str, Input]) -> Mapping[str, DataFrame]:
-        """Write what can be decided now, and return for each input the rows to hold."""
+    def decide(self, batch: MicroBatch, inputs: Mapping[str, Input], flush: bool) -> Mapping[str, DataFrame]:
+        """Write what can be decided now, and return for each input the rows to hold.
+
+        With ``flush``, also write what the held rows come to if nothing follows.
+        """
+
+    def tick(self, time: str) -> None:
+        """Stop waiting for rows that arrive before ``time``."""
+        self._signal(TICK, time)
+
+    def flush(self) -> None:
+        """Have the next batch complete the output. Rows go on waiting, so more input may still follow."""
+        self._signal(FLUSH, str(BEGINNING))
+
+    def run(self) -> None:
+        options = self.context.options
+        if options.until == "end":
+            # Without a limit, all that is left comes in one batch with the signal. With one, it must come before.
+            if options.max_per_batch:
+                self.catch_up()
+            self.flush()
+        super().run()
+
+    def start(self, batch_seconds: float | None = None) -> StreamingQuery:
+        self._idle_since = time.monotonic()
+        query = super().start(batch_seconds)
+        if self.context.options.until == "stopped":
+            threading.Thread(target=self._tick_while_idle, args=[query], daemon=True).start()
+        return query
 
     def held(self, before: int | None = None) -> DataFrame:
         """The rows that wait, labelled by ``input``. A row without ``seq`` notes how far its input has got."""
@@ -82,22 +100,46 @@ class HoldingJob(TickedJob):
         return self.spark.read.schema(self._stream.schema).parquet((self.folder / "held" / str(max(numbers))).path)
 
     def process(self, batch: MicroBatch) -> None:
+        self._idle_since = None
         new, held = batch.keep(batch.rows), self.held(before=batch.number)
-        latest = new.unionByName(held).groupBy("input").agg(F.max("arrived_at").alias("arrived_at"))
-        reached = {label: str(time) for label, time in latest.collect()}
-        ticked = reached.get(None, BEGINNING)
-        disorder = seconds(self.context.options.max_disorder_seconds)
-
-        def rows_of(rows: DataFrame, label: str) -> DataFrame:
-            return rows.where((F.col("input") == label) & F.col("seq").isNotNull()).select(*self._columns[label])
-
-        def complete_before(label: str) -> Column:
-            return F.greatest(instant(reached.get(label, BEGINNING)) - disorder, instant(ticked))
-
-        inputs = {name: Input(rows_of(new, name), rows_of(held, name), complete_before(name)) for name in self._columns}
-        undecided = self.decide(batch, inputs)
-        waiting = [] if ticked == END else _labelled(undecided)
-        self._hold(union_all([latest.where(F.col("input").isNotNull()), *waiting]), batch)
+        known = union_all([new.withColumn("new_at", F.col("arrived_at")), held.withColumn("old_at", F.col("arrived_at"))])
+        times = known.groupBy("input").agg(F.min("new_at"), F.max("old_at"), F.max("arrived_at")).collect()
+        first_new, had_reached, reached = ({row[0]: row[n] for row in times if row[n]} for n in (1, 2, 3))
+
+        def one_input(label: str) -> Input:
+            is_row = (F.col("input") == label) & F.col("seq").isNotNull()
+            new_rows, held_rows = (rows.where(is_row).select(*self._columns[label]) for rows in (new, held))
+            now, before = self._complete_before(reached, label), self._complete_before(had_reached, label)
+            has_late = first_new.get(label, before) < before
+            late = new_rows.where(F.col("arrived_at") < instant(str(before))) if has_late else None
+            return Input(new_rows, held_rows, late, instant(str(now)), instant(str(before)))
+
+        undecided = self.decide(batch, {label: one_input(label) for label in self._columns}, FLUSH in first_new)
+        notes = [self._note(label, str(latest)) for label, latest in reached.items() if label != FLUSH]
+        self._hold(union_all([*_labelled(undecided), *notes]), batch)
+        self._idle_since = time.monotonic()
+
+    def _complete_before(self, reached: Mapping[str, datetime], label: str) -> datetime:
+        latest = max(reached.get(name, BEGINNING) for name in (self._columns if self.shares_clock else [label]))
+        return max(latest - timedelta(seconds=self.context.options.max_disorder_seconds), reached.get(TICK, BEGINNING))
+
+    def _tick_while_idle(self, query: StreamingQuery) -> None:
+        """While rows wait and nothing comes, let arrival time pass as fast as the wall clock."""
+        options, ticked_after = self.context.options, None
+        while query.isActive:
+            since = self._idle_since
+            if since not in (None, ticked_after) and time.monotonic() - since > options.max_disorder_seconds:
+                waiting, latest = self.held().agg(F.count("seq"), F.max("arrived_at")).first()
+                if waiting:
+                    self.tick(str(latest + timedelta(seconds=time.monotonic() - since)))
+                ticked_after = since
+            time.sleep(options.batch_seconds)
+
+    def _signal(self, label: str, time: str) -> None:
+        write_once(self._note(label, time), self._signals, uuid.uuid4().hex)
+
+    def _note(self, label: str, time: str) -> DataFrame:
+        return self.spark.range(1, numPartitions=1).select(F.lit(label), instant(time)).toDF(*SIGNAL.names)
 
     def _hold(self, rows: DataFrame, batch: MicroBatch) -> None:
         folder = self.folder / "held"

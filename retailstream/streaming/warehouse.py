@@ -7,7 +7,7 @@ from retailstream.defaults import AS_OF, JOIN_WINDOW_SECONDS
 from retailstream.functions.money import money_as_double
 from retailstream.operators.changes import ANY_ENVELOPE
 from retailstream.operators.joins import lookup
-from retailstream.operators.versions import sum_per, union_all
+from retailstream.operators.versions import union_all
 from retailstream.schemas import DIMENSIONS, TOTAL
 from retailstream.sinks.dimensions import DimensionStore
 from retailstream.streaming.amounts import TrademarkSummer
@@ -17,8 +17,14 @@ from retailstream.streaming.dimensions import DIMENSION_JOB, DimensionLoader
 from retailstream.streaming.job import TO_THE_END, JobContext, StreamOptions
 from retailstream.streaming.layers import await_fresh_batch, run_layers, run_side_by_side
 from retailstream.streaming.logs import LogRouter, RawLogIndexer, routed_startups
-from retailstream.streaming.orders import HEADER_TOPIC, LINE_TOPIC, HeaderEnricher, LineEnricher
-from retailstream.streaming.wide import WideOrderJoiner, WideOrderWriter
+from retailstream.streaming.orders import (
+    HEADER_TOPIC,
+    LINE_TOPIC,
+    HeaderEnricher,
+    PatientLineEnricher,
+    dimension_arrivals,
+)
+from retailstream.streaming.wide import WideOrderJoiner, WideOrderWriter, latest_revisions
 
 
 class OrderChain:
@@ -31,15 +37,19 @@ class OrderChain:
         self.splitter = ChangeSplitter(context, "split_changes", messages, ANY_ENVELOPE)
         topics = {table: ods_stream(context, table) for table in DIMENSIONS}
         self.loader = DimensionLoader(context, DIMENSION_JOB, topics, as_of)
-        self.headers = HeaderEnricher(context, ods_stream(context, "order_info"), self._dimensions, keep_undated=True)
-        self.lines = LineEnricher(context, ods_stream(context, "order_detail"), self._dimensions, first_only=True)
+        places_and_users = dimension_arrivals({table: topics[table] for table in ("base_province", "user_info")})
+        self.headers = HeaderEnricher(
+            context, ods_stream(context, "order_info"), self._dimensions, keep_undated=True, arrivals=places_and_users
+        )
+        skus = dimension_arrivals({"sku_info": topics["sku_info"]})
+        self.lines = PatientLineEnricher(context, ods_stream(context, "order_detail"), self._dimensions, skus)
         headers, lines = context.broker.stream(HEADER_TOPIC), context.broker.stream(LINE_TOPIC)
         self.joiner = WideOrderJoiner(context, headers, lines, wait_seconds)
         self.trademarks = TrademarkSummer(context)
         self.layers = [[self.splitter], [self.loader], [self.headers, self.lines], [self.joiner], [self.trademarks]]
 
     def _dimensions(self) -> DimensionStore:
-        """Facts wait for a running loader, or they would be lost to a user or sku that came in the same batch."""
+        """Facts wait for a running loader, so that every dimension record they have seen come in is stored."""
         await_fresh_batch(self.loader)
         return self.loader.store
 
@@ -72,7 +82,7 @@ class Warehouse:
             _size("dwd", "user_status", orders.headers.buyers.table.read()),
             _size("dwd", "order_info", self._broker.read(HEADER_TOPIC), "final_total_amount"),
             _size("dwd", "order_detail", self._broker.read(LINE_TOPIC)),
-            _size("dws", "order_wide", self.wide_writer.table.read(), "final_detail_amount"),
+            _size("dws", "order_wide", latest_revisions(self.wide_writer.table.read()), "final_detail_amount"),
             _size("ads", "trademark_amounts", orders.trademarks.table.amounts(), "amount"),
         ]
         return money_as_double(union_all(outputs))
@@ -93,11 +103,14 @@ def changes_to_trademark_amounts(
     as_of: str = AS_OF,
     wait_seconds: int = JOIN_WINDOW_SECONDS,
 ) -> DataFrame:
-    """Take the change feed through every layer, one after the other; return lines and paid amount per trademark."""
+    """Take the change feed through every layer, one after the other; return lines and paid amount per trademark.
+
+    A sale counts for the trademark that its sku has now, so the result doesn't depend on where earlier runs stopped.
+    """
     context = JobContext(spark, output, progress, options)
     chain = OrderChain(context, context.broker.feed(data_dir, "cdc_feed"), as_of, wait_seconds)
     run_layers(*chain.layers)
-    totals = sum_per(chain.trademarks.table.amounts().select("tm_id", "line_count", "amount"), "tm_id")
+    totals = chain.trademarks.table.by_current_trademark(chain.loader.store.read("sku_info"))
     named = lookup(totals, chain.loader.store.read("base_trademark"), "tm_id", "left")
     return money_as_double(named.select("tm_id", "tm_name", "line_count", "amount"))
 

@@ -1,148 +1,145 @@
 """The summary layer (DWS): header and line streams joined into wide rows, each with its share of the payment."""
 
 import functools
-import math
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DecimalType
 
 from retailstream.defaults import JOIN_WINDOW_SECONDS, LONG_WAIT_SECONDS
 from retailstream.functions.money import money_as_double
-from retailstream.functions.times import MICROS_PER_SECOND, epoch_micros, event_time, seconds, within
-from retailstream.operators.allocation import allocate
-from retailstream.operators.orders import as_header, as_line, with_day_and_hour, with_operate_time
-from retailstream.operators.versions import delivery_columns
-from retailstream.schemas import FLAG, LONG, ORDER_WIDE, ORIGIN, TIME, TOTAL, record
+from retailstream.operators.allocation import allocate, as_revision
+from retailstream.operators.joins import first_partner, lookup
+from retailstream.operators.orders import as_line, with_day_and_hour, with_operate_time
+from retailstream.operators.versions import delivery_columns, first_per, last_per
+from retailstream.schemas import CAPTURED_MONEY, CAPTURED_WIDE, FLAG, LONG, ORIGIN, TIME, TOTAL, record
 from retailstream.sinks.keyed import DailyIndex, KeyedTable
 from retailstream.sources.topics import Topic
 from retailstream.storage import Folder
-from retailstream.streaming.job import (
-    TO_THE_END,
-    JobContext,
-    MicroBatch,
-    StreamJob,
-    StreamOptions,
-    state_partitions,
-    state_store_settings,
-)
+from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, StreamJob, StreamOptions
+from retailstream.streaming.pairing import PairingJob
 from retailstream.streaming.tables import SeenIds
+from retailstream.streaming.waiting import Input
 
-WIDE_MESSAGE = record(ORIGIN, ORDER_WIDE, header_arrived_at=TIME)
-WIDE_TOPIC = Topic("dws_order_wide", WIDE_MESSAGE)
-PATIENT_WIDE_TOPIC = Topic("dws_order_wide_patient", WIDE_MESSAGE)
-RUNNING_SUMS = record(order_id=LONG, gross=TOTAL, final_detail_amount=TOTAL, is_last=FLAG)
-
-WAITS_PER_SLOT = 8
-SALTS_SETTING = "spark.retailstream.joinSalts"
+WIDE_REVISION = record(CAPTURED_WIDE, revision=LONG, amount_change=TOTAL)
+WIDE_MESSAGE = record(ORIGIN, WIDE_REVISION, header_arrived_at=TIME)
+WIDE_TOPIC = Topic("dws_order_wide", WIDE_MESSAGE, key="order_detail_id")
+PATIENT_WIDE_TOPIC = Topic("dws_order_wide_patient", WIDE_MESSAGE, key="order_detail_id")
 
+EXACT_SUM = DecimalType(38, CAPTURED_MONEY.scale)
+RUNNING_SUMS = record(
+    order_id=LONG, gross=EXACT_SUM, final_detail_amount=EXACT_SUM, is_last=FLAG, last_delivery=ArrayType(LONG)
+)
 
-def join_on_arrival(
-    context: JobContext, job_name: str, orders: DataFrame, lines: DataFrame, wait_seconds: int, how: str
-) -> DataFrame:
-    """Pair each line with the headers of its order that arrive within ``wait_seconds`` of it, either way.
-
-    Gives the structs ``header`` and ``line``, whose members are named as in a wide row. Rows wait in the join's
-    checkpointed state until the watermark shows that no partner can come any more.
-
-    Adaptive execution cannot split a streaming join, so an order's lines are spread by the key itself: over slots of
-    arrival time, and within a slot over salts. A header is copied to wherever its lines can be.
-    """
-    salts = _fix_join_key(context, job_name, wait_seconds)
-    delay = f"{context.options.max_disorder_seconds} seconds"
-    arrived, wait = F.col("arrived_at"), seconds(wait_seconds)
-
-    def slot(time: Column) -> Column:
-        return F.floor(epoch_micros(time) / (WAITS_PER_SLOT * max(wait_seconds, 1) * MICROS_PER_SECOND))
-
-    # Copies of a header that differ only in their offset would each be paired with every line, to no effect.
-    contents = [name for name in orders.columns if name not in delivery_columns(orders)]
-    distinct_orders = (
-        orders.withColumn("header_time", event_time(arrived))
-        .withWatermark("header_time", delay)
-        .dropDuplicates(["header_time", *contents])
-    )
-    waiting_headers = (
-        distinct_orders.withColumn("slot", F.explode(F.sequence(slot(arrived - wait), slot(arrived + wait))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        .transform(as_header)
-        .select(F.struct(*as_header(orders).columns).alias("header"), "order_id", "slot", "salt", "header_time")
-    )
-    waiting_lines = (
-        as_line(lines)
-        .withColumn("line", F.struct("*"))
-        .withColumns({"slot": slot(arrived), "salt": F.pmod(F.hash("order_detail_id", "seq"), F.lit(salts))})
-        .select("line", "order_id", "slot", "salt", event_time(arrived).alias("line_time"))
-        .withWatermark("line_time", delay)
-    )
 
-    condition = within(F.col("line_time"), F.col("header_time"), wait_seconds)
-    for key in ("order_id", "slot", "salt"):
-        condition &= waiting_headers[key] == waiting_lines[key]
-    return waiting_headers.join(waiting_lines, condition, how).select("header", "line")
+def latest_revisions(wide: DataFrame) -> DataFrame:
+    return last_per(wide, "order_detail_id", order=["revision"])
 
 
-def _fix_join_key(context: JobContext, job_name: str, wait_seconds: int) -> int:
-    """The number of salts. Waiting rows are stored under their slot and salt, so a restart may change neither.
+class WideOrderJoiner(PairingJob):
+    """Publishes each line once: its first delivery that pairs, with the first such header and its share of the payment.
 
-    Every salt costs a copy of every header and relieves only hot orders, so by default their number grows slowly
-    with the number of partitions.
+    Only if a line turns up after later ones of its order were published is that order allocated again. Lines whose
+    share changes are then published once more, as a revision.
     """
-    saved = context.progress / job_name
-    first_wait = int((saved / "wait_seconds").remember(str(wait_seconds)))
-    if first_wait != wait_seconds:
-        raise ValueError(f"{job_name} was started with a wait of {first_wait} seconds and must keep it")
-    by_partitions = math.ceil(math.sqrt(state_partitions(context.spark)) / 4)
-    return int((saved / "salts").remember(context.spark.conf.get(SALTS_SETTING, str(by_partitions))))
-
 
-class WideOrderJoiner(StreamJob):
-    """Publishes each line once, with the first header it pairs with and its share of the paid amount."""
+    # A header feed that lags must not make a line give up on its first delivery.
+    shares_clock = False
 
     def __init__(
         self, context: JobContext, orders: DataFrame, lines: DataFrame, wait_seconds: int, topic: Topic = WIDE_TOPIC
     ):
-        pairs = join_on_arrival(context, topic.name, orders, lines, wait_seconds, "inner")
-        super().__init__(context, topic.name, pairs)
-        # An inner join has nothing to say when only time passes; its state is cleaned with the next rows.
-        self.settings |= {**state_store_settings(self.spark), "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        lines = as_line(lines).where(F.col("order_id").isNotNull())
+        super().__init__(context, topic.name, orders, lines, wait_seconds)
         self.topic = topic
-        self._pair_order = F.array(
-            *(F.col("line")[name] for name in delivery_columns(lines)),
-            *(F.col("header")[f"header_{name}"] for name in delivery_columns(orders)),
-        )
+        self._delivery = F.array(*delivery_columns(lines))
+        self._header = [name for name in orders.columns if name not in ("id", *ORIGIN.names)]
+        self._pair = record(lines.schema, orders.select(*self._header).schema, header_arrived_at=TIME)
         self._seen = SeenIds(self.folder / "seen", "order_detail_id")
         self._running_sums = KeyedTable(self.folder / "running_sums", RUNNING_SUMS, ["order_id"], _sum_per_order)
-
-    def process(self, batch: MicroBatch) -> None:
-        pair = F.struct("header", F.col("line").dropFields("order_id").alias("line"))
-        firsts = batch.rows.groupBy("line.order_detail_id").agg(F.min_by(pair, self._pair_order).alias("pair"))
-        lines = self._seen.not_seen_before(batch.land(firsts.select("pair.header.*", "pair.line.*")), batch)
-
-        earlier = self._running_sums.rows_for(lines, before=batch.number)
-        wide = batch.keep(with_operate_time(with_day_and_hour(allocate(lines, allocated=earlier))))
-        batch.meanwhile(self._running_sums.upsert, wide, batch.number)
-        self.publish(wide, self.topic, batch)
+        self._pairs = KeyedTable(self.folder / "pairs", self._pair, ["order_id"])
+
+    def decide(self, batch: MicroBatch, inputs: Mapping[str, Input], flush: bool) -> Mapping[str, DataFrame]:
+        orders, lines = (inputs[label].new.unionByName(self.earlier_rows(inputs, label, batch)) for label in inputs)
+        lines = batch.land(first_partner(self._seen.unseen(lines, batch), orders, "order_id", self.wait_seconds))
+        paired = F.col("partner").isNotNull()
+        line_waits, order_waits = self.waits(inputs, "lines"), self.waits(inputs, "orders")
+        self.put_away("orders", orders.where(~order_waits), batch)
+        self.put_away("lines", lines.where(~paired & ~line_waits), batch)
+
+        ready = lines.where(paired)
+        held = {"orders": orders.where(order_waits), "lines": lines.where(~paired & line_waits)}
+        if not flush and not (stalls := self._stalls(ready, held["lines"])).isEmpty():
+            stalled = F.coalesce(self._delivery >= F.col("stall"), F.lit(False))
+            ready, orders = (lookup(rows, stalls, "order_id", "left") for rows in (ready, orders))
+            held["orders"] = orders.where(order_waits | F.col("stall").isNotNull())
+            held["lines"] = held["lines"].unionByName(ready.where(stalled).drop("stall"))
+            ready = ready.where(~stalled)
+
+        header = {name: F.col("partner")[name] for name in self._header} | {"header_arrived_at": F.col("partner.arrived_at")}
+        pairs = batch.land(first_per(ready, "order_detail_id").withColumns(header).select(*self._pair.names))
+        self._seen.add(pairs, batch)
+        batch.meanwhile(self._pairs.upsert, pairs, batch.number)
+        batch.meanwhile(self.publish, with_operate_time(with_day_and_hour(self._allocate(pairs, batch))), self.topic, batch)
+        return held
 
     def published(self) -> DataFrame:
-        return self.context.broker.read(self.topic)
+        return latest_revisions(self.context.broker.read(self.topic))
+
+    def _stalls(self, paired: DataFrame, waiting: DataFrame) -> DataFrame:
+        """The orders with a line whose earlier delivery, under another order, may still pair; and that line's place.
+
+        That line is in doubt, and so are the shares of those after it.
+        """
+        first_waiting = waiting.groupBy("order_detail_id").agg(F.min(self._delivery).alias("first_waiting"))
+        in_doubt = lookup(paired, first_waiting, "order_detail_id").where(F.col("first_waiting") < self._delivery)
+        return in_doubt.groupBy("order_id").agg(F.min(self._delivery).alias("stall"))
+
+    def _allocate(self, pairs: DataFrame, batch: MicroBatch) -> DataFrame:
+        """The rows to publish for new ``pairs``. Stores what they add to their orders' running sums."""
+        if self._running_sums.is_empty(before=batch.number):
+            return self._continued(pairs, None, batch)
+        sums = batch.keep(self._running_sums.rows_for(pairs, before=batch.number))
+        overtaken = lookup(pairs, sums, "order_id").where(self._delivery < F.col("last_delivery")).select("order_id")
+        if overtaken.isEmpty():
+            return self._continued(pairs, sums, batch)
+
+        earlier = batch.land(self._pairs.only_rows_for(overtaken, before=batch.number))
+        before = batch.land(allocate(earlier))
+        after = batch.land(allocate(pairs.unionByName(earlier), allocated=sums.join(overtaken, "order_id", "left_anti")))
+        undone = before.withColumns({name: -F.col(name) for name in ("gross", "final_detail_amount")})
+        self._add_to_sums(after.unionByName(undone), batch)
+        return as_revision(after, before, batch.number)
+
+    def _continued(self, pairs: DataFrame, sums: DataFrame | None, batch: MicroBatch) -> DataFrame:
+        wide = batch.keep(allocate(pairs, allocated=sums))
+        self._add_to_sums(wide, batch)
+        return as_revision(wide, None, batch.number)
+
+    def _add_to_sums(self, wide: DataFrame, batch: MicroBatch) -> None:
+        batch.meanwhile(self._running_sums.upsert, wide.withColumn("last_delivery", self._delivery), batch.number)
 
 
 class WideOrderConsumer(StreamJob):
-    """A job that reads the wide topic and must take each line once."""
+    """A job that reads the wide topic and must take each revision of a line once."""
 
     def each_line_once(self, lines: DataFrame, batch: MicroBatch) -> DataFrame:
+        """Also fills in ``revision`` and ``amount_change`` for a producer that never revises and leaves them out."""
+        change = F.coalesce("amount_change", "final_detail_amount")
+        lines = lines.withColumn("amount_change", change).fillna({"revision": 0})
         if self.context.broker.exactly_once:
             return lines
         return self._seen.first_deliveries(lines, batch)
 
     @functools.cached_property
     def _seen(self) -> SeenIds:
-        return SeenIds(self.folder / "seen", "order_detail_id")
+        return SeenIds(self.folder / "seen", "order_detail_id", "revision")
 
 
 def wide_table(output: Folder) -> DailyIndex:
-    """The table that a ``WideOrderWriter`` keeps under ``output``."""
-    return DailyIndex(output / "order_wide" / "days", ORDER_WIDE, ["create_date", "order_detail_id"])
+    """The table that a ``WideOrderWriter`` keeps under ``output``, with a row per line and revision."""
+    return DailyIndex(output / "order_wide" / "days", WIDE_REVISION, ["create_date", "order_detail_id", "revision"])
 
 
 class WideOrderWriter(WideOrderConsumer):
@@ -157,8 +154,10 @@ class WideOrderWriter(WideOrderConsumer):
 
 
 def _sum_per_order(lines: DataFrame) -> DataFrame:
+    """An order has one completing line at most, so a second flag can only be the undoing of the first."""
     sums = (F.sum(name).alias(name) for name in ("gross", "final_detail_amount"))
-    return lines.groupBy("order_id").agg(*sums, F.bool_or("is_last").alias("is_last"))
+    completed = (F.count_if("is_last") % 2 == 1).alias("is_last")
+    return lines.groupBy("order_id").agg(*sums, completed, F.max("last_delivery").alias("last_delivery"))
 
 
 def join_orders_in_window(

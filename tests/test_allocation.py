@@ -71,6 +71,28 @@ def test_examples(spark):
     assert [row.final_detail_amount for row in allocated.collect()] == expected
 
 
+def test_amounts_beyond_64_bits_stay_exact(spark):
+    orders = [
+        ("100.00", 10**15, "0.03", "0.02"),
+        ("10000000.00", 1, "0.01", "20000000.00"),
+        ("-99999999999999.99", 2**63 - 1, "99999999999999.97", "77777777.77"),
+    ]
+    lines = [
+        (order_id, 2 * order_id + again, Decimal(price), quantity, Decimal(original), Decimal(paid))
+        for order_id, (price, quantity, original, paid) in enumerate(orders)
+        for again in range(2)
+    ]
+    with localcontext(prec=60):
+        assert shares_of(allocate(spark.createDataFrame(lines, LINE))) == shares_one_by_one(lines)
+
+
+def test_prices_with_more_decimals_are_not_rounded_before_multiplying(spark):
+    lines = [(1, seq, Decimal("19.995"), 100, Decimal("3999"), Decimal("3000.01")) for seq in range(3)]
+    allocated = allocate(spark.createDataFrame(lines, LINE.replace("16, 2", "20, 6")))
+    assert shares_of(allocated) == shares_one_by_one(lines)
+    assert [row.is_last for row in allocated.orderBy("seq").collect()] == [False, True, False]
+
+
 @pytest.mark.parametrize("slice_rows", [9, 1_000_000])
 def test_shares_equal_a_loop_whether_or_not_the_large_order_is_sliced(spark, configure, random_lines, slice_rows):
     configure(SLICE_ROWS_SETTING, slice_rows)

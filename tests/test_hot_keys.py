@@ -1,13 +1,17 @@
 """A key with a third of all rows must not end up in one task."""
 
+import random
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
-from retailstream.operators.joins import lookup
+from retailstream.operators.joins import first_partner, lookup
 from retailstream.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups, running_max, running_min, running_sum
 from retailstream.operators.versions import first_per, last_per
 from retailstream.plans import activity, dashboard
 from retailstream.plans.shop import Shop
+from tests.feeds import NOON, header, line, write_feeds
 
 
 @pytest.fixture
@@ -54,6 +58,35 @@ def test_hot_groups_are_sliced_and_give_what_one_window_gives(skewed, configure)
     assert sorted(in_slices.rows().collect()) == sorted(in_one_piece.rows().collect())
 
 
+@pytest.mark.parametrize("slice_rows", [50, 50_000])
+def test_first_partners_equal_those_of_a_range_join_in_any_order_of_arrival(spark, configure, slice_rows):
+    configure(SLICE_ROWS_SETTING, slice_rows)
+    rng, schema = random.Random(1), "seq long, key long, arrived_at timestamp_ntz"
+    rows, partners = (
+        [(seq, rng.choice([1, 1, None, rng.randrange(9)]), NOON + timedelta(seconds=rng.randrange(300))) for seq in seqs]
+        for seqs in (range(600), range(150))
+    )
+    expected = {
+        seq: min((s for s, k, t in partners if key == k is not None and abs(t - time).seconds <= 5), default=None)
+        for seq, key, time in rows
+    }
+    met = first_partner(spark.createDataFrame(rows, schema), spark.createDataFrame(partners, schema), "key", 5)
+    assert sorted(met.select("seq", "partner.seq").collect()) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("panel", ["headline_figures", "hourly_comparison", "top_trademarks", "buyer_shares"])
+def test_a_panel_pushes_its_time_range_into_the_scan_of_orders(spark, sample_dir, capsys, panel):
+    plan = plan_of(getattr(dashboard, panel)(spark, sample_dir), capsys, "formatted")
+    assert "GreaterThanOrEqual(create_time,2025-03-1" in plan or "GreaterThanOrEqual(arrived_at,2025-03-10" in plan
+
+
+def test_a_redelivery_that_names_another_day_or_order_does_not_count_for_a_panel(spark, tmp_path):
+    orders = [header(0, 1, create_time=NOON - timedelta(days=5)), header(1, 1), header(2, 2, paid="7"), header(3, 3)]
+    lines = [line(0, 10, 1), line(2, 20, 2), line(3, 30, 9), line(4, 30, 3)]
+    data_dir = write_feeds(tmp_path, order_info=orders, order_detail=lines, startup_log=[])
+    assert dashboard.headline_figures(spark, data_dir).where("id = 'order_amount'").first().value == 7
+
+
 def test_scans_read_only_the_columns_and_days_that_are_needed(spark, sample_dir, capsys):
     assert "sku_name" not in plan_of(Shop(spark, sample_dir).line_totals(), capsys, "formatted")
     retention = plan_of(activity.device_retention(spark, sample_dir), capsys, "formatted")

@@ -8,10 +8,23 @@ import pytest
 
 from retailstream.expected import expected_sql
 from retailstream.operators.changes import ANY_ENVELOPE, BROKEN
+from retailstream.operators.ordered import SLICE_ROWS_SETTING
 from retailstream.plans.changes import typed_order_lines
 from retailstream.schemas import TABLES
-from retailstream.streaming import changes, delivery, devices, dimensions, layers, monitors, orders, serving, wide
-from retailstream.streaming.job import JobContext, LateInputError, StreamJob, StreamOptions
+from retailstream.streaming import (
+    amounts,
+    changes,
+    delivery,
+    devices,
+    dimensions,
+    layers,
+    monitors,
+    offsets,
+    orders,
+    serving,
+    wide,
+)
+from retailstream.streaming.job import JobContext, StreamJob, StreamOptions
 from retailstream.streaming.tables import SideOutput
 from retailstream.streaming.warehouse import changes_to_trademark_amounts, run_warehouse
 from tests.compare import assert_matches_sql, open_tables, query
@@ -70,26 +83,27 @@ def test_a_late_startup_joins_two_sessions(context, feed):
     assert job.sessions.read().collect() == [("a", 0, 3_600_000, 3)]
 
 
-def test_the_join_forgets_rows_whose_wait_is_over(spark, tmp_path):
+@pytest.mark.parametrize("max_per_batch", [1, None])
+def test_the_join_forgets_rows_whose_wait_is_over(spark, tmp_path, max_per_batch):
     for start in (0, 1000, 2000):
         write_feeds(tmp_path, order_info=[header(start, start)])
         data_dir = write_feeds(tmp_path, order_detail=[line(start + 1, start, start)])
-    context = JobContext(spark, options=StreamOptions(max_per_batch=1))
+    context = JobContext(spark, options=StreamOptions(until="caught_up", max_per_batch=max_per_batch))
     streams = (context.broker.feed(data_dir, name) for name in ("order_info", "order_detail"))
     job = wide.WideOrderJoiner(context, *streams, wait_seconds=600)
     job.run()
     assert job.published().count() == 3
-    assert [batch.stateOperators[0].numRowsRemoved > 0 for batch in job.query.recentProgress] == [False, False, True]
+    held = job.held().where("seq IS NOT NULL").select("input", "order_id")
+    assert held.collect() == [("orders", 2000)]
 
 
-def test_salted_joins_find_the_same_pairs(spark, messy_dir, configure):
-    configure(wide.SALTS_SETTING, 3)
+def test_joins_find_the_same_pairs_with_hot_orders_sliced(spark, messy_dir, configure):
+    configure(SLICE_ROWS_SETTING, 7)
     for job in (wide.join_orders_in_window, monitors.watch_unmatched_rows):
         assert_matches_sql(job(spark, messy_dir), messy_dir, expected_sql(job))
 
 
-def test_rows_reach_the_side_output_when_their_wait_runs_out(context, feed, configure):
-    configure(wide.SALTS_SETTING, 3)
+def test_rows_reach_the_side_output_when_their_wait_runs_out(context, feed):
     headers = feed("order_info", header(0, 1), header(1, 2), header(700, 3))
     job = monitors.UnmatchedRows(context, headers, feed("order_detail", line(2, 10, 1), line(701, 11, None)), 600)
     job.run()
@@ -99,11 +113,20 @@ def test_rows_reach_the_side_output_when_their_wait_runs_out(context, feed, conf
     assert sorted(job.timed_out.read().select("side", "id").collect()) == [("header", 2), ("header", 3), ("line", 11)]
 
 
-def test_input_after_the_declared_end_is_an_error(spark, tmp_path):
-    output = str(tmp_path / "output")
-    assert monitors.watch_order_rate(spark, write_feeds(tmp_path, order_info=[header(0, 1)]), output).count() == 8
-    with pytest.raises(LateInputError):
-        monitors.watch_order_rate(spark, write_feeds(tmp_path, order_info=[header(99, 2)]), output)
+def test_orders_after_the_grace_period_reach_the_side_output(context, feed):
+    job = amounts.HourlyOrderTotals(context, feed("order_info", header(4200, 1), header(4201, 2), header(4300, 2)))
+    job.run()
+    assert job.late_orders.read().select("id", "seq").collect() == [(2, 4201_000_000)]
+    assert job.totals.read().collect() == [("2025-03-18", "12", 1, 10, 1, 10)]
+
+
+def test_a_source_starts_at_given_offsets_and_each_batch_records_its_ranges(context, tmp_path):
+    for seqs in (range(6), range(6, 9)):
+        messages = [at(seq, topic="a", partition_id=seq % 2) | {"seq": seq} for seq in seqs]
+        job = offsets.LedgerConsumer(context, write_feeds(tmp_path, cdc_feed=messages), "ods", {("a", 0): 3})
+        job.run()
+    ranges = job.batch_ranges.read().select("batch", "partition_id", "first_offset", "partition_offset", "messages")
+    assert sorted(ranges.collect()) == [(1, 0, 4, 5, 1), (1, 1, 1, 6, 3), (2, 0, 6, 9, 2), (2, 1, 7, 8, 1)]
 
 
 def test_a_quiet_order_releases_its_memory(context, feed):
@@ -117,7 +140,8 @@ def test_a_complete_order_is_signalled_at_once_and_an_open_one_waits(context, fe
     job = monitors.OrderCompletion(context, headers, feed("order_detail", line(2, 1, 1), line(3, 2, 2)), 600)
     job.run()
     assert job.verdicts.read().select("order_id", "outcome").collect() == [(1, "complete")]
-    assert sorted(job.held().where("seq IS NOT NULL").select("input", "id").collect()) == [("lines", 2), ("orders", 2)]
+    held = job.held().where("seq IS NOT NULL").select("input", "order_id")
+    assert sorted(held.collect()) == [("lines", 2), ("orders", 2)]
 
 
 def test_jobs_side_by_side_give_what_they_give_in_turn(spark, messy_dir, tmp_path):
@@ -141,6 +165,8 @@ def test_jobs_side_by_side_give_what_they_give_in_turn(spark, messy_dir, tmp_pat
     assert headlines == pytest.approx(dict(hours.groupBy("metric").sum("today").collect()))
     best = max((amount, tm_id) for tm_id, *_, amount in trademarks if tm_id is not None)
     assert dashboard.top_trademarks("2025-01-01", "2026-01-01", 1).select("y", "tm_id").collect() == [best]
+    order_count = "WITH $captured_sales SELECT count(DISTINCT order_id) FROM kept"
+    assert dashboard.province_map().groupBy().sum("order_count").collect() == query(messy_dir, order_count)
 
 
 def test_a_live_job_that_fails_is_restarted(spark, tmp_path):

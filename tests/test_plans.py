@@ -6,6 +6,7 @@ from retailstream.catalog import entry_points
 from retailstream.expected import expected_sql, has_expected_sql
 from retailstream.operators.ordered import SLICE_ROWS_SETTING
 from tests.compare import assert_matches_sql
+from tests.feeds import at, write_feeds
 
 PLANS = {name: plan for name, plan in entry_points("plans").items() if has_expected_sql(plan)}
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
@@ -24,3 +25,15 @@ def test_plan_on_sample_tables(spark, sample_dir, name, capsys):
 def test_plan_on_messy_tables_with_hot_groups_sliced(spark, messy_dir, configure, name):
     configure(SLICE_ROWS_SETTING, 7)
     assert_matches_sql(PLANS[name](spark, messy_dir), messy_dir, expected_sql(PLANS[name]))
+
+
+def test_a_backfill_of_some_days_gives_those_days_of_the_whole(spark, sample_dir):
+    backfill = PLANS["backfill_order_wide"]
+    some_days = backfill(spark, sample_dir, first_day="2025-03-17", last_day="2025-03-18")
+    expected = f"FROM ({expected_sql(backfill)}) WHERE create_date IN ('2025-03-17', '2025-03-18')"
+    assert_matches_sql(some_days, sample_dir, expected)
+
+
+def test_a_captured_price_keeps_its_digits(spark, tmp_path):
+    change = at(0, topic="t", partition_id=0, payload='{"table":"sku_info","type":"insert","data":{"id":1,"price":"19.995"}}')
+    assert PLANS["sku_dimension_from_changes"](spark, write_feeds(tmp_path, cdc_feed=[change])).first().price == 19.995

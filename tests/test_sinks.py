@@ -77,6 +77,21 @@ def test_a_large_table_is_cut_down_to_the_wanted_keys(spark, folder, monkeypatch
     assert table.rows_for(wanted.limit(0)).collect() == []
 
 
+def test_a_small_batch_reads_no_more_of_a_table_ten_times_larger(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "SMALL_TABLE_BYTES", 0)
+
+    def rows_read(size):
+        table = KeyedTable(Folder(spark, str(tmp_path / str(size))), record(id=LONG), ["id"])
+        table.upsert(spark.range(size), 1)
+        keys = spark.range(0, size, size // 20)
+        assert table.rows_for(keys).count() == 20
+        pages = table._pages_for(table.changes(), keys)
+        pages.collect()
+        return pages._jdf.queryExecution().executedPlan().collectLeaves().head().longMetric("numOutputRows").value()
+
+    assert rows_read(100_000) <= rows_read(1_000_000) <= 20 * keyed.PAGE_ROWS
+
+
 def test_a_daily_index_has_a_folder_per_day_and_reads_only_the_days_asked_for(spark, folder, monkeypatch):
     monkeypatch.setattr(keyed, "COMPACT_AFTER", 2)
     index = DailyIndex(folder, record(day=TEXT, id=LONG), ["day", "id"])

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from retailstream.schemas import LONG, MONEY, TABLES, TEXT, TIME, record
 from retailstream.sources import kafka
 from retailstream.sources.database import connect, sql_literal
-from retailstream.sources.feeds import stream_log_lines
 from retailstream.sources.topics import FolderBroker, Topic
 from retailstream.storage import Folder
-from retailstream.streaming.job import JobContext, print_batches
-from retailstream.streaming.logs import LogRouter
+from retailstream.streaming.job import StreamOptions
+from retailstream.streaming.logs import collect_and_route_logs
 
 TOPIC = Topic("things", record(id=LONG, name=TEXT, price=MONEY, at=TIME))
 THINGS = [
@@ -46,7 +45,7 @@ def test_kafka_messages_read_back_unchanged(spark):
 
 def test_kafka_messages_take_the_shape_of_their_feed(spark):
     messages = as_kafka_source(spark.sql("""SELECT 'db_array' AS topic, '{"id":4,"spu_name":"x"}' AS value"""))
-    delivery = ((5 << kafka.PARTITION_BITS) + 3, datetime(2025, 3, 18))
+    delivery = ((76 * 86_400_000 << 23) + (3 << 13) + 5, datetime(2025, 3, 18))
     assert kafka.decode_feed(messages, "spu_info").collect() == [(*delivery, 4, "x")]
     change = kafka.decode_feed(messages, "cdc_feed", positions=True).first()
     assert change == (*delivery, "db_array", 3, '{"id":4,"spu_name":"x"}', 5)
@@ -54,24 +53,40 @@ def test_kafka_messages_take_the_shape_of_their_feed(spark):
         assert kafka.decode_feed(messages, name).schema.simpleString() == TABLES[name].simpleString()
 
 
+def test_kafka_messages_are_ordered_by_arrival_then_topic_partition_and_offset(spark):
+    in_order = [(0, "db_object", 7, 9_000_000_000), (1, "db_array", 0, 5), (1, "db_array", 0, 6), (1, "db_array", 1, 0)]
+    in_order += [(1, "db_object", 0, 5), (2, "db_array", 0, 7)]
+    messages = spark.createDataFrame(in_order, "millis long, topic string, partition int, offset long")
+    received = {"timestamp": F.timestamp_millis(F.col("millis") + 1_700_000_000_000), "value": F.lit(b"")}
+    seqs = [row.seq for row in kafka.decode_feed(messages.withColumns(received), "cdc_feed").collect()]
+    assert seqs == sorted(set(seqs))
+
+
+def test_kafka_messages_are_keyed_by_their_record(spark):
+    messages = kafka.encode(spark.createDataFrame(THINGS[1:], TOPIC.schema), Topic("things", TOPIC.schema, key="id"))
+    assert [row.key for row in messages.collect()] == ["1", "2"]
+
+
+def test_saved_offsets_become_the_start_of_a_kafka_stream(spark):
+    saved = {("db_array", 2): 40, ("db_array", 0): 7, ("db_object", 0): 1}
+    options = kafka.KafkaBroker(spark, "broker.invalid:9092").source_options("cdc_feed", offsets=saved)
+    assert json.loads(options["startingOffsets"]) == {"db_array": {"0": 7, "1": -2, "2": 40}, "db_object": {"0": 1}}
+
+
 def test_kafka_subscriptions(spark):
     options = kafka.KafkaBroker(spark, "broker.invalid:9092", 500).source_options("cdc_feed", since="1970-01-02")
     assert options["subscribe"] == "db_array,db_object"
     assert (options["startingTimestamp"], options["maxOffsetsPerTrigger"]) == ("86400000", "500")
 
 
-def test_log_files_can_be_routed_and_watched_like_the_feed(spark, tmp_path):
-    (tmp_path / "logs").mkdir()
-    (tmp_path / "logs" / "app.log").write_text('{"start":{}}\n{"page":{}}\nnot json\n')
-    lines = stream_log_lines(spark, str(tmp_path / "logs"))
-    router = LogRouter(JobContext(spark, str(tmp_path / "output")), lines)
-    router.run()
-    assert sorted(row.route for row in router.routed().collect()) == ["event", "rejected", "startup"]
-
-    console = print_batches(lines)
-    console.processAllAvailable()
-    console.stop()
-    assert console.recentProgress[0].numInputRows == 3
+def test_log_files_can_be_routed_and_watched_like_the_feed(spark, tmp_path, capsys):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    (logs / "app.log").write_text('{"start":{}}\n{"page":{}}\n{"page":{}}\nnot json\n')
+    routed = collect_and_route_logs(spark, str(tmp_path), options=StreamOptions(print_rows=9), log_files=str(logs))
+    assert sorted(row.route for row in routed.collect()) == ["event", "event", "rejected", "startup"]
+    printed = capsys.readouterr().out
+    assert "log_router, batch 1" in printed and printed.count('{"page":{}}') == 2 and "not json" in printed
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +119,13 @@ def test_rows_that_a_lost_task_had_committed_are_not_appended_twice(spark, datab
     database.execute("DROP TABLE NUMBERS")
 
 
+def test_an_upsert_replaces_stale_rows_and_keeps_the_others(spark, database):
+    for rows in ([(1, "old"), (2, "kept")], [(1, "new"), (3, None)]):
+        database.upsert(spark.createDataFrame(rows, "id long, name string"), "PEOPLE", "id")
+    assert sorted(database.read_table("PEOPLE").collect()) == [(1, "new"), (2, "kept"), (3, None)]
+    database.execute("DROP TABLE PEOPLE")
+
+
 def test_a_query_takes_parameters(database):
     sql = "SELECT id FROM users WHERE name LIKE {name} AND born < {day} AND id > {id}"
     assert database.read_query(sql, name="O'H%", day=date(2000, 1, 1), id=-1).collect() == [(1,)]
