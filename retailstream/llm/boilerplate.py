@@ -41,7 +41,8 @@ def remove_boilerplate(
     marked, note = attach(pages, key, hits.groupBy("key").agg(F.collect_set("place").alias("places")))
     dropped = F.col(note).places
     cleaned = F.when(dropped.isNull(), F.col(text)).otherwise(_without_lines(F.col(text), dropped))
-    return marked.withColumns({text: cleaned, into: F.coalesce(F.array_size(dropped), F.lit(0)).cast("long")}).drop(note)
+    count = F.coalesce(F.array_size(dropped), F.lit(0)).cast("long")
+    return marked.withColumns({text: cleaned, into: count}).drop(note)
 
 
 def _line_hash(line: Column) -> Column:

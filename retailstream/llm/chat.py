@@ -59,7 +59,8 @@ class ChatTemplate:
         def turn(body: Column) -> Column:
             line_feed = F.instr(body, "\n")
             role = F.substring(F.left(body, line_feed - 1), len(self.turn_start) + 1, line_feed)
-            return F.struct(self.unescape(role).alias("role"), self.unescape(F.substr(body, line_feed + 1)).alias("text"))
+            text = F.substr(body, line_feed + 1)
+            return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
 
         return F.transform(F.array_remove(F.split(rendered, rf"\Q{self.turn_end}\E\n"), ""), turn)
 

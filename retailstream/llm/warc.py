@@ -24,6 +24,7 @@ from retailstream.llm.frames import attach, stored
 from retailstream.storage import Folder
 
 GZIP = 31
+HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 NO_URL = "about:invalid"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILE_RECORDS = 100_000
@@ -107,8 +108,7 @@ def read_records(captures: DataFrame, folder: str, with_payload: bool = True) ->
 def format_record(page: dict, digest: str, moment: datetime, serial: str) -> bytes:
     """The record of a page with ``page_id``, ``url``, ``payload`` and the ``original`` that it revisits, if any."""
     original = page["original"]
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
-    block = http.encode() + (b"" if original else page["payload"])
+    block = HTTP_HEADER % len(page["payload"]) + (b"" if original else page["payload"])
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": f"<urn:uuid:{serial}>",
@@ -170,7 +170,9 @@ def _split_header(message: bytes) -> tuple[dict[str, str], bytes]:
     return {name.lower(): value.strip() for name, _, value in lines}, rest
 
 
-def _write(folder: str, moment: datetime, file_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write(
+    folder: str, moment: datetime, file_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     timestamp = f"{moment:%Y%m%d%H%M%S}"
 
     def members(pages: Iterator[dict], captures: list[dict]) -> Iterator[bytes]:

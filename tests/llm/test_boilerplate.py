@@ -10,7 +10,7 @@ PAGE = "doc_id long, source string, text string"
 
 def test_a_line_goes_only_where_it_exceeds_the_ratio(spark):
     def page(number):
-        return "\n".join([f"own {number}", *["menu"] * (number < 5), *["at the ratio"] * (number < 4), *["ha"] * 9 * (number == 9)])
+        return f"own {number}" + "\nmenu" * (number < 5) + "\nat the ratio" * (number < 4) + "\nha" * 9 * (number == 9)
 
     rows = [(n, "a", page(n)) for n in range(40)] + [(100 + n, "b", page(n)) for n in range(50)]
     rows += [(200 + n, "tiny", page(n)) for n in range(2)]

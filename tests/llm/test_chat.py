@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from retailstream.llm.chat import ChatTemplate, fold_events, render
 from tests.llm.corpus import table
@@ -46,7 +45,7 @@ def test_any_text_survives_the_template_and_a_long_conversation_comes_in_parts(s
     turns = [(rng.choice(["assistant", hostile()]), hostile()) for _ in range(300)] + [("assistant", "é\\" * 300_000)]
     events = table(spark, [(1, n, n, "message", *turn) for n, turn in enumerate(turns)], EVENT)
     parts = render(fold_events(events, turns_per_part=50), template).orderBy("part")
-    read = parts.select("text", template.parse(F.col("text")), template.masked_texts(F.col("text"), F.col("loss_spans")))
+    read = parts.select("text", template.parse(parts.text), template.masked_texts(parts.text, parts.loss_spans))
     texts, parsed, masked = zip(*read.collect())
     assert len(texts) == 7 and "".join(texts).count("</turn>") == "".join(texts).count("<turn>") == len(turns)
     assert sum(parsed, []) == turns

@@ -14,7 +14,8 @@ def reshared(sizes, weights):
     while True:
         others = [source for source in sizes if source not in full]
         level = (1.5 * sum(sizes.values()) - sum(full.values())) / sum(weights[source] for source in others)
-        if not (above := {source: 2 * sizes[source] for source in others if level * weights[source] > 2 * sizes[source]}):
+        above = {source: 2 * sizes[source] for source in others if level * weights[source] > 2 * sizes[source]}
+        if not above:
             return full | {source: level * weights[source] for source in others}
         full |= above
 
@@ -49,7 +50,7 @@ def test_every_source_gives_exactly_its_target(spark):
 
 
 def test_a_long_text_is_cut_and_repeated_rows_share_the_cut(spark):
-    rows = [(1, "long", prose(1, 199_970)), (2, "twins", prose(2, 10)), (2, "twins", prose(2, 10)), (3, "out", prose(3, 10))]
+    rows = [(1, "long", prose(1, 199_970)), *[(2, "twins", prose(2, 10))] * 2, (3, "out", prose(3, 10))]
     weights = spark.createDataFrame([("long", 99_994), ("twins", 2), ("twins", 4), ("out", None)], "s string, w int")
     mix = plan_mixture(table(spark, rows, DOCUMENT), weights, total_share=0.5).rows()
     assert sorted(mix.select("doc_id", "text").collect()) == [(1, prose(1, 99_994)), (2, prose(2, 3)), (2, prose(2, 3))]
