@@ -93,7 +93,7 @@ def _order_days(history: DataFrame, start: int) -> DataFrame:
     days = days.withColumn("is_lone", after_pause & (F.col("next") - day > PAUSE_DAYS))
     nearby = F.collect_list(F.when(~F.col("is_lone"), orders)).over(in_order.rowsBetween(-NEARBY_DAYS, NEARBY_DAYS))
     days = days.withColumn("usual", F.coalesce(F.get(F.sort_array(nearby), F.shiftright(F.size(nearby), 1)), orders))
-    return days.select("day", "next", "usual", F.when(F.col("is_lone"), "closed").otherwise(_kind(orders)).alias("kind"))
+    return days.withColumn("kind", F.when(F.col("is_lone"), "closed").otherwise(_kind(orders)))
 
 
 def _weighted_hours(days: DataFrame, start: int) -> DataFrame:

@@ -71,7 +71,7 @@ def first_partner(rows: DataFrame, partners: DataFrame, key: str, wait_seconds:
         return F.when(F.abs(epoch_micros(partner["arrived_at"]) - arrived) <= wait, partner)
 
     return (
-        OrderedGroups.of(timeline, key, ["_at", "_side", *delivery], census=rows.select(key).union(partners.select(key)))
+        OrderedGroups.of(timeline, key, ["_at", "_side", *delivery], census=union_all([rows, partners]))
         .preceding(_entered=running_min(nearest_slot(-1)))
         .following(_leaving=running_min(nearest_slot(1)))
         .rows()

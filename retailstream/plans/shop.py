@@ -16,6 +16,9 @@ from retailstream.operators.versions import first_per, last_per, union_all
 from retailstream.schemas import key_of
 from retailstream.sources.feeds import read_feed
 
+Positions = dict[str, list[int | None]]
+"""For each feed its last ``seq`` and its number of messages."""
+
 
 class Shop:
     """Lazy views of the feeds in ``data_dir``. Columns that a plan doesn't use are never read."""
@@ -29,14 +32,14 @@ class Shop:
         """A table as delivered, repeats included."""
         return self._narrowed[name] if name in self._narrowed else read_feed(self._spark, self._data_dir, name)
 
-    def positions(self, *feeds: str) -> dict[str, int | None]:
-        """The last ``seq`` of each feed."""
+    def positions(self, *feeds: str) -> Positions:
         labelled = union_all(self.feed(name).select(F.lit(name).alias("feed"), "seq") for name in feeds)
-        return dict.fromkeys(feeds) | dict(labelled.groupBy("feed").max("seq").collect())
+        found = labelled.groupBy("feed").agg(F.max("seq"), F.count("*")).collect()
+        return dict.fromkeys(feeds, [None, 0]) | {name: position for name, *position in found}
 
-    def up_to(self, positions: Mapping[str, int | None]) -> "Shop":
+    def up_to(self, positions: Positions) -> "Shop":
         """The shop as it was when its feeds were at ``positions``."""
-        return self._with(**{name: self.feed(name).where(~_after(seq)) for name, seq in positions.items()})
+        return self._with(**{name: self.feed(name).where(~_after(position)) for name, position in positions.items()})
 
     def of_orders(self, ids: DataFrame) -> "Shop":
         """The shop with only the orders in the single column of ``ids``, so that no others are ever shuffled.
@@ -54,13 +57,13 @@ class Shop:
         dated = self.feed("order_info").where(on_days(F.col("create_time"), first_day, last_day))
         return self.of_orders(dated.select("id"))
 
-    def orders_changed_since(self, positions: Mapping[str, int | None]) -> DataFrame:
+    def orders_changed_since(self, positions: Positions) -> DataFrame:
         """The ids of the orders that have got a header, a line or the first version of a sku since ``positions``."""
         orders, lines, skus = (
             self.feed(name).where(_after(positions[name])) for name in ("order_info", "order_detail", "sku_info")
         )
-        new_skus = skus.join(self.up_to(positions).feed("sku_info"), "id", "left_anti").select(F.col("id").alias("sku_id"))
-        waited = having_key(self.feed("order_detail").select("sku_id", "order_id"), new_skus)
+        new_skus = skus.join(self.up_to(positions).feed("sku_info"), "id", "left_anti").select("id")
+        waited = having_key(self.feed("order_detail").select("sku_id", "order_id"), new_skus.toDF("sku_id"))
         return orders.select("id").union(lines.select("order_id")).union(waited.select("order_id"))
 
     def current(self, dimension: str, id_as: str = "id") -> DataFrame:
@@ -126,5 +129,6 @@ class Shop:
         return Shop(self._spark, self._data_dir, self._narrowed | feeds)
 
 
-def _after(seq: int | None) -> Column:
-    return F.lit(True) if seq is None else F.col("seq") > seq
+def _after(position: list[int | None]) -> Column:
+    last_seq, messages = position
+    return F.col("seq") > last_seq if messages else F.lit(True)

@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retailstream.operators.joins import having_key, lookup
@@ -125,7 +124,7 @@ class KeyedTable:
         if not 0 < len(listed) <= POINT_READ_KEYS:
             return rows
         scans = (listed[first : first + KEYS_PER_SCAN] for first in range(0, len(listed), KEYS_PER_SCAN))
-        return union_all(rows.where(F.col(self._sorted_by).isin(keys)) for keys in scans)
+        return union_all(rows.where(_is_among(self._sorted_by, keys)) for keys in scans)
 
     def _parts(self, before: int | None, keys: DataFrame | None = None) -> list[Folder]:
         return [self.folder / batches.name for batches in self._current(before)]
@@ -211,5 +210,11 @@ class DailyIndex(KeyedTable):
         return self._days[name]
 
 
+def _is_among(column: str, keys: Sequence[int | str]) -> str:
+    """As SQL text, since ``isin`` calls the JVM once per key. Texts go as bytes and so need no escaping."""
+    literals = (f"string(X'{key.encode().hex()}')" if isinstance(key, str) else f"{key:d}L" for key in keys)
+    return f"`{column}` IN ({', '.join(literals)})"
+
+
 def _in_small_pages(rows: DataFrame) -> DataFrameWriter:
     return as_parquet(rows).option("parquet.page.row.count.limit", PAGE_ROWS)

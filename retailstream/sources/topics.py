@@ -88,7 +88,8 @@ class FolderBroker:
         if since:
             rows = rows.where(F.col("arrived_at") >= instant(since))
         for (topic, partition), offset in (offsets or {}).items():
-            rows = rows.where((F.col("topic") != topic) | (F.col("partition_id") != partition) | (F.col("seq") >= offset))
+            elsewhere = (F.col("topic") != topic) | (F.col("partition_id") != partition)
+            rows = rows.where(elsewhere | (F.col("seq") >= offset))
         return _with_position(rows, name, F.lit(0), F.col("seq")) if positions else rows
 
     def stream(self, topic: Topic, *, positions: bool = False) -> DataFrame:

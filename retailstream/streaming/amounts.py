@@ -22,7 +22,7 @@ from retailstream.streaming.dimensions import preload_dimensions
 from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, StreamJob, StreamOptions
 from retailstream.streaming.orders import CurrentDimensions
 from retailstream.streaming.tables import RevisedOutput, SeenIds, SideOutput
-from retailstream.streaming.wide import WIDE_TOPIC, WideOrderConsumer
+from retailstream.streaming.wide import WIDE_TOPIC, WideOrderConsumer, latest_revisions
 
 TRADEMARK_AMOUNT = record(stat_time=TIME, tm_id=LONG, tm_name=TEXT, last_seq=LONG, line_count=LONG, amount=TOTAL)
 HOURLY_TOTAL = record(
@@ -172,18 +172,22 @@ class TrademarkLeaderboard(StreamJob):
 def _publish_new_history(context: JobContext, shop: Shop) -> None:
     """Publish what the feeds have gained since the last load, allocating only the orders that it touches.
 
-    A load first notes how far it reads. If it is interrupted, the next run repeats it over the same rows.
+    A load first notes how far it reads. If it is interrupted, the next run repeats it over the same rows. Only if
+    messages have turned up before the last load's position is all history compared with the topic.
     """
     loads = context.output / "history_loads"
 
     def publish(number: int, positions: str) -> None:
         now = shop.up_to(json.loads((loads / str(number)).remember(positions)))
-        if number == 1:
-            rows = as_revision(now.allocated_sales(), None, number)
+        earlier = json.loads((loads / str(number - 1)).remember(positions)) if number > 1 else None
+        if earlier is None:
+            published = None
+        elif shop.up_to(earlier).positions(*earlier) == earlier:
+            now = now.of_orders(now.orders_changed_since(earlier))
+            published = now.up_to(earlier).allocated_sales()
         else:
-            earlier = json.loads((loads / str(number - 1)).remember(positions))
-            touched = now.of_orders(now.orders_changed_since(earlier))
-            rows = as_revision(touched.allocated_sales(), touched.up_to(earlier).allocated_sales(), number)
+            published = latest_revisions(context.broker.read(WIDE_TOPIC))
+        rows = as_revision(now.allocated_sales(), published, number)
         context.broker.publish(shop.with_trademark_name(rows), WIDE_TOPIC, producer="history", batch=number)
         (loads / str(number) / "_published").create()
 

@@ -49,7 +49,8 @@ class OrderRate(HoldingJob):
             reopened = batch.land(self._in_windows(orders.late).where(~was_open).select("window_start").distinct())
             slides = reopened.select(F.explode(self._steps(F.col("window_start"), 1)).alias("time"))
             past = self._past.rows_for(slides.select(epoch_micros(F.col("time")).alias("slide")), before=batch.number)
-            counted = counted.unionByName(lookup(self._in_windows(messages.unionByName(past)), reopened, "window_start"))
+            recounted = lookup(self._in_windows(messages.unionByName(past)), reopened, "window_start")
+            counted = counted.unionByName(recounted)
         figures = counted.groupBy("window_start").agg(
             F.count("*").alias("messages"),
             F.count_distinct("id").alias("order_count"),
@@ -96,7 +97,7 @@ class UnmatchedRows(PairingJob):
 
         sightings = batch.land(union_all([sighted("orders", "header", "order_id"), sighted("lines", "line", "id")]))
         batch.meanwhile(self._sightings.upsert, sightings, batch.number)
-        batch.meanwhile(self.timed_out.write, sightings.where(~F.col("paired")), batch)
+        batch.meanwhile(self.timed_out.write, self._never_paired(sightings.where(~F.col("paired")), batch), batch)
         return {label: rows[label].where(self.waits(inputs, label)) for label in inputs}
 
     def unmatched(self) -> DataFrame:
@@ -110,6 +111,11 @@ class UnmatchedRows(PairingJob):
         reason = F.when(F.col("has_both"), "too_far_apart").otherwise("no_partner").alias("reason")
         return lookup(alone, sides, "order_id", "left").select("side", "id", "order_id", "arrived_at", reason)
 
+    def _never_paired(self, expired: DataFrame, batch: MicroBatch) -> DataFrame:
+        """A row that outlasts its partner is alone when it expires."""
+        paired = self._sightings.rows_for(expired, before=batch.number).where("paired")
+        return expired.join(paired, self._sightings.key, "left_anti")
+
     @staticmethod
     def _per_id_and_order(sightings: DataFrame) -> DataFrame:
         return sightings.groupBy("id", "side", "order_id").agg(

@@ -84,13 +84,18 @@ class ParkedFacts:
         woken = self._released.unseen(union_all(map(woken_by, self._parked)).distinct(), batch)
         return facts.unionByName(batch.land(woken).withColumn("was_parked", F.lit(True)))
 
-    def settle(self, facts: DataFrame, found: Mapping[str, DataFrame], enriched: DataFrame, batch: MicroBatch) -> None:
-        """Park each of ``facts`` under the records that are not among those ``found``, and release the ``enriched``."""
-        possible = facts.dropna(subset=list(self._references.values()))
+    def park_lacking(self, facts: DataFrame, found: Mapping[str, DataFrame], batch: MicroBatch) -> DataFrame:
+        """Park each of ``facts`` under its records that are not among those ``found``, and return the others.
+
+        These are told by what was stored, so a replay that finds more records still passes on the same facts.
+        """
+        complete = facts = facts.dropna(subset=list(self._references.values()))
         for table, column in self._references.items():
-            lacking = lookup(possible, found[table].select(F.col("id").alias(column)), column, "left_anti")
-            batch.meanwhile(self._parked[table].upsert, lacking, batch.number)
-        self._released.add(enriched.where("was_parked"), batch)
+            known = found[table].select(F.col("id").alias(column))
+            self._parked[table].upsert(lookup(facts, known, column, "left_anti"), batch.number)
+            complete = complete.join(self._parked[table].added_by(batch.number), "id", "left_anti")
+        self._released.add(complete.where("was_parked"), batch)
+        return complete
 
 
 class HeaderEnricher(HoldingJob):
@@ -130,9 +135,9 @@ class HeaderEnricher(HoldingJob):
 
         store = self._dimensions()
         found = {table: store.rows_for(table, due, column) for table, column in self._references.items()}
-        headers = batch.land(enrich_headers(due, found["base_province"], found["user_info"]))
         if self._parked:
-            self._parked.settle(due, found, headers, batch)
+            due = self._parked.park_lacking(due, found, batch)
+        headers = batch.land(enrich_headers(due, found["base_province"], found["user_info"]))
         # The flags are read back from the stored buyers, so a replayed batch publishes the same ones.
         self.buyers.add(earliest_orders(as_header(headers), by_arrival()), batch)
         flagged = flag_first_orders(headers, self.buyers.table.added_by(batch.number), "id")
@@ -167,9 +172,8 @@ class PatientLineEnricher(LineEnricher):
         lines = self._seen.first_deliveries(rows.where(F.col("dim_table").isNull()).select(*self._columns), batch)
         lines = self._parked.with_woken(lines, rows, batch)
         skus = self._dimensions().rows_for("sku_info", lines, "sku_id")
-        enriched = enrich_lines(lines, skus)
-        self._parked.settle(lines, {"sku_info": skus}, enriched, batch)
-        self.publish(enriched, LINE_TOPIC, batch)
+        lines = self._parked.park_lacking(lines, {"sku_info": skus}, batch)
+        self.publish(enrich_lines(lines, skus), LINE_TOPIC, batch)
 
 
 class BuyerRecorder(StreamJob):

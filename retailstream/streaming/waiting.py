@@ -58,8 +58,8 @@ class HoldingJob(StreamJob):
         self._signals = (context.progress / name / "signals").create()
         self._held_by_this_run: list[Folder] = []
         self._idle_since: float | None = None
-        signals = context.spark.readStream.schema(SIGNAL).option("recursiveFileLookup", True).parquet(self._signals.path)
-        super().__init__(context, name, union_all([*_labelled(inputs), signals]))
+        signals = context.spark.readStream.schema(SIGNAL).option("recursiveFileLookup", True)
+        super().__init__(context, name, union_all([*_labelled(inputs), signals.parquet(self._signals.path)]))
 
     @abstractmethod
     def decide(self, batch: MicroBatch, inputs: Mapping[str, Input], flush: bool) -> Mapping[str, DataFrame]:
@@ -102,8 +102,9 @@ class HoldingJob(StreamJob):
     def process(self, batch: MicroBatch) -> None:
         self._idle_since = None
         new, held = batch.keep(batch.rows), self.held(before=batch.number)
-        known = union_all([new.withColumn("new_at", F.col("arrived_at")), held.withColumn("old_at", F.col("arrived_at"))])
-        times = known.groupBy("input").agg(F.min("new_at"), F.max("old_at"), F.max("arrived_at")).collect()
+        arrived = F.col("arrived_at")
+        known = union_all([new.withColumn("new_at", arrived), held.withColumn("old_at", arrived)])
+        times = known.groupBy("input").agg(F.min("new_at"), F.max("old_at"), F.max(arrived)).collect()
         first_new, had_reached, reached = ({row[0]: row[n] for row in times if row[n]} for n in (1, 2, 3))
 
         def one_input(label: str) -> Input:
@@ -111,7 +112,7 @@ class HoldingJob(StreamJob):
             new_rows, held_rows = (rows.where(is_row).select(*self._columns[label]) for rows in (new, held))
             now, before = self._complete_before(reached, label), self._complete_before(had_reached, label)
             has_late = first_new.get(label, before) < before
-            late = new_rows.where(F.col("arrived_at") < instant(str(before))) if has_late else None
+            late = new_rows.where(arrived < instant(str(before))) if has_late else None
             return Input(new_rows, held_rows, late, instant(str(now)), instant(str(before)))
 
         undecided = self.decide(batch, {label: one_input(label) for label in self._columns}, FLUSH in first_new)

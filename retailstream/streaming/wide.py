@@ -77,11 +77,13 @@ class WideOrderJoiner(PairingJob):
             held["lines"] = held["lines"].unionByName(ready.where(stalled).drop("stall"))
             ready = ready.where(~stalled)
 
-        header = {name: F.col("partner")[name] for name in self._header} | {"header_arrived_at": F.col("partner.arrived_at")}
+        header = {name: F.col("partner")[name] for name in self._header}
+        header["header_arrived_at"] = F.col("partner.arrived_at")
         pairs = batch.land(first_per(ready, "order_detail_id").withColumns(header).select(*self._pair.names))
         self._seen.add(pairs, batch)
         batch.meanwhile(self._pairs.upsert, pairs, batch.number)
-        batch.meanwhile(self.publish, with_operate_time(with_day_and_hour(self._allocate(pairs, batch))), self.topic, batch)
+        wide = with_operate_time(with_day_and_hour(self._allocate(pairs, batch)))
+        batch.meanwhile(self.publish, wide, self.topic, batch)
         return held
 
     def published(self) -> DataFrame:
@@ -106,8 +108,8 @@ class WideOrderJoiner(PairingJob):
             return self._continued(pairs, sums, batch)
 
         earlier = batch.land(self._pairs.only_rows_for(overtaken, before=batch.number))
-        before = batch.land(allocate(earlier))
-        after = batch.land(allocate(pairs.unionByName(earlier), allocated=sums.join(overtaken, "order_id", "left_anti")))
+        before, of_others = batch.land(allocate(earlier)), sums.join(overtaken, "order_id", "left_anti")
+        after = batch.land(allocate(pairs.unionByName(earlier), allocated=of_others))
         undone = before.withColumns({name: -F.col(name) for name in ("gross", "final_detail_amount")})
         self._add_to_sums(after.unionByName(undone), batch)
         return as_revision(after, before, batch.number)

@@ -63,7 +63,7 @@ def test_first_partners_equal_those_of_a_range_join_in_any_order_of_arrival(spar
     configure(SLICE_ROWS_SETTING, slice_rows)
     rng, schema = random.Random(1), "seq long, key long, arrived_at timestamp_ntz"
     rows, partners = (
-        [(seq, rng.choice([1, 1, None, rng.randrange(9)]), NOON + timedelta(seconds=rng.randrange(300))) for seq in seqs]
+        [(n, rng.choice([1, 1, None, rng.randrange(9)]), NOON + timedelta(seconds=rng.randrange(300))) for n in seqs]
         for seqs in (range(600), range(150))
     )
     expected = {

@@ -113,6 +113,14 @@ def test_rows_reach_the_side_output_when_their_wait_runs_out(context, feed):
     assert sorted(job.timed_out.read().select("side", "id").collect()) == [("header", 2), ("header", 3), ("line", 11)]
 
 
+def test_a_row_that_outlasts_its_partner_has_not_timed_out(context, feed):
+    job = monitors.UnmatchedRows(context, feed("order_info", header(0, 1)), feed("order_detail", line(500, 10, 1)), 600)
+    for seconds in (700, 1200):
+        job.tick(str(NOON + timedelta(seconds=seconds)))
+        job.run()
+    assert job.timed_out.read().collect() == job.held().where("seq IS NOT NULL").collect() == []
+
+
 def test_orders_after_the_grace_period_reach_the_side_output(context, feed):
     job = amounts.HourlyOrderTotals(context, feed("order_info", header(4200, 1), header(4201, 2), header(4300, 2)))
     job.run()

@@ -115,14 +115,14 @@ def test_the_sample_changes_in_two_or_five_parts_give_what_they_give_whole(spark
         list(pool.map(check, (2, 5)))
 
 
-def test_a_backfill_revises_the_shares_of_an_order_whose_sku_comes_late(spark, tmp_path):
+def test_a_backfill_takes_in_a_late_sku_and_a_line_behind_its_position(spark, tmp_path):
     first = {
         "order_info": [header(0, 1, "30", "10")],
         "order_detail": [line(10 * sku_id, sku_id, 1, sku_id=sku_id) for sku_id in (1, 2, 3)],
         "sku_info": [at(0, id=1, tm_id=1), at(1, id=3, tm_id=3)],
         "base_trademark": [],
     }
-    deliveries = [first, {"sku_info": [at(99, id=2, tm_id=2)]}, {}]
+    deliveries = [first, {"sku_info": [at(99, id=2, tm_id=2)]}, {}, {"order_detail": [line(5, 4, 1, price="0")]}]
     run_on_each_delivery(spark, tmp_path, [amounts.backfill_trademark_amounts], deliveries)
 
 

@@ -122,8 +122,8 @@ def test_the_forecast_learns_from_the_weeks_before_a_long_pause(spark, sample_di
 
 
 def test_the_forecast_follows_a_shop_that_doubles_every_week(spark, tmp_path):
-    hours = [datetime(2025, 3, 24) - timedelta(hours=age) for age in range(1, 673) for _ in range(int(40 / 2 ** (age / 168) + 0.5))]
-    orders = [header(number, number, create_time=hour) for number, hour in enumerate(hours)]
+    ages = [hours for hours in range(1, 673) for _ in range(round(40 / 2 ** (hours / 168)))]
+    orders = [header(n, n, create_time=datetime(2025, 3, 24) - timedelta(hours=age)) for n, age in enumerate(ages)]
     week = table_of(forecast_hourly_orders(spark, write_feeds(tmp_path, order_info=orders)), "hour_start")
     assert np.allclose(week.forecast_orders, 40 * 2 ** (np.arange(168) / 168), rtol=0.05)
 

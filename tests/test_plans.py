@@ -35,5 +35,5 @@ def test_a_backfill_of_some_days_gives_those_days_of_the_whole(spark, sample_dir
 
 
 def test_a_captured_price_keeps_its_digits(spark, tmp_path):
-    change = at(0, topic="t", partition_id=0, payload='{"table":"sku_info","type":"insert","data":{"id":1,"price":"19.995"}}')
+    change = at(0, payload='{"table":"sku_info","type":"insert","data":{"id":1,"price":"19.995"}}')
     assert PLANS["sku_dimension_from_changes"](spark, write_feeds(tmp_path, cdc_feed=[change])).first().price == 19.995

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from retailstream.sinks.keyed import KeyedTable
 from retailstream.sources.topics import FolderBroker
-from retailstream.streaming import amounts, logs, offsets, orders, wide
+from retailstream.streaming import amounts, dimensions, logs, offsets, orders, wide
 from retailstream.streaming.job import JobContext
 from retailstream.streaming.layers import run_layers
 from retailstream.streaming.tables import SideOutput
@@ -48,6 +48,19 @@ def test_first_order_flags_survive_a_crash_between_recording_and_publishing(spar
     assert sorted(published.select("id", "is_first_order").collect()) == [(1, True), (2, False)]
 
 
+def test_a_line_is_published_once_if_its_sku_comes_between_a_crash_and_the_replay(spark, tmp_path, output, crash):
+    def run(**delivered):
+        context, data_dir = JobContext(spark, output), write_feeds(tmp_path, **delivered)
+        store = dimensions.preload_dimensions(context, data_dir, ["sku_info"])
+        arrivals = orders.dimension_arrivals({"sku_info": context.broker.feed(data_dir, "sku_info")})
+        lines = context.broker.feed(data_dir, "order_detail")
+        orders.PatientLineEnricher(context, lines, lambda: store, arrivals).run()
+        return context.broker.read(orders.LINE_TOPIC)
+
+    crash(FolderBroker, "publish", lambda: run(order_detail=[line(0, 1, 1)], sku_info=[]))
+    assert run(sku_info=[at(5, id=1)]).count() == 1
+
+
 def test_amounts_and_offsets_are_stored_together_and_outlast_the_checkpoint(spark, tmp_path, output, crash):
     def stored(job):
         amount = job.table.amounts().select("amount").collect()
