@@ -24,13 +24,13 @@ from retailstream.llm.frames import Store, attach, spare_name, text_or_empty, wo
 from retailstream.llm.order_minhash import OrderMinHash, label_occurrences
 from retailstream.operators.components import connected_components
 from retailstream.operators.joins import lookup
-from retailstream.operators.versions import first_per
+from retailstream.operators.versions import first_per, union_all
 
 BLOCK_TEXTS = 400
 SHINGLES_PER_TEXT = 1000
 """A longer text takes the room of several in a block."""
 
-SKETCHED = "id long, digest binary, length long, sketches array<long>"
+SKETCHED = "id long, row long, digest binary, length long, sketches array<long>"
 
 
 def near_duplicate_classes(
@@ -71,14 +71,17 @@ def drop_near_duplicates(
 
 def _roots(texts: DataFrame, method: OrderMinHash, block_texts: int, store: Store) -> DataFrame:
     """Each id that isn't the lowest of its class as ``node``, and that lowest one as ``root``."""
+    # Ids may repeat, so texts are fetched by a hash of the whole row.
+    texts = texts.withColumn("row", F.xxhash64("id", "text"))
     sketched = store(texts.mapInArrow(partial(_sketch, method), SKETCHED))
     firsts = sketched.groupBy("digest").agg(F.min("id").alias("root"))
     copies = lookup(sketched, firsts, "digest").select(F.col("id").alias("node"), "root")
 
-    entries = first_per(sketched, "digest", order=["id"]).select("id", "length", F.explode("sketches").alias("bucket"))
+    originals = first_per(sketched, "digest", order=["id", "row"])
+    entries = originals.select("id", "row", "length", F.explode("sketches").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
     entries = store(lookup(entries, shared, "bucket"))
-    texts = store(lookup(texts, entries.select("id").distinct(), "id", "left_semi", entries.count()))
+    texts = store(lookup(texts, entries.select("row").distinct(), "row", "left_semi", entries.count()).distinct())
     members = store(_in_blocks(_hopeful(entries, texts, method, store), block_texts))
 
     roots = connected_components(copies.union(_align(_blocks_with_pivot(members), texts, method)))
@@ -91,16 +94,16 @@ def _roots(texts: DataFrame, method: OrderMinHash, block_texts: int, store: Stor
 
 def _hopeful(entries: DataFrame, texts: DataFrame, method: OrderMinHash, store: Store) -> DataFrame:
     """The entries whose text shares enough shingles to match the most obliging partner that its bucket could hold."""
-    holders = texts.mapInArrow(partial(_shingle_holders, method), "shingle long, id long")
-    alone = holders.groupBy("shingle").agg(F.count("*").alias("chunks"), F.min("id").alias("id")).where("chunks = 1")
-    private = alone.dropna().groupBy("id").agg(F.count("*").alias("private"))
+    holders = texts.mapInArrow(partial(_shingle_holders, method), "shingle long, row long")
+    alone = holders.groupBy("shingle").agg(F.count("*").alias("chunks"), F.min("row").alias("row")).where("chunks = 1")
+    private = alone.dropna().groupBy("row").agg(F.count("*").alias("private"))
     length, common = F.col("length"), F.col("length") - F.col("private")
-    entries = entries.join(private, "id", "left").fillna({"private": 0})
+    entries = entries.join(private, "row", "left").fillna({"private": 0})
     entries = store(entries.where(common >= (length + common) * method.match_share))
     least = entries.groupBy("bucket").agg(F.min("length").alias("shortest"), F.min("private").alias("least_private"))
     partner_length = F.greatest("shortest", common + F.col("least_private"))
     hopeful = lookup(entries, least, "bucket").where(common >= (length + partner_length) * method.match_share)
-    return hopeful.select("bucket", "id", F.ceil(length / SHINGLES_PER_TEXT).alias("room"))
+    return hopeful.select("bucket", "id", "row", F.ceil(length / SHINGLES_PER_TEXT).alias("room"))
 
 
 def _in_blocks(entries: DataFrame, block_texts: int) -> DataFrame:
@@ -109,7 +112,7 @@ def _in_blocks(entries: DataFrame, block_texts: int) -> DataFrame:
         F.count("*").alias("texts"),
         F.least(F.ceil(F.sum("room") / block_texts), F.count("*")).alias("blocks"),
         F.min("id").alias("first"),
-        F.bit_xor(F.xxhash64("id")).alias("roster"),
+        F.bit_xor("row").alias("roster"),
     )
     roster = F.when(F.col("blocks") == 1, F.col("roster")).otherwise(F.col("bucket"))
     alike = buckets.where(F.col("texts") > 1).groupBy("texts", "blocks", "first", roster)
@@ -118,20 +121,20 @@ def _in_blocks(entries: DataFrame, block_texts: int) -> DataFrame:
 
 def _pivots(members: DataFrame) -> DataFrame:
     """The most typical text of each bucket: the one that meets the most texts in all of its buckets."""
-    company = members.groupBy("id").agg(F.sum("texts").alias("company"))
-    best = F.max(F.struct("company", "id")).id
-    return members.join(company, "id").groupBy("bucket", "blocks").agg(best.alias("id"))
+    company = members.groupBy("row").agg(F.sum("texts").alias("company"))
+    best = F.max(F.struct("company", "id", "row")).alias("best")
+    return members.join(company, "row").groupBy("bucket", "blocks").agg(best).select("bucket", "blocks", "best.*")
 
 
 def _block_of(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("id", "bucket"), F.col(blocks))
+    return F.pmod(F.xxhash64("row", "bucket"), F.col(blocks))
 
 
 def _blocks_with_pivot(members: DataFrame) -> DataFrame:
-    own = members.select("id", "bucket", _block_of("blocks").alias("block"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pivots = _pivots(members.where(F.col("blocks") > 1)).select("id", "bucket", every_block)
-    return own.union(pivots).select("id", F.col("id").alias("class"), F.xxhash64("bucket", "block").alias("meeting"))
+    pivots = _pivots(members.where(F.col("blocks") > 1)).withColumn("block", every_block)
+    placed = union_all([members.withColumn("block", _block_of("blocks")), pivots])
+    return placed.select("id", "row", F.col("id").alias("class"), F.xxhash64("bucket", "block").alias("meeting"))
 
 
 def _remaining_tiles(members: DataFrame, roots: DataFrame, block_texts: int, store: Store) -> DataFrame:
@@ -152,16 +155,15 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame, block_texts: int, sto
     )
     block = F.when(outside, _block_of("outer")).otherwise(F.col("outer") + _block_of("inner"))
     partners = F.when(outside, F.col("outer") + F.col("inner")).otherwise(F.col("outer"))
-    tiles = lookup(members, sides.where(F.col("outer") > 0), "bucket").select(
-        "id", "class", "bucket", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
-    )
+    tiles = lookup(members, sides.where(F.col("outer") > 0), "bucket").withColumn("block", block)
+    tiles = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     meeting = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-    return tiles.select("id", "class", meeting.alias("meeting"))
+    return tiles.select("id", "row", "class", meeting.alias("meeting"))
 
 
 def _align(meetings: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """Links between the classes that turn out to belong together in each meeting."""
-    together = meetings.join(texts, "id").select("meeting", "class", "text").repartition("meeting")
+    together = lookup(meetings, texts, ["id", "row"]).select("meeting", "class", "text").repartition("meeting")
     return together.sortWithinPartitions("meeting").mapInArrow(partial(_links, method), "node long, root long")
 
 
@@ -175,19 +177,20 @@ def _sketch(method: OrderMinHash, batches: Iterable[pa.RecordBatch]) -> Iterator
     for rows, shingles, counts in _shingled(method, batches):
         digests = [xxhash.xxh3_128_digest(own) for own in np.split(shingles, bounds_of(counts)[1:-1])]
         sketches = list_array(method.sketch(shingles, counts).ravel(), np.arange(len(rows) + 1) * method.sketches)
-        yield pa.record_batch({"id": rows["id"], "digest": digests, "length": counts, "sketches": sketches})
+        added = {"digest": digests, "length": counts, "sketches": sketches}
+        yield pa.record_batch({"id": rows["id"], "row": rows["row"], **added})
 
 
 def _shingle_holders(method: OrderMinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct shingle of a chunk of texts, with the id of its text if only one of them has it."""
+    """Each distinct shingle of a chunk of texts, with its ``row`` if only one of them has it."""
     for rows, shingles, counts in _shingled(method, batches):
         labelled = label_occurrences(shingles, counts).view(np.int64)
         order = np.argsort(labelled)
         is_first, is_last = np.empty((2, len(order)), bool)
         is_first[order] = is_new = run_starts(labelled[order])
         is_last[order] = np.roll(is_new, -1)
-        ids = np.repeat(rows["id"].to_numpy(), counts)[is_first]
-        yield pa.record_batch({"shingle": labelled[is_first], "id": pa.array(ids, mask=~is_last[is_first])})
+        holders = np.repeat(rows["row"].to_numpy(), counts)[is_first]
+        yield pa.record_batch({"shingle": labelled[is_first], "row": pa.array(holders, mask=~is_last[is_first])})
 
 
 def _links(method: OrderMinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

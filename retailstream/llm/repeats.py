@@ -108,7 +108,9 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.select("key", "start", "end", (F.col("start") > reached).alias("after_gap"))
+        spans.select("key", "start", "end")
+        .distinct()
+        .withColumn("after_gap", F.col("start") > reached)
         .withColumn("run", F.count_if("after_gap").over(in_order))
         .groupBy("key", "run")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))

@@ -62,7 +62,7 @@ class AllowList:
         # UUIDs; plain numbers; words, and names or paths made of words; placeholders and spelled-out alphabets.
         "[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
         "[0-9+/_-]+",
-        "([A-Z]?[a-z]{2,}+|(?<![A-Za-z0-9])([A-Z]++|[a-z]?[0-9]*+)(?![A-Za-z0-9])|[+/_-])++[0-9]{0,4}",
+        "(?:[A-Z]?[a-z]{2,}+|(?<![A-Za-z0-9])(?:[A-Z]++|[a-z]?[0-9]*+)(?![A-Za-z0-9])|[+/_-])++[0-9]{0,4}",
         "(?i).*?(example|placeholder|abcdefghij|0123456789).*",
     )
     # Commit ids, checksums and inline images.

@@ -40,13 +40,11 @@ class SuffixStatistics:
     known: Mapping[str, Mapping[str, tuple[float, float]]]
 
     def features(self, url: Column) -> Column:
-        found = []
-        for kind, suffix in _suffixes(url).items():
-            pairs = (F.lit(part) for name, figures in self.known[kind].items() for part in (name, list(figures)))
-            table = F.create_map(*pairs).cast("map<string, array<double>>") if self.known[kind] else None
-            unknown = F.lit([0.0, self.overall_rate])
-            found.append(unknown if table is None else F.coalesce(F.try_element_at(table, suffix), unknown))
-        return F.concat(*found)
+        def figures(known: Mapping[str, tuple[float, float]], suffix: Column) -> Column:
+            place = F.array_position(F.lit(list(known)).cast("array<string>"), suffix)
+            return F.lit([[0.0, self.overall_rate], *map(list, known.values())])[place]
+
+        return F.concat(*(figures(self.known[kind], suffix) for kind, suffix in _suffixes(url).items()))
 
 
 @dataclass(frozen=True)

@@ -71,5 +71,12 @@ def test_odd_rows(spark):
     assert_extras_untouched(kept)
 
 
+def test_an_id_on_very_many_rows(spark):
+    rows = [(7, prose(1, 100))] * 30_000 + [(7, prose(n, 100)) for n in range(2, 300)]
+    rows += [(8, edited(prose(1, 100), 50)), (9, edited(prose(2, 100), 50)), (10, prose(300, 100))]
+    classes = near_duplicate_classes(table(spark, rows)).select("doc_id", "class_id").distinct()
+    assert sorted(classes.collect()) == [(7, 7), (8, 7), (9, 7), (10, 10)]
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(table(spark, [])).collect() == []
