@@ -66,8 +66,8 @@ def allocate(
     return scanned.select(*kept, is_last.alias("is_last"), *amounts)
 
 
-def as_revision(wide: DataFrame, published: DataFrame | None, revision: int) -> DataFrame:
-    """Those of the allocated ``wide`` rows that aren't ``published`` yet, or were with another share.
+def as_revision(wide: DataFrame, published: DataFrame | None, revision: int, *compared: str) -> DataFrame:
+    """Those of the allocated ``wide`` rows that aren't ``published`` yet, or differ in share or ``compared``.
 
     A line that comes late can change the shares of its order's other lines. Adds ``revision``, which is 0 for a new
     line, and ``amount_change``, the amount by which sums over the published rows must be corrected.
@@ -75,10 +75,11 @@ def as_revision(wide: DataFrame, published: DataFrame | None, revision: int) ->
     share, earlier = F.col("final_detail_amount"), F.col("_published")
     if published is None:
         return wide.withColumns({"revision": F.lit(0), "amount_change": share})
-    shares = published.select("order_detail_id", or_zero(share).alias("_published"))
-    changed = wide.join(shares, "order_detail_id", "left").where(earlier.isNull() | (share != earlier))
-    added = {"revision": F.when(earlier.isNull(), 0).otherwise(revision), "amount_change": share - or_zero(earlier)}
-    return changed.withColumns(added).drop("_published")
+    state = F.struct(share.alias("share"), *compared)
+    shares = published.select("order_detail_id", state.alias("_published"))
+    changed = wide.join(shares, "order_detail_id", "left").where(~state.eqNullSafe(earlier))
+    number = F.when(earlier.isNull(), 0).otherwise(revision)
+    return changed.withColumns({"revision": number, "amount_change": share - or_zero(earlier.share)}).drop("_published")
 
 
 def _bring_forward(lines: DataFrame, allocated: DataFrame | None, summed: list[str], places: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins from many facts to one row per key, where a single key may hold a large part of the facts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,15 +33,20 @@ def lookup(
     return facts.join(dimension.withColumns({name: F.greatest(name, name) for name in names}), names, how)
 
 
-def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Those of ``rows`` that agree with a row of ``keys`` in all its columns.
+def among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that keeps the rows that agree with one of ``keys`` in all its columns.
 
     The keys are counted first. The range of their first column reaches the scan, and few keys spare it a shuffle.
     """
     leading = F.col(keys.columns[0])
     count, lowest, highest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-    in_range = rows.where(leading.between(F.lit(lowest), F.lit(highest)))
-    return lookup(in_range, keys.distinct(), keys.columns, "left_semi", dimension_rows=count).select(*rows.columns)
+    wanted = keys if count <= BROADCAST_ROWS else keys.distinct()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        in_range = rows.where(leading.between(F.lit(lowest), F.lit(highest)))
+        return lookup(in_range, wanted, keys.columns, "left_semi", dimension_rows=count).select(*rows.columns)
+
+    return keep
 
 
 def first_partner(rows: DataFrame, partners: DataFrame, key: str, wait_seconds: int) -> DataFrame:

@@ -10,7 +10,7 @@ from retailstream.functions.money import total
 from retailstream.functions.times import floor_time, instant, millis_on_days, on_days, seconds
 from retailstream.functions.users import age_group
 from retailstream.operators import panels
-from retailstream.operators.joins import having_key, lookup
+from retailstream.operators.joins import BROADCAST_ROWS, lookup
 from retailstream.operators.logs import first_startups, usable_startups
 from retailstream.plans.shop import Shop
 
@@ -21,8 +21,11 @@ def headline_figures(spark: SparkSession, data_dir: str, day: str = REPORT_DAY)
     """Give one day's active devices, new devices and order amount."""
     shop = Shop(spark, data_dir)
     startups = shop.feed("startup_log")
-    of_active_devices = having_key(startups, startups.where(millis_on_days(F.col("ts"), day, day)).select("mid"))
-    return panels.headline_figures(usable_startups(of_active_devices), _payments(shop.around_days(day, day)), day)
+    active = startups.where(millis_on_days(F.col("ts"), day, day)).select("mid")
+    # Too many devices to broadcast are cheaper to tell apart after each task has reduced its startups to devices.
+    if active.count() <= BROADCAST_ROWS:
+        startups = startups.join(F.broadcast(active), "mid", "left_semi")
+    return panels.headline_figures(usable_startups(startups), _payments(shop.around_days(day, day)), day)
 
 
 def hourly_comparison(

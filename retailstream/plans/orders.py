@@ -9,7 +9,7 @@ from retailstream.functions.times import day_label, on_days
 from retailstream.functions.users import age
 from retailstream.operators.allocation import allocate
 from retailstream.operators.dimensions import with_user_bands
-from retailstream.operators.joins import having_key, lookup
+from retailstream.operators.joins import among, lookup
 from retailstream.operators.orders import enrich_headers, enrich_lines, flag_first_orders_in_history, with_operate_time
 from retailstream.plans.shop import Shop
 from retailstream.schemas import INT, LONG, ORDER_WIDE, TEXT, TOTAL, conform, record
@@ -40,7 +40,7 @@ def backfill_order_wide(
     if first_day or last_day:
         wanted = on_days(F.col("create_time"), first_day or last_day, last_day or first_day)
         orders = shop.feed("order_info")
-        shop = shop.of_orders(having_key(orders, orders.where(wanted).select("user_id")).select("id"))
+        shop = shop.of_orders(orders.transform(among(orders.where(wanted).select("user_id"))).select("id"))
     lines = materialize(enrich_lines(shop.lines().drop("gross", "arrived_at"), shop.named_skus()))
     headers = shop.buyer_headers().join(lines.select("order_id").distinct(), "order_id", "left_semi")
     headers = enrich_headers(headers, shop.current("base_province"), with_user_bands(shop.current("user_info"), as_of))

@@ -10,7 +10,7 @@ from retailstream.functions.money import gross, total
 from retailstream.functions.times import on_days
 from retailstream.operators.allocation import allocate
 from retailstream.operators.dimensions import SKU_PARENTS, with_parent_names
-from retailstream.operators.joins import having_key, lookup
+from retailstream.operators.joins import among, lookup
 from retailstream.operators.orders import as_header, as_line
 from retailstream.operators.versions import first_per, last_per, union_all
 from retailstream.schemas import key_of
@@ -47,10 +47,10 @@ class Shop:
         All deliveries of their headers and lines stay, since a redelivery may differ from the one that counts. So
         there can be lines of other orders, which have no header here.
         """
-        lines = self.feed("order_detail")
-        line_ids = having_key(lines.select("order_id", "id"), ids.toDF("order_id")).select("id")
-        orders = having_key(self.feed("order_info"), ids.toDF("id"))
-        return self._with(order_info=orders, order_detail=having_key(lines, line_ids))
+        of_wanted_orders, lines = among(ids.toDF("order_id")), self.feed("order_detail")
+        headers = of_wanted_orders(self.feed("order_info").withColumnRenamed("id", "order_id"))
+        lines = lines.transform(among(of_wanted_orders(lines).select("id")))
+        return self._with(order_info=headers.withColumnRenamed("order_id", "id"), order_detail=lines)
 
     def around_days(self, first_day: str, last_day: str) -> "Shop":
         """``of_orders`` for those that some delivery dates to these days. The one that counts may say otherwise."""
@@ -63,7 +63,7 @@ class Shop:
             self.feed(name).where(_after(positions[name])) for name in ("order_info", "order_detail", "sku_info")
         )
         new_skus = skus.join(self.up_to(positions).feed("sku_info"), "id", "left_anti").select("id")
-        waited = having_key(self.feed("order_detail").select("sku_id", "order_id"), new_skus.toDF("sku_id"))
+        waited = self.feed("order_detail").transform(among(new_skus.toDF("sku_id")))
         return orders.select("id").union(lines.select("order_id")).union(waited.select("order_id"))
 
     def current(self, dimension: str, id_as: str = "id") -> DataFrame:
@@ -73,7 +73,7 @@ class Shop:
 
     def buyers(self) -> DataFrame:
         """The ``current`` users that an order names, by ``user_id``."""
-        versions = having_key(self.feed("user_info"), self.feed("order_info").select(F.col("user_id").alias("id")))
+        versions = self.feed("user_info").transform(among(self.feed("order_info").select("user_id").toDF("id")))
         return self._with(user_info=versions).current("user_info", "user_id")
 
     def named_skus(self) -> DataFrame:

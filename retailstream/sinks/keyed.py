@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
-from retailstream.operators.joins import having_key, lookup
+from retailstream.operators.joins import among, lookup
 from retailstream.operators.versions import union_all
 from retailstream.schemas import conform, no_rows
 from retailstream.session import KEYS_PER_SCAN
@@ -89,7 +89,7 @@ class KeyedTable:
         parts = self._parts(before, wanted)
         found = self._scan(parts)
         if sum(part.size() for part in parts) > SMALL_TABLE_BYTES:
-            found = having_key(self._pages_for(found, wanted), wanted)
+            found = self._pages_for(found, wanted).transform(among(wanted))
         return self._combined(found) if len(parts) > 1 else found
 
     def only_rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:

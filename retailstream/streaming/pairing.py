@@ -29,7 +29,7 @@ class PairingJob(HoldingJob):
         super().__init__(context, name, streams)
         self.wait_seconds = wait_seconds
         self._past = {
-            label: KeyedTable(self.folder / f"past_{label}", stream.schema, ["order_id"], lambda rows: rows.distinct())
+            label: KeyedTable(self.folder / f"past_{label}", stream.schema, ["order_id"])
             for label, stream in streams.items()
         }
 

@@ -27,10 +27,9 @@ WIDE_MESSAGE = record(ORIGIN, WIDE_REVISION, header_arrived_at=TIME)
 WIDE_TOPIC = Topic("dws_order_wide", WIDE_MESSAGE, key="order_detail_id")
 PATIENT_WIDE_TOPIC = Topic("dws_order_wide_patient", WIDE_MESSAGE, key="order_detail_id")
 
-EXACT_SUM = DecimalType(38, CAPTURED_MONEY.scale)
-RUNNING_SUMS = record(
-    order_id=LONG, gross=EXACT_SUM, final_detail_amount=EXACT_SUM, is_last=FLAG, last_delivery=ArrayType(LONG)
-)
+EXACT_SUM, DELIVERIES = DecimalType(38, CAPTURED_MONEY.scale), ArrayType(LONG)
+RUNNING_SUMS = record(order_id=LONG, gross=EXACT_SUM, final_detail_amount=EXACT_SUM, is_last=FLAG, last_rank=DELIVERIES)
+CHOICE = record(order_detail_id=LONG, order_id=LONG, rank=DELIVERIES)
 
 
 def latest_revisions(wide: DataFrame) -> DataFrame:
@@ -40,8 +39,8 @@ def latest_revisions(wide: DataFrame) -> DataFrame:
 class WideOrderJoiner(PairingJob):
     """Publishes each line once: its first delivery that pairs, with the first such header and its share of the payment.
 
-    Only if a line turns up after later ones of its order were published is that order allocated again. Lines whose
-    share changes are then published once more, as a revision.
+    Only if a delivery turns up after later ones of its line or order were published is that order allocated again.
+    Lines that change are then published once more, as a revision.
     """
 
     # A header feed that lags must not make a line give up on its first delivery.
@@ -55,18 +54,19 @@ class WideOrderJoiner(PairingJob):
         self.topic = topic
         self._delivery = F.array(*delivery_columns(lines))
         self._header = [name for name in orders.columns if name not in ("id", *ORIGIN.names)]
-        self._pair = record(lines.schema, orders.select(*self._header).schema, header_arrived_at=TIME)
-        self._seen = SeenIds(self.folder / "seen", "order_detail_id")
+        self._pair = record(lines.schema, orders.select(*self._header).schema, header_arrived_at=TIME, rank=DELIVERIES)
+        self._rank = F.concat(self._delivery, F.array(*(f"partner.{name}" for name in delivery_columns(orders))))
+        self._choices = KeyedTable(self.folder / "choices", CHOICE, ["order_detail_id"], _best_pairs)
         self._running_sums = KeyedTable(self.folder / "running_sums", RUNNING_SUMS, ["order_id"], _sum_per_order)
         self._pairs = KeyedTable(self.folder / "pairs", self._pair, ["order_id"])
 
     def decide(self, batch: MicroBatch, inputs: Mapping[str, Input], flush: bool) -> Mapping[str, DataFrame]:
         orders, lines = (inputs[label].new.unionByName(self.earlier_rows(inputs, label, batch)) for label in inputs)
-        lines = batch.land(first_partner(self._seen.unseen(lines, batch), orders, "order_id", self.wait_seconds))
+        lines = batch.land(first_partner(lines, orders, "order_id", self.wait_seconds))
         paired = F.col("partner").isNotNull()
         line_waits, order_waits = self.waits(inputs, "lines"), self.waits(inputs, "orders")
         self.put_away("orders", orders.where(~order_waits), batch)
-        self.put_away("lines", lines.where(~paired & ~line_waits), batch)
+        self.put_away("lines", lines.where(paired | ~line_waits), batch)
 
         ready = lines.where(paired)
         held = {"orders": orders.where(order_waits), "lines": lines.where(~paired & line_waits)}
@@ -77,12 +77,7 @@ class WideOrderJoiner(PairingJob):
             held["lines"] = held["lines"].unionByName(ready.where(stalled).drop("stall"))
             ready = ready.where(~stalled)
 
-        header = {name: F.col("partner")[name] for name in self._header}
-        header["header_arrived_at"] = F.col("partner.arrived_at")
-        pairs = batch.land(first_per(ready, "order_detail_id").withColumns(header).select(*self._pair.names))
-        self._seen.add(pairs, batch)
-        batch.meanwhile(self._pairs.upsert, pairs, batch.number)
-        wide = with_operate_time(with_day_and_hour(self._allocate(pairs, batch)))
+        wide = with_operate_time(with_day_and_hour(self._allocate(self._choose(ready, batch), batch)))
         batch.meanwhile(self.publish, wide, self.topic, batch)
         return held
 
@@ -98,21 +93,37 @@ class WideOrderJoiner(PairingJob):
         in_doubt = lookup(paired, first_waiting, "order_detail_id").where(F.col("first_waiting") < self._delivery)
         return in_doubt.groupBy("order_id").agg(F.min(self._delivery).alias("stall"))
 
-    def _allocate(self, pairs: DataFrame, batch: MicroBatch) -> DataFrame:
-        """The rows to publish for new ``pairs``. Stores what they add to their orders' running sums."""
+    def _choose(self, paired: DataFrame, batch: MicroBatch) -> DataFrame:
+        """Store and return each line's best pair, if it has none yet or had a worse one, with ``former_order``."""
+        header = {name: F.col("partner")[name] for name in self._header}
+        best = _best_pairs(paired.withColumn("rank", self._rank))
+        best = best.withColumns(header | {"header_arrived_at": F.col("partner.arrived_at")}).select(*self._pair.names)
+        former = self._choices.rows_for(paired, batch.number).toDF("order_detail_id", "former_order", "former_rank")
+        is_better = F.coalesce(F.col("rank") < F.col("former_rank"), F.lit(True))
+        pairs = batch.land(best.join(former, "order_detail_id", "left").where(is_better).drop("former_rank"))
+        for table in (self._choices, self._pairs):
+            batch.meanwhile(table.upsert, pairs, batch.number)
+        return pairs
+
+    def _allocate(self, chosen: DataFrame, batch: MicroBatch) -> DataFrame:
+        """The rows to publish for newly ``chosen`` pairs. Stores what they add to their orders' running sums."""
+        pairs, replacing = chosen.drop("former_order"), chosen.dropna(subset=["former_order"])
         if self._running_sums.is_empty(before=batch.number):
             return self._continued(pairs, None, batch)
         sums = batch.keep(self._running_sums.rows_for(pairs, before=batch.number))
-        overtaken = lookup(pairs, sums, "order_id").where(self._delivery < F.col("last_delivery")).select("order_id")
-        if overtaken.isEmpty():
+        overtaken = lookup(pairs, sums, "order_id").where(F.col("rank") < F.col("last_rank")).select("order_id")
+        upset = overtaken.union(replacing.select("former_order"))
+        if upset.isEmpty():
             return self._continued(pairs, sums, batch)
 
-        earlier = batch.land(self._pairs.only_rows_for(overtaken, before=batch.number))
-        before, of_others = batch.land(allocate(earlier)), sums.join(overtaken, "order_id", "left_anti")
-        after = batch.land(allocate(pairs.unionByName(earlier), allocated=of_others))
+        ever_chosen = batch.land(self._pairs.only_rows_for(upset, before=batch.number))
+        earlier = ever_chosen.join(self._choices.rows_for(ever_chosen, before=batch.number), CHOICE.names, "left_semi")
+        current = pairs.unionByName(earlier.join(replacing, "order_detail_id", "left_anti"))
+        before = batch.land(allocate(earlier))
+        after = batch.land(allocate(current, allocated=sums.join(upset, "order_id", "left_anti")))
         undone = before.withColumns({name: -F.col(name) for name in ("gross", "final_detail_amount")})
         self._add_to_sums(after.unionByName(undone), batch)
-        return as_revision(after, before, batch.number)
+        return as_revision(after, before, batch.number, "rank")
 
     def _continued(self, pairs: DataFrame, sums: DataFrame | None, batch: MicroBatch) -> DataFrame:
         wide = batch.keep(allocate(pairs, allocated=sums))
@@ -120,7 +131,7 @@ class WideOrderJoiner(PairingJob):
         return as_revision(wide, None, batch.number)
 
     def _add_to_sums(self, wide: DataFrame, batch: MicroBatch) -> None:
-        batch.meanwhile(self._running_sums.upsert, wide.withColumn("last_delivery", self._delivery), batch.number)
+        batch.meanwhile(self._running_sums.upsert, wide.withColumnRenamed("rank", "last_rank"), batch.number)
 
 
 class WideOrderConsumer(StreamJob):
@@ -155,11 +166,16 @@ class WideOrderWriter(WideOrderConsumer):
         self.table.upsert(self.each_line_once(batch.rows, batch), batch.number)
 
 
+def _best_pairs(pairs: DataFrame) -> DataFrame:
+    """A pair's ``rank`` is the delivery of its line and then that of its header."""
+    return first_per(pairs, "order_detail_id", order=["rank"])
+
+
 def _sum_per_order(lines: DataFrame) -> DataFrame:
     """An order has one completing line at most, so a second flag can only be the undoing of the first."""
     sums = (F.sum(name).alias(name) for name in ("gross", "final_detail_amount"))
     completed = (F.count_if("is_last") % 2 == 1).alias("is_last")
-    return lines.groupBy("order_id").agg(*sums, completed, F.max("last_delivery").alias("last_delivery"))
+    return lines.groupBy("order_id").agg(*sums, completed, F.max("last_rank").alias("last_rank"))
 
 
 def join_orders_in_window(

@@ -60,6 +60,15 @@ def test_a_delivery_far_out_of_order_is_merged_in(spark, tmp_path):
     run_on_each_delivery(spark, tmp_path, WAITING_JOBS, [on_time, late, later])
 
 
+def test_the_joins_give_the_same_rows_if_the_feeds_come_back_to_front(spark, tmp_path):
+    feeds = {name: list(messy_shop.tables()[name]) for name in ("order_info", "order_detail")}
+    feeds["order_info"] += [header(9e5, 7001), header(9e5 + 1, 7002, paid="7"), header(9e5 + 2, 7001, paid="99")]
+    feeds["order_detail"] += [line(9e5, 7010, 7001), line(9e5 + 1, 7010, 7002), line(9e5 + 2, 7020, 7002)]
+    deliveries = [{name: rows[::-1][part::3] for name, rows in feeds.items()} for part in range(3)]
+    jobs = [wide.join_orders_patiently, *WAITING_JOBS[:3]]
+    run_on_each_delivery(spark, tmp_path, jobs, deliveries)
+
+
 def test_a_run_to_the_end_can_be_resumed(spark, tmp_path):
     feeds = {name: messy_shop.tables()[name] for name in ("order_info", "order_detail", "user_info")}
     halves = [{name: rows[: len(rows) // 2] for name, rows in feeds.items()}]
