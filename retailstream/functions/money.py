@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 SAFE_FACTOR = 1 << 29
-UNITS = DecimalType(38, 0)
 
 
 def or_zero(value: Column | str) -> Column:
@@ -24,34 +23,27 @@ def gross(price: Column | str, quantity: Column | str) -> Column:
     return or_zero(price) * or_zero(quantity)
 
 
-def to_units(amount: Column | str, places: int) -> Column:
-    """An amount with so many decimal ``places`` as a whole number of its smallest unit; a missing one is 0."""
-    return F.try_multiply(or_zero(amount), F.lit(10**places)).cast(UNITS)
-
-
-def from_units(units: Column, places: int) -> Column:
-    return units * F.lit(Decimal(1).scaleb(-places))
-
-
-def share_to_the_cent(part: Column, whole: Column, paid: Column, cent: int) -> Column:
-    """``paid * part / whole`` rounded half up to a ``cent``, or 0 if ``whole`` is 0. All are whole numbers of units.
+def share_to_the_cent(part: Column, whole: Column, paid: Column, places: int) -> Column:
+    """``paid * part / whole`` rounded half up to cents, or 0 if ``whole`` is 0. The three have ``places`` decimals.
 
     Cutting the quotient off after one more place loses nothing that the rounding looks at. Only a product too
     large for 64 bits goes through the slower decimals, where whole multiples are taken out first to keep it small.
     A share that would need more than 38 digits is null.
     """
-    fits = (F.greatest(F.abs(part), F.abs(paid)) < SAFE_FACTOR) & (F.abs(whole) < SAFE_FACTOR**2)
-    small = F.call_function("div", part.cast("long") * paid.cast("long") * 10, whole.cast("long"))
-    of_rest = _quotient(F.try_multiply(part % whole, paid * 10), whole)
-    large = F.try_add(F.try_multiply(_quotient(part, whole), paid * 10), of_rest)
-    tenths = F.when(whole == 0, 0).when(fits, small).otherwise(large)
-    return F.round(tenths * F.lit(Decimal(1) / (10 * cent))).cast(UNITS) * cent
+    part_units, whole_units, paid_units = ((amount * 10**places).cast("long") for amount in (part, whole, paid))
+    mills = _div(part_units * paid_units * 10, whole_units * 10 ** (places - 2))
+    small = _div(F.round(mills, -1), F.lit(10)) * F.lit(Decimal("0.01"))
+    of_rest = _quotient(F.try_multiply(part % whole, paid * 1000), whole) * F.lit(Decimal("0.001"))
+    large = F.round(F.try_add(F.try_multiply(_quotient(part, whole), paid), of_rest), 2)
+    limit = SAFE_FACTOR // 10**places
+    fits = part.between(-limit, limit) & whole.between(-limit, limit) & paid.between(-limit, limit)
+    return F.when(whole == 0, 0).when(fits, small).otherwise(large)
 
 
-def share_in_whole_units(part: Column, whole: Column, paid: Column, cent: int) -> Column:
+def share_in_whole_units(part: Column, whole: Column, paid: Column, places: int) -> Column:
     """``share_to_the_cent`` cut down to whole currency units, toward zero."""
-    share = share_to_the_cent(part, whole, paid, cent)
-    return share - share % (100 * cent)
+    share = share_to_the_cent(part, whole, paid, places)
+    return share - share % 1
 
 
 def money_as_double(rows: DataFrame) -> DataFrame:
@@ -60,6 +52,10 @@ def money_as_double(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("double") for name in amounts})
 
 
+def _div(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)
+
+
 def _quotient(dividend: Column, divisor: Column) -> Column:
-    """Whole decimals divided toward zero. Spark's own ``div`` wraps around at 64 bits."""
-    return F.try_divide(dividend - dividend % divisor, divisor).cast(UNITS)
+    """``_div`` for decimals, whose quotient it would wrap around at 64 bits."""
+    return F.try_divide(dividend - dividend % divisor, divisor).cast("decimal(38, 0)")

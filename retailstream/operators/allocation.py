@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailstream.functions.money import from_units, or_zero, share_to_the_cent, to_units
+from retailstream.functions.money import or_zero, share_to_the_cent
 from retailstream.operators.joins import lookup
 from retailstream.operators.ordered import OrderedGroups, running_min, running_sum
 from retailstream.operators.versions import delivery_columns
@@ -34,23 +34,18 @@ def allocate(
     returned for these orders, whose running sums are continued. ``census`` is as in ``OrderedGroups.of``.
     """
     order, summed = delivery_columns(lines), ["gross", *rules]
-    original, paid, gross = F.col("_original"), F.col("_paid"), F.col("gross")
+    original, paid, gross = or_zero("original_total_amount"), or_zero("final_total_amount"), F.col("gross")
     types = {field.name: field.dataType for rows in (lines, headers) if rows is not None for field in rows.schema}
     places = max(types[name].scale for name in ("sku_price", "original_total_amount", "final_total_amount"))
-    in_units = {
-        "gross": F.try_multiply(to_units("sku_price", places), or_zero("sku_num")),
-        "_original": to_units("original_total_amount", places),
-        "_paid": to_units("final_total_amount", places),
-    }
     before = {name: or_zero(f"_brought_{name}") + or_zero(f"_before_{name}") for name in summed}
     completes = (before["gross"] + gross == original) & (or_zero("_completions") == 0)
     # How much more than its plain share a line gets if it is the one that completes the order.
     extra = {name: paid - before[name] - F.col(name) for name in rules}
-    completion = F.when(completes, F.struct(*order, *(units.alias(name) for name, units in extra.items())))
+    completion = F.when(completes, F.struct(*order, *(more.alias(name) for name, more in extra.items())))
     scanned = (
-        OrderedGroups.of(_bring_forward(lines, allocated, summed, places), "order_id", order, census, joined_to=headers)
-        .with_columns(in_units)
-        .with_columns({name: rule(gross, original, paid, 10 ** (places - 2)) for name, rule in rules.items()})
+        OrderedGroups.of(_bring_forward(lines, allocated, summed), "order_id", order, census, joined_to=headers)
+        .with_columns({"gross": F.try_multiply(or_zero("sku_price"), or_zero("sku_num"))})
+        .with_columns({name: rule(gross, original, paid, places) for name, rule in rules.items()})
         .preceding(**{f"_before_{name}": running_sum(F.col(name)) for name in summed})
         .preceding(_completion=running_min(completion))
         .rows()
@@ -62,8 +57,7 @@ def allocate(
         results[name] = F.col(name) + F.when(is_last, extra[name]).otherwise(0)
         results[f"earlier_{name}"] = before[name] + or_zero(f"_completion.{name}")
     kept = [name for name in scanned.columns if name not in results and not name.startswith("_")]
-    amounts = (from_units(units, places).alias(name) for name, units in results.items())
-    return scanned.select(*kept, is_last.alias("is_last"), *amounts)
+    return scanned.select(*kept, is_last.alias("is_last"), *(amount.alias(name) for name, amount in results.items()))
 
 
 def as_revision(wide: DataFrame, published: DataFrame | None, revision: int, *compared: str) -> DataFrame:
@@ -82,10 +76,9 @@ def as_revision(wide: DataFrame, published: DataFrame | None, revision: int, *co
     return changed.withColumns({"revision": number, "amount_change": share - or_zero(earlier.share)}).drop("_published")
 
 
-def _bring_forward(lines: DataFrame, allocated: DataFrame | None, summed: list[str], places: int) -> DataFrame:
+def _bring_forward(lines: DataFrame, allocated: DataFrame | None, summed: list[str]) -> DataFrame:
     """Add to each line its order's sums over the ``allocated`` lines, and whether one of them completed it."""
-    sums = {f"_brought_{name}": to_units(F.sum(name), places) for name in summed}
-    sums["_completions"] = F.count_if("is_last")
+    sums = {"_completions": F.count_if("is_last"), **{f"_brought_{name}": F.sum(name) for name in summed}}
     if allocated is None:
         return lines.withColumns(dict.fromkeys(sums, F.lit(0)))
     per_order = allocated.groupBy("order_id").agg(*(value.alias(name) for name, value in sums.items()))

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from retailstream.storage import Folder
+from retailstream.storage import NO_MARKER, Folder
 
 Writer = Callable[[DataFrame], DataFrameWriter]
 
@@ -21,16 +21,17 @@ def as_parquet(rows: DataFrame) -> DataFrameWriter:
 
 def write_once(rows: DataFrame, root: Folder, name: str, writer: Writer = as_parquet) -> bool:
     """Write ``rows`` to ``root/name`` and say whether that folder is new."""
+    if (root / name).exists():
+        return False
     with root.scratch() as staged:
-        # The rows are computed even on a replay, because that is what makes a stateful stream commit its state.
-        writer(rows).save(staged.path)
+        writer(rows).options(**NO_MARKER).save(staged.path)
         return _move_unless_present(staged, root / name)
 
 
 def write_split_once(rows: DataFrame, root: Folder, by: str, name: str, writer: Writer = as_parquet) -> list[str]:
     """Write ``rows`` to ``root/<by>=<value>/name`` in one pass, and list the ``<by>=<value>`` that gained a folder."""
     with root.scratch() as staged:
-        writer(rows).partitionBy(by).save(staged.path)
+        writer(rows).options(**NO_MARKER).partitionBy(by).save(staged.path)
         return [part for part in staged.names() if _move_unless_present(staged / part, (root / part).create() / name)]
 
 

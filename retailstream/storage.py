@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailstream.session import is_on_one_machine
 
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+"""Saves a file per write, for folders that nobody sees before they are complete."""
+
 
 class Folder:
     """A path on any file system that Spark can reach."""
@@ -103,7 +106,7 @@ def given_or_new(spark: SparkSession, path: str | None, label: str) -> Folder:
 def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the written table, which cuts the lineage."""
     folder = folder or work_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder.path)
+    rows.write.options(**NO_MARKER).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -16,8 +16,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         session_builder("tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
-        # Tests run thousands of tiny plans once each, which the optimising compiler would only slow down.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
