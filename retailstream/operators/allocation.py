@@ -14,6 +14,7 @@ from retailstream.functions.money import or_zero, share_to_the_cent
 from retailstream.operators.joins import lookup
 from retailstream.operators.ordered import OrderedGroups, running_min, running_sum
 from retailstream.operators.versions import delivery_columns
+from retailstream.schemas import TOTAL
 
 ShareRule = Callable[[Column, Column, Column, int], Column]
 TO_THE_CENT: Mapping[str, ShareRule] = {"final_detail_amount": share_to_the_cent}
@@ -69,7 +70,7 @@ def as_revision(wide: DataFrame, published: DataFrame | None, revision: int, *co
     share, earlier = F.col("final_detail_amount"), F.col("_published")
     if published is None:
         return wide.withColumns({"revision": F.lit(0), "amount_change": share})
-    state = F.struct(share.alias("share"), *compared)
+    state = F.struct(share.cast(TOTAL).alias("share"), *compared)
     shares = published.select("order_detail_id", state.alias("_published"))
     changed = wide.join(shares, "order_detail_id", "left").where(~state.eqNullSafe(earlier))
     number = F.when(earlier.isNull(), 0).otherwise(revision)
