@@ -69,6 +69,11 @@ def matching(written: Column, pattern: str, target: DataType | str) -> Column:
     return F.when(written.rlike(pattern), written.try_cast(target))
 
 
+def digits(value: Column, most: int) -> Column:
+    """The number written as 1 to ``most`` digits without a sign, quoted or not; else null."""
+    return F.when(text(value).rlike(rf"\A[0-9]{{1,{most}}}\z"), typed(value, LongType()))
+
+
 def decimal_text(value: Column) -> Column:
     """The digits of a number written without an exponent, quoted or not."""
     return F.when(F.schema_of_variant(value) != "DOUBLE", matching(text(value), PLAIN_DECIMAL, "string"))

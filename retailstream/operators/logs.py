@@ -7,27 +7,40 @@ from retailstream.functions import json
 from retailstream.functions.times import date_of_millis, day_label, hour_label, hour_of_millis
 from retailstream.operators.versions import first_per
 from retailstream.parallel import over_all_cores
-from retailstream.schemas import LOG_COMMON, LONG
+from retailstream.schemas import LOG_COMMON
 
 STARTUP, EVENT, REJECTED = "startup", "event", "rejected"
-EPOCH_MILLIS = r"\A[0-9]{1,13}\z"
+CLOCK_DIGITS, STAY_DIGITS = 13, 9
+
+_KIND_TIME_AND_DEVICE = "start: variant, ts: variant, common: struct<mid: string>"
 
 
 def route_logs(logs: DataFrame) -> DataFrame:
     """Add ``route``: rejected unless the body is a JSON object, startup if it has a ``start``, else event."""
-    parsed = _with_log(logs, "start: variant")
-    route = F.when(F.col("log").isNull(), REJECTED).when(_is_startup(), STARTUP).otherwise(EVENT)
-    return parsed.withColumn("route", route).drop("log")
+    return _with_log(logs, "start: variant").withColumn("route", _route()).drop("log")
+
+
+def route_with_device(logs: DataFrame) -> DataFrame:
+    """``route_logs``, and from the same parse each log's ``mid`` and ``ts``, null where they can't be read."""
+    parsed = _with_log(logs, _KIND_TIME_AND_DEVICE)
+    return parsed.select(*logs.columns, _route().alias("route"), "log.common.mid", _clock())
 
 
 def parse_startups(logs: DataFrame) -> DataFrame:
     """The startups among ``logs``, with the members of ``common`` as text, ``ts`` and why one can't be used."""
     members = f"start: variant, ts: variant, common: {LOG_COMMON.simpleString()}"
     parsed = _with_log(logs, members).where(_is_startup())
-    clock = F.col("log.ts")
-    ts = F.when(json.text(clock).rlike(EPOCH_MILLIS), json.typed(clock, LONG))
     reason = F.when(F.col("mid").isNull(), "no device id").when(F.col("ts").isNull(), "no readable ts")
-    return parsed.select(*logs.columns, "log.common.*", ts.alias("ts")).withColumn("reason", reason)
+    return parsed.select(*logs.columns, "log.common.*", _clock()).withColumn("reason", reason)
+
+
+def page_views(logs: DataFrame) -> DataFrame:
+    """The events that name a device, a time and a page, each once. A ``stay_ms`` that can't be read is null."""
+    members = f"{_KIND_TIME_AND_DEVICE}, page: struct<page_id: string, stay_ms: variant>"
+    events = _with_log(logs, members).where(_route() == EVENT)
+    stay = json.digits(F.col("log.page.stay_ms"), STAY_DIGITS).alias("stay_ms")
+    views, key = events.select("seq", "log.common.mid", _clock(), "log.page.page_id", stay), ["mid", "ts", "page_id"]
+    return first_per(views.dropna(subset=key), *key)
 
 
 def with_log_day_and_hour(startups: DataFrame) -> DataFrame:
@@ -52,6 +65,14 @@ def _with_log(logs: DataFrame, members: str) -> DataFrame:
     return json.with_parsed(over_all_cores(logs), "log", json.parse_object(F.col("body"), members))
 
 
+def _route() -> Column:
+    return F.when(F.col("log").isNull(), REJECTED).when(_is_startup(), STARTUP).otherwise(EVENT)
+
+
+def _clock() -> Column:
+    return json.digits(F.col("log.ts"), CLOCK_DIGITS).alias("ts")
+
+
 def _is_startup() -> Column:
     start = F.col("log.start")
     return json.is_object(start) | (json.text(start) != "")

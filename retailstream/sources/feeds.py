@@ -26,14 +26,14 @@ def stream_feed(spark: SparkSession, data_dir: str, name: str, max_files: int |
 
 
 def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Text files with one app log per line, as a stream in the shape of the ``app_log`` feed.
+    """The text files below ``folder``, with one app log per line, as a stream in the shape of the ``app_log`` feed.
 
     A line arrives when its file does. It has no offset, so lines of the same second are ordered by their hash,
     and equal ones look like deliveries of one message.
     """
     written = F.col("_metadata.file_modification_time")
     seq = F.shiftleft(F.unix_seconds(written), 31) + F.pmod(F.xxhash64("value"), F.lit(1 << 31))
-    lines = apply_defaults(spark).readStream.text(folder)
+    lines = apply_defaults(spark).readStream.text(folder, recursiveFileLookup=True)
     return lines.select(
         seq.alias("seq"), from_epoch_micros(F.unix_micros(written)).alias("arrived_at"), F.col("value").alias("body")
     )

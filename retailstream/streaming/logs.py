@@ -36,6 +36,13 @@ def device_index(output: Folder) -> DailyIndex:
     return DailyIndex(output / "device_index" / "index", INDEX_ENTRY, ["log_date", "mid"])
 
 
+def dispatch_logs(job: StreamJob, routed: DataFrame, quarantine: Quarantine, batch: MicroBatch) -> None:
+    """Send each log, unchanged, where its ``route`` says: to the startup topic, the event topic or quarantine."""
+    rejected = F.col("route") == logs.REJECTED
+    job.publish(routed.where(~rejected), LOG_TOPICS[logs.STARTUP], batch, route=F.concat(F.lit(LOG_PREFIX), "route"))
+    quarantine.reject(routed.where(rejected), "body", F.lit("not a JSON object"), batch)
+
+
 def _with_archive_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("archive_date", day_label(F.col("arrived_at")))
 
@@ -50,11 +57,8 @@ class LogRouter(StreamJob):
     def process(self, batch: MicroBatch) -> None:
         dated = _with_archive_date(batch.rows).hint("rebalance", "archive_date")
         routed = batch.keep(logs.route_logs(batch.rows))
-        rejected = F.col("route") == logs.REJECTED
-        topic = F.concat(F.lit(LOG_PREFIX), "route")
         batch.meanwhile(write_split_once, dated, self.folder / "archive", "archive_date", f"batch-{batch.number}")
-        self.publish(routed.where(~rejected), LOG_TOPICS[logs.STARTUP], batch, route=topic)
-        self.quarantine.reject(routed.where(rejected), "body", F.lit("not a JSON object"), batch)
+        dispatch_logs(self, routed, self.quarantine, batch)
 
     def archive(self) -> DataFrame:
         schema = record(TABLES["app_log"], archive_date=TEXT)
