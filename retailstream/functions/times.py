@@ -73,3 +73,8 @@ def day_label(time: Column) -> Column:
 def hour_label(hour: Column) -> Column:
     """``HH`` of an hour of the day."""
     return F.lpad(hour.cast("string"), 2, "0")
+
+
+def written_day(text: Column) -> Column:
+    """The day of a time given as text, by position and unchecked; null if the text ends before the hour does."""
+    return F.when(F.length(text) >= len("yyyy-MM-dd HH"), F.substring(text, 1, len("yyyy-MM-dd")))

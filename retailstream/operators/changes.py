@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retailstream.functions import json
+from retailstream.functions.times import written_day
 from retailstream.parallel import over_all_cores
 from retailstream.schemas import CAPTURED, LONG, ORIGIN, RECORDS, key_of
 
@@ -96,6 +97,11 @@ def record_id_text() -> Column:
     return F.when(F.schema_of_variant(value).startswith("DECIMAL"), written).otherwise(json.text(value))
 
 
+def creation_day() -> Column:
+    """The day that an unpacked record's ``create_time`` begins with, even if the whole is no readable time."""
+    return written_day(json.text(F.col("fields")["create_time"]))
+
+
 def parse_record(text: Column) -> Column:
     """The ``fields`` of a record's JSON text."""
     return F.try_parse_json(text).try_cast(_FIELDS)
@@ -106,9 +112,9 @@ def typed_members(schema: StructType) -> list[Column]:
     return [json.typed(F.col("fields")[field.name], field.dataType).alias(field.name) for field in schema]
 
 
-def typed_records(records: DataFrame, table: str) -> DataFrame:
-    """Records of ``table`` in the shape of its own feed. Those without a key are left out."""
-    return records.select(*ORIGIN.names, *typed_members(CAPTURED[table])).where(F.col(key_of(table)).isNotNull())
+def typed_records(records: DataFrame, table: str, *more: Column) -> DataFrame:
+    """Records of ``table`` in the shape of its own feed, with ``more`` columns. Those without a key are left out."""
+    return records.select(*ORIGIN.names, *typed_members(CAPTURED[table]), *more).dropna(subset=[key_of(table)])
 
 
 def _key_name() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from retailstream.functions import json
 from retailstream.functions.money import money_as_double
-from retailstream.functions.times import MICROS_PER_SECOND, epoch_micros
+from retailstream.functions.times import MICROS_PER_SECOND, epoch_micros, written_day
 from retailstream.operators.changes import is_forwarded, records_of, typed_members, typed_records, unpack
 from retailstream.operators.dimensions import SKU_PARENTS
 from retailstream.operators.versions import first_per
@@ -38,11 +38,8 @@ REQUIRED_IN_LINE = ("id", "order_id", "sku_id", "sku_num", "order_price")
 def typed_order_headers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn captured order inserts into typed headers; store them, invalid ones in quarantine, and return them all."""
     created = F.col("create_time")
-    has_hour = F.length(created) >= 13
-    derived = {
-        "create_date": F.when(has_hour, F.substring(created, 1, 10)),
-        "create_hour": F.when(has_hour, F.substring(created, 12, 2)),
-    }
+    day = written_day(created)
+    derived = {"create_date": day, "create_hour": F.when(day.isNotNull(), F.substring(created, 12, 2))}
     real_time = json.matching(created, json.TIME_TEXT, TIME)
     headers = _typed(spark, data_dir, "order_info", TYPED_HEADER).withColumns(derived)
     return _validate_and_store(headers, _unreadable(REQUIRED_IN_HEADER, create_time=real_time), output)

@@ -14,7 +14,7 @@ from retailstream.schemas import CAPTURED, DIMENSIONS, LONG, ORIGIN, PARENT_NAME
 from retailstream.sinks.keyed import KeyedTable
 from retailstream.storage import Folder, materialize
 
-_DERIVED = {"user_info": USER_BANDS, "sku_info": PARENT_NAMES}
+DERIVED = {"user_info": USER_BANDS, "sku_info": PARENT_NAMES}
 
 
 def check_dimensions(names: Iterable[str]) -> None:
@@ -73,7 +73,7 @@ class DimensionStore:
 
     @staticmethod
     def _table(folder: Folder, name: str) -> KeyedTable:
-        schema = record(ORIGIN, CAPTURED[name], _DERIVED.get(name, record()), loaded_in=LONG)
+        schema = record(ORIGIN, CAPTURED[name], DERIVED.get(name, record()), loaded_in=LONG)
         # The same version of a sku is stored again when a parent's name changes; the later load then wins.
         key, latest = key_of(name), ["seq", "element_no", "loaded_in"]
         return KeyedTable(folder / name, schema, [key], lambda rows: last_per(rows, key, order=latest))

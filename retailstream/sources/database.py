@@ -3,7 +3,7 @@
 import datetime
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from decimal import Decimal
 from urllib.parse import urlparse
@@ -48,7 +48,7 @@ class Database:
         """
         (key,) = keys.columns
         column, wanted = self._column(key), f"WANTED_{uuid.uuid4().hex[:16].upper()}"
-        self._create(wanted, keys, key)
+        self.create(wanted, keys, key)
         try:
             self.append(keys.dropna().distinct(), wanted, key)
             matches = f"(SELECT * FROM {table} WHERE {column} IN (SELECT {column} FROM {wanted})) matches"
@@ -64,8 +64,8 @@ class Database:
         Each writer commits all its rows or none. If an executor is lost just after its commit, the index stops the
         repeated task, and the next attempt sends only what is still missing.
         """
-        if not self._has_table(table):
-            self._create(table, rows, key)
+        if not self.has_table(table):
+            self.create(table, rows, key)
         for attempt in range(1, APPEND_ATTEMPTS + 1):
             stored = self._ranges(table, key, READERS)
             missing = rows.join(self._read(dbtable=table, **stored), key, "left_anti") if stored else rows
@@ -78,19 +78,22 @@ class Database:
                     raise
                 log.warning("appending to %s failed; sending the missing rows again", table, exc_info=True)
 
-    def upsert(self, rows: DataFrame, table: str, key: str) -> None:
+    def upsert(self, rows: DataFrame, table: str, key: str, version: Sequence[str] = ()) -> None:
         """Put ``rows``, which have one row per ``key``, in place of the table's rows with those keys.
 
         The executors fill a scratch table and one transaction swaps its rows in, so readers see all or none of them.
+        A stored row stays if it comes after the new one by the columns ``version``.
         """
-        if not self._has_table(table):
+        if not self.has_table(table):
             return self.append(rows, table, key)
         staged, column = f"STAGED_{uuid.uuid4().hex[:16].upper()}", self._column(key)
         columns = ", ".join(map(self._column, rows.columns))
-        self._create(staged, rows, key)
+        stored_is_later = f"{table}.{column} = {staged}.{column} AND ({self._comes_after(table, staged, version)})"
+        self.create(staged, rows, key)
         try:
             self.append(rows, staged, key)
             self.execute(
+                f"DELETE FROM {staged} WHERE EXISTS (SELECT 1 FROM {table} WHERE {stored_is_later})",
                 f"DELETE FROM {table} WHERE {column} IN (SELECT {column} FROM {staged})",
                 f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged}",
             )
@@ -109,17 +112,30 @@ class Database:
                 raise
             connection.commit()
 
-    def _create(self, table: str, like: DataFrame, key: str) -> None:
+    def create(self, table: str, like: DataFrame, key: str, indexed: Sequence[str] = ()) -> None:
+        """An empty table shaped ``like`` those rows, with a unique index on ``key`` and one on each ``indexed``."""
         self._writer(like.limit(0), table).mode("error").save()
-        self.execute(f"CREATE UNIQUE INDEX {table.replace('.', '_')}_KEY ON {table} ({self._column(key)})")
+        prefix = table.replace(".", "_")
+        self.execute(
+            f"CREATE UNIQUE INDEX {prefix}_KEY ON {table} ({self._column(key)})",
+            *(f"CREATE INDEX {prefix}_{name.upper()} ON {table} ({self._column(name)})" for name in indexed),
+        )
 
-    def _has_table(self, table: str) -> bool:
+    def has_table(self, table: str) -> bool:
         with self._connection() as connection:
             try:
                 return connection.createStatement().execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
             except Py4JJavaError:
                 return False
 
+    def _comes_after(self, table: str, other: str, order: Sequence[str]) -> str:
+        """The condition that a row of ``table`` sorts after one of ``other``. Not every database compares tuples."""
+        condition = "1 = 0"
+        for column in map(self._column, reversed(order)):
+            mine, theirs = f"{table}.{column}", f"{other}.{column}"
+            condition = f"{mine} > {theirs} OR {mine} = {theirs} AND ({condition})"
+        return condition
+
     def _ranges(self, table: str, key: str, readers: int) -> dict[str, object]:
         """The options that split a read by the keys of ``table``; none if it is empty."""
         column = self._column(key)

@@ -49,6 +49,12 @@ class DimensionLoader(StreamJob):
         )
 
 
+def labelled_records(records: DataFrame, table: str, *more: str) -> DataFrame:
+    """A dimension's records in a shape that all share: ``dim_table``, ``id``, ``seq`` and ``label``, then ``more``."""
+    key, label = F.col(key_of(table)).alias("id"), F.col(LABELS[table]).alias("label")
+    return records.select(F.lit(table).alias("dim_table"), key, "seq", label, *more)
+
+
 def preload_dimensions(context: JobContext, data_dir: str, tables: Sequence[str], as_of: str = AS_OF) -> DimensionStore:
     """Load some dimensions once, as their feeds stand now, for a fact job that runs without a ``DimensionLoader``."""
     store = DimensionStore(context.output / "preloaded_dimensions", as_of)
@@ -68,8 +74,7 @@ def load_all_dimensions(
 
     def overview(table: str) -> DataFrame:
         names = PARENT_NAMES.names if table == "sku_info" else []
-        key, label = F.col(key_of(table)).alias("id"), F.col(LABELS[table]).alias("label")
-        return store.read(table).select(F.lit(table).alias("dim_table"), key, "seq", label, *names)
+        return labelled_records(store.read(table), table, *names)
 
     records = union_all(map(overview, DIMENSIONS))
     return records.select("dim_table", "id", "seq", "label", "spu_name", "category3_name", "tm_name")

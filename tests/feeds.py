@@ -1,5 +1,6 @@
 """Writing hand-made rows as feeds, and tampering with a job's progress."""
 
+import json
 import os
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -31,6 +32,12 @@ def line(seconds: float, line_id: int, order_id: int | None, price: str = "10",
     return at(seconds, id=line_id, order_id=order_id, **sold) | values
 
 
+def change(seconds: float, table: str, kind: str = "insert", partition: int = 0, **record: object) -> dict:
+    """A message of the change feed with one record."""
+    payload = json.dumps({"table": table, "type": kind, "data": record})
+    return at(seconds, topic="db_object", partition_id=partition, payload=payload)
+
+
 def write_feeds(folder: Path, **tables: list[dict]) -> str:
     """Deliver one more file to each of the named feeds."""
     for name, rows in tables.items():
