@@ -7,9 +7,9 @@ from tests.feeds import at, write_feeds
 
 
 def test_every_entry_point_is_a_command():
-    parser = build_parser()
+    parser, need_a_table = build_parser(), ("take_over_consumer", "repair_order_wide")
     for name, job in entry_points().items():
-        locations = ["feeds", "offsets"] if name == "take_over_consumer" else ["feeds"]
+        locations = ["feeds", "table"] if name in need_a_table else ["feeds"]
         assert parser.parse_args([name.replace("_", "-"), *locations]).job is job
     assert "run-warehouse" in parser.format_help()
 
