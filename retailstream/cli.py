@@ -16,6 +16,7 @@ HELP = {
     "output": "where to write; a new folder under spark.checkpoint.dir if not given",
     "progress": "where to keep the saved position; inside the output if not given",
     "report": "where to append the model's quality figures",
+    "update": "bring the warehouse up to date before answering",
     "url": "the JDBC URL of the database",
     "until": "end: give waiting rows a result too; caught_up: leave them for the next run; stopped: keep running",
     "batch_seconds": "the time between batches of a job that keeps running (default: %(default)s)",
@@ -70,6 +71,8 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
 
 def _form(parameter: inspect.Parameter) -> dict[str, object]:
     origin, members = typing.get_origin(parameter.annotation), typing.get_args(parameter.annotation)
+    if parameter.annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
     if origin is typing.Literal:
         return {"choices": members}
     if origin is Sequence:

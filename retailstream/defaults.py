@@ -3,6 +3,9 @@
 REPORT_DAY = "2025-03-18"
 """The day the dashboard shows."""
 
+CHART_START, CHART_END = "2025-03-10 00:00:00", "2025-03-18 20:00:00"
+"""The time that the trademark chart covers, both ends included."""
+
 AS_OF = "2025-03-31"
 """The day on which ages and recency are measured. It is a parameter so that a rerun gives the same answer."""
 

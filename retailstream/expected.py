@@ -122,6 +122,7 @@ FRAGMENTS = {
     # Common table expressions that end with the captured lines to allocate.
     "captured_sales": """typed AS MATERIALIZED (
         SELECT source_table, [seq, element_no] AS seq, arrived_at, record ->> '/tm_name' AS tm_name,
+               record ->> '/name' AS name, record ->> '/create_time' AS written_time,
                try_cast(regexp_extract(record_id, $whole) AS BIGINT) AS id,
                try_cast(regexp_extract(record ->> '/order_id', $whole) AS BIGINT) AS order_id,
                try_cast(regexp_extract(record ->> '/sku_id', $whole) AS BIGINT) AS sku_id,
@@ -140,7 +141,7 @@ FRAGMENTS = {
         FROM typed WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY source_table, id ORDER BY seq DESC) = 1
     ), kept AS (
         SELECT l.seq, l.order_id, l.gross, k.tm_id, o.create_time, o.original AS original_total_amount,
-               o.paid AS final_total_amount
+               o.paid AS final_total_amount, l.arrived_at, l.sku_num, o.province_id, o.written_time
         FROM (SELECT *, $gross AS gross FROM firsts WHERE source_table = 'order_detail') l
         JOIN firsts o ON o.source_table = 'order_info' AND o.id = l.order_id
         JOIN lasts k ON k.source_table = 'sku_info' AND k.id = l.sku_id

@@ -29,9 +29,10 @@ def with_operate_time(wide: DataFrame) -> DataFrame:
 
 
 def with_day_and_hour(rows: DataFrame) -> DataFrame:
-    """Add ``create_date`` and ``create_hour``."""
+    """Add ``create_date`` and ``create_hour``. Rows that an earlier layer has dated keep their day."""
     created = F.col("create_time")
-    return rows.withColumns({"create_date": day_label(created), "create_hour": hour_label(F.hour(created))})
+    day = F.col("create_date") if "create_date" in rows.columns else day_label(created)
+    return rows.withColumns({"create_date": day, "create_hour": hour_label(F.hour(created))})
 
 
 def enrich_headers(orders: DataFrame, provinces: DataFrame, users: DataFrame) -> DataFrame:

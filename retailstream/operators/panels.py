@@ -3,22 +3,25 @@
 ``devices`` has a ``mid``, a ``day`` and an ``hour``; ``payments`` has a ``day``, an ``hour`` and an ``amount``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from retailstream.functions.money import money_as_double, or_zero, total
 from retailstream.functions.times import hour_label, instant
 from retailstream.functions.users import gender_name
-from retailstream.operators.series import every_hour, page_of
+from retailstream.operators.series import every_hour, numbered, page_of
 from retailstream.operators.versions import union_all
+from retailstream.schemas import TEXT, conform, record
 from retailstream.storage import materialize
 
 # The ids of the headline figures and the captions that the dashboard shows for them.
 HEADLINES = {"dau": "新增日活", "new_mid": "新增设备", "order_amount": "新增交易额"}
 HOURLY_METRICS = ("dau", "order_amount")
+PANEL_ROW = record(panel=TEXT, id=TEXT, name=TEXT, value=DoubleType())
 
 
 def day_before(day: str) -> str:
@@ -84,12 +87,37 @@ def search_page(found: DataFrame, page: int, size: int) -> DataFrame:
 
 def buyer_shares(buyers: DataFrame) -> DataFrame:
     """The number and share of ``buyers``, who have a ``gender`` and an ``age_group``, in each band of the two."""
-    bands = buyers.select(gender_name(F.col("gender")), F.coalesce("age_group", F.lit("unknown"))).toDF("gender", "age")
+    bands = buyers.select(*(band.alias(facet) for facet, band in _buyer_bands().items()))
     per_band = bands.unpivot([], bands.columns, "facet", "band").groupBy("facet", "band")
     counts = per_band.agg(F.count("*").alias("buyers"))
     return counts.withColumn("share", F.col("buyers") / F.sum("buyers").over(Window.partitionBy("facet")))
 
 
+def search_screen(found: DataFrame, size: int, page: int | None = None) -> DataFrame:
+    """``search_page`` for one ``page`` or all, with each row's gender and age band and that band's ``buyer_shares``."""
+    if size < 1:
+        raise ValueError("a page needs a size of at least 1")
+    found, order = materialize(found), ["user_id", "sku_id"]
+    if page is None:
+        rows = numbered(found, order, "row_no")
+    else:
+        rows = page_of(found, order, (page - 1) * size, size, "row_no")
+    row_no = F.col("row_no").cast("long")
+    added = {
+        "row_no": row_no,
+        "page": F.call_function("div", row_no - 1, F.lit(size)) + 1,
+        "total": F.lit(found.count()).cast("long"),
+    }
+    # There are six bands at most.
+    shares = buyer_shares(found.select("user_id", "gender", "age_group").distinct()).collect()
+    for facet, band in _buyer_bands().items():
+        share = F.lit(None).cast("double")
+        for row in (row for row in shares if row.facet == facet):
+            share = F.when(band == row.band, row.share).otherwise(share)
+        added |= {f"{facet}_band": band, f"{facet}_share": share}
+    return money_as_double(rows.withColumns(added))
+
+
 def province_map(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     """Orders, quantity and paid amount for each ``province_id`` of ``provinces``, also for one that sold nothing."""
     figures = {"order_count": F.count("*"), "sku_num": F.sum("sku_num"), "amount": F.sum("final_total_amount")}
@@ -97,3 +125,16 @@ def province_map(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     named = provinces.select("province_id", F.col("name").alias("province_name"), "iso_code")
     filled = named.join(sold, "province_id", "left").withColumns({name: or_zero(name) for name in figures})
     return money_as_double(filled)
+
+
+def stacked(shown: Mapping[str, DataFrame]) -> DataFrame:
+    """Panels of three columns each as one table of ``panel``, ``id``, ``name`` and ``value``."""
+
+    def labelled(panel: str, rows: DataFrame) -> DataFrame:
+        return conform(rows.toDF("id", "name", "value").withColumn("panel", F.lit(panel)), PANEL_ROW)
+
+    return union_all(labelled(panel, rows) for panel, rows in shown.items())
+
+
+def _buyer_bands() -> dict[str, Column]:
+    return {"gender": gender_name(F.col("gender")), "age": F.coalesce("age_group", F.lit("unknown"))}

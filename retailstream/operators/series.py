@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstream.functions.money import or_zero
+from retailstream.operators.ordered import OrderedGroups, running_sum
 
 
 def fill_hours(hourly: DataFrame, *key: str) -> DataFrame:
@@ -27,6 +28,13 @@ def top_per(rows: DataFrame, key: str, order: Sequence[Column | str], places: in
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
+def numbered(rows: DataFrame, order: Sequence[str], number: str) -> DataFrame:
+    """All ``rows`` with their position from 1 by ``order``, which is unique. Many rows are numbered in slices."""
+    as_one_group = OrderedGroups.of(rows.withColumn("_all", F.lit(0)), "_all", order)
+    counted = as_one_group.preceding(**{number: running_sum(F.lit(1))}).rows()
+    return counted.withColumn(number, or_zero(number) + 1).drop("_all")
+
+
 def page_of(rows: DataFrame, order: Sequence[Column | str], skip: int, size: int, number: str) -> DataFrame:
     """``size`` rows after the first ``skip``, with their position from 1 in the column ``number``."""
     if skip < 0 or size < 1:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstream.defaults import AS_OF, REPORT_DAY, STAT_SECONDS
+from retailstream.defaults import AS_OF, CHART_END, CHART_START, REPORT_DAY, STAT_SECONDS
 from retailstream.functions.money import total
 from retailstream.functions.times import floor_time, instant, millis_on_days, on_days, seconds
 from retailstream.functions.users import age_group
@@ -42,8 +42,8 @@ def hourly_comparison(
 def top_trademarks(
     spark: SparkSession,
     data_dir: str,
-    start: str = "2025-03-10 00:00:00",
-    end: str = "2025-03-18 20:00:00",
+    start: str = CHART_START,
+    end: str = CHART_END,
     limit: int = 10,
 ) -> DataFrame:
     """Give the trademarks with the highest paid amount among lines that arrived in a time range, as a chart series."""

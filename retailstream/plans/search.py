@@ -25,8 +25,33 @@ class SaleSearch:
 
     def buyer_shares(self) -> DataFrame:
         """By the buyers' ages on the day of the sale."""
+        return panels.buyer_shares(self._with_buyer_traits("user_id").distinct())
+
+    def screen(self, size: int, page: int | None = None) -> DataFrame:
+        """One page or all of them, with the number of matches and the shares of each buyer's bands."""
+        sale = ["user_id", "sku_id", "sku_name", "sku_category3_name", "sku_num", "order_count", "order_amount"]
+        rows = panels.search_screen(self._with_buyer_traits(*sale), size, page)
+        return rows.select("row_no", "page", *sale, "total", "gender_band", "gender_share", "age_band", "age_share")
+
+    def _with_buyer_traits(self, *columns: str) -> DataFrame:
         traits = (F.col("user_gender").alias("gender"), age_band(F.col("user_age")).alias("age_group"))
-        return panels.buyer_shares(self._found.select("user_id", *traits).distinct())
+        return self._found.select(*columns, *traits)
+
+
+def stored_search_screen(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    day: str = REPORT_DAY,
+    keyword: str = KEYWORD,
+    size: int = 10,
+    page: int | None = None,
+) -> DataFrame:
+    """Give a day's matching sales, their total and the buyers' shares from the sale details ``table``.
+
+    The table is built if need be. An empty ``keyword`` matches every named article. Without ``page``, all pages come.
+    """
+    return SaleSearch(spark, _sale_details(spark, data_dir, table), day, keyword).screen(size, page)
 
 
 def stored_search_page(

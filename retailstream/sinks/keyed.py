@@ -186,6 +186,10 @@ class DailyIndex(KeyedTable):
     def read_days(self, *days: str) -> DataFrame:
         return self._scan([part for day in days for part in self._day(f"{self.key[0]}={day}")._parts(None)])
 
+    def read_between(self, first_day: str, last_day: str) -> DataFrame:
+        stored = (name.removeprefix(f"{self.key[0]}=") for name in self.folder.names())
+        return self.read_days(*(day for day in stored if first_day <= day <= last_day))
+
     def is_empty(self, before: int | None = None) -> bool:
         return all(self._day(name).is_empty(before) for name in self.folder.names())
 

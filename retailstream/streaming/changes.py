@@ -1,6 +1,6 @@
 """The raw layer (ODS): the change feed split into one topic per source table, and a mirror of those tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstream.functions import json
@@ -19,10 +19,10 @@ ROW_CHANGES = ("insert", "bootstrap-insert", "update", "delete")
 MIRRORED = record(source_table=TEXT, id=LONG, seq=LONG, element_no=INT, change_type=TEXT, record=TEXT)
 
 
-def ods_stream(context: JobContext, table: str) -> DataFrame:
-    """A table's raw topic as typed records, in the shape of that table's own feed."""
+def ods_stream(context: JobContext, table: str, *more: Column) -> DataFrame:
+    """A table's raw topic as typed records, in the shape of that table's own feed, with ``more`` columns."""
     raw = context.broker.stream(ODS_TOPICS[table])
-    return changes.typed_records(json.with_parsed(raw, "fields", changes.parse_record(F.col("record"))), table)
+    return changes.typed_records(json.with_parsed(raw, "fields", changes.parse_record(F.col("record"))), table, *more)
 
 
 class ChangeSplitter(StreamJob):

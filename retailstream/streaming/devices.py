@@ -51,6 +51,10 @@ class DeviceRegistry:
             (first_day != date_of_millis(F.col("first_delivered.ts"))).alias("corrected"),
         )
 
+    def first_days(self, devices: DataFrame) -> DataFrame:
+        """The first ``day`` of each ``mid`` of ``devices``."""
+        return self._table.only_rows_for(devices).select("mid", date_of_millis(F.col("earliest.ts")).alias("day"))
+
     @staticmethod
     def _combine(sightings: DataFrame) -> DataFrame:
         firsts = (F.min(name).alias(name) for name in ("earliest", "first_delivered"))

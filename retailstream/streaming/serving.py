@@ -5,20 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstream.defaults import REPORT_DAY
+from retailstream.defaults import AS_OF, CHART_END, CHART_START, JOIN_WINDOW_SECONDS, REPORT_DAY
 from retailstream.operators import panels
 from retailstream.operators.logs import usable_startups
 from retailstream.operators.versions import union_all
 from retailstream.sinks.dimensions import DimensionStore
 from retailstream.storage import Folder
-from retailstream.streaming.amounts import TrademarkAmounts
 from retailstream.streaming.devices import DeviceRegistry
 from retailstream.streaming.dimensions import DIMENSION_JOB
 from retailstream.streaming.job import TO_THE_END, JobContext, StreamOptions
 from retailstream.streaming.layers import run_layers
 from retailstream.streaming.logs import device_index
-from retailstream.streaming.warehouse import Warehouse
-from retailstream.streaming.wide import latest_revisions, wide_table
+from retailstream.streaming.trademarks import TrademarkBookkeeper, TrademarkLedger
+from retailstream.streaming.warehouse import OrderChain, Warehouse
+from retailstream.streaming.wide import current_lines, wide_table
 
 
 class LiveDashboard:
@@ -28,8 +28,15 @@ class LiveDashboard:
         self._output = Folder(spark, output)
 
     def headline_figures(self, day: str) -> DataFrame:
-        first_days = DeviceRegistry(self._output).devices().select("mid", F.col("first_date").cast("date").alias("day"))
-        return panels.headline_figures(union_all([self._devices(day), first_days]), self._payments(day), day)
+        return self._headlines(self._payments(day), day)
+
+    def overview(self, day: str) -> DataFrame:
+        """The day's ``totals``, where an order with any stored line counts in full, and the ``map`` of quantities."""
+        orders = wide_table(self._output).read_days(day).select("order_id", "final_total_amount").distinct()
+        paid = orders.select(F.lit(day).cast("date").alias("day"), F.col("final_total_amount").alias("amount"))
+        totals = self._headlines(paid, day).withColumn("name", F.lit(None))
+        quantities = self.province_map().select("province_id", "province_name", "sku_num")
+        return panels.stacked({"totals": totals, "map": quantities})
 
     def hourly_comparison(self, day: str, metrics: Sequence[str] = panels.HOURLY_METRICS) -> DataFrame:
         days = (panels.day_before(day), day)
@@ -37,14 +44,19 @@ class LiveDashboard:
 
     def top_trademarks(self, start: str, end: str, limit: int = 10) -> DataFrame:
         trademarks = DimensionStore(self._output / DIMENSION_JOB).read("base_trademark")
-        return panels.top_trademarks(TrademarkAmounts(self._output).amounts(), trademarks, start, end, limit)
+        return panels.top_trademarks(TrademarkLedger(self._output).amounts(start, end), trademarks, start, end, limit)
 
     def province_map(self) -> DataFrame:
-        lines = latest_revisions(wide_table(self._output).read())
+        lines = current_lines(wide_table(self._output).read())
         orders = lines.groupBy("order_id", "province_id", "final_total_amount").agg(F.sum("sku_num").alias("sku_num"))
         provinces = DimensionStore(self._output / DIMENSION_JOB).read("base_province")
         return panels.province_map(orders, provinces.withColumnRenamed("id", "province_id"))
 
+    def _headlines(self, payments: DataFrame, day: str) -> DataFrame:
+        devices = self._devices(day)
+        first_days = DeviceRegistry(self._output).first_days(devices)
+        return panels.headline_figures(union_all([devices, first_days]), payments, day)
+
     def _devices(self, *days: str) -> DataFrame:
         return usable_startups(device_index(self._output).read_days(*days))
 
@@ -80,10 +92,55 @@ def refresh_dashboard(
         "top_trademarks": dashboard.top_trademarks(day, f"{day} 23:59:59").select("tm_id", "x", "y"),
         "province_map": dashboard.province_map().select("province_id", "province_name", "amount"),
     }
-    return union_all(
-        rows.select(F.lit(panel), rows[0].cast("string"), rows[1], rows[2]).toDF("panel", "id", "name", "value")
-        for panel, rows in shown.items()
-    )
+    return panels.stacked(shown)
+
+
+def overview_panels(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    options: StreamOptions = TO_THE_END,
+    day: str = REPORT_DAY,
+    update: bool = True,
+) -> DataFrame:
+    """Give a day's headline figures and the quantities sold per province from the warehouse at ``output``.
+
+    With ``update``, the warehouse first takes in what the raw feeds have gained. Without, they aren't touched.
+    """
+    if not update:
+        return _as_it_stands(spark, output).overview(day)
+    return _refreshed(JobContext(spark, output, progress, options), data_dir).overview(day)
+
+
+def trademark_chart(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    options: StreamOptions = TO_THE_END,
+    start: str = CHART_START,
+    end: str = CHART_END,
+    limit: int = 10,
+    update: bool = True,
+) -> DataFrame:
+    """Give the trademarks with the highest paid amounts in a time range from the warehouse at ``output``.
+
+    With ``update``, its amounts first take in what the change feed has gained. Without, the feed isn't touched.
+    """
+    if update:
+        context = JobContext(spark, output, progress, options)
+        chain = OrderChain(context, context.broker.feed(data_dir, "cdc_feed"), AS_OF, JOIN_WINDOW_SECONDS)
+        run_layers(*chain.layers_to_wide, [TrademarkBookkeeper(context)])
+        output = context.output.path
+    return _as_it_stands(spark, output).top_trademarks(start, end, limit)
+
+
+def _as_it_stands(spark: SparkSession, output: str | None) -> LiveDashboard:
+    """A mistyped location must not pass for a shop that sold nothing."""
+    if not output or not Folder(spark, output).exists():
+        raise ValueError(f"output must be the location of a warehouse, not {output!r}")
+    return LiveDashboard(spark, output)
 
 
 def _refreshed(context: JobContext, data_dir: str) -> LiveDashboard:

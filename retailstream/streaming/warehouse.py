@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from retailstream.defaults import AS_OF, JOIN_WINDOW_SECONDS
 from retailstream.functions.money import money_as_double
-from retailstream.operators.changes import ANY_ENVELOPE
+from retailstream.operators.changes import ANY_ENVELOPE, creation_day
 from retailstream.operators.joins import lookup
 from retailstream.operators.versions import union_all
 from retailstream.schemas import DIMENSIONS, TOTAL
@@ -24,6 +24,7 @@ from retailstream.streaming.orders import (
     PatientLineEnricher,
     dimension_arrivals,
 )
+from retailstream.streaming.trademarks import TrademarkBookkeeper
 from retailstream.streaming.wide import WideOrderJoiner, WideOrderWriter, latest_revisions
 
 
@@ -38,15 +39,15 @@ class OrderChain:
         topics = {table: ods_stream(context, table) for table in DIMENSIONS}
         self.loader = DimensionLoader(context, DIMENSION_JOB, topics, as_of)
         places_and_users = dimension_arrivals({table: topics[table] for table in ("base_province", "user_info")})
-        self.headers = HeaderEnricher(
-            context, ods_stream(context, "order_info"), self._dimensions, keep_undated=True, arrivals=places_and_users
-        )
+        orders = ods_stream(context, "order_info", creation_day().alias("create_date"))
+        self.headers = HeaderEnricher(context, orders, self._dimensions, keep_undated=True, arrivals=places_and_users)
         skus = dimension_arrivals({"sku_info": topics["sku_info"]})
         self.lines = PatientLineEnricher(context, ods_stream(context, "order_detail"), self._dimensions, skus)
         headers, lines = context.broker.stream(HEADER_TOPIC), context.broker.stream(LINE_TOPIC)
         self.joiner = WideOrderJoiner(context, headers, lines, wait_seconds)
         self.trademarks = TrademarkSummer(context)
-        self.layers = [[self.splitter], [self.loader], [self.headers, self.lines], [self.joiner], [self.trademarks]]
+        self.layers_to_wide = [[self.splitter], [self.loader], [self.headers, self.lines], [self.joiner]]
+        self.layers = [*self.layers_to_wide, [self.trademarks]]
 
     def _dimensions(self) -> DimensionStore:
         """Facts wait for a running loader, so that every dimension record they have seen come in is stored."""
@@ -66,7 +67,8 @@ class Warehouse:
         self.wide_writer = WideOrderWriter(context)
         raw, dimensions, details, wide, amounts = self.orders.layers
         devices = [self.indexer, self.registrar]
-        self.layers = [[*raw, self.router], [*dimensions, *devices], details, wide, [*amounts, self.wide_writer]]
+        served = [*amounts, self.wide_writer, TrademarkBookkeeper(context)]
+        self.layers = [[*raw, self.router], [*dimensions, *devices], details, wide, served]
 
     def summary(self) -> DataFrame:
         """The rows, and where it has any the money, in each layer's outputs."""

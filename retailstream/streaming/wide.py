@@ -36,6 +36,14 @@ def latest_revisions(wide: DataFrame) -> DataFrame:
     return last_per(wide, "order_detail_id", order=["revision"])
 
 
+def current_lines(stored: DataFrame) -> DataFrame:
+    """``latest_revisions`` of a table that has each revision once. Only the few revised lines are shuffled."""
+    revised = stored.where(F.col("revision") > 0)
+    ids = revised.select("order_detail_id").distinct()
+    never_revised = lookup(stored, ids, "order_detail_id", "left_anti", dimension_rows=revised.count())
+    return never_revised.unionByName(latest_revisions(revised))
+
+
 class WideOrderJoiner(PairingJob):
     """Publishes each line once: its first delivery that pairs, with the first such header and its share of the payment.
 
