@@ -4,16 +4,20 @@ Every stage takes all that the one before it kept. Other columns than those a st
 their names, and an empty table stays empty.
 """
 
+from functools import partial
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstream.llm.boilerplate import remove_boilerplate
 from retailstream.llm.decontamination import find_contamination
-from retailstream.llm.frames import read_table, spare_name, stored
+from retailstream.llm.frames import read_table, spare_name, stored_once
 from retailstream.llm.mixing import cycled_weights, plan_mixture
 from retailstream.llm.near_duplicates import drop_near_duplicates
 from retailstream.llm.quality import judge_quality, train_quality_model
 from retailstream.llm.queries import SOURCE_WEIGHTS
+from retailstream.storage import given_or_new
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +59,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``. Each result is written to ``output/<stage>`` and read again.
+
+    A run with the same ``output`` continues after the last stage that finished, so the input must not change in
+    between. Without one, a new folder in the shared folder is used.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), given_or_new(spark, output, "corpus")
+    origin = sha256(str(sf_dir).rstrip("/").encode()).hexdigest()
+    if (folder / "_input").remember(origin) != origin:
+        raise ValueError(f"{folder.path} holds the stages of another input than {sf_dir}")
+    for name, stage in STAGES:
+        docs = stored_once(partial(stage, spark, docs, sf_dir), folder, name)
     return docs
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retailstream.operators.joins import lookup
 from retailstream.session import apply_defaults, settings_where_unset
+from retailstream.sinks.folders import write_once
 from retailstream.storage import Folder, materialize, work_folder
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -29,6 +30,15 @@ def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
         return materialize(rows, folder)
 
 
+def stored_once(compute: Callable[[], DataFrame], folder: Folder, name: str) -> DataFrame:
+    """The table ``name`` in ``folder``, which is computed only if absent and then appears whole or not at all."""
+    if not (folder / name).exists():
+        rows = compute()
+        with settings_where_unset(folder.spark, RELEASE_SHUFFLES):
+            write_once(rows, folder, name)
+    return folder.spark.read.parquet((folder / name).path)
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Store]:
     """Gives a ``stored`` whose tables are removed when the block ends."""

@@ -1,3 +1,7 @@
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from retailstream.llm.frames import read_table, stored
 from tests.llm.corpus import assert_extras_untouched, edited, prose, table
@@ -40,3 +44,27 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+
+
+def test_a_rerun_continues_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    data_dir, output = write_corpus(spark, tmp_path, [(n, prose(n, 5)) for n in range(4)], []), str(tmp_path / "out")
+    called = []
+
+    def stage(name, condition):
+        def keep(spark, docs, sf_dir):
+            called.append(name)
+            return docs.where(condition)
+
+        return name, keep
+
+    doc_id = F.col("doc_id")
+    first, failing = stage("first", doc_id > 0), stage("second", F.assert_true(doc_id < 3).isNull())
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing])
+    with pytest.raises(PySparkException):
+        corpus_pipeline.run(spark, data_dir, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", doc_id != 2)])
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, data_dir, output).collect()) == [1, 3]
+    assert called == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="another input"):
+        corpus_pipeline.run(spark, write_corpus(spark, tmp_path / "other", [], []), output)
