@@ -1,6 +1,7 @@
 """Allowing or blocking URLs: by explicit rules, and otherwise by boosted trees on how the URL is spelled.
 
 Features, rules and trees are all column expressions, so judging is a single scan without a shuffle or Python.
+A block list too long for expressions is given as a table and joined by host and path.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstream.llm.boosting import Boosting, Forest
-from retailstream.llm.frames import bounded_sample, let, stored, text_or_empty
+from retailstream.llm.frames import attach, bounded_sample, let, row_key, stored, text_or_empty
 from retailstream.llm.web import url_host, url_path, url_query
+from retailstream.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -82,22 +84,34 @@ def train_url_model(
 
 
 def judge_urls(
-    pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), *, url: str = "url", max_score: float = 0.5
+    pages: DataFrame,
+    model: UrlModel,
+    rules: Sequence[Rule] | DataFrame = (),
+    *,
+    url: str = "url",
+    max_score: float = 0.5,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, the model's ``block_score`` and the ``verdict``, allow or block.
 
     The longest rule that fits decides, and of equally long ones the first. Without one, a score above ``max_score``
     blocks. A null URL is an empty one. It has an empty host and path, like any URL without ``://``, and is left to
     the model. Rows are judged one by one, so repeated ones agree.
+
+    ``rules`` may be a table of any size with the fields of ``Rule``. As it has no order, block wins among equally
+    long rules. Its rows without a verdict or host are ignored, and a null path is ``/``.
     """
     address, host, path = text_or_empty(url), F.col("host"), F.col("path")
     scored = pages.withColumns(
         {"host": url_host(address), "path": url_path(address), "block_score": model.block_probability(address)}
     )
+    by_score = F.when(F.col("block_score") > max_score, "block").otherwise("allow")
+    if isinstance(rules, DataFrame):
+        ruled, note = attach(scored, row_key("host", "path"), stored(_longest_rules(scored, rules)))
+        best = F.col(note)
+        return ruled.withColumns({"rule": best.rule, "verdict": F.coalesce(best.verdict, by_score)}).drop(note)
     longest_first = sorted(rules, key=lambda rule: -len(rule.name))
     names = [F.when(rule.fits(host, path), rule.name) for rule in longest_first]
     verdicts = [F.when(rule.fits(host, path), rule.verdict) for rule in longest_first]
-    by_score = F.when(F.col("block_score") > max_score, "block").otherwise("allow")
     return scored.withColumns(
         {"rule": F.coalesce(*names, F.lit(None).cast("string")), "verdict": F.coalesce(*verdicts, by_score)}
     )
@@ -121,6 +135,27 @@ def lexical_features(url: Column) -> Column:
     ).cast("array<double>")
 
 
+def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """``key``, ``rule`` and ``verdict`` for each host and path of ``urls`` that one of ``rules`` fits.
+
+    A URL is never paired with all rules of its host. It looks up one prefix of its path for each length they have.
+    """
+    rules = rules.dropna(subset=["verdict", "host"]).groupBy("host", F.coalesce("path", F.lit("/")).alias("path"))
+    rules = stored(rules.agg(F.max("verdict").alias("verdict")))
+    path_lengths = rules.groupBy("host").agg(F.collect_set(F.length("path")).alias("lengths"))
+
+    labels = F.size(F.split("host", r"\."))
+    depths = F.sequence(F.lit(1), F.least(labels, F.lit(rules.agg(F.max(labels)).first()[0] or 1)))
+    domains = F.transform(depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth))
+    probes = urls.select(row_key("host", "path").alias("key"), "path", domains.alias("domains"))
+    probes = lookup(probes.select("key", "path", F.explode("domains").alias("host")), path_lengths, "host")
+    probes = probes.withColumn("length", F.explode("lengths")).withColumn("path", F.left("path", "length"))
+
+    name = F.concat("host", "path")
+    best = F.max(F.struct(F.length(name), "verdict", name.alias("rule"))).alias("best")
+    return lookup(probes, rules, ["host", "path"]).groupBy("key").agg(best).select("key", "best.rule", "best.verdict")
+
+
 def _entropy(text: Column) -> Column:
     def add_term(bits: Column, character: Column) -> Column:
         share = 1 - F.length(F.replace(text, character)) / F.length(text)

@@ -1,6 +1,7 @@
 """All addresses here are made up for the test."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,3 +55,31 @@ def test_the_longest_rule_wins_and_odd_urls_go_to_the_model(spark):
     assert [(row.url, row.host, row.path, row.rule, row.verdict) for row in rows] == expected
     assert_extras_untouched(rows)
     assert judge_urls(pages.limit(0), model).collect() == []
+
+
+def test_a_table_of_rules_equals_trying_every_rule(spark):
+    rng = random.Random(3)
+
+    def place(labels, letters):
+        return ".".join(rng.choices("abc", k=rng.randint(*labels))), "/" + "".join(rng.choices("xyé", k=letters))
+
+    rules = [(rng.choice(["allow", "block"]), *place((1, 3), rng.randint(1, 4))) for _ in range(150)]
+    places = [place((1, 5), rng.randint(0, 6)) for _ in range(400)] + [("a." * 20_000 + "d", "/" + "x" * 100_000)]
+
+    def decision(host, path):
+        fitting = [
+            (len(domain + start), verdict, domain + start)
+            for verdict, domain, start in [*rules, ("block", "d", "/")]
+            if f".{host}".endswith(f".{domain}") and path.startswith(start)
+        ]
+        return max(fitting, default=(0, "allow", None))[1:]
+
+    odd_rules = [("block", "d", None), (None, "a", "/"), ("block", None, "/")]
+    listed = table(spark, rules * 2 + odd_rules, "verdict string, host string, path string")
+    pages = table(spark, [(f"http://{host}{path}",) for host, path in places] + [(None,)], "url string")
+    model = train_url_model(table(spark, [], LABELLED))
+    rows = judge_urls(pages, model, listed).collect()
+    expected = [(*each, *decision(*each)) for each in [*places, ("", "")]]
+    assert Counter((row.host, row.path, row.verdict, row.rule) for row in rows) == Counter(expected)
+    assert_extras_untouched(rows)
+    assert {row.rule for row in judge_urls(pages, model, listed.limit(0)).select("rule").collect()} == {None}
