@@ -5,6 +5,7 @@ Every record is a gzip member of its own, so one range read fetches it.
 
 import base64
 import hashlib
+import re
 import string
 import uuid
 import zlib
@@ -27,6 +28,7 @@ GZIP = 31
 HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 NO_URL = "about:invalid"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+STATED_DIGEST = re.compile("sha1:([A-Z2-7]{32})")
 FILE_RECORDS = 100_000
 BATCH_BYTES = 8 << 20
 
@@ -130,26 +132,41 @@ def format_record(page: dict, digest: str, moment: datetime, serial: str) -> byt
 
 
 def parse_record(record: bytes) -> dict:
-    fields, rest = _split_header(record)
+    fields, rest = split_header(record)
     size = int(fields.get("content-length", -1))
     if not record.startswith(b"WARC/1.") or rest[size:] != b"\r\n\r\n":
         raise ValueError("not a whole WARC record")
-    http, payload = _split_header(rest[:size])
-    digest, is_revisit = fields["warc-payload-digest"].removeprefix("sha1:"), fields["warc-type"] == "revisit"
-    if not is_revisit and payload_digest(payload) != digest:
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http, payload = split_header(rest[:size]) if is_http else ({}, rest[:size])
+    stated = describe(fields)
+    if stated["record_type"] == "revisit":
+        return stated | {"payload_bytes": _integer(http.get("content-length")), "payload": None}
+    digest = payload_digest(payload)
+    if stated["payload_digest"] not in (None, digest):
         raise ValueError(f"the payload of {fields['warc-record-id']} does not match its digest")
-    page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("page-id", "refers-to-page-id"))
+    return stated | {"payload_bytes": len(payload), "payload_digest": digest, "payload": payload}
+
+
+def describe(fields: dict[str, str]) -> dict:
+    """What a record's header says about its page. A digest that isn't a base32 SHA-1 counts as absent."""
+    url, digest = fields.get("warc-target-uri", NO_URL), STATED_DIGEST.fullmatch(fields.get("warc-payload-digest", ""))
     return {
-        "page_id": page_id,
-        "url": None if fields["warc-target-uri"] == NO_URL else fields["warc-target-uri"],
+        "page_id": _integer(fields.get("page-id")),
+        # Version 1.0 put the address in angle brackets.
+        "url": None if url == NO_URL else re.sub(r"^<(.+)>$", r"\1", url),
         "record_type": fields["warc-type"],
-        "refers_to": refers_to,
-        "payload_bytes": int(http["content-length"]) if is_revisit else len(payload),
-        "payload_digest": digest,
-        "payload": None if is_revisit else payload,
+        "refers_to": _integer(fields.get("refers-to-page-id")),
+        "payload_digest": digest and digest[1],
     }
 
 
+def split_header(message: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields of a WARC or HTTP message by their names in lower case, and what follows them."""
+    header, _, rest = message.partition(b"\r\n\r\n")
+    lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, rest
+
+
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -164,10 +181,8 @@ def _as_uri(url: str | None) -> str:
     return quote(url, safe=string.punctuation) if url else NO_URL
 
 
-def _split_header(message: bytes) -> tuple[dict[str, str], bytes]:
-    header, _, rest = message.partition(b"\r\n\r\n")
-    lines = (line.partition(":") for line in header.decode().split("\r\n")[1:])
-    return {name.lower(): value.strip() for name, _, value in lines}, rest
+def _integer(value: str | None) -> int | None:
+    return int(value) if re.fullmatch("-?[0-9]+", value or "") else None
 
 
 def _write(

@@ -1,14 +1,16 @@
-"""All pages here are made up for the test, and one record is damaged on purpose."""
+"""All pages here are made up for the test, and some records are damaged on purpose."""
 
 import gzip
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import PythonException
 
 from retailstream.expected import expected_sql
 from retailstream.llm.capture_index import CaptureIndex
 from retailstream.llm.queries import archived_pages
 from retailstream.llm.warc import format_record, parse_record, payload_digest, read_records, write_archives
+from retailstream.llm.warc_listing import list_captures
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import prose, table
 
@@ -32,6 +34,9 @@ def test_odd_pages_come_back_through_the_index(spark, tmp_path):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
     files = [gzip.decompress(file.read_bytes()) for file in archives.glob("*.warc.gz")]
     assert len(files) > 2 and all(file.startswith(b"WARC/1.1\r\n") and file.endswith(b"\r\n\r\n") for file in files)
+    assert sorted(list_captures(spark, str(archives)).drop("url").collect(), key=str) == sorted(
+        captures.drop("url").collect(), key=str
+    )
 
 
 def test_searches_equal_a_scan_when_one_url_fills_many_blocks(spark, tmp_path):
@@ -52,6 +57,48 @@ def test_searches_equal_a_scan_when_one_url_fills_many_blocks(spark, tmp_path):
     assert sorted(index.of_domains(domains).collect()) == on_hosts(0, 1, 2)
 
 
+def crawled(kind, url, block, content_type="application/http; msgtype=response"):
+    """A record as another crawler might write it: version 1.0, without a page id or a SHA-1."""
+    header = (
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Target-URI: <{url}>\r\nWARC-Date: 2025-03-18T01:02:03.456Z\r\n"
+        f"WARC-Payload-Digest: md5:0\r\ncontent-type: {content_type}\r\nContent-Length: {len(block)}\r\n\r\n"
+    )
+    return header.encode() + block + b"\r\n\r\n"
+
+
+def test_archives_of_another_crawler_are_indexed_and_read(spark, tmp_path):
+    body = prose(1, 100_000).encode()
+    records = [
+        crawled("warcinfo", "", b"software: none", "application/warc-fields"),
+        crawled("request", "http://a.example/", b"GET / HTTP/1.1\r\n\r\n"),
+        crawled("response", "http://a.example/", b"HTTP/1.1 200 OK\r\nServer: caf\xe9\r\n\r\n" + body),
+        crawled("revisit", "http://www.a.example/", b""),
+        crawled("resource", "ftp://a.example/notes", b"one\r\n\r\ntwo", "text/plain"),
+        crawled("response", "http://b.example/", b"HTTP/1.1 200 OK\r\n\r\nother"),
+    ]
+    archives = tmp_path / "crawl"
+    (archives / "segment").mkdir(parents=True)
+    assert list_captures(spark, str(archives)).collect() == []
+    (archives / "segment" / "0.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+
+    captures = list_captures(spark, str(archives))
+    assert [row.timestamp for row in captures.collect()] == ["20250318010203"] * 4
+    index = CaptureIndex.build(captures, str(tmp_path / "index"))
+    found = read_records(index.of_domains(table(spark, [("a.example",)], "domain string")), str(archives)).collect()
+    assert {row.url: (row.payload, row.payload_digest) for row in found} == {
+        "http://a.example/": (body, payload_digest(body)),
+        "http://www.a.example/": (None, None),
+        "ftp://a.example/notes": (b"one\r\n\r\ntwo", payload_digest(b"one\r\n\r\ntwo")),
+    }
+
+
+@pytest.mark.parametrize(("records", "end", "message"), [(1, -9, "ends inside"), (2, None, "not one whole")])
+def test_an_archive_that_range_reads_cannot_use_is_refused(spark, tmp_path, records, end, message):
+    (tmp_path / "0.warc.gz").write_bytes(gzip.compress(crawled("response", "http://a.example/", b"") * records)[:end])
+    with pytest.raises(PythonException, match=message):
+        list_captures(spark, str(tmp_path))
+
+
 def test_a_damaged_record_is_an_error():
     page = {"page_id": 1, "url": "http://a.example/", "payload": b"hello", "original": None}
     record = format_record(page, payload_digest(b"hello"), datetime(2025, 3, 18, tzinfo=UTC), "0")
