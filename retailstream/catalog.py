@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,8 +17,15 @@ def entry_points(*packages: str) -> dict[str, Callable[..., DataFrame]]:
     for package_name in packages or PACKAGES:
         package = importlib.import_module(f"retailstream.{package_name}")
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                if function.__module__ == listed.name and not name.startswith("_") and leading == ["spark", "data_dir"]:
-                    found[name] = function
+            found |= entry_points_of(importlib.import_module(listed.name))
+    return found
+
+
+def entry_points_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The entry points that ``module`` itself defines, by name."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        leading = list(inspect.signature(function).parameters)[:2]
+        if function.__module__ == module.__name__ and not name.startswith("_") and leading == ["spark", "data_dir"]:
+            found[name] = function
     return found

@@ -5,14 +5,14 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from retailstream.catalog import entry_points
 from retailstream.session import session_builder
 from retailstream.streaming.job import StreamOptions
 
 HELP = {
-    "data_dir": "the folder that holds the feeds",
+    "data_dir": "the folder that holds the input tables",
     "output": "where to write; a new folder under spark.checkpoint.dir if not given",
     "progress": "where to keep the saved position; inside the output if not given",
     "report": "where to append the model's quality figures",
@@ -28,8 +28,8 @@ HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    arguments = vars((parser or build_parser()).parse_args(argv))
     job, save_to, rows = arguments.pop("job"), arguments.pop("save_to"), arguments.pop("show")
     if "options" in inspect.signature(job).parameters:
         fields = (field.name for field in dataclasses.fields(StreamOptions))
@@ -44,11 +44,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One command per entry point, with one argument per parameter."""
-    parser = argparse.ArgumentParser(prog="retailstream", description=__doc__)
+def build_parser(
+    jobs: Mapping[str, Callable] | None = None, program: str = "retailstream", purpose: str = __doc__
+) -> argparse.ArgumentParser:
+    """One command for each of ``jobs``, by default the warehouse's entry points, with one argument per parameter."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in entry_points().items():
+    for name, job in (jobs or entry_points()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name.replace("_", "-"), help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
