@@ -19,6 +19,12 @@ from retailstream.llm.quality import judge_quality, train_quality_model
 from retailstream.llm.queries import SOURCE_WEIGHTS
 from retailstream.storage import given_or_new
 
+SOURCE_LINE_RATIO = 0.002
+"""A source gathers many sites, so a footer or licence notice is on far fewer of its pages than of one site's."""
+
+SOURCE_LINE_PAGES = 5
+"""In a small source the ratio alone would take the text of a document that has a few copies."""
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the rules or the model reject, null and empty texts among it. The model learns from ``sf_dir``."""
@@ -30,7 +36,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that a source repeats, a null source being one. Every row stays, a null text as null."""
     dropped = spare_name(docs, "_dropped")
-    return _recounted(remove_boilerplate(docs, into=dropped).drop(dropped))
+    stripped = remove_boilerplate(docs, max_ratio=SOURCE_LINE_RATIO, min_pages=SOURCE_LINE_PAGES, into=dropped)
+    return _recounted(stripped.drop(dropped))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,6 +42,13 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert_extras_untouched(mix)
 
 
+def test_a_notice_on_few_of_a_sources_pages_goes_and_a_copied_text_stays(spark):
+    bodies = [prose(n, 12) for n in range(496)] + [prose(999, 12)] * 4
+    rows = [(n, f"{body}\nAll rights reserved." if n < 5 else body, None, "a", None) for n, body in enumerate(bodies)]
+    stripped = corpus_pipeline.strip_boilerplate(spark, table(spark, rows, DOCUMENT), "")
+    assert {row.doc_id: row.text for row in stripped.collect()} == dict(enumerate(bodies))
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
 
