@@ -28,16 +28,25 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``characters`` is a secret if some ``window`` of it has an entropy of ``min_bits`` a character."""
+    """A run of ``characters`` is a secret if some ``window`` of it has an entropy of ``min_bits`` a character.
+
+    A shorter run of ``min_length`` or more is scored whole. It needs the same share of the most that its length allows.
+    """
 
     kind: str
     characters: str
     window: int
     min_bits: float
+    min_length: int = 16
 
     @property
     def pattern(self) -> str:
-        return f"[{self.characters}]{{{self.window},}}"
+        return f"[{self.characters}]{{{min(self.min_length, self.window)},}}"
+
+    def looks_random(self, candidate: str) -> bool:
+        window = min(self.window, len(candidate))
+        needed = self.min_bits if window == self.window else self.min_bits * math.log(window, self.window)
+        return any(bits >= needed for bits in window_entropies(candidate, window))
 
 
 SHAPES = (
@@ -101,7 +110,7 @@ class Scanner:
                 start, end = match.span()
                 if covered.find(0, start, end) < 0 or self.allowed.allows(text, start, end):
                     continue
-                if any(bits >= each.min_bits for bits in window_entropies(match[0], each.window)):
+                if each.looks_random(match[0]):
                     found.append((each.kind, start, end))
                     covered[start:end] = b"\1" * (end - start)
         return sorted(found, key=lambda span: span[1])
