@@ -87,9 +87,12 @@ class AllowList:
 
 @dataclass(frozen=True)
 class Scanner:
+    """With ``whole_matches``, a shape's span is its entire match, such as ``token=...``, and not the secret alone."""
+
     shapes: Sequence[Shape] = SHAPES
     classes: Sequence[CharacterClass] = CLASSES
     allowed: AllowList = AllowList()
+    whole_matches: bool = False
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         """Kind, start and end of each secret, by start and then in the order of the shapes and classes.
@@ -97,7 +100,7 @@ class Scanner:
         The allow list holds back only finds by entropy. So does an earlier find that covers the whole candidate.
         """
         found = [
-            (shape.kind, *match.span(shape.group))
+            (shape.kind, *match.span(0 if self.whole_matches else shape.group))
             for shape in self.shapes
             for match in re.finditer(shape.pattern, text, re.ASCII)
             if len(match[shape.group]) >= shape.min_length
