@@ -41,7 +41,7 @@ def recommend_skus(
     The report counts the later purchases that were foreseen, and those that plain popularity would have.
     """
     shop = Shop(spark, data_dir)
-    lines = lookup(shop.lines().where(F.col("sku_id").isNotNull()), shop.buyer_headers(), "order_id")
+    lines = lookup(shop.lines().where(F.col("sku_id").isNotNull()), _shuffled(shop.buyer_headers()), "order_id")
     is_history = (F.col("create_time") < instant(cutoff)).alias("is_history")
     purchases = materialize(lines.select("user_id", "sku_id", is_history).distinct())
     history, later = (purchases.where(F.col("is_history") == value).drop("is_history") for value in (True, False))
@@ -52,7 +52,7 @@ def recommend_skus(
 
     by_popularity = _best_unbought(buyers.withColumn("taste", F.lit(EVERYONE)), rankings, history, places)
     both = union_all([offers.withColumn("learned", F.lit(True)), by_popularity.withColumn("learned", F.lit(False))])
-    hits = both.join(later, ["user_id", "sku_id"], "left_semi")
+    hits = both.join(_shuffled(later), ["user_id", "sku_id"], "left_semi")
     counts = hits.agg(F.count_if("learned").alias("hits"), F.count_if(~F.col("learned")).alias("baseline_hits"))
     write_report(counts, "sku_recommendations", report)
     return offers
@@ -82,12 +82,12 @@ def _with_taste(history: DataFrame, tastes: int) -> DataFrame:
     ).fit(signals)
     strongest = (F.array_position("features", F.array_max("features")) - 1).cast("int")
     factors = factorisation.userFactors.select(F.col("id").alias("user"), strongest.alias("taste"))
-    return buyers.withColumn("user", F.hash("user_id")).join(factors, "user").drop("user")
+    return buyers.withColumn("user", F.hash("user_id")).join(_shuffled(factors), "user").drop("user")
 
 
 def _rankings(history: DataFrame, buyers: DataFrame, tastes: int) -> DataFrame:
     """``score`` and ``rank`` of every sku for each taste, and by popularity alone for ``EVERYONE``."""
-    chosen = lookup(history, buyers, "user_id").groupBy("sku_id", "taste").agg(F.count("*").alias("buyers"))
+    chosen = lookup(history, _shuffled(buyers), "user_id").groupBy("sku_id", "taste").agg(F.count("*").alias("buyers"))
     by_taste = F.map_from_entries(F.collect_list(F.struct("taste", "buyers")))
     skus = chosen.groupBy("sku_id").agg(F.sum("buyers").alias("buyers"), by_taste.alias("by_taste"))
     score = or_zero(F.col("by_taste")[F.col("taste")]) + POPULARITY_WEIGHT * F.col("buyers")
@@ -100,6 +100,15 @@ def _rankings(history: DataFrame, buyers: DataFrame, tastes: int) -> DataFrame:
 def _best_unbought(buyers: DataFrame, rankings: DataFrame, history: DataFrame, places: int) -> DataFrame:
     """Each buyer's best skus that are new to them. These must be among the first ``bought + places`` of the taste."""
     ranks = F.explode(F.sequence(F.lit(1).cast("long"), F.col("bought") + places)).alias("rank")
-    candidates = lookup(buyers.select("user_id", "taste", ranks), rankings, ["taste", "rank"])
-    unbought = candidates.join(history, ["user_id", "sku_id"], "left_anti")
+    candidates = lookup(buyers.select("user_id", "taste", ranks), _shuffled(rankings), ["taste", "rank"])
+    unbought = candidates.join(_shuffled(history), ["user_id", "sku_id"], "left_anti")
     return top_per(unbought, "user_id", ["rank"], places).select("user_id", "place", "sku_id", "score")
+
+
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Keep both sides of a join with ``rows`` off the driver.
+
+    Spark would broadcast by the size of the files, where an id takes a byte or two and a buyer stands for all of
+    their candidates.
+    """
+    return rows.hint("merge")

@@ -84,6 +84,15 @@ def test_recommendations_beat_popularity(spark, sample_dir, past_dir, tmp_path):
     assert table_of(recommend_skus(spark, past_dir), "user_id", "place").equals(offers)
 
 
+def test_recommendations_broadcast_nothing_however_small_the_files_look(spark, tmp_path, configure):
+    orders = [header(user, user, user_id=user) for user in range(20)]
+    lines = [line(user, user, user, sku_id=user % 4) for user in range(20)]
+    data_dir = write_feeds(tmp_path, order_info=orders, order_detail=lines)
+    configure("spark.sql.maxBroadcastTableSize", 1)
+    offers = recommend_skus(spark, data_dir).select("user_id", "sku_id").collect()
+    assert sorted(offers) == [(user, sku) for user in range(20) for sku in range(4) if sku != user % 4]
+
+
 def test_forecast_beats_last_week(spark, sample_dir, past_dir, tmp_path):
     week = table_of(forecast_hourly_orders(spark, sample_dir, report=str(tmp_path)), "hour_start")
     per_hour = "SELECT date_trunc('hour', create_time), count(*) FROM $orders GROUP BY 1"
