@@ -1,9 +1,12 @@
 """Finding benchmark items inside documents, with built-in functions only.
 
-1. An item's anchors are its rarest shingles, so many that the others together fall short of the similarity. Every
-   copy holds an anchor, however it was edited, so an equi-join on all shingles of the texts misses none (the prefix
-   filter of Chaudhuri et al., "A primitive operator for similarity joins in data cleaning", ICDE 2006).
-2. In a text with an anchor, one sweep over the shingles that it shares with the item scores every passage exactly.
+1. Each item gets a window size and a stride that fit into the run of words which its edited copies keep intact.
+2. The windows of items and texts get SimHash fingerprints, and a multi-index Hamming search pairs the near ones.
+3. In a text with a near window, one sweep over the shingles that it shares with the item scores every passage exactly.
+
+An item that leaves no room for a window is looked up by its anchors: its rarest shingles, so many that the others
+together fall short of the similarity (the prefix filter of Chaudhuri et al., "A primitive operator for similarity
+joins in data cleaning", ICDE 2006).
 """
 
 import math
@@ -23,6 +26,9 @@ WINDOW_SHARE = 0.8
 CLASS_SPREAD = 1.5
 MAX_WINDOW = 63
 
+MIN_INTACT_WORDS = 10
+"""A window that fits into fewer words has so few votes that unrelated texts come near it."""
+
 SHORT_WORD_BYTES = 4
 """So short a word votes together with the next one. Alone, the few common ones would make all windows look alike."""
 
@@ -45,13 +51,15 @@ class Matching:
     less the more items have it, so that a benchmark's stock phrases prove little. Words put into a copy push its ends
     outwards, so the passage reaches ``margin`` item lengths further each way.
 
-    Every passage that reaches ``similarity`` is found. Giving a ``radius`` makes the match stricter: the text must
-    then also have a SimHash window within that Hamming distance of the item's, which some edited copies don't.
+    A text is scored if it has a SimHash window within the Hamming distance ``radius`` of the item's. That holds for
+    every copy of enough ``similarity`` in which words were replaced, dropped, put in or moved. One that is pieced
+    together from short, overlapping quotations is likely to have such a window, but not sure to. Without a ``radius``
+    all items are looked up by their anchors, which miss none of those either.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    radius: int | None = None
+    radius: int | None = 9
     margin: float = 0.25
 
 
@@ -88,11 +96,13 @@ def find_contamination(
         if matching.radius is None:
             candidates = _anchored(shingled(texts), weights, matching.similarity, index_rows, store)
         else:
-            shortest = max(matching.shingle_words, 2)
-            near = near_windows(texts, items.where(F.size("words") >= shortest), matching.radius, index_rows, store)
-            short = weights.where(F.col("length") < shortest)
-            exact = _anchored(shingled(texts), short, matching.similarity, index_rows, store)
-            candidates = exact.union(near.select("key", "item"))
+            runs = store(items.join(_intact_runs(weights, matching), "item"))
+            has_room = F.col("intact") >= MIN_INTACT_WORDS
+            near = near_windows(texts, runs.where(has_room), matching.radius, index_rows, store, F.col("intact"))
+            candidates = near.select("key", "item")
+            if not runs.where(~has_room).isEmpty():
+                rest = weights.join(runs.where(~has_room), "item", "left_semi")
+                candidates = candidates.union(_anchored(shingled(texts), rest, matching.similarity, index_rows, store))
         pairs = candidates.select("key", "item").distinct()
         suspects = lookup(texts, pairs.select("key"), "key", "left_semi", candidates.count())
         leaks = stored(_verified(pairs, shingled(suspects), weights, matching))
@@ -111,20 +121,29 @@ def window_classes(lengths: Iterable[int]) -> dict[int, int]:
     return strides
 
 
-def near_windows(texts: DataFrame, items: DataFrame, radius: int, index_rows: int, store: Store = stored) -> DataFrame:
+def near_windows(
+    texts: DataFrame,
+    items: DataFrame,
+    radius: int,
+    index_rows: int,
+    store: Store = stored,
+    intact: Column | None = None,
+) -> DataFrame:
     """``key``, ``item``, ``start`` and ``length`` of each passage that has a window within ``radius`` of the item's.
 
-    Items of about the same length share a window size and a stride, which add up to the shortest of them, so a
-    verbatim copy always holds a window that lines up with one of the item's. Two fingerprints within the radius differ
-    by at most one bit in some block, so an index of the items' blocks and their one-bit neighbours finds all of them
-    (Norouzi et al., "Fast search in Hamming space with multi-index hashing", CVPR 2012).
+    ``intact`` is how many words in a row a copy keeps of an item, by default all. Items with runs of about the same
+    length share a window size and a stride, which add up to the shortest of them, so a copy always holds a window that
+    lines up with one of the item's. Two fingerprints within the radius differ by at most one bit in some block, so
+    an index of the items' blocks and their one-bit neighbours finds all of them (Norouzi et al., "Fast search in
+    Hamming space with multi-index hashing", CVPR 2012).
     """
     length, longest = F.size("words"), math.ceil(MAX_WINDOW / WINDOW_SHARE)
-    lengths = [row[0] for row in items.select(F.least(length, F.lit(longest))).distinct().collect()]
+    intact = length if intact is None else intact
+    lengths = [row[0] for row in items.select(F.least(intact, F.lit(longest))).distinct().collect()]
     strides = window_classes(lengths or [longest])
     classes = F.create_map(*(F.lit(number) for pair in strides.items() for number in pair))
 
-    own_size = F.array_max(F.map_keys(F.map_filter(classes, lambda size, stride: size + stride <= length)))
+    own_size = F.array_max(F.map_keys(F.map_filter(classes, lambda size, stride: size + stride <= intact)))
     sized = items.select(F.struct("item", length.alias("length")), "words", F.create_map(own_size, F.lit(1)))
     # A periodic item repeats its windows. The first at each phase of the stride is enough to line up any copy.
     phase = F.col("start") % classes[F.col("size")]
@@ -145,8 +164,9 @@ def near_windows(texts: DataFrame, items: DataFrame, radius: int, index_rows: in
     shard = F.pmod(F.xxhash64("item_fingerprint", "item"), F.lit(shards))
     is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius
     passage = "key", "item", (F.col("start") - F.col("offset")).alias("start"), "length"
+    filled = [n for (n,) in index.select(shard).distinct().collect()] if shards > 1 else [0]
     # Each shard's hits are stored before the next is broadcast.
-    hits = (probes.join(F.broadcast(index.where(shard == n)), "block").where(is_near) for n in range(shards))
+    hits = (probes.join(F.broadcast(index.where(shard == n)), "block").where(is_near) for n in filled)
     return union_all(store(each.select(*passage).distinct()) for each in hits)
 
 
@@ -233,6 +253,20 @@ def _weighted_shingles(items: DataFrame, widths: Sequence[int]) -> DataFrame:
     return weights.withColumn("total", F.sum("weight").over(Window.partitionBy("item")))
 
 
+def _intact_runs(weights: DataFrame, matching: Matching) -> DataFrame:
+    """For each ``item``, how many words in a row stay ``intact`` under any edits that leave enough similarity.
+
+    A copy has at least as many shingles as it takes of the heaviest. Each unbroken piece also uses up the words that
+    finish its last shingle, which bounds the number of pieces, and the longest has no less than their average.
+    """
+    heaviest_first = Window.partitionBy("item").orderBy(F.desc("weight"), "shingle")
+    ranked = weights.withColumn("share", F.sum("weight").over(heaviest_first) / F.col("total"))
+    fewest = ranked.groupBy("item", "length").agg((F.count_if(F.col("share") < matching.similarity) + 1).alias("kept"))
+    kept, tail = F.col("kept"), F.least(F.lit(matching.shingle_words), "length") - 1
+    pieces = F.least(kept, F.floor(F.try_divide(F.col("length") - kept, tail)))
+    return fewest.select("item", (F.ceil(kept / pieces) + tail).alias("intact"))
+
+
 def _anchored(shingled: DataFrame, weights: DataFrame, similarity: float, index_rows: int, store: Store) -> DataFrame:
     """``key`` and ``item`` wherever a text has one of the item's anchors."""
     lightest_first = Window.partitionBy("item").orderBy("weight", "shingle")

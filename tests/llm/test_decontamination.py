@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailstream.llm.decontamination import Matching, find_contamination, fingerprints, near_windows
+from retailstream.llm.queries import contaminated_documents
 from retailstream.storage import Folder
 from tests.llm.corpus import assert_extras_untouched, edited, prose, table, words
 
@@ -113,6 +114,21 @@ def test_every_edited_copy_that_is_similar_enough_is_found(spark):
     assert found == similar_passages(texts, items)
 
 
+def test_the_report_takes_its_candidates_from_the_hamming_search(spark, tmp_path, monkeypatch):
+    item = words(1, 44)
+    copies = [item, item[22:] + item[:22], item[:15] + words(2, 4) + item[15:30] + words(3, 4) + item[30:]]
+    texts = [" ".join(words(4, lead) + copy) for copy in copies for lead in range(5)]
+    table(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, [(1, " ".join(item))], ITEM).write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    def verdicts():
+        return [row.contaminated for row in contaminated_documents(spark, str(tmp_path)).collect()]
+
+    assert verdicts() == [True] * len(texts)
+    monkeypatch.setattr("retailstream.llm.decontamination.near_windows", lambda *given: near_windows(*given).limit(0))
+    assert verdicts() == [False] * len(texts)
+
+
 @pytest.mark.parametrize("matching", [Matching(), Matching(radius=9)])
 def test_short_items_and_scripts_without_spaces_are_found(spark, matching):
     # The questions are made up for the test.
