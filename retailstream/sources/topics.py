@@ -16,6 +16,7 @@ from retailstream.sources.feeds import stream_feed
 from retailstream.storage import Folder
 
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+QUICK_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 BATCH_FILE = r"/([^/]+)-([0-9]+)/[^/]+$"
 
 Offsets = Mapping[tuple[str, int], int]
@@ -26,13 +27,15 @@ Offsets = Mapping[tuple[str, int], int]
 class Topic:
     """A topic's name and the schema of its messages. In a folder they are lines of JSON, or else ``file_format``.
 
-    Messages with the same value of the member ``key`` stay in order.
+    Messages with the same value of the member ``key`` stay in order. ``compression`` is the codec of the files that
+    are written to a folder; readers take any.
     """
 
     name: str
     schema: StructType
     file_format: str = "json"
     key: str | None = None
+    compression: str | None = None
 
 
 class Broker(Protocol):
@@ -102,7 +105,8 @@ class FolderBroker:
 
     def publish(self, rows: DataFrame, topic: Topic, producer: str, batch: int, route: Column | None = None) -> None:
         def writer(messages: DataFrame) -> DataFrameWriter:
-            return messages.write.format(topic.file_format).options(**JSON_OPTIONS)
+            plain = messages.write.format(topic.file_format).options(**JSON_OPTIONS)
+            return plain.options(compression=topic.compression, **QUICK_GZIP) if topic.compression else plain
 
         name = f"{producer}-{batch}"
         if route is None:

@@ -25,7 +25,7 @@ from retailstream.streaming.waiting import Input
 WIDE_REVISION = record(CAPTURED_WIDE, revision=LONG, amount_change=TOTAL)
 WIDE_MESSAGE = record(ORIGIN, WIDE_REVISION, header_arrived_at=TIME)
 WIDE_TOPIC = Topic("dws_order_wide", WIDE_MESSAGE, key="order_detail_id")
-PATIENT_WIDE_TOPIC = Topic("dws_order_wide_patient", WIDE_MESSAGE, key="order_detail_id")
+PATIENT_WIDE_TOPIC = Topic("dws_order_wide_patient", WIDE_MESSAGE, key="order_detail_id", compression="gzip")
 
 EXACT_SUM, DELIVERIES = DecimalType(38, CAPTURED_MONEY.scale), ArrayType(LONG)
 RUNNING_SUMS = record(order_id=LONG, gross=EXACT_SUM, final_detail_amount=EXACT_SUM, is_last=FLAG, last_rank=DELIVERIES)
@@ -66,7 +66,7 @@ class WideOrderJoiner(PairingJob):
         self._rank = F.concat(self._delivery, F.array(*(f"partner.{name}" for name in delivery_columns(orders))))
         self._choices = KeyedTable(self.folder / "choices", CHOICE, ["order_detail_id"], _best_pairs)
         self._running_sums = KeyedTable(self.folder / "running_sums", RUNNING_SUMS, ["order_id"], _sum_per_order)
-        self._pairs = KeyedTable(self.folder / "pairs", self._pair, ["order_id"])
+        self._pairs = KeyedTable(self.folder / "pairs", record(self._pair, former_order=LONG), ["order_id"])
 
     def decide(self, batch: MicroBatch, inputs: Mapping[str, Input], flush: bool) -> Mapping[str, DataFrame]:
         orders, lines = (inputs[label].new.unionByName(self.earlier_rows(inputs, label, batch)) for label in inputs)
@@ -108,9 +108,9 @@ class WideOrderJoiner(PairingJob):
         best = best.withColumns(header | {"header_arrived_at": F.col("partner.arrived_at")}).select(*self._pair.names)
         former = self._choices.rows_for(paired, batch.number).toDF("order_detail_id", "former_order", "former_rank")
         is_better = F.coalesce(F.col("rank") < F.col("former_rank"), F.lit(True))
-        pairs = batch.land(best.join(former, "order_detail_id", "left").where(is_better).drop("former_rank"))
-        for table in (self._choices, self._pairs):
-            batch.meanwhile(table.upsert, pairs, batch.number)
+        self._pairs.upsert(best.join(former, "order_detail_id", "left").where(is_better), batch.number)
+        pairs = self._pairs.added_by(batch.number)
+        batch.meanwhile(self._choices.upsert, pairs, batch.number)
         return pairs
 
     def _allocate(self, chosen: DataFrame, batch: MicroBatch) -> DataFrame:
@@ -124,7 +124,7 @@ class WideOrderJoiner(PairingJob):
         if upset.isEmpty():
             return self._continued(pairs, sums, batch)
 
-        ever_chosen = batch.land(self._pairs.only_rows_for(upset, before=batch.number))
+        ever_chosen = batch.land(self._pairs.only_rows_for(upset, before=batch.number).drop("former_order"))
         earlier = ever_chosen.join(self._choices.rows_for(ever_chosen, before=batch.number), CHOICE.names, "left_semi")
         current = pairs.unionByName(earlier.join(replacing, "order_detail_id", "left_anti"))
         before = batch.land(allocate(earlier))
