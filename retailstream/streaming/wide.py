@@ -24,7 +24,7 @@ from retailstream.streaming.waiting import Input
 
 WIDE_REVISION = record(CAPTURED_WIDE, revision=LONG, amount_change=TOTAL)
 WIDE_MESSAGE = record(ORIGIN, WIDE_REVISION, header_arrived_at=TIME)
-WIDE_TOPIC = Topic("dws_order_wide", WIDE_MESSAGE, key="order_detail_id")
+WIDE_TOPIC = Topic("dws_order_wide", WIDE_MESSAGE, key="order_detail_id", compression="gzip")
 PATIENT_WIDE_TOPIC = Topic("dws_order_wide_patient", WIDE_MESSAGE, key="order_detail_id", compression="gzip")
 
 EXACT_SUM, DELIVERIES = DecimalType(38, CAPTURED_MONEY.scale), ArrayType(LONG)

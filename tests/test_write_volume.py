@@ -9,7 +9,7 @@ from retailstream.streaming import wide
 from tests.feeds import header, line, write_feeds
 
 
-@pytest.mark.parametrize("join", [wide.join_orders_patiently])
+@pytest.mark.parametrize("join", [wide.join_orders_patiently, wide.join_orders_in_window])
 def test_wide_messages_take_a_fraction_of_their_length_on_disk(spark, tmp_path, join):
     ids = list(range(2000))
     data_dir = write_feeds(tmp_path, order_info=[header(n, n) for n in ids], order_detail=[line(n, n, n) for n in ids])
