@@ -7,4 +7,4 @@ def test_an_operator_runs_as_a_command(spark, tmp_path):
     table(spark, [(1, "password = madeup1"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
     main(["document-secrets", str(tmp_path), "--save-to", str(tmp_path / "secrets")])
     saved = spark.read.parquet(str(tmp_path / "secrets"))
-    assert {row.doc_id: row.spans for row in saved.collect()} == {1: "assign:11:18", 2: ""}
+    assert {row.doc_id: row.spans for row in saved.collect()} == {1: "assign:0:18", 2: ""}
