@@ -19,6 +19,9 @@ from retailstream.storage import Folder, cached, given_or_new, materialize
 BATCHES_PER_SERIES = 10**10
 _starting = threading.Lock()
 
+BATCH_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+"""A batch's rows are cached briefly and their texts seldom repeat, so building dictionaries for them doesn't pay."""
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -111,7 +114,7 @@ class StreamJob(ABC):
         self.spark = context.spark
         self.name = name
         self.folder = context.output / name
-        self.settings: dict[str, str] = {}
+        self.settings = dict(BATCH_SETTINGS)
         self.query: StreamingQuery | None = None
         self._stream = stream
 

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 
 from retailstream.parallel import background
 from retailstream.streaming.job import StreamJob
+from retailstream.streaming.pairing import PairingJob
 from retailstream.streaming.waiting import HoldingJob
 
 log = logging.getLogger(__name__)
@@ -30,19 +31,27 @@ def run_layers(*layers: Sequence[StreamJob]) -> None:
 
 
 def run_side_by_side(*layers: Sequence[StreamJob]) -> None:
-    """Keep all jobs running at once, for as long as their options say."""
+    """Keep all jobs running at once, for as long as their options say.
+
+    In a run that only catches up, a join sets in once the jobs before it have published their backlog. Otherwise it
+    would sort and hold the whole of the side that comes first, and sort it again when the other follows.
+    """
     jobs = [job for layer in layers for job in layer]
     options = jobs[0].context.options
     interval = options.batch_seconds if options.until == "stopped" else CATCH_UP_BATCH_SECONDS
+    joins = [job for job in jobs if isinstance(job, PairingJob) and options.until != "stopped"]
     try:
         for job in jobs:
             # Let an idle job report each look at its input, which is what await_fresh_batch watches for.
             job.settings["spark.sql.streaming.noDataProgressEventInterval"] = "1ms"
-            job.start(interval)
+            if job not in joins:
+                job.start(interval)
         if options.until == "stopped":
             _restart_failed(jobs, interval)
             return
         for job in jobs:
+            if job in joins:
+                job.start(interval)
             _await_idle(job)
             if options.until == "end" and isinstance(job, HoldingJob):
                 job.flush()
