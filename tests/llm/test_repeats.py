@@ -26,6 +26,21 @@ def by_brute_force(texts, length):
         yield [run.span() for run in re.finditer(b"\1+", covered)], kept
 
 
+def shared_by_brute_force(texts, width):
+    """The runs of words in each text that lie in the first occurrence of a window that another text has too."""
+    split = [(text or "").encode().split() for text in texts]
+    firsts = [
+        {hash(tuple(words[start : start + width])): start for start in reversed(range(len(words) - width + 1))}
+        for words in split
+    ]
+    owners = Counter(window for own in firsts for window in own)
+    for words, own in zip(split, firsts):
+        covered = bytearray(len(words))
+        for start in (start for window, start in own.items() if owners[window] > 1):
+            covered[start : start + width] = b"\1" * width
+        yield [run.span() for run in re.finditer(b"\1+", covered)]
+
+
 def assert_exact(docs, min_length, **options):
     rows = remove_repeats(docs, min_length=min_length, **options).collect()
     assert len(rows) == docs.count()
@@ -68,10 +83,35 @@ def test_an_empty_table(spark):
     assert_exact(table(spark, []), 400)
 
 
+@pytest.mark.parametrize(("passage_words", "bucket_pieces"), [(1, 4096), (11, 20)])
+def test_shared_passages_among_texts_that_also_repeat_themselves(spark, passage_words, bucket_pieces):
+    rng = random.Random(passage_words)
+    rows = [(n, " ".join(rng.choices(["a", "éh"], k=rng.randint(0, 60)))) for n in range(80)]
+    rows += [(80, None), (81, " \n"), (82, "ha " * 500), (None, prose(1, 30)), (None, prose(1, 30)), (1, prose(2, 30))]
+    found = remove_repeats(table(spark, rows), passage_words=passage_words, bucket_pieces=bucket_pieces).collect()
+    assert len(found) == len(rows)
+    assert [row.shared for row in found] == list(shared_by_brute_force([row.text for row in found], passage_words))
+    assert_extras_untouched(found)
+
+
+def test_the_report_shows_passages_of_over_50_words_that_are_too_short_to_cut(spark, tmp_path):
+    long, short, own = ([f"{mark}{n}" for n in range(count)] for mark, count in (("a", 51), ("b", 50), ("c", 60)))
+    passages = [" ".join(long), "\n".join(long), " ".join(short), " ".join(short), " ".join(own * 2)]
+    rows = [(n, f"before{n} {passage} after{n}") for n, passage in enumerate(passages)]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = repeated_passages(spark, str(tmp_path)).orderBy("doc_id")
+    found = report.select("n_removed", "shares_passage", "n_shared_words").collect()
+    assert found == [(0, True, 51)] * 2 + [(0, False, 0)] * 3
+
+
 def test_the_report_on_the_sample_documents(spark, sample_dir):
     ids, texts = zip(*read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
         for doc_id, text, (runs, kept) in zip(ids, texts, by_brute_force(texts, 400))
     ]
+    expected = [
+        (*row, bool(runs), sum(end - start for start, end in runs))
+        for row, runs in zip(expected, shared_by_brute_force(texts, 51))
+    ]
     assert sorted(repeated_passages(spark, sample_dir).collect()) == sorted(expected)
