@@ -10,8 +10,9 @@ from retailstream.operators.joins import lookup
 from retailstream.operators.versions import first_per
 from retailstream.plans.shop import Shop
 from retailstream.schemas import ORDER_WIDE, RECORDS, TEXT, record
-from retailstream.sources.database import ROWS_PER_WRITE, WRITERS, connect
+from retailstream.sources.database import connect
 from retailstream.sources.feeds import read_feed
+from retailstream.sources.sql import ROWS_PER_WRITE, WRITERS
 from retailstream.storage import given_or_new, materialize
 
 LINE_MESSAGE = record(RECORDS["order_detail"][:-1], create_time=TEXT)

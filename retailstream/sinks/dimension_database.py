@@ -11,7 +11,8 @@ from retailstream.operators.dimensions import SKU_PARENTS, with_parent_names, wi
 from retailstream.operators.versions import last_per, union_all
 from retailstream.schemas import CAPTURED, CAPTURED_PRICE, DIMENSIONS, ORIGIN, conform, key_of, no_rows, record
 from retailstream.sinks.dimensions import DERIVED, check_dimensions
-from retailstream.sources.database import Database, sql_literal
+from retailstream.sources.database import AnyDatabase
+from retailstream.sources.sql import sql_literal
 from retailstream.sources.topics import Offsets
 
 STORED_PRICE = DecimalType(31, 11)
@@ -30,7 +31,7 @@ class DimensionDatabase:
     The last delivered version of a record wins whole, in whatever order and however often the versions are loaded.
     """
 
-    def __init__(self, spark: SparkSession, database: Database, as_of: str = AS_OF):
+    def __init__(self, spark: SparkSession, database: AnyDatabase, as_of: str = AS_OF):
         self._database = database
         self._as_of = as_of
         for name in DIMENSIONS:
@@ -70,7 +71,7 @@ class DimensionDatabase:
 class SavedOffsets:
     """A consumer group's next offset in each topic partition, in a table of the database."""
 
-    def __init__(self, database: Database, group: str):
+    def __init__(self, database: AnyDatabase, group: str):
         self._database = database
         self.group = group
         if not database.has_table(OFFSET_TABLE):

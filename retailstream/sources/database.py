@@ -1,24 +1,21 @@
 """SQL databases over JDBC. Columns are upper case in the database and lower case in Spark."""
 
-import datetime
 import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
-from decimal import Decimal
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from retailstream.sources.sql import READERS, ROWS_PER_WRITE, WRITERS, sql_literal
+from retailstream.sources.sqlite import SqliteDatabase
 from retailstream.storage import materialize, work_folder
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.retailstream.database."
-ROWS_PER_WRITE = 100
-WRITERS = 2
-READERS = 8
 FETCH_ROWS = 10_000
 APPEND_ATTEMPTS = 3
 
@@ -172,29 +169,15 @@ class Database:
             connection.close()
 
 
-def sql_literal(value: object) -> str:
-    """A parameter as SQL text. Spark's JDBC reader cannot bind parameters, so only safe forms are accepted."""
-    match value:
-        case None:
-            return "NULL"
-        case bool():
-            return str(value).upper()
-        case int() | float() | Decimal():
-            return f"({value})"
-        case datetime.date():
-            return f"'{value}'"
-        # Databases disagree about what a backslash in a string means.
-        case str() if "\\" not in value:
-            return "'" + value.replace("'", "''") + "'"
-    raise ValueError(f"cannot use {value!r} as a query parameter")
+AnyDatabase = Database | SqliteDatabase
 
 
 @contextmanager
-def connect(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
+def connect(spark: SparkSession, url: str | None = None) -> Iterator[AnyDatabase]:
     """The database at ``url``. Session settings under ``SETTINGS_PREFIX`` give JDBC options, ``url`` among them.
 
-    Without one, a local session gets a new embedded database for the length of the block. Only its own process
-    can see that one, so a cluster needs a URL.
+    Without one, the block gets a new embedded database. A local session gets Derby, which only its own process can
+    see. A cluster gets a SQLite file in its shared work folder, which for that must be a mounted one.
     """
     settings = spark.conf.getAll.items()
     options = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
@@ -202,9 +185,15 @@ def connect(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
     if url or configured:
         yield Database(spark, url or configured, options)
         return
+    folder = work_folder(spark, "database")
     if spark.sparkContext.master.partition("[")[0] != "local":
-        raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-    home = urlparse(work_folder(spark, "database").create().path).path
+        file_system, _, path = folder.uri().partition(":")
+        if file_system != "file":
+            raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+        folder.create()
+        yield SqliteDatabase(spark, f"{path}/data.sqlite")
+        return
+    home = urlparse(folder.create().path).path
     system = spark._jvm.java.lang.System.getProperties()
     system.putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
     # A writer may hold the whole table until it commits; the others should wait for that, however long it takes.

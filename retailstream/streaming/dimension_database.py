@@ -9,7 +9,7 @@ from retailstream.operators.offsets import offset_ranges
 from retailstream.operators.versions import union_all
 from retailstream.schemas import DIMENSIONS, ORIGIN
 from retailstream.sinks.dimension_database import DimensionDatabase, SavedOffsets
-from retailstream.sources.database import Database, connect
+from retailstream.sources.database import AnyDatabase, connect
 from retailstream.storage import materialize
 from retailstream.streaming.dimensions import labelled_records
 from retailstream.streaming.job import TO_THE_END, JobContext, MicroBatch, StreamJob, StreamOptions
@@ -29,7 +29,7 @@ class DatabaseLoader(StreamJob):
         self,
         context: JobContext,
         data_dir: str,
-        database: Database,
+        database: AnyDatabase,
         group: str = CONSUMER_GROUP,
         as_of: str = AS_OF,
         last_offsets: DataFrame | None = None,
