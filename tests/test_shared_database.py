@@ -1,15 +1,18 @@
 """The embedded database of a cluster. Even in a local session, its tasks open it from processes of their own."""
 
 import sqlite3
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from retailstream.plans.exports import fetch_users_of_orders
 from retailstream.schemas import DIMENSIONS
 from retailstream.sources.database import connect
 from retailstream.streaming.dimension_database import DatabaseLoader
 from retailstream.streaming.job import JobContext
-from tests.feeds import change, write_feeds
+from tests.feeds import at, change, header, write_feeds
 
 
 @pytest.fixture(autouse=True)
@@ -76,3 +79,39 @@ def test_a_work_folder_that_is_not_mounted_needs_a_url(spark, monkeypatch):
     monkeypatch.setattr("retailstream.storage.Folder.uri", lambda folder: "hdfs://cluster.invalid/work")
     with pytest.raises(ValueError, match="database.url"), connect(spark):
         pass
+
+
+def test_a_cluster_without_a_url_fetches_the_users_of_a_batch(spark, tmp_path):
+    users = [
+        at(1, id=1, user_level="old"),
+        at(2, id=1, user_level="007 ", birthday=date(1902, 1, 16), gender=""),
+        at(3, id=2**63 - 1),
+        at(4, id=3, user_level="idle"),
+    ]
+    orders = [header(n, n, user_id=user) for n, user in enumerate([1, 1, 2**63 - 1, 4, None])]
+    data_dir = write_feeds(tmp_path, user_info=users, order_info=orders)
+    found = fetch_users_of_orders(spark, data_dir)
+    assert found.columns == ["id", "user_level", "birthday", "gender", "batch_rows"]
+    assert sorted(found.collect()) == [(1, "007 ", date(1902, 1, 16), "", 2), (2**63 - 1, None, None, None, 1)]
+    assert fetch_users_of_orders(spark, data_dir, day="2025-03-19").collect() == []
+
+
+def test_values_keep_their_types_and_compare_by_them(spark, database):
+    moment, huge = datetime(2025, 3, 9, 2, 30, 0, 500_000), Decimal("12345678901234567890.12345678901")
+    values = [
+        (-(2**63), 1, True, 0.5, huge, "O'H\0\N{GRINNING FACE} ", b"\0\xff", date(1, 1, 1), moment),
+        (0, 2, False, 2.0, Decimal(9), "1e3", b"", date(2025, 3, 18), datetime(2025, 3, 18)),
+        (1, *[None] * 8),
+    ]
+    numbers = "id long, place int, flag boolean, share double, price decimal(31,11)"
+    rows = spark.createDataFrame(values, f"{numbers}, name string, raw binary, day date, moment timestamp_ntz")
+    database.upsert(rows, "THINGS", "id")
+    stored = database.read_table("THINGS")
+    assert stored.dtypes == rows.dtypes
+    assert sorted(stored.collect()) == values
+    for column, value in [("price >", 10), ("name LIKE", "O'H%"), ("day <", date(2000, 1, 1)), ("moment =", moment)]:
+        found = database.read_query(f"SELECT id, price FROM THINGS WHERE {column} {{value}}", value=value)
+        assert found.collect() == [(-(2**63), huge)]
+    computed = database.read_query("SELECT place + 1 AS NEXT, COALESCE(share, 1) AS SHARE FROM THINGS ORDER BY id")
+    assert computed.dtypes == [("next", "bigint"), ("share", "double")]
+    assert computed.collect() == [(2, 0.5), (3, 2.0), (None, 1.0)]
