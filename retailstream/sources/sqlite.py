@@ -67,6 +67,14 @@ class SqliteDatabase:
         wanted = keys.dropna().distinct().repartition(readers, key).sortWithinPartitions(key)
         return materialize(self._read(table, f"{_column(key)} = ?", wanted.rdd))
 
+    def append(
+        self, rows: DataFrame, table: str, key: str, rows_per_write: int = ROWS_PER_WRITE, writers: int = WRITERS
+    ) -> None:
+        """Append the ``rows`` whose ``key`` the table lacks. A new table gets a unique index on it."""
+        if not self.has_table(table):
+            self.create(table, rows, key)
+        self._write(rows, table, key, "NOTHING", rows_per_write, writers)
+
     def upsert(self, rows: DataFrame, table: str, key: str, version: Sequence[str] = ()) -> None:
         """Put ``rows``, which have one row per ``key``, in place of the table's rows with those keys.
 

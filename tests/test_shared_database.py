@@ -7,11 +7,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from retailstream.plans.exports import fetch_users_of_orders
+from retailstream.expected import expected_sql
+from retailstream.plans.exports import export_order_wide, fetch_users_of_orders
 from retailstream.schemas import DIMENSIONS
 from retailstream.sources.database import connect
 from retailstream.streaming.dimension_database import DatabaseLoader
 from retailstream.streaming.job import JobContext
+from tests.compare import assert_matches_sql
 from tests.feeds import at, change, header, write_feeds
 
 
@@ -115,3 +117,14 @@ def test_values_keep_their_types_and_compare_by_them(spark, database):
     computed = database.read_query("SELECT place + 1 AS NEXT, COALESCE(share, 1) AS SHARE FROM THINGS ORDER BY id")
     assert computed.dtypes == [("next", "bigint"), ("share", "double")]
     assert computed.collect() == [(2, 0.5), (3, 2.0), (None, 1.0)]
+
+
+def test_a_cluster_without_a_url_exports_every_wide_row(spark, messy_dir):
+    assert_matches_sql(export_order_wide(spark, messy_dir), messy_dir, expected_sql(export_order_wide))
+
+
+def test_a_repeated_append_adds_only_missing_rows(spark, database):
+    for size in (5, 99):
+        rows = spark.range(size).withColumn("size", F.lit(size))
+        database.append(rows, "NUMBERS", "id", rows_per_write=7, writers=3)
+    assert sorted(database.read_table("NUMBERS").collect()) == [(n, 5 if n < 5 else 99) for n in range(99)]
